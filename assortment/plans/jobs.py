@@ -433,3 +433,30 @@ def conversion_by_country_week(spark: SparkSession, root: str, scope: Scope = SC
 
 
 __all__ = [n for n in dir() if not n.startswith("_") and n not in ("dt", "F", "DataFrame", "SparkSession")]
+
+
+# -- streams ------------------------------------------------------------------------------------
+
+
+def web_events_stream_funnel(spark: SparkSession, root: str) -> DataFrame:
+    from assortment.streaming import feeds
+
+    return feeds.stream_web_funnel(spark, f"{root}/web_events.parquet", new_run_folder(spark, "stream_funnel"))
+
+
+def ga_sessions_stream_flatten(spark: SparkSession, root: str, scope: Scope = SCOPE) -> DataFrame:
+    from assortment.streaming import feeds
+
+    return feeds.stream_flatten_sessions(spark, f"{root}/web_sessions.parquet", new_run_folder(spark, "stream_sessions"), scope)
+
+
+def till_lines_stream_daily_sales(spark: SparkSession, root: str) -> DataFrame:
+    from assortment.streaming import feeds
+
+    return feeds.stream_till_daily_sales(spark, f"{root}/till_lines.parquet", new_run_folder(spark, "stream_till"))
+
+
+def session_landing_delay_monitor(spark: SparkSession, root: str) -> DataFrame:
+    from assortment.streaming import feeds
+
+    return feeds.stream_landing_delays(spark, f"{root}/web_sessions.parquet", new_run_folder(spark, "stream_delay"))

@@ -70,14 +70,14 @@ def validate_till_lines(till_lines: DataFrame, countries: DataFrame, sku: DataFr
         .join(F.broadcast(cur), F.col("cur_idr_currency") == F.col("_cur"), "left")
         .join(skus, F.col("sku_idr_sku") == F.col("_sku"), "left")
     )
-    limit = dt.datetime.combine(scope.as_of + dt.timedelta(days=1), dt.time(0), tzinfo=dt.timezone.utc)
+    limit = dt.datetime.combine(scope.as_of, dt.time(23, 59, 59), tzinfo=dt.timezone.utc)
     reason = (
         F.when(F.col("_ctry_ok").isNull(), "country")
         .when(F.col("_cur_ok").isNull(), "currency")
         .when(F.col("_sku_ok").isNull(), "sku")
         .when(F.col("the_to_type").isNull(), "type")
         .when(F.col("f_pri_regular_sales_unit") < 0, "price")
-        .when(F.col("the_date_transaction") >= F.lit(limit), "future")
+        .when(F.col("the_date_transaction") > F.lit(limit), "future")
         .when(F.col("year") != utc_year("the_date_transaction"), "year")
     )
     return joined.withColumn("reason", reason).withColumn("is_valid", F.col("reason").isNull()).drop(
