@@ -612,7 +612,7 @@ SELECT cnt_country_code, CAST(rank AS INTEGER) AS rank, mdl_num_model_r3, turnov
 CATEGORY_SALES_ROLLUP = f"""
 WITH {OFFLINE_SALES_CTE},
 cat AS (
-    SELECT mdl_num_model_r3, min({{'u': unv_label, 'd': dpt_label}}) AS pair
+    SELECT mdl_num_model_r3, min({{'un': unv_label IS NULL, 'u': unv_label, 'dn': dpt_label IS NULL, 'd': dpt_label}}) AS pair
     FROM sku_master WHERE org_fa = 1 GROUP BY 1
 )
 SELECT strftime(o.day_week_start, '%Y-%m') AS month, o.cnt_country_code,

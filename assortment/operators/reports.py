@@ -18,8 +18,10 @@ UNKNOWN = "UNKNOWN"
 
 def model_category(sku: DataFrame) -> DataFrame:
     """Universe and department of each model from its supply-tree SKU rows; the
-    smallest (universe, department) pair when they disagree."""
-    pair = F.min(F.struct("unv_label", "dpt_label"))
+    smallest (universe, department) pair when they disagree, a missing label
+    sorting after every present one."""
+    u, d = F.col("unv_label"), F.col("dpt_label")
+    pair = F.min(F.struct(u.isNull().alias("_u_missing"), u, d.isNull().alias("_d_missing"), d))
     return (
         sku.where(F.col("org_fa") == 1)
         .groupBy("mdl_num_model_r3")

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from assortment.scope import Scope, week_monday
 from assortment.sources.storage import publish, read_published, table_exists
@@ -43,21 +43,28 @@ def last_value(spark: SparkSession, path: str, column: str):
     """Largest stored value of ``column`` (the table's mark), or None."""
     if not table_exists(spark, path):
         return None
-    value = spark.read.parquet(path).agg(F.max(column)).first()[0]
-    # Partition discovery reads a YYYYWW directory name back as a number.
-    return str(value) if column == "week_id" and value is not None else value
+    return spark.read.parquet(path).agg(F.max(column)).first()[0]
 
 
 def _ordered(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.select(*columns)
 
 
+BATCH_COLUMN = "load_batch"
+
+
+def _with_batch(schema: StructType) -> StructType:
+    return StructType(list(schema.fields) + [StructField(BATCH_COLUMN, StringType(), True)])
+
+
 def read_weekly(spark: SparkSession, table: WeeklyTable, schema: StructType, after_week: str | None = None) -> DataFrame:
     """History plus current, as one table (no deduplication). ``after_week``
-    keeps later weeks only; it is a partition filter, so older weeks are not read."""
+    keeps later weeks only (files are sorted by week, so Parquet statistics
+    skip the older row groups)."""
     cols = [f.name for f in schema.fields]
-    parts = [_ordered(read_published(spark, p, schema), cols) for p in (table.history, table.current)]
-    view = parts[0].unionByName(parts[1])
+    history = read_published(spark, table.history, _with_batch(schema)).select(*cols)
+    current = read_published(spark, table.current, schema).select(*cols)
+    view = history.unionByName(current)
     if after_week is not None:
         view = view.where(F.col("week_id") > after_week)
     return view
@@ -79,6 +86,11 @@ def load_weekly(
     week of ``as_of`` minus the lag) go to history and are never restated;
     later weeks replace the current table. ``full_refresh`` ignores the mark
     and replaces both tables. Returns history plus current.
+
+    Each append lands in its own ``load_batch`` partition, named after the
+    mark it started from, and is written with dynamic partition overwrite: a
+    retried run (same mark) replaces its own batch instead of duplicating it,
+    and a load writes one folder rather than one per week.
     """
     mark = None if full_refresh else last_value(spark, table.history, "week_id")
     rows = build(mark)
@@ -87,17 +99,18 @@ def load_weekly(
     schema = rows.schema
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        closed = rows.where(F.col("week_id") < scope.cutoff_week)
+        batch = "initial" if mark is None else f"after_{mark}"
+        closed = rows.where(F.col("week_id") < scope.cutoff_week).withColumn(BATCH_COLUMN, F.lit(batch))
         publish(
             closed,
             table.history,
-            mode="overwrite" if full_refresh else "append_weeks",
-            partition_by=("week_id",),
-            sort_by=sort_by,
+            mode="overwrite" if full_refresh else "append_partitions",
+            partition_by=(BATCH_COLUMN,),
+            sort_by=("week_id", *sort_by),
         )
         new_mark = last_value(spark, table.history, "week_id")
         current = rows if new_mark is None else rows.where(F.col("week_id") > new_mark)
-        publish(current, table.current, mode="overwrite", partition_by=("week_id",), sort_by=sort_by)
+        publish(current, table.current, mode="overwrite", sort_by=("week_id", *sort_by))
     finally:
         rows.unpersist()
     return read_weekly(spark, table, schema)
@@ -181,3 +194,15 @@ def cluster_table(df: DataFrame, keys: tuple[str, ...], partitions: int | None =
         return df.repartitionByRange(n, keys[0]).sortWithinPartitions(keys[0])
     z = z_order_key(*keys)
     return df.withColumn("_z", z).repartitionByRange(n, "_z").sortWithinPartitions("_z").drop("_z")
+
+
+def sync_history_schema(spark: SparkSession, table: WeeklyTable, stored: StructType, incoming: StructType, target: str) -> DataFrame:
+    """Rewrite a weekly history under a changed output schema.
+
+    Parquet cannot drop or retype columns in place, so the aligned rows go to
+    ``target`` (then the new table location), keeping the ``week_id``
+    partitions. Added columns are NULL for the old rows; removed columns go.
+    """
+    history = read_published(spark, table.history, _with_batch(stored)).select(*stored.fieldNames())
+    publish(sync_columns(history, incoming), target, "overwrite", sort_by=("week_id",))
+    return read_published(spark, target, incoming).select(*incoming.fieldNames())

@@ -145,7 +145,7 @@ def catch_up_late_lines(
     mark = read_mark(spark, mark_path, default_mark)
     summary = late_lines_summary(till_lines, mark)
     table = f"{out}/late_lines_weeks"
-    publish(summary, table, "append_weeks", partition_by=("week_id",))
+    publish(summary, table, "append_partitions", partition_by=("week_id",))
     schema = T.StructType([f for f in summary.schema.fields])
     written = read_published(spark, table, schema)
     new_mark = written.agg(F.max("_loaded_to")).first()[0]

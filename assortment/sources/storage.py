@@ -51,27 +51,23 @@ def publish(
     """Publish ``df``.
 
     ``view`` registers a temporary view named ``target``; ``overwrite``
-    replaces the whole table; ``append`` adds rows; ``append_weeks`` adds
-    partitions, replacing any partition it writes again (a retried load does
-    not duplicate rows).
+    replaces the whole table; ``append`` adds rows; ``append_partitions``
+    adds partitions, replacing any partition it writes again (a retried load
+    does not duplicate rows).
     """
     if mode == "view":
         df.createOrReplaceTempView(target)
         return
-    if mode not in ("overwrite", "append", "append_weeks"):
+    if mode not in ("overwrite", "append", "append_partitions"):
         raise ValueError(f"unknown publish mode {mode!r}")
-    if mode == "append_weeks" and not partition_by:
-        raise ValueError("append_weeks needs partition columns")
-    if partition_by:
-        # Contiguous key ranges per task: about one file per partition value,
-        # and a large partition value is still split across tasks by sort key.
-        df = df.repartitionByRange(*partition_by, *sort_by)
+    if mode == "append_partitions" and not partition_by:
+        raise ValueError("append_partitions needs partition columns")
     if partition_by or sort_by:
         df = df.sortWithinPartitions(*partition_by, *sort_by)
     writer = df.write.mode("append" if mode == "append" else "overwrite")
     if partition_by:
         writer = writer.option(
-            "partitionOverwriteMode", "dynamic" if mode == "append_weeks" else "static"
+            "partitionOverwriteMode", "dynamic" if mode == "append_partitions" else "static"
         ).partitionBy(*partition_by)
     writer.parquet(target)
 

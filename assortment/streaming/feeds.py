@@ -7,12 +7,12 @@ checkpoint folder under the shared storage root, so a restart after a stop
 neither loses nor double-counts rows.
 
 Results that must be exact over all rows seen so far (distinct counts,
-deduplicated sums) are kept with an *upsert by day* pattern instead of
+deduplicated sums) are kept with an *upsert by month* pattern instead of
 in-memory streaming state: each micro-batch appends its not-yet-seen rows to
-a row store partitioned by day, then recomputes the touched days from that
-store and overwrites those day partitions of the result. The store lives on
+a row store partitioned by month, then recomputes the touched months from
+that store and overwrites those partitions of the result. The store lives on
 the shared file system, so it survives executor loss, and a late row simply
-makes its old day recomputed. A micro-batch that is replayed after a failure
+makes its old month recomputed. A micro-batch that is replayed after a failure
 finds its rows already stored and rewrites the same partitions.
 """
 
@@ -23,7 +23,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from assortment.functions import digits_to_bigint, utc_date
 from assortment.operators import web
@@ -56,6 +56,9 @@ def _row_key(df: DataFrame) -> DataFrame:
     return df.withColumn("_row", F.xxhash64(*[F.col(c) for c in df.columns]))
 
 
+MONTH_COLUMN = "month_part"
+
+
 def upsert_days(
     batch: DataFrame,
     store: str,
@@ -63,30 +66,41 @@ def upsert_days(
     day_col: str,
     aggregate: Callable[[DataFrame], DataFrame],
 ) -> None:
-    """Add the batch's unseen rows to the row store, then recompute the days
-    they touch into the result table (dynamic partition overwrite)."""
+    """Add the batch's unseen rows to the row store, then recompute the
+    months they touch into the result table (dynamic partition overwrite).
+
+    Both tables are partitioned by the month of ``day_col``: a late row costs
+    the recomputation of its month, and the tables keep a folder per month
+    rather than per day.
+    """
     spark = batch.sparkSession
-    rows = _row_key(batch.dropDuplicates()).persist()
+    month = F.date_format(F.col(day_col), "yyyy-MM")
+    rows = _row_key(batch.dropDuplicates()).withColumn(MONTH_COLUMN, month).persist()
     try:
-        # The days of one micro-batch: a short list that prunes partitions.
-        days = [r[0] for r in rows.select(day_col).distinct().collect()]
-        if not days:
+        # The months of one micro-batch: a short list that prunes partitions.
+        months = [r[0] for r in rows.select(MONTH_COLUMN).distinct().collect()]
+        if not months:
             return
         schema = rows.schema
-        stored = read_published(spark, store, schema).where(F.col(day_col).isin(days))
+        stored = read_published(spark, store, schema).where(F.col(MONTH_COLUMN).isin(months))
         same = reduce(
             lambda a, b: a & b,
-            [rows[c].eqNullSafe(stored[c]) for c in rows.columns if c != "_row"],
+            [rows[c].eqNullSafe(stored[c]) for c in rows.columns if c not in ("_row", MONTH_COLUMN)],
             rows["_row"] == stored["_row"],
         )
         unseen = rows.join(stored, same, "left_anti")
-        publish(unseen, store, "append", partition_by=(day_col,))
-        touched = read_published(spark, store, schema).where(F.col(day_col).isin(days))
-        publish(aggregate(touched.drop("_row")), result, "append_weeks", partition_by=(day_col,))
+        publish(unseen, store, "append", partition_by=(MONTH_COLUMN,))
+        touched = read_published(spark, store, schema).where(F.col(MONTH_COLUMN).isin(months))
+        recomputed = aggregate(touched.drop("_row", MONTH_COLUMN)).withColumn(MONTH_COLUMN, month)
+        publish(recomputed, result, "append_partitions", partition_by=(MONTH_COLUMN,), sort_by=(day_col,))
     finally:
         rows.unpersist()
 
 
+def _result_schema(probe: DataFrame) -> StructType:
+    return StructType(list(probe.schema.fields) + [StructField(MONTH_COLUMN, StringType(), True)])
+
+
 # -- web events funnel -------------------------------------------------------------
 
 FUNNEL_EVENTS = {"product.page_display": "view", "product.purchased": "purchase"}
@@ -119,19 +133,8 @@ def stream_web_funnel(spark: SparkSession, events_path: str, out: str) -> DataFr
         lambda batch, _id: upsert_days(batch, store, result, "event_date", funnel_counts)
     )
     run_available(writer, f"{out}/_checkpoints/funnel")
-    schema = StructType.fromJson(
-        {
-            "type": "struct",
-            "fields": [
-                {"name": "productSKU", "type": "long", "nullable": True, "metadata": {}},
-                {"name": "country", "type": "string", "nullable": True, "metadata": {}},
-                {"name": "views", "type": "long", "nullable": True, "metadata": {}},
-                {"name": "purchases", "type": "long", "nullable": True, "metadata": {}},
-                {"name": "visits", "type": "long", "nullable": True, "metadata": {}},
-                {"name": "event_date", "type": "date", "nullable": True, "metadata": {}},
-            ],
-        }
-    )
+    probe = funnel_counts(funnel_rows(spark.read.parquet(events_path)).limit(0))
+    schema = _result_schema(probe)
     return read_published(spark, result, schema).select(
         "productSKU", "country", "event_date", "views", "purchases", "visits"
     )
@@ -177,8 +180,7 @@ def stream_till_daily_sales(spark: SparkSession, till_path: str, out: str) -> Da
         lambda batch, _id: upsert_days(batch, store, result, "sale_date", till_daily_sales)
     )
     run_available(writer, f"{out}/_checkpoints/till_daily")
-    probe = till_daily_sales(till_daily_rows(spark.read.parquet(till_path)).limit(0))
-    schema = StructType([f for f in probe.schema.fields if f.name != "sale_date"] + [probe.schema["sale_date"]])
+    schema = _result_schema(till_daily_sales(till_daily_rows(spark.read.parquet(till_path)).limit(0)))
     return read_published(spark, result, schema).select(
         "but_idr_business_unit", "cur_idr_currency", "sale_date", "turnover", "units", "lines"
     )

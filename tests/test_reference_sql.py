@@ -1,0 +1,24 @@
+"""Every query with a DuckDB statement of its result returns the same rows,
+on a scale-factor folder and on the small tables with nulls and repeats."""
+
+import os
+
+import pytest
+
+from assortment.operators.reference_sql import RETURNED_BY_NAME
+from assortment.plans import jobs
+from compare import diff, duckdb_rows
+
+FOLDERS = ("sf0.01", "odd")
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+@pytest.mark.parametrize("name", sorted(RETURNED_BY_NAME))
+def test_query_matches_duckdb(spark, data_dir, folder, name):
+    root = f"{data_dir}/{folder}"
+    if not os.path.isdir(root):
+        pytest.skip(f"no {folder} folder")
+    df = getattr(jobs, name)(spark, root)
+    spark_rows = [tuple(r) for r in df.collect()]
+    duck = duckdb_rows(root, RETURNED_BY_NAME[name], df.columns)
+    assert diff(spark_rows, duck) == ""
