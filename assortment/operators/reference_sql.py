@@ -466,6 +466,48 @@ SELECT mdl_num_model_r3, CAST(sum(margin) AS DECIMAL(38,6)) AS margin_eur, CAST(
 FROM rows GROUP BY mdl_num_model_r3
 """
 
+def _score(col: str, name: str) -> str:
+    return (f"CASE WHEN {col} IS NOT NULL THEN 10.0 * percent_rank() OVER "
+            f"(PARTITION BY {col} IS NULL ORDER BY round({col}, 6)) END AS {name}")
+
+
+KPI_PERCENTILE_SCORES = f"""
+WITH e AS ({KPI_EXIT_RATE}), t AS ({KPI_TURNOVER_PER_STORE}), r AS ({KPI_RATING}),
+     s AS ({KPI_SUSTAINABILITY}), c AS ({KPI_CONVERSION}),
+models AS (
+    SELECT mdl_num_model_r3 FROM e UNION SELECT mdl_num_model_r3 FROM t UNION SELECT r3_code FROM r
+    UNION SELECT mdl_num_model_r3 FROM s UNION SELECT productSKU FROM c
+),
+k AS (
+    SELECT m.mdl_num_model_r3, e.exit_rate, t.turnover_per_store, r.rating, s.sustainability, c.conversion
+    FROM models m
+    LEFT JOIN e USING (mdl_num_model_r3) LEFT JOIN t USING (mdl_num_model_r3)
+    LEFT JOIN r ON r.r3_code = m.mdl_num_model_r3 LEFT JOIN s USING (mdl_num_model_r3)
+    LEFT JOIN c ON c.productSKU = m.mdl_num_model_r3
+)
+SELECT mdl_num_model_r3, {_score('exit_rate', 'score_exit_rate')}, {_score('turnover_per_store', 'score_turnover')},
+       {_score('rating', 'score_rating')}, {_score('sustainability', 'score_sustainability')},
+       {_score('conversion', 'score_conversion')}
+FROM k
+"""
+
+PRODUCT_GLOBAL_SCORE = f"""
+WITH p AS ({KPI_PERCENTILE_SCORES}),
+parts AS (
+    SELECT mdl_num_model_r3,
+           CASE WHEN score_exit_rate IS NULL AND score_turnover IS NULL THEN NULL
+                ELSE (coalesce(score_exit_rate, 0) + coalesce(score_turnover, 0))
+                     / ((score_exit_rate IS NOT NULL)::INT + (score_turnover IS NOT NULL)::INT) END AS economic,
+           score_rating AS client, score_sustainability AS sustainability, score_conversion AS digital
+    FROM p
+)
+SELECT *, (coalesce(0.3 * economic, 0) + coalesce(0.3 * client, 0) + coalesce(0.3 * sustainability, 0)
+           + coalesce(0.1 * digital, 0))
+          / nullif((economic IS NOT NULL)::INT * 0.3 + (client IS NOT NULL)::INT * 0.3
+                   + (sustainability IS NOT NULL)::INT * 0.3 + (digital IS NOT NULL)::INT * 0.1, 0) AS global_score
+FROM parts
+"""
+
 SKU_MODEL_KEY_CHECK = """
 SELECT sku_idr_sku, mdl_num_model_r3,
        CASE WHEN mdl_num_model_r3 IS NULL THEN 'null' WHEN mdl_num_model_r3 < 0 THEN 'not_digits' ELSE 'too_long' END
@@ -777,6 +819,8 @@ RETURNED_BY_NAME = {
     "kpi_exit_rate": KPI_EXIT_RATE,
     "kpi_turnover_per_store": KPI_TURNOVER_PER_STORE,
     "kpi_sustainability": KPI_SUSTAINABILITY,
+    "kpi_percentile_scores": KPI_PERCENTILE_SCORES,
+    "product_global_score": PRODUCT_GLOBAL_SCORE,
     "country_exit_rate_scores": COUNTRY_EXIT_RATE_SCORES,
     "conversion_by_country_week": CONVERSION_BY_COUNTRY_WEEK,
     "sku_model_key_check": SKU_MODEL_KEY_CHECK,

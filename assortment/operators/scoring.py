@@ -140,6 +140,64 @@ def percentile_score(value: Column | str, by: tuple[str, ...] = (), scale: int =
     return F.when(v.isNotNull(), F.lit(10.0) * F.percent_rank().over(w))
 
 
+def sales_kpis(
+    offline: DataFrame, stores: DataFrame, lifestage: DataFrame, online: DataFrame, co2: DataFrame
+) -> DataFrame:
+    """Exit rate, turnover per store-week and margin per kilogram of CO2 per
+    model having either, from one pass over the weekly sales.
+
+    The three KPIs share one (model, country, week) table, so the weekly
+    sales are read and shuffled once rather than once per KPI. Values equal
+    :func:`kpi_exit_rate`, :func:`kpi_turnover_per_store` and
+    :func:`kpi_sustainability`; a model lacking what a KPI needs gets NULL.
+    """
+    keys = ["mdl_num_model_r3", "cnt_country_code", "week_id"]
+    off = offline.groupBy(*keys).agg(
+        F.sum("qty_item_offline").alias("q"),
+        F.sum("ca_offline").alias("t"),
+        F.sum("margin_estimate_offline").alias("m_off"),
+    )
+    on = online.groupBy(*keys).agg(F.sum("margin_online_euro").alias("m_on"), F.sum("qty_item_digital").alias("q_on"))
+    impact = co2.where(F.col("mdl_num_model_r3").isNotNull()).groupBy("mdl_num_model_r3", "week_id").agg(
+        F.max("impact_co2").alias("impact")
+    )
+    life = lifestage.select("mdl_num_model_r3", "week_start", "week_end")
+    s = stores.select(*keys, "count_stores")
+    rows = (
+        off.join(s, keys, "left")
+        .join(life, "mdl_num_model_r3", "left")
+        .join(on, keys, "left")
+        .join(impact, ["mdl_num_model_r3", "week_id"], "left")
+    )
+    counted = F.col("week_id").between(F.col("week_start"), F.col("week_end")) & F.col("count_stores").isNotNull()
+    has_impact = F.col("impact").isNotNull()
+    margin = F.coalesce(F.col("m_off"), F.lit(0)) + F.coalesce(F.col("m_on"), F.lit(0))
+    units = (F.coalesce(F.col("q"), F.lit(0)) + F.coalesce(F.col("q_on"), F.lit(0))).cast("decimal(20,0)")
+    agg = rows.groupBy("mdl_num_model_r3").agg(
+        F.sum(F.when(counted, F.col("q"))).alias("_units"),
+        F.sum(F.when(counted, F.col("t"))).alias("_turnover"),
+        F.sum(F.when(counted, F.col("count_stores"))).alias("_store_weeks"),
+        F.sum(F.when(has_impact, margin)).cast("decimal(38,6)").alias("_margin"),
+        F.sum(F.when(has_impact, F.col("impact") * units)).cast("decimal(38,4)").alias("_co2"),
+        F.max(counted | has_impact).alias("_has_kpi"),
+    )
+    return agg.where(F.col("_has_kpi")).select(
+        "mdl_num_model_r3",
+        ratio("_units", "_store_weeks").alias("exit_rate"),
+        ratio("_turnover", "_store_weeks").alias("turnover_per_store"),
+        ratio("_margin", "_co2").alias("sustainability"),
+    )
+
+
+def scores_from_kpis(sales: DataFrame, rating: DataFrame, conversion: DataFrame) -> DataFrame:
+    """Percentile scores of the sales KPIs (:func:`sales_kpis`), rating and conversion."""
+    kpis = (
+        sales.join(rating.select(F.col("r3_code").alias("mdl_num_model_r3"), "rating"), "mdl_num_model_r3", "full_outer")
+        .join(conversion.select(F.col("productSKU").alias("mdl_num_model_r3"), "conversion"), "mdl_num_model_r3", "full_outer")
+    )
+    return kpis.select("mdl_num_model_r3", *[percentile_score(k).alias(s) for k, s in KPI_SCORES.items()])
+
+
 def kpi_percentile_scores(
     exit_rate: DataFrame, turnover: DataFrame, rating: DataFrame, sustainability: DataFrame, conversion: DataFrame
 ) -> DataFrame:

@@ -264,7 +264,9 @@ def kpi_conversion(spark: SparkSession, root: str, scope: Scope = SCOPE) -> Data
 
 
 def kpi_percentile_scores(spark: SparkSession, root: str, scope: Scope = SCOPE) -> DataFrame:
-    return scoring.kpi_percentile_scores(*_Kpis(spark, root, scope).all_kpis())
+    k = _Kpis(spark, root, scope)
+    sales_kpis = scoring.sales_kpis(k.offline, k.stores, k.lifestage, k.online(), k.co2())
+    return scoring.scores_from_kpis(sales_kpis, scoring.kpi_rating(k.reviews()), scoring.kpi_conversion(k.funnel()))
 
 
 def product_global_score(spark: SparkSession, root: str, scope: Scope = SCOPE) -> DataFrame:
