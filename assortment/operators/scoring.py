@@ -189,13 +189,56 @@ def sales_kpis(
     )
 
 
-def scores_from_kpis(sales: DataFrame, rating: DataFrame, conversion: DataFrame) -> DataFrame:
-    """Percentile scores of the sales KPIs (:func:`sales_kpis`), rating and conversion."""
-    kpis = (
-        sales.join(rating.select(F.col("r3_code").alias("mdl_num_model_r3"), "rating"), "mdl_num_model_r3", "full_outer")
-        .join(conversion.select(F.col("productSKU").alias("mdl_num_model_r3"), "conversion"), "mdl_num_model_r3", "full_outer")
-    )
-    return kpis.select("mdl_num_model_r3", *[percentile_score(k).alias(s) for k, s in KPI_SCORES.items()])
+def kpi_table(sales: DataFrame, rating: DataFrame, conversion: DataFrame) -> DataFrame:
+    """One row per model having any KPI: the sales KPIs (:func:`sales_kpis`),
+    rating and conversion."""
+    return sales.join(
+        rating.select(F.col("r3_code").alias("mdl_num_model_r3"), "rating"), "mdl_num_model_r3", "full_outer"
+    ).join(conversion.select(F.col("productSKU").alias("mdl_num_model_r3"), "conversion"), "mdl_num_model_r3", "full_outer")
+
+
+def scores_from_kpis(kpis: DataFrame, buckets: int = 256) -> DataFrame:
+    """0-10 percentile score of each KPI of :func:`kpi_table` (read it from a
+    stored table: the ranking scans it once per KPI)."""
+    return with_percentile_scores(kpis, KPI_SCORES, buckets).select("mdl_num_model_r3", *KPI_SCORES.values())
+
+
+def with_percentile_scores(df: DataFrame, columns: dict[str, str], buckets: int = 256, scale: int = 6) -> DataFrame:
+    """Add ``10 x percent rank`` scores, computed without a global window.
+
+    Values (rounded to ``scale`` decimals) are split into ordered buckets at
+    approximate quantiles; each value's count of smaller values is the count
+    in lower buckets (a table of at most ``buckets`` rows) plus the count of
+    smaller values inside its own bucket (a window over one bucket). The
+    result is exact, whatever the approximation of the bucket bounds; no task
+    holds more than about one bucket of distinct values.
+    """
+    out = df
+    for value, score in columns.items():
+        v = F.round(F.col(value), scale)
+        values = df.select(v.alias("_v")).where(F.col("_v").isNotNull())
+        probs = [i / buckets for i in range(1, buckets)]
+        bounds = sorted(set(values.approxQuantile("_v", probs, 1.0 / (4 * buckets)))) if buckets > 1 else []
+        bucket = F.size(F.filter(F.array(*[F.lit(float(b)) for b in bounds]), lambda b: b < F.col("_v"))) if bounds else F.lit(0)
+        counts = values.groupBy("_v").count().withColumn("_bucket", bucket)
+        in_bucket = Window.partitionBy("_bucket").orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
+        local = counts.withColumn("_below", F.coalesce(F.sum("count").over(in_bucket), F.lit(0)))
+        totals = counts.groupBy("_bucket").agg(F.sum("count").alias("_n"))
+        # At most `buckets` rows: a single-task window is bounded here.
+        lower = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+        offsets = totals.select(
+            "_bucket",
+            F.coalesce(F.sum("_n").over(lower), F.lit(0)).alias("_offset"),
+            F.sum("_n").over(Window.partitionBy()).alias("_total"),
+        )
+        ranked = local.join(F.broadcast(offsets), "_bucket").select(
+            F.col("_v").alias(f"_{score}_v"),
+            F.when(F.col("_total") > 1, F.lit(10.0) * (F.col("_offset") + F.col("_below")) / (F.col("_total") - 1))
+            .otherwise(F.lit(0.0))
+            .alias(score),
+        )
+        out = out.withColumn(f"_{score}_v", v).join(ranked, f"_{score}_v", "left").drop(f"_{score}_v")
+    return out
 
 
 def kpi_percentile_scores(
@@ -267,7 +310,7 @@ def product_segments(scores: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
         *[F.coalesce(F.col(p), F.col("global_score")).alias(f"_{p}") for p in parts],
     )
     features = VectorAssembler(inputCols=[f"_{p}" for p in parts], outputCol="features").transform(filled)
-    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(features)
+    model = KMeans(k=k, seed=seed, maxIter=15, initSteps=2, featuresCol="features", predictionCol="cluster").fit(features)
     centres = model.clusterCenters()
     weights = [WEIGHTS[p] for p in parts]
     order = sorted(range(len(centres)), key=lambda i: -sum(w * c for w, c in zip(weights, centres[i])))
@@ -283,8 +326,24 @@ def product_segments(scores: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     )
 
 
-def score_dashboard(dashboard: DataFrame) -> DataFrame:
-    """KPIs, 0-10 scores and global score per model from (selected) dashboard rows.
+DASHBOARD_KPI_SCORES = {
+    "exit_rate": "score_exit_rate",
+    "turnover_per_store": "score_turnover",
+    "rating": "score_rating",
+    "margin_per_kg_co2": "score_sustainability",
+    "conversion": "score_conversion",
+}
+
+
+def score_dashboard_kpis(kpis: DataFrame, buckets: int = 256) -> DataFrame:
+    """Scores and global score for the output of :func:`dashboard_kpis` (read
+    it from a stored table: the ranking scans it once per KPI)."""
+    scored = with_percentile_scores(kpis, DASHBOARD_KPI_SCORES, buckets)
+    return scored.join(global_score(scored), "mdl_num_model_r3", "inner")
+
+
+def dashboard_kpis(dashboard: DataFrame) -> DataFrame:
+    """The five KPIs per model from (selected) dashboard rows.
 
     The dashboard may repeat a sales row for one key (several hierarchy rows
     or CO2 ties); measures are deduplicated per (model, country, week) before
@@ -349,7 +408,4 @@ def score_dashboard(dashboard: DataFrame) -> DataFrame:
         ratio("_margin", "_co2").alias("margin_per_kg_co2"),
         ratio("_purchases", "_views").alias("conversion"),
     )
-    kpi_columns = dict(KPI_SCORES)
-    kpi_columns["margin_per_kg_co2"] = kpi_columns.pop("sustainability")
-    scored = kpis.select("*", *[percentile_score(k).alias(s) for k, s in kpi_columns.items()])
-    return scored.join(global_score(scored), "mdl_num_model_r3", "inner")
+    return kpis

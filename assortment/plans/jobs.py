@@ -26,6 +26,7 @@ from assortment.operators import (
     web,
 )
 from assortment.plans import upkeep
+from assortment.plans.incremental import rebuild_table
 from assortment.plans.refresh import Refresh
 from assortment.scope import Scope
 from assortment.sources.lake import Lake
@@ -263,10 +264,16 @@ def kpi_conversion(spark: SparkSession, root: str, scope: Scope = SCOPE) -> Data
     return scoring.kpi_conversion(web.weekly_funnel(visits))
 
 
-def kpi_percentile_scores(spark: SparkSession, root: str, scope: Scope = SCOPE) -> DataFrame:
+def model_kpis(spark: SparkSession, root: str, scope: Scope = SCOPE) -> DataFrame:
+    """The five KPIs per model, written once to a table (ranking reads it per KPI)."""
     k = _Kpis(spark, root, scope)
     sales_kpis = scoring.sales_kpis(k.offline, k.stores, k.lifestage, k.online(), k.co2())
-    return scoring.scores_from_kpis(sales_kpis, scoring.kpi_rating(k.reviews()), scoring.kpi_conversion(k.funnel()))
+    table = scoring.kpi_table(sales_kpis, scoring.kpi_rating(k.reviews()), scoring.kpi_conversion(k.funnel()))
+    return rebuild_table(table, f"{new_run_folder(spark, 'kpis')}/model_kpis", ("mdl_num_model_r3",))
+
+
+def kpi_percentile_scores(spark: SparkSession, root: str, scope: Scope = SCOPE) -> DataFrame:
+    return scoring.scores_from_kpis(model_kpis(spark, root, scope))
 
 
 def product_global_score(spark: SparkSession, root: str, scope: Scope = SCOPE) -> DataFrame:
@@ -290,7 +297,8 @@ def product_scoring_run(
     keep the selected rows, compute KPIs on them and score them 0-10."""
     dash = dashboard_weekly_refresh(spark, root, scope)
     chosen = scoring.select_products(dash, countries, first_week, last_week)
-    return scoring.score_dashboard(chosen)
+    kpis = rebuild_table(scoring.dashboard_kpis(chosen), f"{new_run_folder(spark, 'selection')}/kpis")
+    return scoring.score_dashboard_kpis(kpis)
 
 
 def product_segment_clustering(spark: SparkSession, root: str, scope: Scope = SCOPE) -> DataFrame:

@@ -347,3 +347,15 @@ def test_quality_checks_find_one_violation_each(spark):
         "country_code_length_2": 1,
         "model_key_numeric_max_10": 2,
     }
+
+
+def test_bucketed_percent_rank_equals_the_window(spark):
+    rng = random.Random(3)
+    values = [(i, None if rng.random() < 0.1 else float(rng.randint(0, 40)) / 7) for i in range(400)]
+    df = spark.createDataFrame(values, "mdl_num_model_r3 bigint, k double")
+    want = {r.mdl_num_model_r3: r.s for r in df.select("mdl_num_model_r3", scoring.percentile_score("k").alias("s")).collect()}
+    for buckets in (1, 4, 64):
+        got = {r.mdl_num_model_r3: r.s for r in scoring.with_percentile_scores(df, {"k": "s"}, buckets).collect()}
+        assert got.keys() == want.keys()
+        for m, s in want.items():
+            assert (s is None and got[m] is None) or got[m] == pytest.approx(s, abs=1e-12)
