@@ -104,6 +104,21 @@ def _sku_models(sku: DataFrame) -> DataFrame:
     return sku.select("sku_idr_sku", "dsm_code", "mdl_num_model_r3")
 
 
+PRE_KEYS = ("week_start", "cnt_country_code", "cur_idr_currency", "cur_code_currency", "sku_idr_sku")
+
+
+def _pre_aggregate(lines: DataFrame, cols: LineColumns) -> DataFrame:
+    """Per week, country, currency and SKU: price sum and count, turnover,
+    margin and quantity. Partial aggregation runs map-side."""
+    return lines.groupBy(*PRE_KEYS).agg(
+        F.sum(cols.price).alias("_price_sum"),
+        F.count(cols.price).alias("_price_n"),
+        F.sum(cols.turnover).alias("_turnover"),
+        F.sum(cols.margin).alias("_margin"),
+        F.sum(cols.qty).cast("bigint").alias("_qty"),
+    )
+
+
 def _weekly_local(
     lines: DataFrame,
     cols: LineColumns,
@@ -111,16 +126,9 @@ def _weekly_local(
     keys: tuple[str, ...],
 ) -> DataFrame:
     """Local-currency weekly sums per ``keys`` (which name SKU-level columns)."""
-    pre_keys = ("week_start", "cnt_country_code", "cur_idr_currency", "cur_code_currency", "sku_idr_sku")
-    pre = lines.groupBy(*pre_keys).agg(
-        F.sum(cols.price).alias("_price_sum"),
-        F.count(cols.price).alias("_price_n"),
-        F.sum(cols.turnover).alias("_turnover"),
-        F.sum(cols.margin).alias("_margin"),
-        F.sum(cols.qty).cast("bigint").alias("_qty"),
-    )
     return (
-        pre.join(_sku_models(sku), "sku_idr_sku", "inner")
+        _pre_aggregate(lines, cols)
+        .join(_sku_models(sku), "sku_idr_sku", "inner")
         .groupBy(*keys)
         .agg(
             F.sum("_price_sum").alias("_price_sum"),
@@ -258,15 +266,35 @@ def offline_sales_weekly(
     Channels are summed in local currency; the unit price is the plain mean of
     the channel prices. The sums are then converted to euros once.
     """
-    till = till_channel_weekly(till_lines, sku, countries, scope, since)
-    instore = instore_channel_weekly(delivery_lines, sku, countries, store_units, scope, since)
-    # The mean of two 2-decimal prices has at most 3 decimals, so it is exact.
-    both = till.unionByName(instore).groupBy(*OFFLINE_KEYS).agg(
-        F.avg("price").alias("price"),
-        F.sum("turnover").alias("turnover"),
-        F.sum("margin").alias("margin"),
-        F.sum("qty").alias("qty"),
+    till_rows = scoped_lines(till_lines.where(F.col("the_to_type") == OFFLINE), TILL, countries, scope, since)
+    deliveries = _with_known_unit(
+        delivery_lines.where(F.col("rdt_reallocated_digital_type") == DIGITAL_IN_STORE), store_units
+    )
+    instore_rows = scoped_lines(deliveries, DELIVERY, countries, scope, since)
+    # Both channels pre-aggregated per SKU, then one aggregation per model
+    # that keeps each channel's price apart: the unit price is the plain mean
+    # of the channel means (each rounded to 2 decimals).
+    channels = _pre_aggregate(till_rows, TILL).withColumn("_till", F.lit(True)).unionByName(
+        _pre_aggregate(instore_rows, DELIVERY).withColumn("_till", F.lit(False))
     )
+    per_model = channels.join(_sku_models(sku), "sku_idr_sku", "inner").groupBy(*OFFLINE_KEYS).agg(
+        F.sum(F.when(F.col("_till"), F.col("_price_sum"))).alias("_t_sum"),
+        F.sum(F.when(F.col("_till"), F.col("_price_n"))).alias("_t_n"),
+        F.sum(F.when(~F.col("_till"), F.col("_price_sum"))).alias("_d_sum"),
+        F.sum(F.when(~F.col("_till"), F.col("_price_n"))).alias("_d_n"),
+        F.sum("_turnover").alias("turnover"),
+        F.sum("_margin").alias("margin"),
+        F.sum("_qty").alias("qty"),
+    )
+    till_price = _mean_price_2dp("_t_sum", "_t_n")
+    instore_price = _mean_price_2dp("_d_sum", "_d_n")
+    present = till_price.isNotNull().cast("int") + instore_price.isNotNull().cast("int")
+    # The mean of two 2-decimal prices has at most 3 decimals, so it is exact.
+    mean_price = F.try_divide(
+        (F.coalesce(till_price, F.lit(0)) + F.coalesce(instore_price, F.lit(0))).cast("decimal(20,2)"),
+        present.cast("decimal(1,0)"),
+    ).cast("decimal(19,3)")
+    both = per_model.withColumn("price", mean_price)
     out = _euro_weekly(
         both, fx_rates, scope, {"price": ("_price_eur", "decimal(19,3)"), "turnover": "ca_offline", "margin": "margin_estimate_offline"}
     )
