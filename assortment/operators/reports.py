@@ -167,14 +167,16 @@ def sold_without_listing(
     first, last = dt.date(2022, 1, 3), scope.as_of
     units = store_units.select("but_idr_business_unit", F.col("but_num_business_unit").alias("site_id"))
     models = sku.select("sku_idr_sku", "mdl_num_model_r3")
-    lines = (
+    # Lines reduced to (store, SKU, day) before any join on the SKU, so a hot
+    # SKU is one row per store and day.
+    per_day = (
         till_lines.where((F.col("the_to_type") == OFFLINE) & day_range_filter("the_date_transaction", first, last))
         .select("tdt_num_line", "but_idr_business_unit", "sku_idr_sku", "the_date_transaction", "f_qty_item")
         .dropDuplicates()
+        .groupBy("but_idr_business_unit", "sku_idr_sku", utc_date("the_date_transaction").alias("sale_date"))
+        .agg(F.count("*").alias("_lines"), F.sum("f_qty_item").alias("_units"))
         .join(units, "but_idr_business_unit", "inner")
         .join(models, "sku_idr_sku", "inner")
-        .select("tdt_num_line", "but_idr_business_unit", "site_id", "mdl_num_model_r3",
-                utc_date("the_date_transaction").alias("sale_date"), "f_qty_item")
     )
     periods = (
         listings.select("site_id", "article_id", F.explode("availability_period").alias("_p"))
@@ -189,10 +191,9 @@ def sold_without_listing(
         .select("site_id", "mdl_num_model_r3", "_from", "_to")
         .distinct()
     )
-    # Per store and model, a sale is covered if any period holds its day:
-    # first reduce the sales to distinct (store, model, day), so a hot model's
-    # lines are not each compared with every period.
-    days = lines.select("site_id", "mdl_num_model_r3", "sale_date").distinct()
+    # Per store and model, a day is covered if any period holds it; the join
+    # key (store, model) bounds the periods each day is compared with.
+    days = per_day.select("site_id", "mdl_num_model_r3", "sale_date").distinct()
     covered = days.join(
         periods,
         (days.site_id == periods.site_id)
@@ -200,12 +201,13 @@ def sold_without_listing(
         & days.sale_date.between(periods._from, periods._to),
         "left_semi",
     )
-    uncovered = lines.join(covered, ["site_id", "mdl_num_model_r3", "sale_date"], "left_anti")
+    uncovered = per_day.join(covered, ["site_id", "mdl_num_model_r3", "sale_date"], "left_anti")
     return uncovered.groupBy("but_idr_business_unit", "mdl_num_model_r3").agg(
-        F.count("*").alias("lines"), F.sum("f_qty_item").cast("bigint").alias("units")
+        F.sum("_lines").alias("lines"), F.sum("_units").cast("bigint").alias("units")
     )
 
 
+
 def price_dispersion_by_model(conversions: DataFrame, till_lines: DataFrame, sku: DataFrame, countries: DataFrame, scope: Scope) -> DataFrame:
     """Spread of euro unit prices per model and country across till sale lines."""
     lines = (
@@ -297,17 +299,22 @@ def store_weekly_turnover(conversions: DataFrame, till_lines: DataFrame, sku: Da
         .select("tdt_num_line", "but_idr_business_unit", "sku_idr_sku", "the_date_transaction", "f_qty_item")
         .distinct()
     )
-    rows = (
+    per_sku = (
         conversions.select("tdt_num_line", "turnover_eur")
         .join(lines, "tdt_num_line", "inner")
-        .join(sku.select("sku_idr_sku", "mdl_num_model_r3"), "sku_idr_sku", "left")
+        .groupBy("but_idr_business_unit", iso_week_id(utc_date("the_date_transaction")).alias("week_id"), "sku_idr_sku")
+        .agg(
+            F.sum("turnover_eur").alias("_turnover"),
+            F.sum("f_qty_item").alias("_units"),
+            F.count("*").alias("_lines"),
+        )
     )
-    return rows.groupBy(
-        "but_idr_business_unit", iso_week_id(utc_date("the_date_transaction")).alias("week_id")
-    ).agg(
-        F.sum("turnover_eur").cast("decimal(38,6)").alias("turnover_eur"),
-        F.sum("f_qty_item").cast("bigint").alias("units"),
-        F.count("*").alias("lines"),
+    # The SKU join runs on per-SKU weekly rows, not on lines.
+    rows = per_sku.join(sku.select("sku_idr_sku", "mdl_num_model_r3"), "sku_idr_sku", "left")
+    return rows.groupBy("but_idr_business_unit", "week_id").agg(
+        F.sum("_turnover").cast("decimal(38,6)").alias("turnover_eur"),
+        F.sum("_units").cast("bigint").alias("units"),
+        F.sum("_lines").alias("lines"),
         F.count_distinct("mdl_num_model_r3").alias("models"),
     )
 
