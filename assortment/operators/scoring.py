@@ -241,23 +241,6 @@ def with_percentile_scores(df: DataFrame, columns: dict[str, str], buckets: int
     return out
 
 
-def kpi_percentile_scores(
-    exit_rate: DataFrame, turnover: DataFrame, rating: DataFrame, sustainability: DataFrame, conversion: DataFrame
-) -> DataFrame:
-    """One row per model having any KPI, with a 0-10 score per KPI."""
-    parts = [
-        exit_rate.select("mdl_num_model_r3", "exit_rate"),
-        turnover.select("mdl_num_model_r3", "turnover_per_store"),
-        rating.select(F.col("r3_code").alias("mdl_num_model_r3"), "rating"),
-        sustainability.select("mdl_num_model_r3", "sustainability"),
-        conversion.select(F.col("productSKU").alias("mdl_num_model_r3"), "conversion"),
-    ]
-    kpis = reduce(lambda a, b: a.join(b, "mdl_num_model_r3", "full_outer"), parts)
-    return kpis.select(
-        "mdl_num_model_r3", *[percentile_score(k).alias(s) for k, s in KPI_SCORES.items()]
-    )
-
-
 def global_score(scores: DataFrame) -> DataFrame:
     """Economic (mean of exit-rate and turnover scores), client, sustainability
     and digital parts, and their weighted mean over the parts present."""

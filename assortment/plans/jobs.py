@@ -229,15 +229,6 @@ class _Kpis:
     def reviews(self) -> DataFrame:
         return dimensions.review_summary(self.lake.reviews, self.scope)
 
-    def all_kpis(self):
-        return (
-            scoring.kpi_exit_rate(self.offline, self.stores, self.lifestage),
-            scoring.kpi_turnover_per_store(self.offline, self.stores, self.lifestage),
-            scoring.kpi_rating(self.reviews()),
-            scoring.kpi_sustainability(self.offline, self.online(), self.co2()),
-            scoring.kpi_conversion(self.funnel()),
-        )
-
 
 def kpi_exit_rate(spark: SparkSession, root: str, scope: Scope = SCOPE) -> DataFrame:
     k = _Kpis(spark, root, scope)
@@ -442,8 +433,6 @@ def conversion_by_country_week(spark: SparkSession, root: str, scope: Scope = SC
     return reports.conversion_by_country_week(web.weekly_funnel(visits))
 
 
-__all__ = [n for n in dir() if not n.startswith("_") and n not in ("dt", "F", "DataFrame", "SparkSession")]
-
 
 # -- streams ------------------------------------------------------------------------------------
 
