@@ -59,16 +59,30 @@ def top_models_by_country(offline: DataFrame, scope: Scope, n: int = 10, weeks:
         .groupBy("cnt_country_code", "mdl_num_model_r3")
         .agg(F.sum("ca_offline").cast("decimal(38,6)").alias("turnover_eur"))
     )
-    # One row per (country, model) after aggregation; the window sorts one
-    # country's models in one task.
-    w = Window.partitionBy("cnt_country_code").orderBy(F.desc("turnover_eur"), F.asc("mdl_num_model_r3"))
-    return (
-        per_model.withColumn("rank", F.row_number().over(w))
-        .where(F.col("rank") <= n)
-        .select("cnt_country_code", F.col("rank").cast("int").alias("rank"), "mdl_num_model_r3", "turnover_eur")
+    return top_n_per_group(per_model, ("cnt_country_code",), [F.desc("turnover_eur"), F.asc("mdl_num_model_r3")], n).select(
+        "cnt_country_code", F.col("rank").cast("int").alias("rank"), "mdl_num_model_r3", "turnover_eur"
     )
 
 
+def top_n_per_group(df: DataFrame, by: tuple[str, ...], order: list, n: int, spread: int = 64) -> DataFrame:
+    """The first ``n`` rows of each group under a total ``order``, with ``rank``.
+
+    Two rounds, so no task sorts a whole group: each group is first split into
+    ``spread`` hash slices and each slice keeps its own first ``n``; the
+    group's first ``n`` are among those, and the second round ranks at most
+    ``spread x n`` rows per group.
+    """
+    in_slice = Window.partitionBy(*by, "_slice").orderBy(*order)
+    candidates = (
+        df.withColumn("_slice", F.abs(F.xxhash64(*df.columns)) % spread)
+        .withColumn("_r", F.row_number().over(in_slice))
+        .where(F.col("_r") <= n)
+        .drop("_slice", "_r")
+    )
+    final = Window.partitionBy(*by).orderBy(*order)
+    return candidates.withColumn("rank", F.row_number().over(final)).where(F.col("rank") <= n)
+
+
 def eco_turnover_share(offline: DataFrame, co2: DataFrame) -> DataFrame:
     """Share of euro physical turnover made by eco-designed models per country and year."""
     eco = co2.where(F.col("mdl_num_model_r3").isNotNull()).groupBy("mdl_num_model_r3", "week_id").agg(

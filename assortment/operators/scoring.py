@@ -203,42 +203,58 @@ def scores_from_kpis(kpis: DataFrame, buckets: int = 256) -> DataFrame:
     return with_percentile_scores(kpis, KPI_SCORES, buckets).select("mdl_num_model_r3", *KPI_SCORES.values())
 
 
-def with_percentile_scores(df: DataFrame, columns: dict[str, str], buckets: int = 256, scale: int = 6) -> DataFrame:
-    """Add ``10 x percent rank`` scores, computed without a global window.
+def with_percentile_scores(
+    df: DataFrame, columns: dict[str, str], buckets: int = 256, by: tuple[str, ...] = (), scale: int = 6
+) -> DataFrame:
+    """Add ``10 x percent rank`` scores (within ``by`` groups), without a window
+    over a whole group.
 
     Values (rounded to ``scale`` decimals) are split into ordered buckets at
-    approximate quantiles; each value's count of smaller values is the count
-    in lower buckets (a table of at most ``buckets`` rows) plus the count of
-    smaller values inside its own bucket (a window over one bucket). The
-    result is exact, whatever the approximation of the bucket bounds; no task
-    holds more than about one bucket of distinct values.
+    approximate quantiles computed per group with ``percentile_approx``; a
+    value's count of smaller values is the count in lower buckets (at most
+    ``buckets`` rows per group) plus the count of smaller values inside its
+    own bucket (a window over one bucket). The result is exact whatever the
+    approximation of the bounds, and no task holds more than about one bucket
+    of distinct values.
     """
-    out = df
+    keys = list(by) or ["_all"]
+    base = df if by else df.withColumn("_all", F.lit(0))
+    probs = [i / buckets for i in range(1, buckets)]
+    out = base
     for value, score in columns.items():
         v = F.round(F.col(value), scale)
-        values = df.select(v.alias("_v")).where(F.col("_v").isNotNull())
-        probs = [i / buckets for i in range(1, buckets)]
-        bounds = sorted(set(values.approxQuantile("_v", probs, 1.0 / (4 * buckets)))) if buckets > 1 else []
-        bucket = F.size(F.filter(F.array(*[F.lit(float(b)) for b in bounds]), lambda b: b < F.col("_v"))) if bounds else F.lit(0)
-        counts = values.groupBy("_v").count().withColumn("_bucket", bucket)
-        in_bucket = Window.partitionBy("_bucket").orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
+        values = base.select(*keys, v.alias("_v")).where(F.col("_v").isNotNull())
+        counts = values.groupBy(*keys, "_v").count()
+        if probs:
+            bounds = counts.groupBy(*keys).agg(
+                F.percentile_approx("_v", probs, 4 * buckets).alias("_bounds")
+            )
+            # One row per group: the bucket bounds, a bounded array.
+            counts = counts.join(F.broadcast(bounds), keys).withColumn(
+                "_bucket", F.size(F.filter("_bounds", lambda b: b < F.col("_v")))
+            ).drop("_bounds")
+        else:
+            counts = counts.withColumn("_bucket", F.lit(0))
+        in_bucket = Window.partitionBy(*keys, "_bucket").orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
         local = counts.withColumn("_below", F.coalesce(F.sum("count").over(in_bucket), F.lit(0)))
-        totals = counts.groupBy("_bucket").agg(F.sum("count").alias("_n"))
-        # At most `buckets` rows: a single-task window is bounded here.
-        lower = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+        totals = counts.groupBy(*keys, "_bucket").agg(F.sum("count").alias("_n"))
+        # At most `buckets` rows per group in these windows.
+        lower = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
         offsets = totals.select(
+            *keys,
             "_bucket",
             F.coalesce(F.sum("_n").over(lower), F.lit(0)).alias("_offset"),
-            F.sum("_n").over(Window.partitionBy()).alias("_total"),
+            F.sum("_n").over(Window.partitionBy(*keys)).alias("_total"),
         )
-        ranked = local.join(F.broadcast(offsets), "_bucket").select(
+        ranked = local.join(offsets, [*keys, "_bucket"]).select(
+            *keys,
             F.col("_v").alias(f"_{score}_v"),
             F.when(F.col("_total") > 1, F.lit(10.0) * (F.col("_offset") + F.col("_below")) / (F.col("_total") - 1))
             .otherwise(F.lit(0.0))
             .alias(score),
         )
-        out = out.withColumn(f"_{score}_v", v).join(ranked, f"_{score}_v", "left").drop(f"_{score}_v")
-    return out
+        out = out.withColumn(f"_{score}_v", v).join(ranked, [*keys, f"_{score}_v"], "left").drop(f"_{score}_v")
+    return out if by else out.drop("_all")
 
 
 def global_score(scores: DataFrame) -> DataFrame:
@@ -265,13 +281,8 @@ def global_score(scores: DataFrame) -> DataFrame:
 def country_exit_rate_scores(offline: DataFrame, stores: DataFrame, lifestage: DataFrame) -> DataFrame:
     """Exit rate per model and country, scored among the models of the same country."""
     rates = kpi_exit_rate(offline, stores, lifestage, by=("cnt_country_code",))
-    return rates.select(
-        "mdl_num_model_r3",
-        "cnt_country_code",
-        "units",
-        "store_weeks",
-        "exit_rate",
-        percentile_score("exit_rate", by=("cnt_country_code",)).alias("score"),
+    return with_percentile_scores(rates, {"exit_rate": "score"}, by=("cnt_country_code",)).select(
+        "mdl_num_model_r3", "cnt_country_code", "units", "store_weeks", "exit_rate", "score"
     )
 
 
