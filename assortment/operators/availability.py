@@ -50,9 +50,13 @@ def sku_numbers(sku: DataFrame) -> DataFrame:
     return sku.select(F.col("sku_num_sku_r3").cast("string").alias("_article"), "mdl_num_model_r3")
 
 
-def _period_weeks(listings: DataFrame, stores: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
-    """(site, article, week Monday) for every ISO week a listing period touches
-    inside ``first..last``. Periods with a missing end, or reversed, give nothing."""
+def _period_weeks(
+    listings: DataFrame, stores: DataFrame, sku: DataFrame, first: dt.date, last: dt.date
+) -> DataFrame:
+    """(site, model, week Monday) for every ISO week a listing period of an
+    article of the model touches inside ``first..last``. Periods with a
+    missing end, or reversed, give nothing. Periods are matched to SKUs
+    before they are expanded, so only matched periods are multiplied."""
     periods = (
         availability_periods(listings.join(stores.select("site_id"), "site_id", "left_semi"))
         .where(F.col("availability_starts").isNotNull() & F.col("availability_ends").isNotNull())
@@ -64,10 +68,11 @@ def _period_weeks(listings: DataFrame, stores: DataFrame, first: dt.date, last:
             F.least("availability_ends", F.lit(last)).alias("_to"),
         )
         .where(F.col("_from") <= F.col("_to"))
+        .join(sku_numbers(sku), "_article", "inner")
     )
     return periods.select(
         "site_id",
-        "_article",
+        "mdl_num_model_r3",
         F.explode(F.sequence(week_monday("_from"), week_monday("_to"), F.expr("INTERVAL 7 DAYS"))).alias("week_start"),
     )
 
@@ -84,10 +89,9 @@ def listing_weeks(
     the model on at least one day of the week inside ``first_day..last_day``
     (default: scope start to ``as_of``)."""
     stores = open_stores(store_units, scope)
-    weeks = _period_weeks(listings, stores, first_day or scope.start, last_day or scope.as_of)
+    weeks = _period_weeks(listings, stores, sku, first_day or scope.start, last_day or scope.as_of)
     return (
-        weeks.join(sku_numbers(sku), "_article", "inner")
-        .join(stores, "site_id", "inner")
+        weeks.join(stores, "site_id", "inner")
         .select("but_idr_business_unit", "site_id", "cnt_country_code", "mdl_num_model_r3", "week_start")
         .distinct()
     )
@@ -120,10 +124,9 @@ def approx_store_coverage(
     many stores list a popular model.
     """
     stores = open_stores(store_units, scope)
-    weeks = _period_weeks(listings, stores, scope.start, scope.as_of)
+    weeks = _period_weeks(listings, stores, sku, scope.start, scope.as_of)
     return (
-        weeks.join(sku_numbers(sku), "_article", "inner")
-        .join(stores, "site_id", "inner")
+        weeks.join(stores, "site_id", "inner")
         .groupBy("week_start", "mdl_num_model_r3", "cnt_country_code")
         .agg(F.approx_count_distinct("site_id", rsd).alias("stores_approx"))
         .select(iso_week_id("week_start").alias("week_id"), "mdl_num_model_r3", "cnt_country_code", "stores_approx")
