@@ -172,9 +172,9 @@ def sync_columns(existing: DataFrame, incoming_schema: StructType) -> DataFrame:
 
 
 def z_order_key(*cols: str, bits: int = 20) -> F.Column:
-    """Interleave the low ``bits`` bits of several integer columns (a Morton or
-    Z-order key), so that sorting on it keeps each column's values narrow per
-    file."""
+    """Interleave the low ``bits`` bits of several non-negative integer columns
+    (a Morton or Z-order key), so that sorting on it keeps each column's
+    values narrow per file."""
     key = F.lit(0).cast("bigint")
     n = len(cols)
     for b in range(bits):
@@ -184,16 +184,30 @@ def z_order_key(*cols: str, bits: int = 20) -> F.Column:
     return key
 
 
-def cluster_table(df: DataFrame, keys: tuple[str, ...], partitions: int | None = None) -> DataFrame:
+def cluster_table(df: DataFrame, keys: tuple[str, ...], partitions: int | None = None, bits: int = 20) -> DataFrame:
     """Co-locate rows by ``keys`` for data skipping: range-partition on the key
-    (one key) or on its Z-order interleaving (several), then sort each
-    partition. Rows are unchanged."""
-    n = partitions or df.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    n = int(n)
+    (one key) or on the Z-order interleaving of the keys scaled to ``bits``
+    bits each (several keys), then sort each partition. Rows are unchanged.
+
+    Scaling needs each key's minimum and maximum: one small aggregation.
+    """
+    n = int(partitions or df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     if len(keys) == 1:
         return df.repartitionByRange(n, keys[0]).sortWithinPartitions(keys[0])
-    z = z_order_key(*keys)
-    return df.withColumn("_z", z).repartitionByRange(n, "_z").sortWithinPartitions("_z").drop("_z")
+    stats = df.agg(*[F.min(k).alias(f"lo_{i}") for i, k in enumerate(keys)],
+                   *[F.max(k).alias(f"hi_{i}") for i, k in enumerate(keys)]).first()
+    scaled = {}
+    for i, k in enumerate(keys):
+        lo, hi = stats[f"lo_{i}"], stats[f"hi_{i}"]
+        if lo is None:
+            scaled[f"_z{i}"] = F.lit(0)
+            continue
+        span = float(hi - lo) + 1.0
+        scaled[f"_z{i}"] = F.coalesce(
+            F.floor((F.col(k).cast("double") - F.lit(float(lo))) / F.lit(span) * F.lit(float(1 << bits))), F.lit(0)
+        ).cast("bigint")
+    z = df.withColumns(scaled).withColumn("_z", z_order_key(*scaled, bits=bits))
+    return z.repartitionByRange(n, "_z").sortWithinPartitions("_z").drop("_z", *scaled)
 
 
 def sync_history_schema(spark: SparkSession, table: WeeklyTable, stored: StructType, incoming: StructType, target: str) -> DataFrame:
