@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,14 +33,36 @@ def check_numeric_id(df: DataFrame, col: str, max_len: int = 10) -> DataFrame:
     return df.where(c.isNotNull() & (c.rlike("[^0-9]") | (F.length(c) > max_len) | (F.length(c) == 0)))
 
 
+def _fails_not_null(c):
+    return c.isNull()
+
+
+def _fails_accepted(c, values=(0, 1)):
+    return c.isNotNull() & ~c.isin(list(values))
+
+
+def _fails_range(c, lo, hi):
+    return c.isNotNull() & ~c.between(lo, hi)
+
+
+def _fails_length(c, n):
+    return c.isNotNull() & (F.length(c) != n)
+
+
+def _fails_numeric_id(c, max_len):
+    t = c.cast("string")
+    return t.isNotNull() & (t.rlike("[^0-9]") | (F.length(t) > max_len) | (F.length(t) == 0))
+
+
+# The dashboard's data tests: name, tested column, failing condition.
 DASHBOARD_TESTS = (
-    ("not_null_mdl_num_model_r3", "mdl_num_model_r3", lambda df: check_not_null(df, "mdl_num_model_r3")),
-    ("accepted_values_is_eco", "is_eco", lambda df: check_accepted_values(df, "is_eco")),
-    ("accepted_values_co2_eval", "co2_eval", lambda df: check_accepted_values(df, "co2_eval")),
-    ("accepted_values_flag_lifestage1", "flag_lifestage1", lambda df: check_accepted_values(df, "flag_lifestage1")),
-    ("av_rate_between_0_and_5", "av_rate", lambda df: check_range(df, "av_rate", 0, 5)),
-    ("country_code_length_2", "cnt_country_code", lambda df: check_length(df, "cnt_country_code", 2)),
-    ("model_key_numeric_max_10", "mdl_num_model_r3", lambda df: check_numeric_id(df, "mdl_num_model_r3", 10)),
+    ("not_null_mdl_num_model_r3", "mdl_num_model_r3", _fails_not_null),
+    ("accepted_values_is_eco", "is_eco", _fails_accepted),
+    ("accepted_values_co2_eval", "co2_eval", _fails_accepted),
+    ("accepted_values_flag_lifestage1", "flag_lifestage1", _fails_accepted),
+    ("av_rate_between_0_and_5", "av_rate", partial(_fails_range, lo=0, hi=5)),
+    ("country_code_length_2", "cnt_country_code", partial(_fails_length, n=2)),
+    ("model_key_numeric_max_10", "mdl_num_model_r3", partial(_fails_numeric_id, max_len=10)),
 )
 
 
@@ -48,16 +70,24 @@ def dashboard_test_failures(dashboard: DataFrame) -> DataFrame:
     """Every failing row of the seven dashboard tests, in one scan of the table:
     test name, the tested column and value, and the row's key."""
     keys = ["mdl_num_model_r3", "week_id", "cnt_country_code"]
-    parts = [
-        check(dashboard).select(
-            F.lit(name).alias("test_name"),
-            F.lit(col).alias("column_name"),
-            F.col(col).cast("string").alias("value"),
-            *keys,
-        )
-        for name, col, check in DASHBOARD_TESTS
-    ]
-    return reduce(DataFrame.unionByName, parts)
+    failed = F.array(
+        *[
+            F.when(fails(F.col(col)), F.struct(F.lit(name).alias("test_name"), F.lit(col).alias("column_name"),
+                                               F.col(col).cast("string").alias("value")))
+            for name, col, fails in DASHBOARD_TESTS
+        ]
+    )
+    rows = dashboard.select(*keys, F.filter(failed, lambda f: f.isNotNull()).alias("_failed")).where(F.size("_failed") > 0)
+    return rows.select(*keys, F.explode("_failed").alias("_f")).select(
+        "_f.test_name", "_f.column_name", "_f.value", *keys
+    )
+
+
+def count_failures(dashboard: DataFrame) -> DataFrame:
+    """Number of failing rows per test, in one aggregation."""
+    return dashboard.agg(
+        *[F.count(F.when(fails(F.col(col)), 1)).alias(name) for name, col, fails in DASHBOARD_TESTS]
+    )
 
 
 def sku_model_key_check(sku: DataFrame) -> DataFrame:
