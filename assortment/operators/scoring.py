@@ -200,61 +200,67 @@ def kpi_table(sales: DataFrame, rating: DataFrame, conversion: DataFrame) -> Dat
 def scores_from_kpis(kpis: DataFrame, buckets: int = 256) -> DataFrame:
     """0-10 percentile score of each KPI of :func:`kpi_table` (read it from a
     stored table: the ranking scans it once per KPI)."""
-    return with_percentile_scores(kpis, KPI_SCORES, buckets).select("mdl_num_model_r3", *KPI_SCORES.values())
+    return with_percentile_scores(kpis, KPI_SCORES, buckets=buckets).select("mdl_num_model_r3", *KPI_SCORES.values())
 
 
 def with_percentile_scores(
-    df: DataFrame, columns: dict[str, str], buckets: int = 256, by: tuple[str, ...] = (), scale: int = 6
+    df: DataFrame,
+    columns: dict[str, str],
+    ids: tuple[str, ...] = ("mdl_num_model_r3",),
+    buckets: int = 256,
+    by: tuple[str, ...] = (),
+    scale: int = 6,
 ) -> DataFrame:
-    """Add ``10 x percent rank`` scores (within ``by`` groups), without a window
-    over a whole group.
-
-    Values (rounded to ``scale`` decimals) are split into ordered buckets at
-    approximate quantiles computed per group with ``percentile_approx``; a
-    value's count of smaller values is the count in lower buckets (at most
-    ``buckets`` rows per group) plus the count of smaller values inside its
-    own bucket (a window over one bucket). The result is exact whatever the
-    approximation of the bounds, and no task holds more than about one bucket
-    of distinct values.
+    """Add ``10 x percent rank`` scores of several value columns (within
+    ``by`` groups) to ``df``, whose rows are identified by ``ids``.
+
+    The values are unpivoted into one long table and ranked together, one
+    group per (``by``, value column), then pivoted back. Ranking uses no
+    window over a whole group: values (rounded to ``scale`` decimals) are
+    split into ordered buckets at ``percentile_approx`` bounds of their
+    group; a value's count of smaller values is the count in lower buckets
+    (at most ``buckets`` rows per group) plus the count of smaller values in
+    its own bucket (a window over one bucket). The result is exact whatever
+    the approximation of the bounds.
     """
-    keys = list(by) or ["_all"]
-    base = df if by else df.withColumn("_all", F.lit(0))
+    keep = list(dict.fromkeys([*ids, *by]))
+    long = df.select(
+        *keep,
+        F.explode(F.array(*[F.struct(F.lit(c).alias("_kpi"), F.round(F.col(c), scale).alias("_v")) for c in columns])).alias("_e"),
+    ).select(*keep, "_e._kpi", "_e._v").where(F.col("_v").isNotNull())
+    groups = [*by, "_kpi"]
+    counts = long.groupBy(*groups, "_v").count()
     probs = [i / buckets for i in range(1, buckets)]
-    out = base
-    for value, score in columns.items():
-        v = F.round(F.col(value), scale)
-        values = base.select(*keys, v.alias("_v")).where(F.col("_v").isNotNull())
-        counts = values.groupBy(*keys, "_v").count()
-        if probs:
-            bounds = counts.groupBy(*keys).agg(
-                F.percentile_approx("_v", probs, 4 * buckets).alias("_bounds")
-            )
-            # One row per group: the bucket bounds, a bounded array.
-            counts = counts.join(F.broadcast(bounds), keys).withColumn(
-                "_bucket", F.size(F.filter("_bounds", lambda b: b < F.col("_v")))
-            ).drop("_bounds")
-        else:
-            counts = counts.withColumn("_bucket", F.lit(0))
-        in_bucket = Window.partitionBy(*keys, "_bucket").orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
-        local = counts.withColumn("_below", F.coalesce(F.sum("count").over(in_bucket), F.lit(0)))
-        totals = counts.groupBy(*keys, "_bucket").agg(F.sum("count").alias("_n"))
-        # At most `buckets` rows per group in these windows.
-        lower = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-        offsets = totals.select(
-            *keys,
-            "_bucket",
-            F.coalesce(F.sum("_n").over(lower), F.lit(0)).alias("_offset"),
-            F.sum("_n").over(Window.partitionBy(*keys)).alias("_total"),
-        )
-        ranked = local.join(offsets, [*keys, "_bucket"]).select(
-            *keys,
-            F.col("_v").alias(f"_{score}_v"),
-            F.when(F.col("_total") > 1, F.lit(10.0) * (F.col("_offset") + F.col("_below")) / (F.col("_total") - 1))
-            .otherwise(F.lit(0.0))
-            .alias(score),
-        )
-        out = out.withColumn(f"_{score}_v", v).join(ranked, [*keys, f"_{score}_v"], "left").drop(f"_{score}_v")
-    return out if by else out.drop("_all")
+    if probs:
+        bounds = counts.groupBy(*groups).agg(F.percentile_approx("_v", probs, 4 * buckets).alias("_bounds"))
+        # One row per group holding a bounded array of bucket bounds.
+        counts = counts.join(F.broadcast(bounds), groups).withColumn(
+            "_bucket", F.size(F.filter("_bounds", lambda b: b < F.col("_v")))
+        ).drop("_bounds")
+    else:
+        counts = counts.withColumn("_bucket", F.lit(0))
+    in_bucket = Window.partitionBy(*groups, "_bucket").orderBy("_v").rowsBetween(Window.unboundedPreceding, -1)
+    local = counts.withColumn("_below", F.coalesce(F.sum("count").over(in_bucket), F.lit(0)))
+    totals = counts.groupBy(*groups, "_bucket").agg(F.sum("count").alias("_n"))
+    # At most `buckets` rows per group in these windows.
+    lower = Window.partitionBy(*groups).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        *groups,
+        "_bucket",
+        F.coalesce(F.sum("_n").over(lower), F.lit(0)).alias("_offset"),
+        F.sum("_n").over(Window.partitionBy(*groups)).alias("_total"),
+    )
+    ranked = local.join(offsets, [*groups, "_bucket"]).select(
+        *groups,
+        "_v",
+        F.when(F.col("_total") > 1, F.lit(10.0) * (F.col("_offset") + F.col("_below")) / (F.col("_total") - 1))
+        .otherwise(F.lit(0.0))
+        .alias("_score"),
+    )
+    scored = long.join(ranked, [*groups, "_v"]).groupBy(*keep).agg(
+        *[F.max(F.when(F.col("_kpi") == c, F.col("_score"))).alias(name) for c, name in columns.items()]
+    )
+    return df.join(scored, keep, "left")
 
 
 def global_score(scores: DataFrame) -> DataFrame:
@@ -332,7 +338,7 @@ DASHBOARD_KPI_SCORES = {
 def score_dashboard_kpis(kpis: DataFrame, buckets: int = 256) -> DataFrame:
     """Scores and global score for the output of :func:`dashboard_kpis` (read
     it from a stored table: the ranking scans it once per KPI)."""
-    scored = with_percentile_scores(kpis, DASHBOARD_KPI_SCORES, buckets)
+    scored = with_percentile_scores(kpis, DASHBOARD_KPI_SCORES, buckets=buckets)
     return scored.join(global_score(scored), "mdl_num_model_r3", "inner")
 
 

@@ -355,13 +355,13 @@ def test_bucketed_percent_rank_equals_the_window(spark):
     df = spark.createDataFrame(values, "mdl_num_model_r3 bigint, k double")
     want = {r.mdl_num_model_r3: r.s for r in df.select("mdl_num_model_r3", scoring.percentile_score("k").alias("s")).collect()}
     for buckets in (1, 4, 64):
-        got = {r.mdl_num_model_r3: r.s for r in scoring.with_percentile_scores(df, {"k": "s"}, buckets).collect()}
+        got = {r.mdl_num_model_r3: r.s for r in scoring.with_percentile_scores(df, {"k": "s"}, buckets=buckets).collect()}
         assert got.keys() == want.keys()
         for m, s in want.items():
             assert (s is None and got[m] is None) or got[m] == pytest.approx(s, abs=1e-12)
     grouped = df.withColumn("g", F.col("mdl_num_model_r3") % 3)
     want = {r.mdl_num_model_r3: r.s for r in grouped.select(
         "mdl_num_model_r3", scoring.percentile_score("k", by=("g",)).alias("s")).collect()}
-    got = {r.mdl_num_model_r3: r.s for r in scoring.with_percentile_scores(grouped, {"k": "s"}, 8, by=("g",)).collect()}
+    got = {r.mdl_num_model_r3: r.s for r in scoring.with_percentile_scores(grouped, {"k": "s"}, buckets=8, by=("g",)).collect()}
     assert got.keys() == want.keys()
     assert all((s is None and got[m] is None) or got[m] == pytest.approx(s, abs=1e-12) for m, s in want.items())
