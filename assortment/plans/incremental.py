@@ -108,7 +108,10 @@ def load_weekly(
             partition_by=(BATCH_COLUMN,),
             sort_by=("week_id", *sort_by),
         )
-        new_mark = last_value(spark, table.history, "week_id")
+        # Appended weeks all follow the old mark, so the new mark is the
+        # largest of them (read from the cached rows, not the table).
+        appended = closed.agg(F.max("week_id")).first()[0]
+        new_mark = appended if appended is not None else mark
         current = rows if new_mark is None else rows.where(F.col("week_id") > new_mark)
         publish(current, table.current, mode="overwrite", sort_by=("week_id", *sort_by))
     finally:
