@@ -53,36 +53,44 @@ def _cols(df: DataFrame, columns) -> DataFrame:
 
 
 def euro_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Month-close rates to euro per currency and validity period, with the currency id."""
     lk = _lake(spark, root)
     return dimensions.euro_rates(lk.fx_rates, lk.countries)
 
 
 def sku_label_fallback(spark: SparkSession, root: str) -> DataFrame:
+    """Per model, the smallest brand type, brand, model label and nature label of its usable SKU rows."""
     return dimensions.sku_label_fallback(_lake(spark, root).sku_master)
 
 
 def product_hierarchy(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct supply-tree rows per model with label fallbacks."""
     return dimensions.product_hierarchy(_lake(spark, root).sku_master)
 
 
 def co2_weekly_impact(spark: SparkSession, root: str) -> DataFrame:
+    """CO2 per model and week from the latest French assessment month."""
     return dimensions.co2_weekly_impact(_lake(spark, root).product_impact)
 
 
 def review_summary(spark: SparkSession, root: str, scope: Scope = SCOPE) -> DataFrame:
+    """Review count and mean note per model code and country over the year to the run date."""
     return dimensions.review_summary(_lake(spark, root).reviews, scope)
 
 
 def lifestage_intervals(spark: SparkSession, root: str, scope: Scope = SCOPE) -> DataFrame:
+    """Life stage 1 intervals per model and sales organisation, with ISO week bounds."""
     lk = _lake(spark, root)
     return dimensions.lifestage_intervals(lk.material_status, lk.countries, scope)
 
 
 def lifestage_interval_merge(spark: SparkSession, root: str, scope: Scope = SCOPE) -> DataFrame:
+    """Maximal continuous life stage 1 periods per model and sales organisation."""
     return identity.lifestage_interval_merge(lifestage_intervals(spark, root, scope))
 
 
 def sku_identity_resolution(spark: SparkSession, root: str) -> DataFrame:
+    """One identity per group of SKU surrogates sharing a business SKU number."""
     return identity.sku_identity_resolution(_lake(spark, root).sku_master)
 
 
@@ -90,20 +98,24 @@ def sku_identity_resolution(spark: SparkSession, root: str) -> DataFrame:
 
 
 def currency_conversion_lines(spark: SparkSession, root: str, scope: Scope = SCOPE) -> DataFrame:
+    """Each distinct till line's price, turnover and margin in euros."""
     lk = _lake(spark, root)
     return currency.currency_conversion_lines(lk.till_lines, lk.countries, lk.fx_rates, scope.as_of)
 
 
 def fx_rate_conflicts(spark: SparkSession, root: str, scope: Scope = SCOPE) -> DataFrame:
+    """Runs of days on which a currency has several month-close euro rates."""
     return currency.fx_rate_conflicts(_lake(spark, root).fx_rates, scope.start, scope.as_of)
 
 
 def till_sales_weekly(spark: SparkSession, root: str, scope: Scope = SCOPE) -> DataFrame:
+    """Weekly till sales per country, currency and model, in euros."""
     lk = _lake(spark, root)
     return sales.till_sales_weekly(lk.till_lines, lk.sku_master, lk.countries, lk.fx_rates, scope)
 
 
 def instore_digital_sales_weekly(spark: SparkSession, root: str, scope: Scope = SCOPE) -> DataFrame:
+    """Weekly in-store digital delivery sales per country, currency and model, in euros."""
     lk = _lake(spark, root)
     return sales.instore_digital_sales_weekly(
         lk.delivery_lines, lk.sku_master, lk.countries, lk.fx_rates, lk.store_units, scope
@@ -124,6 +136,7 @@ def online_sales_weekly_load(spark: SparkSession, root: str, scope: Scope = SCOP
 
 
 def availability_periods(spark: SparkSession, root: str) -> DataFrame:
+    """One row per listing availability period, ends as UTC dates."""
     return availability.availability_periods(_lake(spark, root).store_listings)
 
 
@@ -134,6 +147,7 @@ def store_coverage_weekly_load(spark: SparkSession, root: str, scope: Scope = SC
 
 
 def approx_store_coverage(spark: SparkSession, root: str, scope: Scope = SCOPE) -> DataFrame:
+    """Store coverage per model, country and week with a distinct-count sketch."""
     lk = _lake(spark, root)
     return availability.approx_store_coverage(lk.store_listings, lk.store_units, lk.sku_master, scope)
 
@@ -152,20 +166,24 @@ def web_events_ingest(spark: SparkSession, root: str, scope: Scope = SCOPE) -> D
 
 
 def visit_consolidation_ingest(spark: SparkSession, root: str, scope: Scope = SCOPE) -> DataFrame:
+    """Both web feeds merged per product, visit, transaction, country and day, with flags."""
     run = _refresh(spark, root, "visits", scope)
     return _cols(run.visits(run.ga_sessions(), run.web_events()), web.VISIT_COLUMNS)
 
 
 def web_funnel_weekly_load(spark: SparkSession, root: str, scope: Scope = SCOPE) -> DataFrame:
+    """Weekly views and purchases per model and country, loaded as history plus current."""
     return _cols(_refresh(spark, root, "web_funnel", scope).web_funnel(), web.FUNNEL_COLUMNS)
 
 
 def approx_weekly_unique_visitors(spark: SparkSession, root: str, scope: Scope = SCOPE) -> DataFrame:
+    """Approximate distinct product-page visitors per model and week over both feeds."""
     lk = _lake(spark, root)
     return web.approx_weekly_unique_visitors(lk.web_sessions, lk.web_events, scope)
 
 
 def web_events_late_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Product events that landed after their event day, per event day."""
     return reports.web_events_late_rows(_lake(spark, root).web_events)
 
 
@@ -173,14 +191,17 @@ def web_events_late_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def digital_performance_load(spark: SparkSession, root: str, scope: Scope = SCOPE) -> DataFrame:
+    """Weekly online sales with the web funnel of the same key, loaded as history plus current."""
     return _cols(_refresh(spark, root, "digital", scope).digital_performance(), marts.DIGITAL_COLUMNS)
 
 
 def lifestage_weeks_load(spark: SparkSession, root: str, scope: Scope = SCOPE) -> DataFrame:
+    """Life stage 1 span of weeks per model, rebuilt as a table."""
     return _refresh(spark, root, "lifestage_weeks", scope).lifestage_weeks()
 
 
 def offline_enrichment_load(spark: SparkSession, root: str, scope: Scope = SCOPE) -> DataFrame:
+    """Weekly physical sales with hierarchy, reviews, store count and CO2, loaded as history plus current."""
     return _cols(_refresh(spark, root, "enrichment", scope).offline_enrichment(), marts.ENRICHED_COLUMNS)
 
 
@@ -231,25 +252,30 @@ class _Kpis:
 
 
 def kpi_exit_rate(spark: SparkSession, root: str, scope: Scope = SCOPE) -> DataFrame:
+    """Per model, physical units sold per store-week in its life stage 1 span."""
     k = _Kpis(spark, root, scope)
     return scoring.kpi_exit_rate(k.offline, k.stores, k.lifestage)
 
 
 def kpi_turnover_per_store(spark: SparkSession, root: str, scope: Scope = SCOPE) -> DataFrame:
+    """Per model, euro physical turnover per store-week in its life stage 1 span."""
     k = _Kpis(spark, root, scope)
     return scoring.kpi_turnover_per_store(k.offline, k.stores, k.lifestage)
 
 
 def kpi_rating(spark: SparkSession, root: str, scope: Scope = SCOPE) -> DataFrame:
+    """Per model, the rating averaged across countries weighted by review counts."""
     return scoring.kpi_rating(review_summary(spark, root, scope))
 
 
 def kpi_sustainability(spark: SparkSession, root: str, scope: Scope = SCOPE) -> DataFrame:
+    """Per model, digital plus physical euro margin per kilogram of CO2 of the units sold."""
     k = _Kpis(spark, root, scope)
     return scoring.kpi_sustainability(k.offline, k.online(), k.co2())
 
 
 def kpi_conversion(spark: SparkSession, root: str, scope: Scope = SCOPE) -> DataFrame:
+    """Per model, web purchases over product page views."""
     lk = _lake(spark, root)
     visits = web.consolidate_visits(web.both_feeds(lk.web_sessions, lk.web_events, scope), scope)
     return scoring.kpi_conversion(web.weekly_funnel(visits))
@@ -264,14 +290,17 @@ def model_kpis(spark: SparkSession, root: str, scope: Scope = SCOPE) -> DataFram
 
 
 def kpi_percentile_scores(spark: SparkSession, root: str, scope: Scope = SCOPE) -> DataFrame:
+    """Per model, each KPI as a 0-10 percentile score."""
     return scoring.scores_from_kpis(model_kpis(spark, root, scope))
 
 
 def product_global_score(spark: SparkSession, root: str, scope: Scope = SCOPE) -> DataFrame:
+    """Per model, the economic, client, sustainability and digital parts and the weighted global score."""
     return scoring.global_score(kpi_percentile_scores(spark, root, scope))
 
 
 def country_exit_rate_scores(spark: SparkSession, root: str, scope: Scope = SCOPE) -> DataFrame:
+    """Exit rate per model and country, scored among the models of the country."""
     k = _Kpis(spark, root, scope)
     return scoring.country_exit_rate_scores(k.offline, k.stores, k.lifestage)
 
@@ -293,6 +322,7 @@ def product_scoring_run(
 
 
 def product_segment_clustering(spark: SparkSession, root: str, scope: Scope = SCOPE) -> DataFrame:
+    """Models grouped into keep, improve, rethink and remove segments by their scores."""
     return scoring.product_segments(product_global_score(spark, root, scope))
 
 
@@ -300,14 +330,17 @@ def product_segment_clustering(spark: SparkSession, root: str, scope: Scope = SC
 
 
 def sku_model_key_check(spark: SparkSession, root: str) -> DataFrame:
+    """SKU rows whose model key is missing, negative or longer than ten digits."""
     return quality.sku_model_key_check(_lake(spark, root).sku_master)
 
 
 def review_note_range_check(spark: SparkSession, root: str) -> DataFrame:
+    """Reviews whose note lies outside 0 to 5."""
     return quality.review_note_range_check(_lake(spark, root).reviews)
 
 
 def country_code_length_check(spark: SparkSession, root: str) -> DataFrame:
+    """Country codes that are not two characters, per table, with row counts."""
     lk = _lake(spark, root)
     return quality.country_code_length_check(
         {
@@ -320,19 +353,23 @@ def country_code_length_check(spark: SparkSession, root: str) -> DataFrame:
 
 
 def impact_flag_check(spark: SparkSession, root: str) -> DataFrame:
+    """CO2 eco flags other than 0 and 1, with row counts."""
     return quality.impact_flag_check(_lake(spark, root).product_impact)
 
 
 def orphan_sku_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Sales lines whose SKU is missing from the SKU master, per table and month."""
     lk = _lake(spark, root)
     return reports.orphan_sku_lines(lk.till_lines, lk.delivery_lines, lk.sku_master)
 
 
 def model_code_collisions(spark: SparkSession, root: str) -> DataFrame:
+    """Review product codes that differ as text but read as the same model number."""
     return reports.model_code_collisions(_lake(spark, root).reviews)
 
 
 def repeated_lines_report(spark: SparkSession, root: str) -> DataFrame:
+    """Sales line ids delivered more than once, per table and sale month."""
     lk = _lake(spark, root)
     return reports.repeated_lines_report(lk.till_lines, lk.delivery_lines)
 
@@ -341,22 +378,26 @@ def repeated_lines_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def till_lines_validated_read(spark: SparkSession, root: str, scope: Scope = SCOPE) -> DataFrame:
+    """Till lines checked against their schema and rules; clean and quarantined rows are written."""
     lk = _lake(spark, root)
     out = new_run_folder(spark, "validated")
     return upkeep.split_till_lines(spark, f"{root}/till_lines.parquet", lk.countries, lk.sku_master, out, scope)
 
 
 def late_lines_catchup(spark: SparkSession, root: str) -> DataFrame:
+    """Weeks touched by till lines landed after the stored mark; the mark moves after the write."""
     out = new_run_folder(spark, "late_lines")
     return upkeep.catch_up_late_lines(spark, _lake(spark, root).till_lines, out, LATE_LINES_MARK)
 
 
 def till_lines_compaction(spark: SparkSession, root: str) -> DataFrame:
+    """Till lines rewritten clustered on model and sale week; rows unchanged."""
     lk = _lake(spark, root)
     return upkeep.compact_till_lines(lk.till_lines, lk.sku_master, f"{new_run_folder(spark, 'compaction')}/till_lines")
 
 
 def till_lines_column_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per-column statistics of till lines, stored beside the table."""
     target = f"{new_run_folder(spark, 'profile')}/till_lines_stats"
     return upkeep.store_column_profile(_lake(spark, root).till_lines, target)
 
@@ -372,62 +413,75 @@ def _offline(spark: SparkSession, root: str, scope: Scope) -> DataFrame:
 
 
 def category_sales_rollup(spark: SparkSession, root: str, scope: Scope = SCOPE) -> DataFrame:
+    """Monthly euro physical turnover and units per universe, department and country."""
     return reports.category_sales_rollup(_offline(spark, root, scope), _lake(spark, root).sku_master)
 
 
 def top_models_by_country(spark: SparkSession, root: str, scope: Scope = SCOPE) -> DataFrame:
+    """The ten models with the highest euro physical turnover per country over 52 weeks."""
     return reports.top_models_by_country(_offline(spark, root, scope), scope)
 
 
 def eco_turnover_share(spark: SparkSession, root: str, scope: Scope = SCOPE) -> DataFrame:
+    """Share of euro physical turnover made by eco-designed models per country and year."""
     return reports.eco_turnover_share(_offline(spark, root, scope), co2_weekly_impact(spark, root))
 
 
 def channel_mix_weekly(spark: SparkSession, root: str, scope: Scope = SCOPE) -> DataFrame:
+    """Units per sales channel, country and week, with each channel's share."""
     lk = _lake(spark, root)
     return reports.channel_mix_weekly(lk.till_lines, lk.delivery_lines, lk.countries, scope)
 
 
 def listed_not_sold(spark: SparkSession, root: str, scope: Scope = SCOPE) -> DataFrame:
+    """Store, model and week listed without a till sale of the model."""
     lk = _lake(spark, root)
     return reports.listed_not_sold(lk.store_listings, lk.store_units, lk.sku_master, lk.till_lines, scope)
 
 
 def sold_without_listing(spark: SparkSession, root: str, scope: Scope = SCOPE) -> DataFrame:
+    """Till sales on days the store listed no SKU of the model, per store and model."""
     lk = _lake(spark, root)
     return reports.sold_without_listing(lk.till_lines, lk.store_units, lk.sku_master, lk.store_listings, scope)
 
 
 def price_dispersion_by_model(spark: SparkSession, root: str, scope: Scope = SCOPE) -> DataFrame:
+    """Spread of euro unit prices per model and country across till sale lines."""
     lk = _lake(spark, root)
     conv = currency_conversion_lines(spark, root, scope)
     return reports.price_dispersion_by_model(conv, lk.till_lines, lk.sku_master, lk.countries, scope)
 
 
 def approx_unit_price_quantiles(spark: SparkSession, root: str, scope: Scope = SCOPE) -> DataFrame:
+    """Approximate median and 90th percentile euro unit price per model."""
     lk = _lake(spark, root)
     return reports.approx_unit_price_quantiles(currency_conversion_lines(spark, root, scope), lk.till_lines, lk.sku_master)
 
 
 def review_monthly_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly published reviews, mean note and low-note share per country."""
     return reports.review_monthly_trend(_lake(spark, root).reviews)
 
 
 def lifestage_active_models_weekly(spark: SparkSession, root: str, scope: Scope = SCOPE) -> DataFrame:
+    """Models in life stage 1 per sales organisation and week."""
     return reports.lifestage_active_models_weekly(lifestage_intervals(spark, root, scope))
 
 
 def store_weekly_turnover(spark: SparkSession, root: str, scope: Scope = SCOPE) -> DataFrame:
+    """Euro turnover, units, lines and distinct models per store and week."""
     lk = _lake(spark, root)
     return reports.store_weekly_turnover(currency_conversion_lines(spark, root, scope), lk.till_lines, lk.sku_master, scope)
 
 
 def returns_rate_by_model(spark: SparkSession, root: str) -> DataFrame:
+    """Units returned in store as a share of units sold in store, per model."""
     lk = _lake(spark, root)
     return reports.returns_rate_by_model(lk.till_lines, lk.sku_master)
 
 
 def conversion_by_country_week(spark: SparkSession, root: str, scope: Scope = SCOPE) -> DataFrame:
+    """Weekly web conversion per country across all models."""
     lk = _lake(spark, root)
     visits = web.consolidate_visits(web.both_feeds(lk.web_sessions, lk.web_events, scope), scope)
     return reports.conversion_by_country_week(web.weekly_funnel(visits))
@@ -438,24 +492,28 @@ def conversion_by_country_week(spark: SparkSession, root: str, scope: Scope = SC
 
 
 def web_events_stream_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Daily product views, purchases and visits kept current from the event stream."""
     from assortment.streaming import feeds
 
     return feeds.stream_web_funnel(spark, f"{root}/web_events.parquet", new_run_folder(spark, "stream_funnel"))
 
 
 def ga_sessions_stream_flatten(spark: SparkSession, root: str, scope: Scope = SCOPE) -> DataFrame:
+    """Sessions flattened to product view and purchase rows as they land."""
     from assortment.streaming import feeds
 
     return feeds.stream_flatten_sessions(spark, f"{root}/web_sessions.parquet", new_run_folder(spark, "stream_sessions"), scope)
 
 
 def till_lines_stream_daily_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Daily turnover and units per store kept current as till lines land."""
     from assortment.streaming import feeds
 
     return feeds.stream_till_daily_sales(spark, f"{root}/till_lines.parquet", new_run_folder(spark, "stream_till"))
 
 
 def session_landing_delay_monitor(spark: SparkSession, root: str) -> DataFrame:
+    """Session landing delays per landing day and country, from the session stream."""
     from assortment.streaming import feeds
 
     return feeds.stream_landing_delays(spark, f"{root}/web_sessions.parquet", new_run_folder(spark, "stream_delay"))

@@ -1,8 +1,9 @@
 """Where results are written, and how.
 
-Tables are Parquet datasets. Weekly tables are partitioned by ``week_id`` and
-written with dynamic partition overwrite, so a retried write replaces whole
-weeks instead of adding duplicate files.
+Tables are Parquet datasets. Appends that must be safe to retry go to their
+own partition (a load batch, a month) and are written with dynamic partition
+overwrite, so a retried write replaces that partition instead of adding
+duplicate files.
 """
 
 from __future__ import annotations
@@ -83,8 +84,9 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
 def read_published(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a published table with its schema, so partition columns keep their
-    types (a ``week_id`` directory would otherwise come back as an integer).
-    A missing table reads as empty."""
+    types (a partition directory such as ``2024-01`` or ``202401`` would
+    otherwise be inferred as a date or a number). A missing table reads as
+    empty."""
     if not table_exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).option("basePath", path).parquet(path)
