@@ -547,7 +547,7 @@ GROUP BY 1, 2
 MODEL_CODE_COLLISIONS = """
 WITH c AS (
     SELECT product_code, TRY_CAST(trim(product_code) AS BIGINT) AS r3_code FROM reviews
-    WHERE product_code IS NOT NULL AND regexp_full_match(trim(product_code), '[+-]?[0-9]+')
+    WHERE product_code IS NOT NULL AND regexp_full_match(trim(product_code), '[0-9]+')
 )
 SELECT r3_code, count(DISTINCT product_code) AS variants, count(*) AS reviews
 FROM c WHERE r3_code IS NOT NULL GROUP BY r3_code HAVING count(DISTINCT product_code) >= 2

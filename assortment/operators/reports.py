@@ -384,7 +384,7 @@ def model_code_collisions(reviews: DataFrame) -> DataFrame:
     from assortment.functions import digits_to_bigint
 
     rows = reviews.where(F.col("product_code").isNotNull()).select(
-        "product_code", digits_to_bigint(F.trim("product_code")).alias("r3_code")
+        "product_code", digits_to_bigint(F.trim("product_code"), signed=False).alias("r3_code")
     ).where(F.col("r3_code").isNotNull())
     per_code = rows.groupBy("r3_code", "product_code").agg(F.count("*").alias("_n"))
     return (
