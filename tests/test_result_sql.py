@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from assortment.operators.reference_sql import RETURNED_BY_NAME
+from assortment.operators.result_sql import RETURNED_BY_NAME
 from assortment.plans import jobs
 from compare import diff, duckdb_rows
 
