@@ -13,9 +13,11 @@ class Scope:
     ``countries`` are two-letter codes; sales organisations in scope are the
     ones the ``countries`` table gives for those codes. ``start`` is the first
     sale date loaded and ``as_of`` the run date (the day exchange rates and
-    reviews are taken at). Weeks that end more than ``lag_days`` before
-    ``as_of`` are closed and go to history tables; later weeks are rebuilt on
-    every run.
+    reviews are taken at). Weeks before the ISO week of ``as_of`` minus
+    ``lag_days`` are closed and go to history tables; later weeks are rebuilt
+    on every run. ``run_ts`` stamps what a run loads and marks how far the web
+    consolidation has read, so it must grow from one run to the next (use
+    :meth:`with_as_of`, or pass the current time).
     """
 
     countries: tuple[str, ...] = (
