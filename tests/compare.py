@@ -14,9 +14,9 @@ SOURCES = (
 )
 
 
-def duckdb_rows(root: str, sql: str, columns: list[str]) -> list[tuple]:
+def duckdb_rows(root: str, sql: str, columns: list[str], time_zone: str = "UTC") -> list[tuple]:
     con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
+    con.execute(f"SET TimeZone = '{time_zone}'")
     for name in SOURCES:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{root}/{name}.parquet')")
     rel = con.sql(sql)

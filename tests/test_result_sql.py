@@ -22,3 +22,16 @@ def test_query_matches_duckdb(spark, data_dir, folder, name):
     spark_rows = [tuple(r) for r in df.collect()]
     duck = duckdb_rows(root, RETURNED_BY_NAME[name], df.columns)
     assert diff(spark_rows, duck) == ""
+
+
+@pytest.mark.parametrize("name", ["currency_conversion_lines", "review_monthly_trend", "web_events_late_rows", "late_lines_catchup"])
+def test_statements_do_not_depend_on_the_time_zone(spark, data_dir, name):
+    root = f"{data_dir}/sf0.001"
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = getattr(jobs, name)(spark, root)
+        spark_rows = [tuple(r) for r in df.collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    duck = duckdb_rows(root, RETURNED_BY_NAME[name], df.columns, time_zone="Asia/Tokyo")
+    assert diff(spark_rows, duck) == ""
