@@ -65,3 +65,35 @@ def test_retried_load_does_not_duplicate_weeks(spark, tmp_path):
     assert first == again == _rows(rows)
     refreshed = load_weekly(spark, table, lambda mark: rows, scope, full_refresh=True)
     assert _rows(refreshed) == _rows(rows)
+
+
+def test_day_marked_ingest_loads_only_later_landing_days(spark, data_dir, tmp_path):
+    events = spark.read.parquet(f"{data_dir}/sf0.01/web_events.parquet")
+    early = str(tmp_path / "early")
+    landing = F.make_date("year", "month", "day")
+    events.where(landing <= F.lit(dt.date(2023, 6, 30))).write.parquet(f"{early}/web_events.parquet")
+    out = str(tmp_path / "out")
+    first_scope = Scope().with_as_of(dt.date(2023, 7, 2))
+    first = Refresh(spark, Lake(spark, early), out, first_scope).web_events().count()
+    later = Refresh(spark, Lake(spark, f"{data_dir}/sf0.01"), out, Scope())
+    total = later.web_events()
+    kept = events.where((F.col("year") >= 2022) & F.col("event_name").isin("product.page_display", "product.purchased"))
+    mark = spark.read.parquet(f"{early}/web_events.parquet").where(
+        F.col("event_name").isin("product.page_display", "product.purchased")).agg(F.max(landing)).first()[0]
+    assert total.count() == first + kept.where(landing > F.lit(mark)).count()
+    stamps = {r[0] for r in total.select("_processing_time").distinct().collect()}
+    assert len(stamps) == 2
+    rebuilt = Refresh(spark, Lake(spark, f"{data_dir}/sf0.01"), out, Scope(), full_refresh=True).web_events()
+    assert rebuilt.count() == kept.count()
+
+
+def test_visits_consolidate_only_rows_stamped_after_the_mark(spark, data_dir, tmp_path):
+    lake = Lake(spark, f"{data_dir}/sf0.001")
+    out = str(tmp_path)
+    earlier = Scope().with_as_of(dt.date(2024, 6, 23))
+    run = Refresh(spark, lake, out, earlier)
+    first = run.visits(run.ga_sessions(), run.web_events()).count()
+    again = Refresh(spark, lake, out, Scope())
+    visits = again.visits(again.ga_sessions(), again.web_events())
+    # Nothing landed after the first load's days, so nothing new is consolidated.
+    assert visits.count() == first
