@@ -74,9 +74,12 @@ def scoped_lines(
     and ``as_of``, with country code, currency code and ISO week start."""
     first, last = _date_bounds(scope, since)
     sale_day = utc_date(date_col)
+    # ``year`` is the sale's year; an order dated by ``tdt_date_to_ordered``
+    # can fall a few days before a new year's sale.
+    last_year = last.year if date_col == "the_date_transaction" else last.year + 1
     base = lines.where(
         (F.col("year") >= first.year)
-        & (F.col("year") <= last.year)
+        & (F.col("year") <= last_year)
         & day_range_filter(date_col, first, last)
     ).select(
         cols.line_id,
