@@ -68,10 +68,16 @@ def scoped_lines(
     scope: Scope,
     since: dt.date | None = None,
     extra: tuple[str, ...] = (),
-    date_col: str = "the_date_transaction",
+    date_col: str | None = None,
 ) -> DataFrame:
     """Distinct fact lines sold in scope between ``since`` (or the scope start)
-    and ``as_of``, with country code, currency code and ISO week start."""
+    and ``as_of``, with country code, currency code and ISO week start.
+
+    Lines are dated by ``scope.line_date`` unless ``date_col`` says otherwise;
+    history and current tables must use the same one, or a line whose order
+    and sale straddle a week boundary is counted twice or not at all.
+    """
+    date_col = date_col or scope.line_date
     first, last = _date_bounds(scope, since)
     sale_day = utc_date(date_col)
     # ``year`` is the sale's year; an order dated by ``tdt_date_to_ordered``

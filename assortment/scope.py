@@ -31,6 +31,8 @@ class Scope:
     )
     # Open-ended ERP intervals end on 2999-12-31; they are capped to this day.
     open_end: dt.date = dt.date(2030, 12, 31)
+    # Timestamp that dates a sales line: the sale, or ``tdt_date_to_ordered``.
+    line_date: str = "the_date_transaction"
     # Life-stage intervals ending before this ISO week are ignored.
     first_lifestage_week: str = "202100"
 

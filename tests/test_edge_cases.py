@@ -365,3 +365,18 @@ def test_bucketed_percent_rank_equals_the_window(spark):
     got = {r.mdl_num_model_r3: r.s for r in scoring.with_percentile_scores(grouped, {"k": "s"}, buckets=8, by=("g",)).collect()}
     assert got.keys() == want.keys()
     assert all((s is None and got[m] is None) or got[m] == pytest.approx(s, abs=1e-12) for m, s in want.items())
+
+
+def test_lines_are_dated_by_the_chosen_timestamp(spark):
+    ordered = dt.datetime(2024, 1, 14, 18, tzinfo=UTC)
+    sold = dt.datetime(2024, 1, 15, 10, tzinfo=UTC)
+    till = spark.createDataFrame(
+        [(1, 1, 7, 11, 1, sold, ordered, "offline", D("10.00"), D("10.00"), D("1.00"), 1, sold, 2024)], TILL
+    )
+    sku = _sku(spark, [_sku_row(1, 100, 120)])
+    fx = spark.createDataFrame([], FX)
+    by_sale = sales.till_sales_weekly(till, sku, countries(spark), fx, SCOPE).collect()
+    by_order = sales.till_sales_weekly(
+        till, sku, countries(spark), fx, Scope(line_date="tdt_date_to_ordered")
+    ).collect()
+    assert [r.week_id for r in by_sale] == ["202403"] and [r.week_id for r in by_order] == ["202402"]
