@@ -471,8 +471,8 @@ def _score(col: str, name: str) -> str:
             f"(PARTITION BY {col} IS NULL ORDER BY round({col}, 6)) END AS {name}")
 
 
-KPI_PERCENTILE_SCORES = f"""
-WITH e AS ({KPI_EXIT_RATE}), t AS ({KPI_TURNOVER_PER_STORE}), r AS ({KPI_RATING}),
+MODEL_KPIS_CTE = f"""
+e AS ({KPI_EXIT_RATE}), t AS ({KPI_TURNOVER_PER_STORE}), r AS ({KPI_RATING}),
      s AS ({KPI_SUSTAINABILITY}), c AS ({KPI_CONVERSION}),
 models AS (
     SELECT mdl_num_model_r3 FROM e UNION SELECT mdl_num_model_r3 FROM t UNION SELECT r3_code FROM r
@@ -485,6 +485,12 @@ k AS (
     LEFT JOIN r ON r.r3_code = m.mdl_num_model_r3 LEFT JOIN s USING (mdl_num_model_r3)
     LEFT JOIN c ON c.productSKU = m.mdl_num_model_r3
 )
+"""
+
+MODEL_KPIS = f"WITH {MODEL_KPIS_CTE} SELECT * FROM k"
+
+KPI_PERCENTILE_SCORES = f"""
+WITH {MODEL_KPIS_CTE}
 SELECT mdl_num_model_r3, {_score('exit_rate', 'score_exit_rate')}, {_score('turnover_per_store', 'score_turnover')},
        {_score('rating', 'score_rating')}, {_score('sustainability', 'score_sustainability')},
        {_score('conversion', 'score_conversion')}
@@ -793,6 +799,40 @@ SELECT {_week(_utc_date('the_date_transaction'))} AS week_id, count(DISTINCT tdt
 FROM n GROUP BY 1
 """
 
+WEB_EVENTS_STREAM_FUNNEL = f"""
+WITH e AS (
+    SELECT DISTINCT * FROM web_events
+    WHERE event_name IN ('product.page_display', 'product.purchased') AND regexp_full_match(product_id, '[0-9]+')
+)
+SELECT TRY_CAST(product_id AS BIGINT) AS productSKU, partition_0 AS country, {_utc_date('event_time')} AS event_date,
+       count(*) FILTER (WHERE event_name = 'product.page_display') AS views,
+       count(*) FILTER (WHERE event_name = 'product.purchased') AS purchases,
+       count(DISTINCT visit_id) AS visits
+FROM e WHERE TRY_CAST(product_id AS BIGINT) IS NOT NULL
+GROUP BY 1, 2, 3
+"""
+
+TILL_LINES_STREAM_DAILY_SALES = f"""
+SELECT but_idr_business_unit, cur_idr_currency, {_utc_date('the_date_transaction')} AS sale_date,
+       CAST(sum(f_to_tax_in) AS DECIMAL(28,2)) AS turnover, CAST(sum(f_qty_item) AS BIGINT) AS units,
+       count(DISTINCT tdt_num_line) AS lines
+FROM (SELECT DISTINCT * FROM till_lines WHERE the_to_type = 'offline')
+GROUP BY 1, 2, 3
+"""
+
+SESSION_LANDING_DELAY_MONITOR = """
+WITH s AS (
+    SELECT make_date(year, month, day) AS landing_date, partition_0 AS country,
+           TRY_CAST(try_strptime(date, '%Y%m%d') AS DATE) AS d
+    FROM web_sessions
+)
+SELECT landing_date, country, count(*) AS sessions, count(*) FILTER (WHERE d < landing_date) AS late_sessions,
+       count(*) FILTER (WHERE d IS NULL) AS invalid_dates, CAST(max(landing_date - d) AS INTEGER) AS max_delay_days
+FROM s GROUP BY 1, 2
+"""
+
+TILL_LINES_COMPACTION = "SELECT * FROM till_lines"
+
 RETURNED_BY_NAME = {
     "euro_rates": EURO_RATES,
     "sku_label_fallback": SKU_LABEL_FALLBACK,
@@ -820,6 +860,7 @@ RETURNED_BY_NAME = {
     "kpi_turnover_per_store": KPI_TURNOVER_PER_STORE,
     "kpi_sustainability": KPI_SUSTAINABILITY,
     "kpi_percentile_scores": KPI_PERCENTILE_SCORES,
+    "model_kpis": MODEL_KPIS,
     "product_global_score": PRODUCT_GLOBAL_SCORE,
     "country_exit_rate_scores": COUNTRY_EXIT_RATE_SCORES,
     "conversion_by_country_week": CONVERSION_BY_COUNTRY_WEEK,
@@ -847,4 +888,8 @@ RETURNED_BY_NAME = {
     "price_dispersion_by_model": PRICE_DISPERSION_BY_MODEL,
     "till_lines_validated_read": TILL_LINES_VALIDATED_READ,
     "late_lines_catchup": LATE_LINES_CATCHUP,
+    "web_events_stream_funnel": WEB_EVENTS_STREAM_FUNNEL,
+    "till_lines_stream_daily_sales": TILL_LINES_STREAM_DAILY_SALES,
+    "session_landing_delay_monitor": SESSION_LANDING_DELAY_MONITOR,
+    "till_lines_compaction": TILL_LINES_COMPACTION,
 }
