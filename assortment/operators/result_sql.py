@@ -833,6 +833,54 @@ FROM s GROUP BY 1, 2
 
 TILL_LINES_COMPACTION = "SELECT * FROM till_lines"
 
+ENRICHMENT_CTE = f"""
+{OFFLINE_SALES_CTE},
+{LISTING_DAYS_CTE},
+stores_weekly AS (
+    SELECT {_week('monday')} AS week_id, mdl_num_model_r3, cnt_country_code, count(*) AS count_stores
+    FROM listing_weeks GROUP BY ALL
+),
+hier AS ({PRODUCT_HIERARCHY}),
+rev AS ({REVIEW_SUMMARY}),
+co2 AS ({CO2_WEEKLY_IMPACT}),
+enriched AS (
+    SELECT o.mdl_num_model_r3, o.dsm_code, h.brd_type_brand_libelle, h.brd_label_brand, h.mdl_label, o.day_week_start,
+           o.week_id, o.cnt_country_code, CAST(o.r3_unit_price AS DECIMAL(38,18)) AS euro_unit_price,
+           o.ca_offline AS ca_offline_euro, o.margin_estimate_offline AS margin_offline_euro, o.qty_item_offline,
+           rev.nb_view, rev.av_rate, sw.count_stores, co2.impact_co2, co2.co2_eval, co2.is_eco,
+           h.sector_purch_id, h.sector_purch_label, h.departement_purch_id, h.departement_purch_label,
+           h.subdepart_purch_id, h.subdepart_purch_label, h.merchandise_category_id, h.merchandise_category_label,
+           h.merch_cat_prod2_id, h.merch_cat_prod2_label
+    FROM offline o
+    LEFT JOIN hier h ON h.mdl_num_model_r3 = o.mdl_num_model_r3
+    LEFT JOIN rev ON rev.r3_code = o.mdl_num_model_r3 AND rev.country = o.cnt_country_code
+    LEFT JOIN stores_weekly sw ON sw.week_id = o.week_id AND sw.mdl_num_model_r3 = o.mdl_num_model_r3
+                               AND sw.cnt_country_code = o.cnt_country_code
+    LEFT JOIN co2 ON co2.week_id = o.week_id AND co2.mdl_num_model_r3 = o.mdl_num_model_r3
+)
+"""
+
+OFFLINE_ENRICHMENT_LOAD = f"WITH {ENRICHMENT_CTE} SELECT * FROM enriched"
+
+DASHBOARD = f"""
+WITH {ENRICHMENT_CTE},
+life AS ({LIFESTAGE_WEEKS_LOAD}),
+dig AS ({DIGITAL_PERFORMANCE_LOAD})
+SELECT CAST(e.mdl_num_model_r3 AS VARCHAR) AS mdl_num_model_r3, e.dsm_code, e.brd_type_brand_libelle, e.brd_label_brand,
+       e.mdl_label, e.day_week_start, e.week_id, e.cnt_country_code, e.euro_unit_price, e.ca_offline_euro,
+       e.margin_offline_euro, e.qty_item_offline, d.product_qty_digital, d.product_margin_digital,
+       d.product_revenue_digital, e.nb_view, e.av_rate, e.count_stores, e.impact_co2, e.co2_eval, e.is_eco,
+       d.has_product_view, d.has_product_purchase, d.unique_product_visits_trans, e.sector_purch_id,
+       e.sector_purch_label, e.departement_purch_id, e.departement_purch_label, e.subdepart_purch_id,
+       e.subdepart_purch_label, e.merchandise_category_id, e.merchandise_category_label, e.merch_cat_prod2_id,
+       e.merch_cat_prod2_label,
+       CASE WHEN e.week_id BETWEEN l.week_start AND l.week_end THEN 1 ELSE 0 END AS flag_lifestage1,
+       TIMESTAMP '2024-06-30 06:00:00' AS _processing_time
+FROM enriched e
+JOIN life l ON l.mdl_num_model_r3 = e.mdl_num_model_r3
+LEFT JOIN dig d ON d.productSKU = e.mdl_num_model_r3 AND d.week_id = e.week_id AND d.country = e.cnt_country_code
+"""
+
 RETURNED_BY_NAME = {
     "euro_rates": EURO_RATES,
     "sku_label_fallback": SKU_LABEL_FALLBACK,
@@ -892,4 +940,7 @@ RETURNED_BY_NAME = {
     "till_lines_stream_daily_sales": TILL_LINES_STREAM_DAILY_SALES,
     "session_landing_delay_monitor": SESSION_LANDING_DELAY_MONITOR,
     "till_lines_compaction": TILL_LINES_COMPACTION,
+    "offline_enrichment_load": OFFLINE_ENRICHMENT_LOAD,
+    "dashboard_weekly_refresh": DASHBOARD,
+    "dashboard_full_refresh": DASHBOARD,
 }
