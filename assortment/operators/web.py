@@ -1,7 +1,8 @@
 """Web analytics: product views and purchases from two feeds, per visit and per week.
 
-The nested session feed is flattened with two explodes; hits are filtered
-with a higher-order ``filter`` before the second explode so that only
+The nested session feed is flattened with two explodes. Only the hit fields
+used are extracted (so the Parquet reader skips the others), and hits are
+filtered with a higher-order ``filter`` before the second explode so that only
 product-view and purchase hits are multiplied by their products.
 """
 
@@ -38,26 +39,27 @@ def flatten_sessions(sessions: DataFrame, scope: Scope, since: dt.date | None =
     rows = sessions.where(F.col("partition_0").isin(list(scope.countries)) & (F.col("year") >= scope.start_year))
     if since is not None:
         rows = rows.where(_landed_after(since))
-    kept_hits = F.filter(
-        "hits",
-        lambda h: (h["eCommerceAction"]["action_type"] == "2")
-        | ((h["eCommerceAction"]["action_type"] == "6") & h["transaction"]["transactionId"].isNotNull()),
+    # Only three leaf fields of the hits are read: extracting them as arrays
+    # lets Parquet skip the rest of the nested hit and product structs.
+    hits = F.arrays_zip(
+        F.col("hits.eCommerceAction.action_type").alias("action"),
+        F.col("hits.transaction.transactionId").alias("txn"),
+        F.transform(F.col("hits.product"), lambda products: products["productSKU"]).alias("skus"),
     )
-    hits = rows.select(
+    kept_hits = F.filter(hits, lambda h: (h["action"] == "2") | ((h["action"] == "6") & h["txn"].isNotNull()))
+    exploded = rows.select(
         F.concat(F.col("visitId").cast("string"), F.lit("-"), F.col("fullVisitorId")).alias("visitUniqueId"),
         F.try_to_date(F.col("date"), "yyyyMMdd").alias("ddate"),
         F.col("partition_0").alias("country"),
         F.explode(kept_hits).alias("_hit"),
     )
-    products = hits.select(
+    products = exploded.select(
         "visitUniqueId",
         "ddate",
         "country",
-        F.col("_hit.transaction.transactionId").alias("transactionID"),
-        F.when(F.col("_hit.eCommerceAction.action_type") == "2", F.lit(VIEW)).otherwise(F.lit(PURCHASE)).alias(
-            "action_label"
-        ),
-        F.explode(F.col("_hit.product.productSKU")).alias("productSKU"),
+        F.col("_hit.txn").alias("transactionID"),
+        F.when(F.col("_hit.action") == "2", F.lit(VIEW)).otherwise(F.lit(PURCHASE)).alias("action_label"),
+        F.explode(F.col("_hit.skus")).alias("productSKU"),
     )
     return products.select(*FEED_COLUMNS)
 
@@ -186,11 +188,15 @@ def approx_weekly_unique_visitors(
     product page, over both feeds. Visitor ids are prefixed by feed, since the
     feeds have separate id spaces."""
     rows = sessions.where(F.col("partition_0").isin(list(scope.countries)) & (F.col("year") >= scope.start_year))
+    hits = F.arrays_zip(
+        F.col("hits.eCommerceAction.action_type").alias("action"),
+        F.transform(F.col("hits.product"), lambda products: products["productSKU"]).alias("skus"),
+    )
     session_views = rows.select(
         F.concat(F.lit("ga:"), F.col("fullVisitorId")).alias("visitor"),
         F.try_to_date(F.col("date"), "yyyyMMdd").alias("ddate"),
-        F.explode(F.filter("hits", lambda h: h["eCommerceAction"]["action_type"] == "2")).alias("_hit"),
-    ).select("visitor", "ddate", F.explode(F.col("_hit.product.productSKU")).alias("productSKU"))
+        F.explode(F.filter(hits, lambda h: h["action"] == "2")).alias("_hit"),
+    ).select("visitor", "ddate", F.explode(F.col("_hit.skus")).alias("productSKU"))
     event_views = events.where(
         (F.col("year") >= scope.start_year) & (F.col("event_name") == "product.page_display")
     ).select(
