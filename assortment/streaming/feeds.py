@@ -7,12 +7,12 @@ checkpoint folder under the shared storage root, so a restart after a stop
 neither loses nor double-counts rows.
 
 Results that must be exact over all rows seen so far (distinct counts,
-deduplicated sums) are kept with an *upsert by month* pattern instead of
+deduplicated sums) are kept with an *upsert by day* pattern instead of
 in-memory streaming state: each micro-batch appends its not-yet-seen rows to
-a row store partitioned by month, then recomputes the touched months from
-that store and overwrites those partitions of the result. The store lives on
+a row store partitioned by day, then recomputes the touched days from that
+store and overwrites those partitions of the result. The store lives on
 the shared file system, so it survives executor loss, and a late row simply
-makes its old month recomputed. A micro-batch that is replayed after a failure
+makes its old day recomputed. A micro-batch that is replayed after a failure
 finds its rows already stored and rewrites the same partitions.
 """
 
@@ -56,7 +56,8 @@ def _row_key(df: DataFrame) -> DataFrame:
     return df.withColumn("_row", F.xxhash64(*[F.col(c) for c in df.columns]))
 
 
-MONTH_COLUMN = "month_part"
+PERIOD_COLUMN = "period_part"
+PERIOD_FORMATS = {"day": "yyyy-MM-dd", "month": "yyyy-MM"}
 
 
 def upsert_days(
@@ -65,40 +66,41 @@ def upsert_days(
     result: str,
     day_col: str,
     aggregate: Callable[[DataFrame], DataFrame],
+    period: str = "day",
 ) -> None:
     """Add the batch's unseen rows to the row store, then recompute the
-    months they touch into the result table (dynamic partition overwrite).
+    periods they touch into the result table (dynamic partition overwrite).
 
-    Both tables are partitioned by the month of ``day_col``: a late row costs
-    the recomputation of its month, and the tables keep a folder per month
-    rather than per day.
+    Both tables are partitioned by the ``period`` (day or month) of
+    ``day_col``: a micro-batch reads and rewrites only the periods its rows
+    fall in, so a late row costs the recomputation of its own day.
     """
     spark = batch.sparkSession
-    month = F.date_format(F.col(day_col), "yyyy-MM")
-    rows = _row_key(batch.dropDuplicates()).withColumn(MONTH_COLUMN, month).persist()
+    period_of = F.date_format(F.col(day_col), PERIOD_FORMATS[period])
+    rows = _row_key(batch.dropDuplicates()).withColumn(PERIOD_COLUMN, period_of).persist()
     try:
-        # The months of one micro-batch: a short list that prunes partitions.
-        months = [r[0] for r in rows.select(MONTH_COLUMN).distinct().collect()]
-        if not months:
+        # The periods of one micro-batch: a short list that prunes partitions.
+        periods = [r[0] for r in rows.select(PERIOD_COLUMN).distinct().collect()]
+        if not periods:
             return
         schema = rows.schema
-        stored = read_published(spark, store, schema).where(F.col(MONTH_COLUMN).isin(months))
+        stored = read_published(spark, store, schema).where(F.col(PERIOD_COLUMN).isin(periods))
         same = reduce(
             lambda a, b: a & b,
-            [rows[c].eqNullSafe(stored[c]) for c in rows.columns if c not in ("_row", MONTH_COLUMN)],
+            [rows[c].eqNullSafe(stored[c]) for c in rows.columns if c not in ("_row", PERIOD_COLUMN)],
             rows["_row"] == stored["_row"],
         )
         unseen = rows.join(stored, same, "left_anti")
-        publish(unseen, store, "append", partition_by=(MONTH_COLUMN,))
-        touched = read_published(spark, store, schema).where(F.col(MONTH_COLUMN).isin(months))
-        recomputed = aggregate(touched.drop("_row", MONTH_COLUMN)).withColumn(MONTH_COLUMN, month)
-        publish(recomputed, result, "append_partitions", partition_by=(MONTH_COLUMN,), sort_by=(day_col,))
+        publish(unseen, store, "append", partition_by=(PERIOD_COLUMN,))
+        touched = read_published(spark, store, schema).where(F.col(PERIOD_COLUMN).isin(periods))
+        recomputed = aggregate(touched.drop("_row", PERIOD_COLUMN)).withColumn(PERIOD_COLUMN, period_of)
+        publish(recomputed, result, "append_partitions", partition_by=(PERIOD_COLUMN,), sort_by=(day_col,))
     finally:
         rows.unpersist()
 
 
 def _result_schema(probe: DataFrame) -> StructType:
-    return StructType(list(probe.schema.fields) + [StructField(MONTH_COLUMN, StringType(), True)])
+    return StructType(list(probe.schema.fields) + [StructField(PERIOD_COLUMN, StringType(), True)])
 
 
 # -- web events funnel -------------------------------------------------------------
