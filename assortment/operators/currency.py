@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from assortment.operators.dimensions import currencies, euro_rates
+from assortment.operators.dimensions import currencies
 
 EURO = "EUR"
 # One rate per currency is expected on a given day; more than this many

@@ -33,7 +33,6 @@ from assortment.plans.incremental import (
 )
 from assortment.scope import Scope
 from assortment.sources.lake import Lake
-from assortment.sources.storage import read_published
 
 
 @dataclass
@@ -191,4 +190,4 @@ def read_dashboard(spark: SparkSession, out: str, schema) -> DataFrame:
     return read_weekly(spark, WeeklyTable(out, "dashboard"), schema)
 
 
-__all__ = ["Refresh", "read_dashboard", "read_published", "run_full_refresh", "run_weekly_refresh"]
+__all__ = ["Refresh", "read_dashboard", "run_full_refresh", "run_weekly_refresh"]
