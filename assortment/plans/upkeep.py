@@ -51,10 +51,11 @@ def check_schema(df: DataFrame, expected: T.StructType) -> None:
 
 
 def read_till_lines_checked(spark: SparkSession, path: str) -> DataFrame:
-    """Read till lines and fail unless every expected column is there with its type."""
-    df = spark.read.parquet(path)
-    check_schema(df, TILL_LINES_SCHEMA)
-    return df.select(*[f.name for f in TILL_LINES_SCHEMA.fields])
+    """Read till lines with their expected schema, after failing unless the
+    stored files hold every expected column with its type (an explicit schema
+    alone would read a missing column as NULLs)."""
+    check_schema(spark.read.parquet(path), TILL_LINES_SCHEMA)
+    return spark.read.schema(TILL_LINES_SCHEMA).parquet(path)
 
 
 VALIDATION_RULES = ("country", "currency", "sku", "type", "price", "future", "year")
