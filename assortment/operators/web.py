@@ -20,8 +20,6 @@ VIEW = "product_view"
 PURCHASE = "product_purchase"
 EVENT_LABELS = {"product.page_display": VIEW, "product.purchased": PURCHASE}
 FEED_COLUMNS = ("productSKU", "visitUniqueId", "ddate", "country", "transactionID", "action_label")
-# First and last day of the shared calendar; dates outside it get no week.
-CALENDAR_FIRST_DAY = dt.date(2022, 1, 3)
 
 
 def landing_date() -> F.Column:
@@ -123,7 +121,7 @@ def consolidate_visits(feeds: DataFrame, scope: Scope) -> DataFrame:
         F.max(F.when(F.col("action_label") == VIEW, 1).otherwise(0)).alias("has_product_view"),
         F.max(F.when(F.col("action_label") == PURCHASE, 1).otherwise(0)).alias("has_product_purchase"),
     )
-    in_calendar = F.col("ddate").between(F.lit(CALENDAR_FIRST_DAY), F.lit(scope.as_of))
+    in_calendar = F.col("ddate").between(F.lit(scope.calendar_first), F.lit(scope.calendar_last))
     day = F.when(in_calendar, F.col("ddate"))
     return flags.select(
         "productSKU",

@@ -31,6 +31,10 @@ class Scope:
     )
     # Open-ended ERP intervals end on 2999-12-31; they are capped to this day.
     open_end: dt.date = dt.date(2030, 12, 31)
+    # Days covered by the business calendar: dates outside it have no ISO week
+    # in the web tables. A property of the calendar, not of the run date.
+    calendar_first: dt.date = dt.date(2022, 1, 3)
+    calendar_last: dt.date = dt.date(2024, 6, 30)
     # Timestamp that dates a sales line: the sale, or ``tdt_date_to_ordered``.
     line_date: str = "the_date_transaction"
     # Life-stage intervals ending before this ISO week are ignored.

@@ -49,9 +49,7 @@ def test_weekly_runs_equal_a_full_refresh(spark, data_dir, tmp_path):
     rebuilt = Refresh(spark, lake, full, scope, full_refresh=True)
     assert cov_hist == _rows(rebuilt.store_coverage().where(F.col("week_id") < earlier.cutoff_week))
     assert _rows(stepped_cov) == _rows(rebuilt.store_coverage())
-    assert _rows(stepped_funnel.where(F.col("week_id") < earlier.cutoff_week)) == _rows(
-        rebuilt.web_funnel().where(F.col("week_id") < earlier.cutoff_week)
-    )
+    assert _rows(stepped_funnel) == _rows(rebuilt.web_funnel())
 
 
 def test_retried_load_does_not_duplicate_weeks(spark, tmp_path):
