@@ -95,3 +95,23 @@ def test_visits_consolidate_only_rows_stamped_after_the_mark(spark, data_dir, tm
     visits = again.visits(again.ga_sessions(), again.web_events())
     # Nothing landed after the first load's days, so nothing new is consolidated.
     assert visits.count() == first
+
+
+def test_stepped_dashboard_equals_a_rebuild_where_run_date_inputs_do_not_enter(spark, data_dir, tmp_path):
+    """Weekly runs keep history as loaded; columns that do not depend on the
+    run date (rates, review snapshot) match a full rebuild. Euro countries
+    only, as other currencies take the run date's rate."""
+    lake = Lake(spark, f"{data_dir}/sf0.01")
+    scope = Scope()
+    earlier = scope.with_as_of(scope.as_of - dt.timedelta(days=21))
+    stepped_out, full_out = str(tmp_path / "stepped"), str(tmp_path / "full")
+    Refresh(spark, lake, stepped_out, earlier, full_refresh=True).run()
+    stepped = Refresh(spark, lake, stepped_out, scope).run()
+    rebuilt = Refresh(spark, lake, full_out, scope, full_refresh=True).run()
+    cols = ["mdl_num_model_r3", "week_id", "cnt_country_code", "ca_offline_euro", "qty_item_offline", "count_stores",
+            "impact_co2", "product_qty_digital", "product_revenue_digital", "has_product_view",
+            "has_product_purchase", "flag_lifestage1"]
+    euro = F.col("cnt_country_code").isin("FR", "DE", "ES", "IT", "BE", "NL", "PT")
+    assert _rows(stepped.where(euro).select(*cols)) == _rows(rebuilt.where(euro).select(*cols))
+    weeks = {r.week_id for r in stepped.select("week_id").distinct().collect()}
+    assert weeks == {r.week_id for r in rebuilt.select("week_id").distinct().collect()}
