@@ -2,12 +2,36 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from assortment.llm import toxicity
 from assortment.llm.near_duplicates import near_duplicate_groups
+from assortment.llm.token_counts import token_counts
 from assortment.sources.lake import read_table
 
 
+def piece_model() -> str:
+    """The SentencePiece model in the folder that TOKENIZER_DIR names."""
+    return f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model"
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it exceeds a context of 4,096 tokens."""
+    return token_counts(read_table(spark, folder, "documents"), piece_model())
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learnt from four fifths of the labelled keys; the rest is held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    documents, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    model = toxicity.fit(documents, labels.where(~held_out), "toxic")
+    scored = toxicity.score(documents, model, keep=[F.col("doc_id")])
+    return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of near-duplicate documents on four-word shingles, with one document of each kept."""
     return near_duplicate_groups(read_table(spark, folder, "documents"), words=4, percent=80)

@@ -29,17 +29,18 @@ def mix64(x: np.ndarray) -> np.ndarray:
     return x
 
 
-def _byte_values() -> np.ndarray:
+def _byte_values(between: bytes) -> np.ndarray:
+    """The part of each byte in its word's hash; 0 for the bytes between words."""
     values = mix64((np.arange(256, dtype=np.uint64) + np.uint64(1)) * np.uint64(_BASE)) | np.uint64(1)
     values[ord("A") : ord("Z") + 1] = values[ord("a") : ord("z") + 1]
-    values[_SPACES] = 0
+    values[list(between)] = 0
     return values
 
 
-_SPACES = [0x20, *range(0x09, 0x0E)]
-_VALUE = _byte_values()
-_IS_SPACE = np.zeros(256, bool)
-_IS_SPACE[_SPACES] = True
+_SPACES = b" \t\n\x0b\x0c\r"
+#: Words between spaces, and words between spaces or ASCII punctuation.
+SPACED = _byte_values(_SPACES)
+PLAIN = _byte_values(bytes(b for b in range(0x80) if not chr(b).isalnum()))
 
 
 def _powers(base: int, n: int) -> np.ndarray:
@@ -70,9 +71,9 @@ def text_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[at[0] : at[-1]], at - at[0]
 
 
-def word_spans(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_spans(data: np.ndarray, at: np.ndarray, values: np.ndarray = SPACED) -> tuple[np.ndarray, np.ndarray]:
     """Where words start in `data`, and the number of the first word of each text (one entry more)."""
-    space = _IS_SPACE[data]
+    space = (values == 0)[data]
     before = np.empty(len(data), bool)
     before[:1] = True
     before[1:] = space[:-1]
@@ -81,9 +82,9 @@ def word_spans(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return starts, np.searchsorted(starts, at)
 
 
-def word_hashes(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(data: np.ndarray, at: np.ndarray, values: np.ndarray = SPACED) -> tuple[np.ndarray, np.ndarray]:
     """A hash for each word of all texts in a row, and the number of each text's first word (one entry more)."""
-    starts, first = word_spans(data, at)
+    starts, first = word_spans(data, at, values)
     out = np.empty(len(starts), np.uint64)
     i = 0
     while i < len(starts):
@@ -96,7 +97,7 @@ def word_hashes(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarra
         n = end - begin
         up, down = (_UP, _DOWN) if n <= STEP else (_powers(_BASE, n), _powers(pow(_BASE, -1, 1 << 64), n))
         local = starts[i:j] - begin
-        value = _VALUE[data[begin:end]]
+        value = values[data[begin:end]]
         value *= up[:n]
         out[i:j] = np.add.reduceat(value, local) * down[local]
         i = j
@@ -116,13 +117,13 @@ def shingle_hashes(words: np.ndarray, n: int) -> np.ndarray:
     return mix64(out)
 
 
-def text_words(texts: pa.Array, most_bytes: int = 4 << 20) -> Iterator[np.ndarray]:
+def text_words(texts: pa.Array, values: np.ndarray = SPACED, most_bytes: int = 4 << 20) -> Iterator[np.ndarray]:
     """The word hashes of each text in turn; texts are hashed together up to `most_bytes`."""
     data, at = text_buffers(texts)
     i = 0
     while i < len(at) - 1:
         j = max(i + 1, int(np.searchsorted(at, at[i] + most_bytes, "right")) - 1)
-        words, first = word_hashes(data[at[i] : at[j]], at[i : j + 1] - at[i])
+        words, first = word_hashes(data[at[i] : at[j]], at[i : j + 1] - at[i], values)
         for k in range(j - i):
             yield words[first[k] : first[k + 1]]
         i = j
