@@ -167,10 +167,11 @@ def near_duplicate_groups(
     """
     texts = documents.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     signed = stored(texts.mapInArrow(_signatures(words, bands, rows), "id long, n long, set_key array<long>, bands array<long>"), "signatures")
-    classes = signed.where("n > 0 and id is not null").groupBy("set_key").agg(F.min(F.struct("id", "n", "bands")).alias("first"))
-    links = _links(texts, classes.select("first.*"), words, percent)
-    same_id = signed.where("n > 0").join(classes.select("set_key", F.col("first.id").alias("class")), "set_key").where("id != class").select(F.col("id").alias("a"), F.col("class").alias("b"))
-    return _grouped(signed, connected_components(links.union(same_id)), key)
+    filled = signed.where("n > 0 and id is not null")
+    firsts = filled.groupBy("set_key").agg(F.min("id").alias("class"))
+    links = _links(texts, filled.join(firsts.select("set_key", F.col("class").alias("id")), ["id", "set_key"]), words, percent)
+    copies = filled.join(firsts, "set_key").where("id != class").select(F.col("id").alias("a"), F.col("class").alias("b"))
+    return _grouped(signed, connected_components(links.union(copies)), key)
 
 
 def _grouped(signed: DataFrame, components: DataFrame, key: str) -> DataFrame:
