@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assortment.llm import toxicity
+from assortment.llm.decontamination import contained_items
 from assortment.llm.near_duplicates import near_duplicate_groups
+from assortment.llm.substring_dedup import remove_repeated_passages
 from assortment.llm.token_counts import token_counts
 from assortment.sources.lake import read_table
 
@@ -18,6 +20,11 @@ def piece_model() -> str:
     return f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model"
 
 
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document that contains a benchmark item, with the item."""
+    return contained_items(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds a context of 4,096 tokens."""
     return token_counts(read_table(spark, folder, "documents"), piece_model())
@@ -35,3 +42,9 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of near-duplicate documents on four-word shingles, with one document of each kept."""
     return near_duplicate_groups(read_table(spark, folder, "documents"), words=4, percent=80)
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the passages cut that an earlier document or part has already."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    return remove_repeated_passages(documents)

@@ -33,6 +33,8 @@ from assortment.llm.shingles import distinct, mix64, shingle_hashes, text_words
 BANDS, BAND_ROWS = 32, 4
 #: A block holds about so many documents, and so many shingles, at most.
 BLOCK_DOCUMENTS, BLOCK_SHINGLES = 512, 1 << 20
+#: Rows of the table of bits that picks the texts to compare.
+FILTER_WORDS = 1 << 20
 
 
 def _permute(x: np.ndarray) -> np.ndarray:
@@ -45,13 +47,18 @@ def _permute(x: np.ndarray) -> np.ndarray:
     return x
 
 
-def circulant_signature(shingles: np.ndarray, size: int) -> np.ndarray:
-    """`size` MinHash coordinates of a set of 64-bit shingle hashes."""
+def circulant_coordinates(shingles: np.ndarray, size: int) -> np.ndarray:
+    """The place of each 64-bit shingle hash in each of `size` orders, as a matrix with a row for each order."""
     shift = np.arange(size, dtype=np.uint32)[:, None]
     places = _permute((shingles ^ (shingles >> np.uint64(32))).astype(np.uint32) + np.uint32(0x9E3779B9))
+    return _permute(places + shift)
+
+
+def circulant_signature(shingles: np.ndarray, size: int) -> np.ndarray:
+    """`size` MinHash coordinates of a set of 64-bit shingle hashes."""
     out = np.full(size, 0xFFFFFFFF, np.uint32)
-    for i in range(0, len(places), 256):
-        np.minimum(out, _permute(places[i : i + 256] + shift).min(axis=1), out=out)
+    for i in range(0, len(shingles), 256):
+        np.minimum(out, circulant_coordinates(shingles[i : i + 256], size).min(axis=1), out=out)
     return out
 
 
@@ -180,6 +187,17 @@ def _grouped(signed: DataFrame, components: DataFrame, key: str) -> DataFrame:
     return signed.select("id", "n").join(roots, "id", "left").select(F.col("id").alias(key), F.col("n").alias("n_shingles"), group.alias("component_id"), (F.col("id").eqNullSafe(group)).alias("kept"))
 
 
+def _likely(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The texts whose ids are in `wanted`, and some others, without a shuffle of texts.
+
+    Each wanted id sets one of 64 * `FILTER_WORDS` bits, so the broadcast table has at most `FILTER_WORDS`
+    rows of two integers, whatever the size of `wanted`.
+    """
+    word, bit = F.pmod(F.xxhash64("id"), F.lit(FILTER_WORDS)).alias("word"), F.pmod(F.xxhash64("id", F.lit("bit")), F.lit(64)).cast("int")
+    bits = wanted.groupBy(word).agg(F.expr("bit_or(shiftleft(1L, cast(pmod(xxhash64(id, 'bit'), 64) as int)))").alias("bits"))
+    return texts.withColumns({"word": word, "bit": bit}).join(F.broadcast(bits), "word").where("getbit(bits, bit) = 1").select("id", "text")
+
+
 def _links(texts: DataFrame, classes: DataFrame, words: int, percent: int) -> DataFrame:
     """Links between different texts, as many as connect all that belong together."""
     banded = classes.select("id", "n", F.explode("bands").alias("band"))
@@ -190,8 +208,7 @@ def _links(texts: DataFrame, classes: DataFrame, words: int, percent: int) -> Da
     blocks = stored(homes.select("id", F.xxhash64("home.band", F.pmod(F.xxhash64("id"), parts)).alias("block")), "blocks")
     in_band = shared.select("id", "band").join(blocks, "id").select("band", "block").distinct()
     pairs = in_band.join(in_band.withColumnRenamed("block", "other"), "band").where("block <= other").select("block", "other").distinct()
-    sets = stored(texts.join(blocks, "id").select("id", "text", "block").select("id", "text").mapInArrow(_sets(words), "id long, shingles binary"), "sets")
-    sets = sets.join(blocks, "id")
+    sets = stored(_likely(texts, blocks).mapInArrow(_sets(words), "id long, shingles binary"), "sets").join(blocks, "id")
     first = sets.join(pairs, "block").select("id", "shingles", "block", "other", F.lit(False).alias("second"))
     second = sets.withColumnRenamed("block", "other").join(pairs.where("block != other"), "other").select("id", "shingles", "block", "other", F.lit(True).alias("second"))
     return first.union(second).groupBy("block", "other").applyInArrow(_compare(percent), "a long, b long")

@@ -53,6 +53,11 @@ _UP = _powers(_BASE, STEP)
 _DOWN = _powers(pow(_BASE, -1, 1 << 64), STEP)
 
 
+def power_table(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """At least `n` powers of the hash base, and of its inverse."""
+    return (_UP, _DOWN) if n <= STEP else (_powers(_BASE, n), _powers(pow(_BASE, -1, 1 << 64), n))
+
+
 def text_buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts in a row, and where each begins (one entry more than texts).
 
@@ -95,7 +100,7 @@ def word_hashes(data: np.ndarray, at: np.ndarray, values: np.ndarray = SPACED) -
             j -= 1
             end = starts[j]
         n = end - begin
-        up, down = (_UP, _DOWN) if n <= STEP else (_powers(_BASE, n), _powers(pow(_BASE, -1, 1 << 64), n))
+        up, down = power_table(n)
         local = starts[i:j] - begin
         value = values[data[begin:end]]
         value *= up[:n]
