@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from assortment.llm import toxicity
 from assortment.llm.decontamination import contained_items
 from assortment.llm.near_duplicates import near_duplicate_groups
+from assortment.llm.piece_sampling import sampled_segmentations
 from assortment.llm.substring_dedup import remove_repeated_passages
 from assortment.llm.token_counts import token_counts
 from assortment.sources.lake import read_table
@@ -30,6 +31,11 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     return token_counts(read_table(spark, folder, "documents"), piece_model())
 
 
+def document_segmentations(spark: SparkSession, folder: str) -> DataFrame:
+    """Two different sampled segmentations of every document into pieces."""
+    return sampled_segmentations(read_table(spark, folder, "documents"), piece_model())
+
+
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, learnt from four fifths of the labelled keys; the rest is held out."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0

@@ -43,6 +43,10 @@ SPACED = _byte_values(_SPACES)
 PLAIN = _byte_values(bytes(b for b in range(0x80) if not chr(b).isalnum()))
 
 
+#: All bytes count, each by itself.
+EXACT = mix64((np.arange(256, dtype=np.uint64) + np.uint64(1000)) * np.uint64(_BASE)) | np.uint64(1)
+
+
 def _powers(base: int, n: int) -> np.ndarray:
     out = np.full(n, base, np.uint64)
     out[0] = 1
@@ -87,14 +91,13 @@ def word_spans(data: np.ndarray, at: np.ndarray, values: np.ndarray = SPACED) ->
     return starts, np.searchsorted(starts, at)
 
 
-def word_hashes(data: np.ndarray, at: np.ndarray, values: np.ndarray = SPACED) -> tuple[np.ndarray, np.ndarray]:
-    """A hash for each word of all texts in a row, and the number of each text's first word (one entry more)."""
-    starts, first = word_spans(data, at, values)
+def run_hashes(data: np.ndarray, starts: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """A hash for each run of bytes from one start to the next; bytes of value 0 at its end do not count."""
     out = np.empty(len(starts), np.uint64)
     i = 0
     while i < len(starts):
         begin = starts[i]
-        j = max(i + 1, int(np.searchsorted(starts, begin + STEP)) - 1)  # words that end within the step
+        j = max(i + 1, int(np.searchsorted(starts, begin + STEP, "right")) - 1)  # runs that end within the step
         end = starts[j] if j < len(starts) else len(data)
         if end - begin > STEP and j > i + 1:
             j -= 1
@@ -106,7 +109,13 @@ def word_hashes(data: np.ndarray, at: np.ndarray, values: np.ndarray = SPACED) -
         value *= up[:n]
         out[i:j] = np.add.reduceat(value, local) * down[local]
         i = j
-    return mix64(out), first
+    return mix64(out)
+
+
+def word_hashes(data: np.ndarray, at: np.ndarray, values: np.ndarray = SPACED) -> tuple[np.ndarray, np.ndarray]:
+    """A hash for each word of all texts in a row, and the number of each text's first word (one entry more)."""
+    starts, first = word_spans(data, at, values)
+    return run_hashes(data, starts, values), first
 
 
 def shingle_hashes(words: np.ndarray, n: int) -> np.ndarray:
