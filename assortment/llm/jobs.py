@@ -13,6 +13,7 @@ from assortment.llm.near_duplicates import near_duplicate_groups
 from assortment.llm.piece_sampling import sampled_segmentations
 from assortment.llm.substring_dedup import remove_repeated_passages
 from assortment.llm.token_counts import token_counts
+from assortment.llm.vector_search import nearest_vectors
 from assortment.sources.lake import read_table
 
 
@@ -54,3 +55,8 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the passages cut that an earlier document or part has already."""
     documents = read_table(spark, folder, "documents").select("doc_id", "text")
     return remove_repeated_passages(documents)
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    return nearest_vectors(read_table(spark, folder, "embeddings"), "vec_id % 20 = 0")
