@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from assortment.llm import toxicity
 from assortment.llm.decontamination import contained_items
 from assortment.llm.near_duplicates import near_duplicate_groups
+from assortment.llm.page_text import page_texts
 from assortment.llm.piece_sampling import sampled_segmentations
 from assortment.llm.substring_dedup import remove_repeated_passages
 from assortment.llm.token_counts import token_counts
+from assortment.llm.url_filter import judged_urls
 from assortment.llm.vector_search import nearest_vectors
 from assortment.sources.lake import read_table
 
@@ -60,3 +62,13 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
 def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth one."""
     return nearest_vectors(read_table(spark, folder, "embeddings"), "vec_id % 20 = 0")
+
+
+def main_page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return page_texts(read_table(spark, folder, "pages"))
+
+
+def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, and by which rule."""
+    return judged_urls(read_table(spark, folder, "pages"))
