@@ -104,7 +104,7 @@ class Lattice:
             if not len(at):
                 continue
             value = (total[at + length] - total[at]) * down[at]
-            maybe = low[value >> np.uint64(48)]
+            maybe = low.take((value >> np.uint64(48)).astype(np.int64))
             at, value = at[maybe], value[maybe]
             k = np.minimum(np.searchsorted(hashes, value), len(hashes) - 1)
             found = hashes[k] == value
@@ -117,7 +117,7 @@ class Lattice:
             own[alone + length] -= 1
         single = places[np.cumsum(own)[:n] == 0]
         begin, end, ids = np.concatenate([*begin, single]), np.concatenate([*end, single + 1]), np.concatenate([*ids, pieces.fallback[data[single]]])
-        order = np.argsort(room[begin] * np.int64(n + 1) + begin, kind="stable")
+        order = np.argsort(room[begin] * np.int64(n + 1) + begin)
         begin, end, ids = begin[order], end[order], ids[order]
         after = np.zeros(n + 1)  # log of the weight of all segmentations from a byte to its string's end
         weight = pieces.weights[ids]
@@ -130,7 +130,7 @@ class Lattice:
             heads = np.flatnonzero(np.append(True, begin[s + 1 : e] != begin[s : e - 1]))
             after[begin[s:e][heads]] = np.logaddexp.reduceat(value, heads)
         chance = np.exp(weight + np.where(inside[end], after[end], 0) - after[begin])
-        order = np.argsort(begin + 0.999 * (1 - np.minimum(chance, 1)), kind="stable")  # likely edges first
+        order = np.argsort(begin + 0.999 * (1 - np.minimum(chance, 1)))  # likely edges first
         self.end, self.ids, self.chance = end[order], ids[order], np.minimum(chance[order], 1)
         self.first = np.searchsorted(begin[order], np.arange(n + 1))
 
@@ -176,20 +176,24 @@ def sample(pieces: Pieces, keys: np.ndarray, data: np.ndarray, at: np.ndarray, k
     Each text begins with the space that encoding puts in front.
     """
     cut = np.ones(len(data), bool)
-    cut[1:] = ~pieces.joined[data[:-1], data[1:]]
+    cut[1:] = ~pieces.joined.ravel().take((data[:-1].astype(np.uint16) << np.uint16(8)) | data[1:])
     cut[at[:-1][at[:-1] < len(data)]] = True
     starts = np.flatnonzero(cut)
     sizes = np.diff(np.append(starts, len(data)))
-    _, chosen, word = np.unique(run_hashes(data, starts, EXACT) + sizes.astype(np.uint64) * _ODD, return_index=True, return_inverse=True)
+    hashes = run_hashes(data, starts, EXACT) + sizes.astype(np.uint64) * _ODD
+    order = np.argsort(hashes)
+    new = np.append(True, hashes[order[1:]] != hashes[order[:-1]])[: len(order)]
+    chosen, word = order[new], np.empty(len(order), np.int64)  # one place of each different string, and each place's string
+    word[order] = np.cumsum(new) - 1
     length = sizes[chosen]
     ends = np.cumsum(length)
     flat = data[np.arange(int(ends[-1]) if len(ends) else 0) + np.repeat(starts[chosen] - ends + length, length)]
     lattice = Lattice(pieces, flat, np.repeat(ends, length))
-    start, stop, text_of = (ends - length)[word], ends[word], np.searchsorted(at, starts, "right") - 1
+    start, stop = (ends - length)[word], ends[word]
     first = np.searchsorted(starts, at)
     rows = np.flatnonzero(np.diff(first))  # texts with words
     seeds = mix64(keys.astype(np.int64).view(np.uint64) * _ODD + np.uint64(1))
-    own_place = starts - at[text_of]  # a word's place in its text
+    own_place = starts - np.repeat(at[:-1], np.diff(first))  # a word's place in its text
     log_chance = np.log(np.maximum(lattice.chance, 1e-300))
     log_rest = np.log(np.maximum(1 - lattice.chance, 1e-300))
     log_rest[lattice.chance > 1 - 1e-12] = -np.inf
@@ -201,19 +205,15 @@ def sample(pieces: Pieces, keys: np.ndarray, data: np.ndarray, at: np.ndarray, k
         salted = mix64(seeds + np.uint64(number + 2))
         begin, end, seed, place, owner = [], [], [], [], []
         for row, _, branch in todo:
-            if branch is None:
-                words = np.arange(first[row], first[row + 1])
-                begin.append(start[words])
-            else:
-                edge, w = branch[1], branch[2]
-                words = np.arange(w, first[row + 1])
-                from_ = start[words].copy()
-                from_[0] = lattice.end[edge]
-                begin.append(from_)
+            words = slice(first[row] if branch is None else branch[2], first[row + 1])
+            begin.append(start[words])
+            if branch is not None:  # the rest of a word
+                begin[-1] = begin[-1].copy()
+                begin[-1][0] = lattice.end[branch[1]]
             end.append(stop[words])
             place.append(own_place[words])
-            seed.append(np.full(len(words), salted[row]))
-            owner.append(len(words))
+            seed.append(np.full(len(begin[-1]), salted[row]))
+            owner.append(len(begin[-1]))
         if not todo:
             break
         edges, count = _walk(lattice, np.concatenate(begin), np.concatenate(end), np.concatenate(seed), np.concatenate(place))
@@ -232,15 +232,20 @@ def sample(pieces: Pieces, keys: np.ndarray, data: np.ndarray, at: np.ndarray, k
                 done, before = len(head) + 1, before + log_chance[edge]
             prefix = before + np.append(0.0, np.cumsum(log_chance[path[done:]]))
             paths[row].append((path, words, top, float(prefix[-1])))
-            if len(path) > done:
-                weight = prefix[:-1] + log_rest[path[done:]]
-                noise = -np.log(uniform(np.full(len(weight), salted[row] ^ _ODD), np.arange(done, len(path))))
+            size, wanted = min(len(path) - done, 96), k - number
+            while size:
+                weight = prefix[:size] + log_rest[path[done : done + size]]
+                noise = -np.log(uniform(np.full(size, salted[row] ^ _ODD), np.arange(done, done + size)))
                 with np.errstate(divide="ignore", over="ignore"):
                     most = weight - np.log(np.exp(weight - top) + noise)
-                keep = np.argsort(-most, kind="stable")[: k - number] if len(most) <= 64 else np.argpartition(-most, k - number)[: k - number]
-                for j in keep.tolist():
-                    if most[j] > -np.inf:
-                        heapq.heappush(parts[row], (-float(most[j]), number, done + j, float(prefix[j]), (int(path[done + j]),)))
+                keep = np.argsort(-most)[:wanted]
+                # A maximum is at most 37 above its weight, and weights fall along the path: later parts may not matter.
+                if done + size == len(path) or (len(keep) == wanted and prefix[size] + 38 < most[keep[-1]]):
+                    for j in keep.tolist():
+                        if most[j] > -np.inf:
+                            heapq.heappush(parts[row], (-float(most[j]), number, done + j, float(prefix[j]), (int(path[done + j]),)))
+                    break
+                size = len(path) - done
             if number + 1 < k and parts[row]:
                 most, of, j, weight, tried = heapq.heappop(parts[row])
                 path, words = paths[row][of][:2]
