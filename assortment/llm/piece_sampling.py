@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from assortment.llm.shingles import EXACT, mix64, power_table, run_hashes, text_buffers
 
 #: Texts whose lattices are built together have about so many bytes.
-BATCH_BYTES = 3 << 20
+BATCH_BYTES = 1 << 20
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -175,6 +175,9 @@ def sample(pieces: Pieces, keys: np.ndarray, data: np.ndarray, at: np.ndarray, k
 
     Each text begins with the space that encoding puts in front.
     """
+    if not len(data):
+        yield from ((row, 0, np.zeros(0, np.int64), 0.0, 0.0) for row in range(len(keys)))
+        return
     cut = np.ones(len(data), bool)
     cut[1:] = ~pieces.joined.ravel().take((data[:-1].astype(np.uint16) << np.uint16(8)) | data[1:])
     cut[at[:-1][at[:-1] < len(data)]] = True
