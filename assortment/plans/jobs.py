@@ -31,7 +31,8 @@ from assortment.scope import Scope
 from assortment.sources.lake import Lake
 from assortment.sources.storage import new_run_folder
 
-SCOPE = Scope()
+#: The dates that the published jobs cover: a calendar up to the run date.
+SCOPE = Scope(calendar_last=dt.date(2024, 6, 30)).with_as_of(dt.date(2024, 6, 30))
 CALENDAR_FIRST_DAY = dt.date(2022, 1, 3)
 LATE_LINES_MARK = dt.datetime(2024, 5, 31, tzinfo=dt.timezone.utc)
 

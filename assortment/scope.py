@@ -16,25 +16,25 @@ class Scope:
     reviews are taken at). Weeks before the ISO week of ``as_of`` minus
     ``lag_days`` are closed and go to history tables; later weeks are rebuilt
     on every run. ``run_ts`` stamps what a run loads and marks how far the web
-    consolidation has read, so it must grow from one run to the next (use
-    :meth:`with_as_of`, or pass the current time).
+    consolidation has read, so it must grow from one run to the next. By
+    default a scope is for a run today, now; :meth:`with_as_of` dates it.
     """
 
     countries: tuple[str, ...] = (
         "DE", "SE", "ES", "CZ", "IT", "FR", "HU", "BE", "PL", "PT", "RO", "NL", "CH", "GB",
     )
     start: dt.date = dt.date(2022, 1, 1)
-    as_of: dt.date = dt.date(2024, 6, 30)
+    as_of: dt.date = field(default_factory=lambda: dt.datetime.now(dt.timezone.utc).date())
     lag_days: int = 31
     run_ts: dt.datetime = field(
-        default_factory=lambda: dt.datetime(2024, 6, 30, 6, 0, tzinfo=dt.timezone.utc)
+        default_factory=lambda: dt.datetime.now(dt.timezone.utc)
     )
     # Open-ended ERP intervals end on 2999-12-31; they are capped to this day.
     open_end: dt.date = dt.date(2030, 12, 31)
     # Days covered by the business calendar: dates outside it have no ISO week
-    # in the web tables. A property of the calendar, not of the run date.
+    # in the web tables. Open-ended unless a caller's calendar stops.
     calendar_first: dt.date = dt.date(2022, 1, 3)
-    calendar_last: dt.date = dt.date(2024, 6, 30)
+    calendar_last: dt.date = dt.date(9999, 12, 31)
     # Timestamp that dates a sales line: the sale, or ``tdt_date_to_ordered``.
     line_date: str = "the_date_transaction"
     # Life-stage intervals ending before this ISO week are ignored.

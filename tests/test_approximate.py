@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from assortment.functions import digits_to_bigint, iso_week_id
 from assortment.operators import web
 from assortment.plans import jobs
-from assortment.scope import Scope
+from assortment.plans.jobs import SCOPE as PUBLISHED
 
 
 def _within(approx: int, exact: int, rel: float = 0.05, exact_below: int = 20) -> bool:
@@ -28,7 +28,7 @@ def test_approx_store_coverage_has_the_same_keys(spark, data_dir):
 
 def test_approx_unique_visitors(spark, data_dir):
     root = f"{data_dir}/sf0.01"
-    scope = Scope()
+    scope = PUBLISHED
     sessions = spark.read.parquet(f"{root}/web_sessions.parquet")
     events = spark.read.parquet(f"{root}/web_events.parquet")
     ga = web.flatten_sessions(sessions, scope).where(F.col("action_label") == web.VIEW).select(

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+from dataclasses import replace
 from decimal import Decimal
 
 import pytest
@@ -11,10 +12,11 @@ from pyspark.sql import types as T
 
 from assortment.functions import digits_to_bigint, iso_week_id, utc_date, week_monday
 from assortment.operators import availability, currency, dimensions, identity, quality, sales, scoring, web
+from assortment.plans.jobs import SCOPE as PUBLISHED
 from assortment.scope import Scope
 
 UTC = dt.timezone.utc
-SCOPE = Scope()
+SCOPE = PUBLISHED
 D = Decimal
 
 FX = T.StructType(
@@ -377,6 +379,18 @@ def test_lines_are_dated_by_the_chosen_timestamp(spark):
     fx = spark.createDataFrame([], FX)
     by_sale = sales.till_sales_weekly(till, sku, countries(spark), fx, SCOPE).collect()
     by_order = sales.till_sales_weekly(
-        till, sku, countries(spark), fx, Scope(line_date="tdt_date_to_ordered")
+        till, sku, countries(spark), fx, replace(PUBLISHED, line_date="tdt_date_to_ordered")
     ).collect()
     assert [r.week_id for r in by_sale] == ["202403"] and [r.week_id for r in by_order] == ["202402"]
+
+
+def test_visits_keep_their_week_whatever_the_run_date(spark):
+    rows = [("8500000", "v1", None, "FR", dt.date(2024, 7, 17), "product view")]
+    feeds = spark.createDataFrame(rows, "productSKU string, visitUniqueId string, transactionID string, country string, ddate date, action_label string")
+    assert web.consolidate_visits(feeds, Scope().with_as_of(dt.date(2024, 7, 31))).first().week_id == "202429"
+    assert web.consolidate_visits(feeds, PUBLISHED).first().week_id is None
+
+
+def test_a_scope_is_for_today_unless_dated():
+    first = Scope()
+    assert first.as_of >= dt.date(2024, 7, 1) and first.run_ts <= Scope().run_ts

@@ -5,8 +5,8 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from assortment.plans.incremental import WeeklyTable, load_weekly, read_weekly
+from assortment.plans.jobs import SCOPE as PUBLISHED
 from assortment.plans.refresh import Refresh
-from assortment.scope import Scope
 from assortment.sources.lake import Lake
 
 
@@ -15,7 +15,7 @@ def _rows(df):
 
 
 def test_history_and_current_split_at_the_cutoff_week(spark, data_dir, tmp_path):
-    scope = Scope()
+    scope = PUBLISHED
     run = Refresh(spark, Lake(spark, f"{data_dir}/sf0.001"), str(tmp_path), scope)
     view = run.store_coverage()
     table = WeeklyTable(str(tmp_path), "store_coverage")
@@ -29,8 +29,8 @@ def test_history_and_current_split_at_the_cutoff_week(spark, data_dir, tmp_path)
 
 def test_rerun_changes_nothing(spark, data_dir, tmp_path):
     lake = Lake(spark, f"{data_dir}/sf0.001")
-    first = _rows(Refresh(spark, lake, str(tmp_path), Scope()).offline_sales())
-    second = _rows(Refresh(spark, lake, str(tmp_path), Scope()).offline_sales())
+    first = _rows(Refresh(spark, lake, str(tmp_path), PUBLISHED).offline_sales())
+    second = _rows(Refresh(spark, lake, str(tmp_path), PUBLISHED).offline_sales())
     assert first == second
 
 
@@ -38,7 +38,7 @@ def test_weekly_runs_equal_a_full_refresh(spark, data_dir, tmp_path):
     """Store coverage and the web funnel use no run-date rates, so a run one
     week later on top of an earlier run equals a full rebuild."""
     lake = Lake(spark, f"{data_dir}/sf0.01")
-    scope = Scope()
+    scope = PUBLISHED
     earlier = scope.with_as_of(scope.as_of - dt.timedelta(days=21))
     inc, full = str(tmp_path / "inc"), str(tmp_path / "full")
     Refresh(spark, lake, inc, earlier).store_coverage()
@@ -53,7 +53,7 @@ def test_weekly_runs_equal_a_full_refresh(spark, data_dir, tmp_path):
 
 
 def test_retried_load_does_not_duplicate_weeks(spark, tmp_path):
-    scope = Scope()
+    scope = PUBLISHED
     rows = spark.createDataFrame(
         [("202401", 1), ("202402", 2), ("202420", 3), ("202425", 4)], "week_id string, v int"
     )
@@ -71,9 +71,9 @@ def test_day_marked_ingest_loads_only_later_landing_days(spark, data_dir, tmp_pa
     landing = F.make_date("year", "month", "day")
     events.where(landing <= F.lit(dt.date(2023, 6, 30))).write.parquet(f"{early}/web_events.parquet")
     out = str(tmp_path / "out")
-    first_scope = Scope().with_as_of(dt.date(2023, 7, 2))
+    first_scope = PUBLISHED.with_as_of(dt.date(2023, 7, 2))
     first = Refresh(spark, Lake(spark, early), out, first_scope).web_events().count()
-    later = Refresh(spark, Lake(spark, f"{data_dir}/sf0.01"), out, Scope())
+    later = Refresh(spark, Lake(spark, f"{data_dir}/sf0.01"), out, PUBLISHED)
     total = later.web_events()
     kept = events.where((F.col("year") >= 2022) & F.col("event_name").isin("product.page_display", "product.purchased"))
     mark = spark.read.parquet(f"{early}/web_events.parquet").where(
@@ -81,17 +81,17 @@ def test_day_marked_ingest_loads_only_later_landing_days(spark, data_dir, tmp_pa
     assert total.count() == first + kept.where(landing > F.lit(mark)).count()
     stamps = {r[0] for r in total.select("_processing_time").distinct().collect()}
     assert len(stamps) == 2
-    rebuilt = Refresh(spark, Lake(spark, f"{data_dir}/sf0.01"), out, Scope(), full_refresh=True).web_events()
+    rebuilt = Refresh(spark, Lake(spark, f"{data_dir}/sf0.01"), out, PUBLISHED, full_refresh=True).web_events()
     assert rebuilt.count() == kept.count()
 
 
 def test_visits_consolidate_only_rows_stamped_after_the_mark(spark, data_dir, tmp_path):
     lake = Lake(spark, f"{data_dir}/sf0.001")
     out = str(tmp_path)
-    earlier = Scope().with_as_of(dt.date(2024, 6, 23))
+    earlier = PUBLISHED.with_as_of(dt.date(2024, 6, 23))
     run = Refresh(spark, lake, out, earlier)
     first = run.visits(run.ga_sessions(), run.web_events()).count()
-    again = Refresh(spark, lake, out, Scope())
+    again = Refresh(spark, lake, out, PUBLISHED)
     visits = again.visits(again.ga_sessions(), again.web_events())
     # Nothing landed after the first load's days, so nothing new is consolidated.
     assert visits.count() == first
@@ -102,7 +102,7 @@ def test_stepped_dashboard_equals_a_rebuild_where_run_date_inputs_do_not_enter(s
     run date (rates, review snapshot) match a full rebuild. Euro countries
     only, as other currencies take the run date's rate."""
     lake = Lake(spark, f"{data_dir}/sf0.01")
-    scope = Scope()
+    scope = PUBLISHED
     earlier = scope.with_as_of(scope.as_of - dt.timedelta(days=21))
     stepped_out, full_out = str(tmp_path / "stepped"), str(tmp_path / "full")
     Refresh(spark, lake, stepped_out, earlier, full_refresh=True).run()

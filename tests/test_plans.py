@@ -9,11 +9,11 @@ def _plan(df) -> str:
 
 def test_store_coverage_has_no_nested_loop_join(spark, data_dir):
     from assortment.operators import availability
-    from assortment.scope import Scope
+    from assortment.plans.jobs import SCOPE as PUBLISHED
     from assortment.sources.lake import Lake
 
     lake = Lake(spark, f"{data_dir}/sf0.001")
-    plan = _plan(availability.store_coverage_weekly(lake.store_listings, lake.store_units, lake.sku_master, Scope()))
+    plan = _plan(availability.store_coverage_weekly(lake.store_listings, lake.store_units, lake.sku_master, PUBLISHED))
     assert "NestedLoop" not in plan and "CartesianProduct" not in plan
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from assortment.operators import web
-from assortment.scope import Scope
+from assortment.plans.jobs import SCOPE as PUBLISHED
 from assortment.streaming import feeds
 
 
@@ -48,7 +48,7 @@ def test_till_daily_sales_updates_old_days_from_late_lines(spark, data_dir, tmp_
 def test_session_streams_equal_batch(spark, data_dir, tmp_path):
     path = f"{data_dir}/sf0.01/web_sessions.parquet"
     sessions = spark.read.parquet(path)
-    flat = feeds.stream_flatten_sessions(spark, path, str(tmp_path / "flat"), Scope())
-    assert _rows(flat) == _rows(web.flatten_sessions(sessions, Scope()))
+    flat = feeds.stream_flatten_sessions(spark, path, str(tmp_path / "flat"), PUBLISHED)
+    assert _rows(flat) == _rows(web.flatten_sessions(sessions, PUBLISHED))
     delays = feeds.stream_landing_delays(spark, path, str(tmp_path / "delay"))
     assert _rows(delays) == _rows(feeds.landing_delays(sessions).select(*delays.columns))

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from assortment.plans import upkeep
 from assortment.plans.incremental import sync_columns
-from assortment.scope import Scope
+from assortment.plans.jobs import SCOPE as PUBLISHED
 from assortment.sources.lake import Lake
 
 UTC = dt.timezone.utc
@@ -18,7 +18,7 @@ def test_validated_read_splits_every_row(spark, data_dir, tmp_path):
     root = f"{data_dir}/odd"
     lake = Lake(spark, root)
     out = str(tmp_path)
-    result = upkeep.split_till_lines(spark, f"{root}/till_lines.parquet", lake.countries, lake.sku_master, out, Scope())
+    result = upkeep.split_till_lines(spark, f"{root}/till_lines.parquet", lake.countries, lake.sku_master, out, PUBLISHED)
     total = lake.till_lines.count()
     assert result.count() == total
     clean = spark.read.parquet(f"{out}/till_lines_clean")
