@@ -114,20 +114,18 @@ def store_coverage_weekly(
     )
 
 
-def approx_store_coverage(
-    listings: DataFrame, store_units: DataFrame, sku: DataFrame, scope: Scope, rsd: float = 0.01
-) -> DataFrame:
-    """Store coverage with a HyperLogLog++ distinct count instead of an exact one.
+def approx_store_coverage(listings: DataFrame, store_units: DataFrame, sku: DataFrame, scope: Scope) -> DataFrame:
+    """Store coverage with a theta sketch instead of an exact distinct count.
 
     The exact count shuffles the distinct (store, model, week) set once more;
-    the sketch merges map-side, so per-key state stays a few kilobytes however
-    many stores list a popular model.
+    the sketch merges map-side and holds at most some 16,384 stores per key, up
+    to which the count is exact.
     """
     stores = open_stores(store_units, scope)
     weeks = _period_weeks(listings, stores, sku, scope.start, scope.as_of)
     return (
         weeks.join(stores, "site_id", "inner")
         .groupBy("week_start", "mdl_num_model_r3", "cnt_country_code")
-        .agg(F.approx_count_distinct("site_id", rsd).alias("stores_approx"))
+        .agg(F.theta_sketch_estimate(F.theta_sketch_agg("site_id", 14)).alias("stores_approx"))
         .select(iso_week_id("week_start").alias("week_id"), "mdl_num_model_r3", "cnt_country_code", "stores_approx")
     )

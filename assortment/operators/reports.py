@@ -427,3 +427,30 @@ def web_events_late_rows(events: DataFrame) -> DataFrame:
         F.max(F.datediff("landing_date", "event_date")).cast("int").alias("max_delay_days"),
     )
 
+
+def range_reduction_progress(coverage: DataFrame, sku: DataFrame, scope: Scope) -> DataFrame:
+    """Models and super-models listed in stores per country and year, and their
+    ratio to the first year. So that years compare, each counts only its ISO
+    weeks up to the number of the run date's week."""
+    first, (last, week, _) = scope.start.year, scope.as_of.isocalendar()
+    listed = (
+        coverage.withColumn("year", F.substring("week_id", 1, 4))
+        .where(F.col("year").between(str(first), str(last)) & (F.substring("week_id", 5, 2) <= f"{week:02d}"))
+        .select("cnt_country_code", "year", "mdl_num_model_r3")
+        .distinct()
+    )
+    supers = sku.select("mdl_num_model_r3", "dsm_code").where(F.col("dsm_code").isNotNull()).distinct()
+    counts = listed.join(supers, "mdl_num_model_r3", "left").groupBy("cnt_country_code", "year").agg(
+        F.count_distinct("mdl_num_model_r3").alias("models"), F.count_distinct("dsm_code").alias("super_models")
+    )
+    # Window over one country: a row per year.
+    country = Window.partitionBy("cnt_country_code")
+
+    def against_first(column: str) -> F.Column:
+        return ratio(column, F.max(F.when(F.col("year") == str(first), F.col(column))).over(country))
+
+    return counts.select(
+        "*",
+        against_first("models").alias(f"models_vs_{first}"),
+        against_first("super_models").alias(f"super_models_vs_{first}"),
+    )

@@ -179,12 +179,11 @@ def both_feeds(sessions: DataFrame, events: DataFrame, scope: Scope) -> DataFram
     return flatten_sessions(sessions, scope).unionByName(normalize_events(events, scope))
 
 
-def approx_weekly_unique_visitors(
-    sessions: DataFrame, events: DataFrame, scope: Scope, rsd: float = 0.01
-) -> DataFrame:
+def approx_weekly_unique_visitors(sessions: DataFrame, events: DataFrame, scope: Scope) -> DataFrame:
     """Approximate distinct visitors per model and ISO week who viewed the
     product page, over both feeds. Visitor ids are prefixed by feed, since the
-    feeds have separate id spaces."""
+    feeds have separate id spaces. Counts are exact up to 16,384 visitors and
+    within about 1% beyond."""
     rows = sessions.where(F.col("partition_0").isin(list(scope.countries)) & (F.col("year") >= scope.start_year))
     hits = F.arrays_zip(
         F.col("hits.eCommerceAction.action_type").alias("action"),
@@ -208,6 +207,6 @@ def approx_weekly_unique_visitors(
         .where(F.col("productSKU").isNotNull() & F.col("ddate").isNotNull())
     )
     return views.groupBy("productSKU", iso_week_id("ddate").alias("week_id")).agg(
-        F.approx_count_distinct("visitor", rsd).alias("visitors_approx"),
+        F.theta_sketch_estimate(F.theta_sketch_agg("visitor", 14)).alias("visitors_approx"),
         F.count("*").alias("views"),
     )

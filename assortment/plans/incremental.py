@@ -46,10 +46,6 @@ def last_value(spark: SparkSession, path: str, column: str):
     return spark.read.parquet(path).agg(F.max(column)).first()[0]
 
 
-def _ordered(df: DataFrame, columns: list[str]) -> DataFrame:
-    return df.select(*columns)
-
-
 BATCH_COLUMN = "load_batch"
 
 
@@ -60,11 +56,13 @@ def _with_batch(schema: StructType) -> StructType:
 def read_weekly(spark: SparkSession, table: WeeklyTable, schema: StructType, after_week: str | None = None) -> DataFrame:
     """History plus current, as one table (no deduplication). ``after_week``
     keeps later weeks only (files are sorted by week, so Parquet statistics
-    skip the older row groups)."""
+    skip the older row groups). A load that stopped between its two writes
+    leaves weeks in both tables; those of the history count."""
     cols = [f.name for f in schema.fields]
     history = read_published(spark, table.history, _with_batch(schema)).select(*cols)
     current = read_published(spark, table.current, schema).select(*cols)
-    view = history.unionByName(current)
+    mark = last_value(spark, table.history, "week_id")
+    view = history.unionByName(current if mark is None else current.where(F.col("week_id") > mark))
     if after_week is not None:
         view = view.where(F.col("week_id") > after_week)
     return view
@@ -217,9 +215,11 @@ def sync_history_schema(spark: SparkSession, table: WeeklyTable, stored: StructT
     """Rewrite a weekly history under a changed output schema.
 
     Parquet cannot drop or retype columns in place, so the aligned rows go to
-    ``target`` (then the new table location), keeping the ``week_id``
-    partitions. Added columns are NULL for the old rows; removed columns go.
+    ``target``, the history folder of the table that later loads use. They
+    keep their load batches. Added columns are NULL for the old rows; removed
+    columns go.
     """
-    history = read_published(spark, table.history, _with_batch(stored)).select(*stored.fieldNames())
-    publish(sync_columns(history, incoming), target, "overwrite", sort_by=("week_id",))
-    return read_published(spark, target, incoming).select(*incoming.fieldNames())
+    history = read_published(spark, table.history, _with_batch(stored))
+    aligned = _with_batch(incoming)
+    publish(sync_columns(history, aligned), target, "overwrite", partition_by=(BATCH_COLUMN,), sort_by=("week_id",))
+    return read_published(spark, target, aligned).select(*incoming.fieldNames())

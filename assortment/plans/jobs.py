@@ -4,11 +4,14 @@ where ``root`` is the lake folder holding the source tables.
 Jobs that materialise tables (the weekly loads, the refreshes, quarantine,
 compaction, statistics) write under a fresh run folder inside the shared
 storage root (``spark.checkpoint.dir``) and return what they wrote, read back.
+Loads and streams take ``out``, a folder of their own that they continue: a
+later call with the same folder loads only what is new since the last one.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,13 +30,12 @@ from assortment.operators import (
 from assortment.plans import upkeep
 from assortment.plans.incremental import rebuild_table
 from assortment.plans.refresh import Refresh
-from assortment.scope import Scope
+from assortment.scope import Scope, iso_week_text
 from assortment.sources.lake import Lake
 from assortment.sources.storage import new_run_folder
 
 #: The dates that the published jobs cover: a calendar up to the run date.
 SCOPE = Scope(calendar_last=dt.date(2024, 6, 30)).with_as_of(dt.date(2024, 6, 30))
-CALENDAR_FIRST_DAY = dt.date(2022, 1, 3)
 LATE_LINES_MARK = dt.datetime(2024, 5, 31, tzinfo=dt.timezone.utc)
 
 
@@ -41,8 +43,12 @@ def _lake(spark: SparkSession, root: str) -> Lake:
     return Lake(spark, root)
 
 
-def _refresh(spark: SparkSession, root: str, label: str, scope: Scope = SCOPE, full: bool = False) -> Refresh:
-    return Refresh(spark, _lake(spark, root), new_run_folder(spark, label), scope, full)
+def _refresh(
+    spark: SparkSession, root: str, label: str, scope: Scope = SCOPE, out: str | None = None, full: bool = False
+) -> Refresh:
+    if out is not None and scope is SCOPE:  # runs that follow each other need stamps that grow
+        scope = replace(scope, run_ts=dt.datetime.now(dt.timezone.utc))
+    return Refresh(spark, _lake(spark, root), out or new_run_folder(spark, label), scope, full)
 
 
 def _cols(df: DataFrame, columns) -> DataFrame:
@@ -122,14 +128,14 @@ def instore_digital_sales_weekly(spark: SparkSession, root: str, scope: Scope =
     )
 
 
-def offline_sales_weekly_load(spark: SparkSession, root: str, scope: Scope = SCOPE) -> DataFrame:
+def offline_sales_weekly_load(spark: SparkSession, root: str, scope: Scope = SCOPE, out: str | None = None) -> DataFrame:
     """Physical weekly sales, loaded as history plus current tables."""
-    return _cols(_refresh(spark, root, "offline_sales", scope).offline_sales(), sales.OFFLINE_SALES_COLUMNS)
+    return _cols(_refresh(spark, root, "offline_sales", scope, out).offline_sales(), sales.OFFLINE_SALES_COLUMNS)
 
 
-def online_sales_weekly_load(spark: SparkSession, root: str, scope: Scope = SCOPE) -> DataFrame:
+def online_sales_weekly_load(spark: SparkSession, root: str, scope: Scope = SCOPE, out: str | None = None) -> DataFrame:
     """Online weekly sales, loaded as history plus current tables."""
-    return _cols(_refresh(spark, root, "online_sales", scope).online_sales(), sales.ONLINE_SALES_COLUMNS)
+    return _cols(_refresh(spark, root, "online_sales", scope, out).online_sales(), sales.ONLINE_SALES_COLUMNS)
 
 
 # -- availability ---------------------------------------------------------------
@@ -140,9 +146,9 @@ def availability_periods(spark: SparkSession, root: str) -> DataFrame:
     return availability.availability_periods(_lake(spark, root).store_listings)
 
 
-def store_coverage_weekly_load(spark: SparkSession, root: str, scope: Scope = SCOPE) -> DataFrame:
+def store_coverage_weekly_load(spark: SparkSession, root: str, scope: Scope = SCOPE, out: str | None = None) -> DataFrame:
     """Weekly store coverage, loaded as history plus current tables."""
-    out = _refresh(spark, root, "store_coverage", scope).store_coverage()
+    out = _refresh(spark, root, "store_coverage", scope, out).store_coverage()
     return _cols(out, ("week_id", "mdl_num_model_r3", "cnt_country_code", "count_stores"))
 
 
@@ -155,25 +161,25 @@ def approx_store_coverage(spark: SparkSession, root: str, scope: Scope = SCOPE)
 # -- web --------------------------------------------------------------------------
 
 
-def ga_sessions_ingest(spark: SparkSession, root: str, scope: Scope = SCOPE) -> DataFrame:
+def ga_sessions_ingest(spark: SparkSession, root: str, scope: Scope = SCOPE, out: str | None = None) -> DataFrame:
     """First load of the day-marked session table."""
-    return _cols(_refresh(spark, root, "ga_sessions", scope).ga_sessions(), web.FEED_COLUMNS)
+    return _cols(_refresh(spark, root, "ga_sessions", scope, out).ga_sessions(), web.FEED_COLUMNS)
 
 
-def web_events_ingest(spark: SparkSession, root: str, scope: Scope = SCOPE) -> DataFrame:
+def web_events_ingest(spark: SparkSession, root: str, scope: Scope = SCOPE, out: str | None = None) -> DataFrame:
     """First load of the day-marked event table."""
-    return _cols(_refresh(spark, root, "web_events", scope).web_events(), web.FEED_COLUMNS)
+    return _cols(_refresh(spark, root, "web_events", scope, out).web_events(), web.FEED_COLUMNS)
 
 
-def visit_consolidation_ingest(spark: SparkSession, root: str, scope: Scope = SCOPE) -> DataFrame:
+def visit_consolidation_ingest(spark: SparkSession, root: str, scope: Scope = SCOPE, out: str | None = None) -> DataFrame:
     """Both web feeds merged per product, visit, transaction, country and day, with flags."""
-    run = _refresh(spark, root, "visits", scope)
+    run = _refresh(spark, root, "visits", scope, out)
     return _cols(run.visits(run.ga_sessions(), run.web_events()), web.VISIT_COLUMNS)
 
 
-def web_funnel_weekly_load(spark: SparkSession, root: str, scope: Scope = SCOPE) -> DataFrame:
+def web_funnel_weekly_load(spark: SparkSession, root: str, scope: Scope = SCOPE, out: str | None = None) -> DataFrame:
     """Weekly views and purchases per model and country, loaded as history plus current."""
-    return _cols(_refresh(spark, root, "web_funnel", scope).web_funnel(), web.FUNNEL_COLUMNS)
+    return _cols(_refresh(spark, root, "web_funnel", scope, out).web_funnel(), web.FUNNEL_COLUMNS)
 
 
 def approx_weekly_unique_visitors(spark: SparkSession, root: str, scope: Scope = SCOPE) -> DataFrame:
@@ -190,29 +196,29 @@ def web_events_late_rows(spark: SparkSession, root: str) -> DataFrame:
 # -- marts and refreshes ------------------------------------------------------------
 
 
-def digital_performance_load(spark: SparkSession, root: str, scope: Scope = SCOPE) -> DataFrame:
+def digital_performance_load(spark: SparkSession, root: str, scope: Scope = SCOPE, out: str | None = None) -> DataFrame:
     """Weekly online sales with the web funnel of the same key, loaded as history plus current."""
-    return _cols(_refresh(spark, root, "digital", scope).digital_performance(), marts.DIGITAL_COLUMNS)
+    return _cols(_refresh(spark, root, "digital", scope, out).digital_performance(), marts.DIGITAL_COLUMNS)
 
 
-def lifestage_weeks_load(spark: SparkSession, root: str, scope: Scope = SCOPE) -> DataFrame:
+def lifestage_weeks_load(spark: SparkSession, root: str, scope: Scope = SCOPE, out: str | None = None) -> DataFrame:
     """Life stage 1 span of weeks per model, rebuilt as a table."""
-    return _refresh(spark, root, "lifestage_weeks", scope).lifestage_weeks()
+    return _refresh(spark, root, "lifestage_weeks", scope, out).lifestage_weeks()
 
 
-def offline_enrichment_load(spark: SparkSession, root: str, scope: Scope = SCOPE) -> DataFrame:
+def offline_enrichment_load(spark: SparkSession, root: str, scope: Scope = SCOPE, out: str | None = None) -> DataFrame:
     """Weekly physical sales with hierarchy, reviews, store count and CO2, loaded as history plus current."""
-    return _cols(_refresh(spark, root, "enrichment", scope).offline_enrichment(), marts.ENRICHED_COLUMNS)
+    return _cols(_refresh(spark, root, "enrichment", scope, out).offline_enrichment(), marts.ENRICHED_COLUMNS)
 
 
-def dashboard_weekly_refresh(spark: SparkSession, root: str, scope: Scope = SCOPE) -> DataFrame:
+def dashboard_weekly_refresh(spark: SparkSession, root: str, scope: Scope = SCOPE, out: str | None = None) -> DataFrame:
     """The scheduled run: every load in order, up to the dashboard table."""
-    return _cols(_refresh(spark, root, "weekly", scope).run(), marts.DASHBOARD_COLUMNS)
+    return _cols(_refresh(spark, root, "weekly", scope, out).run(), marts.DASHBOARD_COLUMNS)
 
 
-def dashboard_full_refresh(spark: SparkSession, root: str, scope: Scope = SCOPE) -> DataFrame:
+def dashboard_full_refresh(spark: SparkSession, root: str, scope: Scope = SCOPE, out: str | None = None) -> DataFrame:
     """Rebuild of every table from the sources, ignoring stored marks."""
-    return _cols(_refresh(spark, root, "full", scope, full=True).run(), marts.DASHBOARD_COLUMNS)
+    return _cols(_refresh(spark, root, "full", scope, out, full=True).run(), marts.DASHBOARD_COLUMNS)
 
 
 def dashboard_quality_tests(spark: SparkSession, root: str, scope: Scope = SCOPE) -> DataFrame:
@@ -312,11 +318,14 @@ def product_scoring_run(
     countries: list[str] | None = None,
     first_week: str | None = None,
     last_week: str | None = None,
+    models: list[int] | None = None,
+    hierarchy: dict[str, list[str]] | None = None,
 ) -> DataFrame:
     """Score the user's selection from the dashboard table: build the table,
-    keep the selected rows, compute KPIs on them and score them 0-10."""
+    keep the selected rows, compute KPIs on them and score them 0-10.
+    ``hierarchy`` maps product-tree columns to the labels to keep."""
     dash = dashboard_weekly_refresh(spark, root, scope)
-    chosen = scoring.select_products(dash, countries, first_week, last_week)
+    chosen = scoring.select_products(dash, countries, first_week, last_week, models, hierarchy)
     kpis = rebuild_table(scoring.dashboard_kpis(chosen), f"{new_run_folder(spark, 'selection')}/kpis")
     return scoring.score_dashboard_kpis(kpis)
 
@@ -384,9 +393,9 @@ def till_lines_validated_read(spark: SparkSession, root: str, scope: Scope = SCO
     return upkeep.split_till_lines(spark, f"{root}/till_lines.parquet", lk.countries, lk.sku_master, out, scope)
 
 
-def late_lines_catchup(spark: SparkSession, root: str) -> DataFrame:
+def late_lines_catchup(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Weeks touched by till lines landed after the stored mark; the mark moves after the write."""
-    out = new_run_folder(spark, "late_lines")
+    out = out or new_run_folder(spark, "late_lines")
     return upkeep.catch_up_late_lines(spark, _lake(spark, root).till_lines, out, LATE_LINES_MARK)
 
 
@@ -458,6 +467,13 @@ def approx_unit_price_quantiles(spark: SparkSession, root: str, scope: Scope = S
     return reports.approx_unit_price_quantiles(currency_conversion_lines(spark, root, scope), lk.till_lines, lk.sku_master)
 
 
+def range_reduction_progress(spark: SparkSession, root: str, scope: Scope = SCOPE) -> DataFrame:
+    """Models and super-models that stores list per country and year, compared with the first year."""
+    lk = _lake(spark, root)
+    coverage = availability.store_coverage_weekly(lk.store_listings, lk.store_units, lk.sku_master, scope)
+    return reports.range_reduction_progress(coverage, lk.sku_master, scope)
+
+
 def review_monthly_trend(spark: SparkSession, root: str) -> DataFrame:
     """Monthly published reviews, mean note and low-note share per country."""
     return reports.review_monthly_trend(_lake(spark, root).reviews)
@@ -465,7 +481,7 @@ def review_monthly_trend(spark: SparkSession, root: str) -> DataFrame:
 
 def lifestage_active_models_weekly(spark: SparkSession, root: str, scope: Scope = SCOPE) -> DataFrame:
     """Models in life stage 1 per sales organisation and week."""
-    return reports.lifestage_active_models_weekly(lifestage_intervals(spark, root, scope))
+    return reports.lifestage_active_models_weekly(lifestage_intervals(spark, root, scope), last_week=iso_week_text(scope.as_of))
 
 
 def store_weekly_turnover(spark: SparkSession, root: str, scope: Scope = SCOPE) -> DataFrame:
@@ -491,29 +507,29 @@ def conversion_by_country_week(spark: SparkSession, root: str, scope: Scope = SC
 # -- streams ------------------------------------------------------------------------------------
 
 
-def web_events_stream_funnel(spark: SparkSession, root: str) -> DataFrame:
+def web_events_stream_funnel(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Daily product views, purchases and visits kept current from the event stream."""
     from assortment.streaming import feeds
 
-    return feeds.stream_web_funnel(spark, f"{root}/web_events.parquet", new_run_folder(spark, "stream_funnel"))
+    return feeds.stream_web_funnel(spark, f"{root}/web_events.parquet", out or new_run_folder(spark, "stream_funnel"))
 
 
-def ga_sessions_stream_flatten(spark: SparkSession, root: str, scope: Scope = SCOPE) -> DataFrame:
+def ga_sessions_stream_flatten(spark: SparkSession, root: str, scope: Scope = SCOPE, out: str | None = None) -> DataFrame:
     """Sessions flattened to product view and purchase rows as they land."""
     from assortment.streaming import feeds
 
-    return feeds.stream_flatten_sessions(spark, f"{root}/web_sessions.parquet", new_run_folder(spark, "stream_sessions"), scope)
+    return feeds.stream_flatten_sessions(spark, f"{root}/web_sessions.parquet", out or new_run_folder(spark, "stream_sessions"), scope)
 
 
-def till_lines_stream_daily_sales(spark: SparkSession, root: str) -> DataFrame:
+def till_lines_stream_daily_sales(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Daily turnover and units per store kept current as till lines land."""
     from assortment.streaming import feeds
 
-    return feeds.stream_till_daily_sales(spark, f"{root}/till_lines.parquet", new_run_folder(spark, "stream_till"))
+    return feeds.stream_till_daily_sales(spark, f"{root}/till_lines.parquet", out or new_run_folder(spark, "stream_till"))
 
 
-def session_landing_delay_monitor(spark: SparkSession, root: str) -> DataFrame:
+def session_landing_delay_monitor(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Session landing delays per landing day and country, from the session stream."""
     from assortment.streaming import feeds
 
-    return feeds.stream_landing_delays(spark, f"{root}/web_sessions.parquet", new_run_folder(spark, "stream_delay"))
+    return feeds.stream_landing_delays(spark, f"{root}/web_sessions.parquet", out or new_run_folder(spark, "stream_delay"))

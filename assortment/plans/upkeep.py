@@ -128,7 +128,23 @@ def late_lines_summary(till_lines: DataFrame, mark: dt.datetime) -> DataFrame:
         F.count_distinct("tdt_num_line").alias("new_lines"),
         F.count_distinct(F.when(F.col("week_id") < mark_week, F.col("tdt_num_line"))).alias("late_lines"),
         F.sum("f_qty_item").cast("bigint").alias("qty"),
-        F.max("tdt_upd_date").alias("_loaded_to"),
+    )
+
+
+def week_totals(till_lines: DataFrame, weeks: list[str]) -> DataFrame:
+    """Distinct lines, units and local turnover of the given ISO sale weeks,
+    and the last time that one of their lines landed."""
+    lines = (
+        till_lines.withColumn("week_id", iso_week_id(utc_date("the_date_transaction")))
+        .where(F.col("week_id").isin(weeks))
+        .select("week_id", "tdt_num_line", "cur_idr_currency", "f_qty_item", "f_to_tax_in", "tdt_upd_date")
+        .dropDuplicates()
+    )
+    return lines.groupBy("week_id", "cur_idr_currency").agg(
+        F.count_distinct("tdt_num_line").alias("lines"),
+        F.sum("f_qty_item").cast("bigint").alias("units"),
+        F.sum("f_to_tax_in").cast("decimal(28,2)").alias("turnover"),
+        F.max("tdt_upd_date").alias("loaded_to"),
     )
 
 
@@ -137,22 +153,26 @@ def catch_up_late_lines(
 ) -> DataFrame:
     """Load lines landed after the stored mark, whatever their sale date.
 
-    The touched weeks are rewritten (dynamic partition overwrite on
-    ``week_id``); the new mark (the latest landing time loaded) is stored only
-    after that write commits, so a stop before it reuses the old mark and the
-    rerun rewrites the same weeks.
+    Each week that they touch is recomputed from all its lines and rewritten in
+    ``out/till_weeks`` (dynamic partition overwrite on ``week_id``), so several
+    loads store what one would. The new mark (the latest landing time loaded)
+    is stored only after that write commits, so a stop before it reuses the old
+    mark and the rerun rewrites the same weeks. Returns the new lines per week.
     """
     mark_path = f"{out}/late_lines_mark"
     mark = read_mark(spark, mark_path, default_mark)
     summary = late_lines_summary(till_lines, mark)
-    table = f"{out}/late_lines_weeks"
-    publish(summary, table, "append_partitions", partition_by=("week_id",))
-    schema = T.StructType([f for f in summary.schema.fields])
-    written = read_published(spark, table, schema)
-    new_mark = written.agg(F.max("_loaded_to")).first()[0]
-    if new_mark is not None and _aware(new_mark) > mark:
+    found = f"{out}/late_lines/after_{mark:%Y%m%dT%H%M%S%f}"
+    publish(summary, found, "overwrite")
+    summary = read_published(spark, found, summary.schema)
+    weeks = [r.week_id for r in summary.select("week_id").collect()]  # at most the calendar's weeks
+    if weeks:
+        totals = week_totals(till_lines, weeks)
+        table = f"{out}/till_weeks"
+        publish(totals, table, "append_partitions", partition_by=("week_id",))
+        new_mark = read_published(spark, table, totals.schema).agg(F.max("loaded_to")).first()[0]
         publish(spark.createDataFrame([(new_mark,)], MARK_SCHEMA), mark_path, "overwrite")
-    return summary.select("week_id", "new_lines", "late_lines", "qty")
+    return summary
 
 
 def compact_till_lines(till_lines: DataFrame, sku: DataFrame, target: str, partitions: int | None = None) -> DataFrame:
@@ -176,9 +196,19 @@ def _as_text(col: str, dtype: T.DataType) -> F.Column:
     return c.cast("string")
 
 
-def column_profile(df: DataFrame, rsd: float = 0.01) -> DataFrame:
+def _sketched(col: str, dtype: T.DataType) -> F.Column:
+    """The column in a type that a distinct-count sketch takes; an empty text counts as a value."""
+    if isinstance(dtype, T.TimestampType):
+        return F.unix_micros(col)
+    if isinstance(dtype, (T.IntegerType, T.LongType)):
+        return F.col(col)
+    return F.concat(F.lit("="), F.col(col).cast("string"))
+
+
+def column_profile(df: DataFrame) -> DataFrame:
     """Row count, NULL count, min, max (as text) and approximate distinct count
-    of every column, in one aggregation pass over the table."""
+    of every column, in one aggregation pass over the table. Distinct counts
+    are exact up to 16,384 values and within about 1% beyond."""
     aggs = [F.count("*").alias("_rows")]
     for f in df.schema.fields:
         c = F.col(f.name)
@@ -186,7 +216,7 @@ def column_profile(df: DataFrame, rsd: float = 0.01) -> DataFrame:
             F.count(c).alias(f"{f.name}__n"),
             F.min(c).alias(f"{f.name}__min"),
             F.max(c).alias(f"{f.name}__max"),
-            F.approx_count_distinct(c, rsd).alias(f"{f.name}__d"),
+            F.theta_sketch_estimate(F.theta_sketch_agg(_sketched(f.name, f.dataType), 14)).alias(f"{f.name}__d"),
         ]
     stats = df.agg(*aggs)
     per_column = [

@@ -4,10 +4,12 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from assortment.plans.incremental import WeeklyTable, load_weekly, read_weekly
+from assortment.plans import jobs
+from assortment.plans.incremental import BATCH_COLUMN, WeeklyTable, load_weekly, read_weekly, sync_history_schema
 from assortment.plans.jobs import SCOPE as PUBLISHED
 from assortment.plans.refresh import Refresh
 from assortment.sources.lake import Lake
+from assortment.sources.storage import publish
 
 
 def _rows(df):
@@ -115,3 +117,36 @@ def test_stepped_dashboard_equals_a_rebuild_where_run_date_inputs_do_not_enter(s
     assert _rows(stepped.where(euro).select(*cols)) == _rows(rebuilt.where(euro).select(*cols))
     weeks = {r.week_id for r in stepped.select("week_id").distinct().collect()}
     assert weeks == {r.week_id for r in rebuilt.select("week_id").distinct().collect()}
+
+
+def test_a_load_after_a_schema_change_keeps_the_old_weeks(spark, tmp_path):
+    old = spark.createDataFrame([("202401", 1, 0), ("202402", 2, 0)], "week_id string, v int, gone int")
+    new = spark.createDataFrame(
+        [("202402", 9, "x"), ("202410", 3, "x"), ("202425", 4, "x")], "week_id string, v int, added string"
+    )
+    table, synced = WeeklyTable(str(tmp_path), "t"), WeeklyTable(str(tmp_path), "synced")
+    load_weekly(spark, table, lambda mark: old, PUBLISHED)
+    sync_history_schema(spark, table, old.schema, new.schema, synced.history)
+    view = load_weekly(spark, synced, lambda mark: new, PUBLISHED)
+    assert _rows(view) == [("202401", 1, None), ("202402", 2, None), ("202410", 3, "x"), ("202425", 4, "x")]
+
+
+def test_a_load_stopped_between_its_writes_shows_each_week_once(spark, tmp_path):
+    rows = spark.createDataFrame([("202401", 1), ("202402", 2), ("202405", 3), ("202425", 4)], "week_id string, v int")
+    table = WeeklyTable(str(tmp_path), "t")
+    load_weekly(spark, table, lambda mark: rows, PUBLISHED.with_as_of(dt.date(2024, 2, 20)))
+    closed = rows.where("week_id = '202405'").withColumn(BATCH_COLUMN, F.lit("after_202402"))
+    publish(closed, table.history, "append_partitions", partition_by=(BATCH_COLUMN,))
+    assert _rows(read_weekly(spark, table, rows.schema)) == _rows(rows)
+
+
+def test_a_job_continues_in_its_folder(spark, data_dir, tmp_path):
+    """Of feeds that grew since the first call, a second one adds only the new landing days."""
+    events = spark.read.parquet(f"{data_dir}/sf0.001/web_events.parquet")
+    early, out = str(tmp_path / "early"), str(tmp_path / "out")
+    events.where(F.make_date("year", "month", "day") <= F.lit(dt.date(2023, 6, 30))).write.parquet(f"{early}/web_events.parquet")
+    spark.read.parquet(f"{data_dir}/sf0.001/web_sessions.parquet").where("year < 2023").write.parquet(f"{early}/web_sessions.parquet")
+    first = jobs.visit_consolidation_ingest(spark, early, out=out).count()
+    second = jobs.visit_consolidation_ingest(spark, f"{data_dir}/sf0.001", out=out).count()
+    again = jobs.visit_consolidation_ingest(spark, f"{data_dir}/sf0.001", out=out).count()
+    assert first < second == again == jobs.visit_consolidation_ingest(spark, f"{data_dir}/sf0.001").count()

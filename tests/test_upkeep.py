@@ -46,6 +46,26 @@ def test_late_lines_mark_moves_only_after_the_write(spark, data_dir, tmp_path):
     assert upkeep.catch_up_late_lines(spark, lines, str(tmp_path), mark).count() == 0
 
 
+def test_two_late_line_loads_store_what_one_does(spark, data_dir, tmp_path):
+    lines = spark.read.parquet(f"{data_dir}/sf0.01/till_lines.parquet")
+    mark = dt.datetime(2024, 5, 31, tzinfo=UTC)
+    one, two = str(tmp_path / "one"), str(tmp_path / "two")
+    upkeep.catch_up_late_lines(spark, lines.where(F.col("tdt_upd_date") <= "2024-06-15"), two, mark)
+    upkeep.catch_up_late_lines(spark, lines, two, mark)
+    upkeep.catch_up_late_lines(spark, lines, one, mark)
+    stored = [spark.read.parquet(f"{folder}/till_weeks") for folder in (one, two)]
+    assert stored[0].count() > 0
+    assert stored[0].exceptAll(stored[1]).count() == 0 and stored[1].exceptAll(stored[0]).count() == 0
+
+
+def test_column_profile_counts_small_columns_exactly(spark):
+    rows = spark.range(3000).selectExpr(
+        "id", "cast(id % 90 as decimal(18,2)) as money", "timestamp_seconds(id % 99) as at", "if(id % 50 = 0, '', string(id % 50)) as name"
+    )
+    counts = {r.column_name: r.distinct_approx for r in upkeep.column_profile(rows).collect()}
+    assert counts == {"id": 3000, "money": 90, "at": 99, "name": 50}
+
+
 def test_compaction_keeps_the_rows(spark, data_dir, tmp_path):
     root = f"{data_dir}/odd"
     lines = spark.read.parquet(f"{root}/till_lines.parquet")
