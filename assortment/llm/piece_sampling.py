@@ -11,7 +11,7 @@ replacement. They are found best first, without listing any others:
 * The best part left after k segmentations is the threshold for the inclusion scores.
 
 No piece spans certain pairs of bytes (such as a letter and a space), so the lattice falls apart there, and
-equal words of a batch share their lattice. Random numbers are hashes of the row's key, the sample and the
+equal words share their lattice, also with those of earlier batches. Random numbers are hashes of the row's key, the sample and the
 place in the text: a row gets the same segmentations in any batch and on any machine.
 """
 
@@ -31,6 +31,8 @@ from assortment.llm.shingles import EXACT, mix64, power_table, run_hashes, text_
 
 #: Texts whose lattices are built together have about so many bytes.
 BATCH_BYTES = 1 << 20
+#: Lattices of so many bytes of different strings are kept for later batches.
+KNOWN_BYTES = 1 << 20
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -71,6 +73,7 @@ class Pieces:
             low = np.zeros(1 << 16, bool)
             low[hashes >> np.uint64(48)] = True
             self.by_length[length] = hashes[order], ids[order], low
+        self.lattices = Lattices(self)
 
     def decode(self, ids: np.ndarray) -> bytes:
         """The text that the pieces spell, without the space that encoding puts in front."""
@@ -87,7 +90,8 @@ def load(content: bytes) -> Pieces:
 class Lattice:
     """The lattices of different strings in a row: from each byte, the pieces that may begin there.
 
-    `chance` is the part of an edge among all segmentations that pass its first byte.
+    `chance` is the part of an edge among all segmentations that pass its first byte. A string's lattice
+    does not depend on the strings beside it.
     """
 
     def __init__(self, pieces: Pieces, data: np.ndarray, ends: np.ndarray) -> None:
@@ -117,7 +121,7 @@ class Lattice:
             own[alone + length] -= 1
         single = places[np.cumsum(own)[:n] == 0]
         begin, end, ids = np.concatenate([*begin, single]), np.concatenate([*end, single + 1]), np.concatenate([*ids, pieces.fallback[data[single]]])
-        order = np.argsort(room[begin] * np.int64(n + 1) + begin)
+        order = np.argsort((room[begin] * np.int64(n + 1) + begin) * 128 + end - begin)
         begin, end, ids = begin[order], end[order], ids[order]
         after = np.zeros(n + 1)  # log of the weight of all segmentations from a byte to its string's end
         weight = pieces.weights[ids]
@@ -129,10 +133,53 @@ class Lattice:
             value = weight[s:e] + np.where(inside[end[s:e]], after[end[s:e]], 0)
             heads = np.flatnonzero(np.append(True, begin[s + 1 : e] != begin[s : e - 1]))
             after[begin[s:e][heads]] = np.logaddexp.reduceat(value, heads)
-        chance = np.exp(weight + np.where(inside[end], after[end], 0) - after[begin])
-        order = np.argsort(begin + 0.999 * (1 - np.minimum(chance, 1)))  # likely edges first
-        self.end, self.ids, self.chance = end[order], ids[order], np.minimum(chance[order], 1)
-        self.first = np.searchsorted(begin[order], np.arange(n + 1))
+        log_chance = np.minimum(weight + np.where(inside[end], after[end], 0) - after[begin], 0)
+        rank = np.minimum(log_chance * -(1 << 16), (1 << 26) - 1).astype(np.int64)
+        order = np.argsort(((begin << 26) + rank << 7) + end - begin)  # likely edges first
+        self.end, self.ids, self.log_chance = end[order].astype(np.int32), ids[order].astype(np.int32), log_chance[order]
+        self.chance = np.exp(self.log_chance)
+        self.first = np.searchsorted(begin[order], np.arange(n + 1)).astype(np.int32)
+
+
+class Lattices:
+    """The lattices of the strings met so far, in a row; they begin anew once they hold `KNOWN_BYTES`."""
+
+    def __init__(self, pieces: Pieces) -> None:
+        self.pieces = pieces
+        self.clear()
+
+    def clear(self) -> None:
+        self.hashes, self.starts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        self.end, self.ids, self.first = np.zeros(0, np.int32), np.zeros(0, np.int32), np.zeros(1, np.int32)
+        self.log_chance, self.chance = np.zeros(0), np.zeros(0)
+
+    def places(self, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Where the lattice of each string of `data` begins. Places hold until the next call."""
+        if len(self.first) > KNOWN_BYTES:
+            self.clear()
+        hashes = run_hashes(data, starts, EXACT) + sizes.astype(np.uint64) * _ODD
+        at = np.searchsorted(self.hashes, hashes)
+        known = np.append(self.hashes, np.uint64(0))[at] == hashes
+        known &= at < len(self.hashes)
+        out = np.empty(len(starts), np.int64)
+        out[known] = self.starts[at[known]]
+        if not known.all():
+            new = np.flatnonzero(~known)
+            own, one = np.unique(hashes[new], return_index=True)
+            self._add(own, data, starts[new[one]], sizes[new[one]])
+            out[new] = self.starts[np.searchsorted(self.hashes, hashes[new])]
+        return out
+
+    def _add(self, hashes: np.ndarray, data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> None:
+        ends = np.cumsum(sizes)
+        flat = data[np.arange(int(ends[-1])) + np.repeat(starts - ends + sizes, sizes)]
+        new = Lattice(self.pieces, flat, np.repeat(ends, sizes))
+        before, edges = len(self.first) - 1, len(self.ids)
+        at = np.searchsorted(self.hashes, hashes)
+        self.hashes, self.starts = np.insert(self.hashes, at, hashes), np.insert(self.starts, at, ends - sizes + before)
+        self.first = np.append(self.first[:-1], new.first + edges)
+        self.end, self.ids = np.append(self.end, new.end + before), np.append(self.ids, new.ids)
+        self.log_chance, self.chance = np.append(self.log_chance, new.log_chance), np.append(self.chance, new.chance)
 
     def choose(self, at: np.ndarray, chance: np.ndarray) -> np.ndarray:
         """For each place, the edge that a number from 0 to 1 picks."""
@@ -151,7 +198,7 @@ def uniform(seed: np.ndarray, place: np.ndarray) -> np.ndarray:
     return ((mix64(seed + place.astype(np.uint64) * _ODD) >> np.uint64(12)).astype(np.float64) + 0.5) * 2.0**-52
 
 
-def _walk(lattice: Lattice, start: np.ndarray, stop: np.ndarray, seed: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _walk(lattice: Lattices, start: np.ndarray, stop: np.ndarray, seed: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Edges drawn from each start to its stop, in a row, and how many each has."""
     count = np.zeros(len(start), np.int64)
     steps = []
@@ -170,6 +217,11 @@ def _walk(lattice: Lattice, start: np.ndarray, stop: np.ndarray, seed: np.ndarra
     return out, count
 
 
+def _log_rest(chance: np.ndarray) -> np.ndarray:
+    """Log of the chance of all other edges; none are left beside one that is all but certain."""
+    return np.where(chance > 1 - 1e-12, -np.inf, np.log(np.maximum(1 - chance, 1e-300)))
+
+
 def sample(pieces: Pieces, keys: np.ndarray, data: np.ndarray, at: np.ndarray, k: int) -> Iterator[tuple[int, int, np.ndarray, float, float]]:
     """(row, sample, piece ids, log-probability, log of the chance to be among the k) for texts in a row.
 
@@ -183,23 +235,13 @@ def sample(pieces: Pieces, keys: np.ndarray, data: np.ndarray, at: np.ndarray, k
     cut[at[:-1][at[:-1] < len(data)]] = True
     starts = np.flatnonzero(cut)
     sizes = np.diff(np.append(starts, len(data)))
-    hashes = run_hashes(data, starts, EXACT) + sizes.astype(np.uint64) * _ODD
-    order = np.argsort(hashes)
-    new = np.append(True, hashes[order[1:]] != hashes[order[:-1]])[: len(order)]
-    chosen, word = order[new], np.empty(len(order), np.int64)  # one place of each different string, and each place's string
-    word[order] = np.cumsum(new) - 1
-    length = sizes[chosen]
-    ends = np.cumsum(length)
-    flat = data[np.arange(int(ends[-1]) if len(ends) else 0) + np.repeat(starts[chosen] - ends + length, length)]
-    lattice = Lattice(pieces, flat, np.repeat(ends, length))
-    start, stop = (ends - length)[word], ends[word]
+    lattice = pieces.lattices
+    start = lattice.places(data, starts, sizes)
+    stop = start + sizes
     first = np.searchsorted(starts, at)
     rows = np.flatnonzero(np.diff(first))  # texts with words
     seeds = mix64(keys.astype(np.int64).view(np.uint64) * _ODD + np.uint64(1))
     own_place = starts - np.repeat(at[:-1], np.diff(first))  # a word's place in its text
-    log_chance = np.log(np.maximum(lattice.chance, 1e-300))
-    log_rest = np.log(np.maximum(1 - lattice.chance, 1e-300))
-    log_rest[lattice.chance > 1 - 1e-12] = -np.inf
     # For each text: the parts still to search, as (-maximum, order, path, piece, log-weight before it, edges tried there).
     parts: dict[int, list] = {row: [] for row in rows}
     paths: dict[int, list] = {row: [] for row in rows}
@@ -232,23 +274,23 @@ def sample(pieces: Pieces, keys: np.ndarray, data: np.ndarray, at: np.ndarray, k
                 head, edge, w, head_words, before = branch
                 path = np.concatenate([head, [edge], tail])
                 words = np.concatenate([head_words, [w], np.repeat(np.arange(w, first[row + 1]), counts)])
-                done, before = len(head) + 1, before + log_chance[edge]
-            prefix = before + np.append(0.0, np.cumsum(log_chance[path[done:]]))
+                done, before = len(head) + 1, before + lattice.log_chance[edge]
+            prefix = before + np.append(0.0, np.cumsum(lattice.log_chance[path[done:]]))
             paths[row].append((path, words, top, float(prefix[-1])))
             size, wanted = min(len(path) - done, 96), k - number
             while size:
-                weight = prefix[:size] + log_rest[path[done : done + size]]
+                weight = prefix[:size] + _log_rest(lattice.chance[path[done : done + size]])
                 noise = -np.log(uniform(np.full(size, salted[row] ^ _ODD), np.arange(done, done + size)))
                 with np.errstate(divide="ignore", over="ignore"):
                     most = weight - np.log(np.exp(weight - top) + noise)
-                keep = np.argsort(-most)[:wanted]
+                keep = np.argpartition(-most, wanted - 1)[:wanted] if size > wanted else np.arange(size)
                 # A maximum is at most 37 above its weight, and weights fall along the path: later parts may not matter.
-                if done + size == len(path) or (len(keep) == wanted and prefix[size] + 38 < most[keep[-1]]):
+                if done + size == len(path) or (len(keep) == wanted and prefix[size] + 38 < most[keep].min()):
                     for j in keep.tolist():
                         if most[j] > -np.inf:
                             heapq.heappush(parts[row], (-float(most[j]), number, done + j, float(prefix[j]), (int(path[done + j]),)))
                     break
-                size = len(path) - done
+                size = min(len(path) - done, 4 * size)
             if number + 1 < k and parts[row]:
                 most, of, j, weight, tried = heapq.heappop(parts[row])
                 path, words = paths[row][of][:2]
