@@ -10,9 +10,6 @@ from pyspark.sql import functions as F
 from assortment.operators.dimensions import currencies
 
 EURO = "EUR"
-# One rate per currency is expected on a given day; more than this many
-# currencies would mean the rate table is not what the conversion assumes.
-MAX_CURRENCIES = 1000
 
 
 class RateConflictError(ValueError):
@@ -24,8 +21,7 @@ def rates_on(fx_rates: DataFrame, day: dt.date) -> DataFrame:
 
     Raises :class:`RateConflictError` when a currency has several different
     rates that day: converting with them would multiply sales lines. The
-    result has one row per currency, which bounds its size, so joins may
-    broadcast it.
+    result has one row per currency.
     """
     valid = (
         fx_rates.where(
@@ -68,9 +64,9 @@ def convert_to_euro(
     by default). Euro (and
     NULL-currency) rows pass unchanged with a NULL ``exchange_rate``; other
     rows without a valid rate are dropped. ``rates`` comes from
-    :func:`rates_on` and has one row per currency, so it is broadcast.
+    :func:`rates_on` and has one row per currency.
     """
-    joined = df.join(F.broadcast(rates), F.col(code_col) == F.col("_rate_currency"), "left")
+    joined = df.join(rates, F.col(code_col) == F.col("_rate_currency"), "left")
     passthrough = (F.col(code_col) == EURO) | F.col(code_col).isNull()
     kept = joined.where(passthrough | F.col("_rate_currency").isNotNull())
     converted = {}
@@ -85,19 +81,22 @@ def convert_to_euro(
 
 
 def currency_conversion_lines(
-    till_lines: DataFrame, countries: DataFrame, fx_rates: DataFrame, as_of: dt.date
+    till_lines: DataFrame, countries: DataFrame, fx_rates: DataFrame, as_of: dt.date, keep: tuple[str, ...] = ()
 ) -> DataFrame:
-    """Each distinct till line's unit price, turnover and margin in euros."""
+    """Each distinct till line's unit price, turnover and margin in euros, with
+    the line's columns named in ``keep``."""
     lines = till_lines.select(
-        "tdt_num_line", "cur_idr_currency", "f_pri_regular_sales_unit", "f_to_tax_in", "f_margin_estimate"
+        "tdt_num_line", "cur_idr_currency", "f_pri_regular_sales_unit", "f_to_tax_in", "f_margin_estimate", *keep
     ).dropDuplicates()
-    with_code = lines.join(F.broadcast(currencies(countries)), "cur_idr_currency", "inner")
+    with_code = lines.join(currencies(countries), "cur_idr_currency", "inner")
     out = convert_to_euro(
         with_code,
         rates_on(fx_rates, as_of),
         {"f_pri_regular_sales_unit": "unit_price_eur", "f_to_tax_in": "turnover_eur", "f_margin_estimate": "margin_eur"},
     )
-    return out.select("tdt_num_line", "cur_code_currency", "exchange_rate", "unit_price_eur", "turnover_eur", "margin_eur")
+    return out.select(
+        "tdt_num_line", "cur_code_currency", "exchange_rate", "unit_price_eur", "turnover_eur", "margin_eur", *keep
+    )
 
 
 def fx_rate_conflicts(fx_rates: DataFrame, first_day: dt.date, last_day: dt.date) -> DataFrame:

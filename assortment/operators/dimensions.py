@@ -37,7 +37,7 @@ def euro_rates(fx_rates: DataFrame, countries: DataFrame) -> DataFrame:
     ids = currencies(countries).select(
         F.col("cur_code_currency").alias("_code"), F.col("cur_idr_currency").alias("id_currency")
     )
-    return rates.join(F.broadcast(ids), rates.from_currency == ids._code, "left").select(
+    return rates.join(ids, rates.from_currency == ids._code, "left").select(
         "exchange_rate", "from_currency", "start_date", "end_date", "id_currency"
     )
 
@@ -191,7 +191,7 @@ def lifestage_intervals(material_status: DataFrame, countries: DataFrame, scope:
             & (F.col("sap_source") == "PRT")
             & F.col("material_id").isNotNull()
         )
-        .join(F.broadcast(orgs), "sales_org", "inner")
+        .join(orgs, "sales_org", "inner")
         .select(
             "sales_org_text",
             "date_begin",

@@ -133,22 +133,25 @@ def channel_mix_weekly(till_lines: DataFrame, delivery_lines: DataFrame, countri
         )
         .dropDuplicates()
     )
-    rows = till.unionByName(dlv).join(F.broadcast(ctry), "cnt_idr_country", "inner")
+    rows = till.unionByName(dlv).join(ctry, "cnt_idr_country", "inner")
     per_channel = rows.groupBy(
         iso_week_id(utc_date("the_date_transaction")).alias("week_id"), "cnt_country_code", "channel"
-    ).agg(F.sum("f_qty_item").cast("bigint").alias("units"), F.count_distinct("_src", "_line").alias("lines"))
+    ).agg(F.sum("f_qty_item").cast("bigint").alias("units"), F.count("*").alias("lines"))
     # Window over one (week, country): a handful of channel rows.
     total = F.sum("units").over(Window.partitionBy("week_id", "cnt_country_code"))
     return per_channel.withColumn("unit_share", ratio("units", total))
 
 
 def _sold_store_weeks(till_lines: DataFrame, sku: DataFrame, scope: Scope) -> DataFrame:
+    # Whole weeks: a listing week counts as sold on any of its days.
+    first = scope.start - dt.timedelta(days=scope.start.weekday())
+    last = scope.as_of + dt.timedelta(days=6 - scope.as_of.weekday())
     lines = (
         till_lines.where(
             (F.col("the_to_type") == OFFLINE)
             & (F.col("f_qty_item") > 0)
+            & day_range_filter("the_date_transaction", first, last)
         )
-        .select("tdt_num_line", "but_idr_business_unit", "sku_idr_sku", "the_date_transaction")
         .withColumn("week_start", week_monday(utc_date("the_date_transaction")))
         .select("but_idr_business_unit", "sku_idr_sku", "week_start")
         .distinct()
@@ -222,37 +225,47 @@ def sold_without_listing(
 
 
 
-def price_dispersion_by_model(conversions: DataFrame, till_lines: DataFrame, sku: DataFrame, countries: DataFrame, scope: Scope) -> DataFrame:
-    """Spread of euro unit prices per model and country across till sale lines."""
-    lines = (
-        till_lines.where((F.col("the_to_type") == OFFLINE) & (F.col("f_qty_item") > 0))
-        .select("tdt_num_line", "sku_idr_sku", "cnt_idr_country")
-        .distinct()
-    )
+def price_dispersion_by_model(sold: DataFrame, sku: DataFrame, countries: DataFrame, scope: Scope) -> DataFrame:
+    """Spread of euro unit prices per model and country across till sale lines.
+
+    ``sold`` holds converted till lines with their SKU, country and quantity.
+    Each SKU's lines become one row of moments before the SKU join.
+    """
     ctry = countries.where(F.col("cnt_country_code").isin(list(scope.countries))).select("cnt_idr_country", "cnt_country_code")
-    rows = (
-        conversions.select("tdt_num_line", F.col("unit_price_eur").cast("double").alias("p"))
-        .join(lines, "tdt_num_line", "inner")
-        .join(F.broadcast(ctry), "cnt_idr_country", "inner")
+    p = F.col("unit_price_eur").cast("double")
+    per_sku = (
+        sold.where(F.col("f_qty_item") > 0)
+        .join(ctry, "cnt_idr_country", "inner")
+        .groupBy("sku_idr_sku", "cnt_country_code")
+        .agg(
+            F.count("*").alias("_lines"),
+            F.count(p).alias("_n"),
+            F.min(p).alias("_min"),
+            F.max(p).alias("_max"),
+            F.avg(p).alias("_mean"),
+            F.var_pop(p).alias("_var"),
+        )
         .join(sku.select("sku_idr_sku", "mdl_num_model_r3"), "sku_idr_sku", "inner")
     )
-    return rows.groupBy("mdl_num_model_r3", "cnt_country_code").agg(
-        F.count("*").alias("lines"),
-        F.min("p").alias("min_price"),
-        F.max("p").alias("max_price"),
-        F.avg("p").alias("mean_price"),
-        F.coalesce(F.stddev_pop("p"), F.lit(0.0)).alias("stddev_price"),
+    # Window over one model and country: a row per SKU.
+    of_model = Window.partitionBy("mdl_num_model_r3", "cnt_country_code")
+    mean = F.try_divide(F.sum(F.col("_n") * F.col("_mean")).over(of_model), F.sum("_n").over(of_model))
+    spread = F.sum(F.col("_n") * (F.col("_var") + F.pow(F.col("_mean") - F.col("_all"), 2)))
+    return per_sku.withColumn("_all", mean).groupBy("mdl_num_model_r3", "cnt_country_code").agg(
+        F.sum("_lines").alias("lines"),
+        F.min("_min").alias("min_price"),
+        F.max("_max").alias("max_price"),
+        F.max("_all").alias("mean_price"),
+        F.coalesce(F.sqrt(F.try_divide(spread, F.sum("_n"))), F.lit(0.0)).alias("stddev_price"),
     )
 
 
-def approx_unit_price_quantiles(conversions: DataFrame, till_lines: DataFrame, sku: DataFrame, accuracy: int = 10000) -> DataFrame:
+def approx_unit_price_quantiles(sold: DataFrame, sku: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median and 90th percentile euro unit price per model over
-    till sale lines (``percentile_approx``: mergeable sketches, no sort of a
-    hot model's lines in one task)."""
-    lines = till_lines.where(F.col("the_to_type") == OFFLINE).select("tdt_num_line", "sku_idr_sku").distinct()
+    ``sold``, converted till lines with their SKU (``percentile_approx``:
+    mergeable sketches, no sort of a hot model's lines in one task)."""
     rows = (
-        conversions.select("tdt_num_line", F.col("unit_price_eur").cast("double").alias("p"))
-        .join(lines, "tdt_num_line", "inner")
+        sold.select("sku_idr_sku", F.col("unit_price_eur").cast("double").alias("p"))
         .join(sku.select("sku_idr_sku", "mdl_num_model_r3"), "sku_idr_sku", "inner")
     )
     agg = rows.groupBy("mdl_num_model_r3").agg(
@@ -305,17 +318,12 @@ def lifestage_active_models_weekly(intervals: DataFrame, first_week: str = "2022
     )
 
 
-def store_weekly_turnover(conversions: DataFrame, till_lines: DataFrame, sku: DataFrame, scope: Scope) -> DataFrame:
-    """Euro turnover, units, lines and distinct models sold per store and ISO week."""
+def store_weekly_turnover(sold: DataFrame, sku: DataFrame, scope: Scope) -> DataFrame:
+    """Euro turnover, units, lines and distinct models sold per store and ISO
+    week, from converted till lines with their store, SKU, time and quantity."""
     first, last = dt.date(2022, 1, 3), scope.as_of
-    lines = (
-        till_lines.where((F.col("the_to_type") == OFFLINE) & day_range_filter("the_date_transaction", first, last))
-        .select("tdt_num_line", "but_idr_business_unit", "sku_idr_sku", "the_date_transaction", "f_qty_item")
-        .distinct()
-    )
     per_sku = (
-        conversions.select("tdt_num_line", "turnover_eur")
-        .join(lines, "tdt_num_line", "inner")
+        sold.where(day_range_filter("the_date_transaction", first, last))
         .groupBy("but_idr_business_unit", iso_week_id(utc_date("the_date_transaction")).alias("week_id"), "sku_idr_sku")
         .agg(
             F.sum("turnover_eur").alias("_turnover"),
@@ -369,11 +377,14 @@ def orphan_sku_lines(till_lines: DataFrame, delivery_lines: DataFrame, sku: Data
     known = sku.select("sku_idr_sku")
 
     def part(df: DataFrame, name: str) -> DataFrame:
-        orphans = df.select("sku_idr_sku", "the_date_transaction", "f_to_tax_in").join(known, "sku_idr_sku", "left_anti")
-        return orphans.groupBy(F.lit(name).alias("table_name"), month_text(utc_date("the_date_transaction")).alias("month")).agg(
-            F.count("*").alias("lines"),
-            F.count_distinct("sku_idr_sku").alias("skus"),
-            F.sum("f_to_tax_in").cast("decimal(28,2)").alias("turnover"),
+        # A hot SKU is one row per month before the join on SKU.
+        per_sku = df.groupBy("sku_idr_sku", month_text(utc_date("the_date_transaction")).alias("month")).agg(
+            F.count("*").alias("_lines"), F.sum("f_to_tax_in").alias("_turnover")
+        )
+        return per_sku.join(known, "sku_idr_sku", "left_anti").groupBy(F.lit(name).alias("table_name"), "month").agg(
+            F.sum("_lines").alias("lines"),
+            F.count("sku_idr_sku").alias("skus"),
+            F.sum("_turnover").cast("decimal(28,2)").alias("turnover"),
         )
 
     return part(till_lines, "till_lines").unionByName(part(delivery_lines, "delivery_lines"))
@@ -398,16 +409,17 @@ def repeated_lines_report(till_lines: DataFrame, delivery_lines: DataFrame) -> D
     """Sales line ids delivered more than once, per table and sale month."""
 
     def part(df: DataFrame, id_col: str, name: str) -> DataFrame:
-        whole_row = F.struct(*[F.col(c) for c in df.columns])
+        # Copies have equal hashes; the hash skips NULLs, so it also takes which columns are NULL.
+        row_hash = F.xxhash64(*df.columns, *[F.col(c).isNull() for c in df.columns])
         per_id = df.groupBy(id_col).agg(
             F.count("*").alias("_rows"),
-            F.count_distinct(whole_row).alias("_versions"),
+            (F.min(row_hash) != F.max(row_hash)).alias("_differ"),
             F.min("the_date_transaction").alias("_first"),
         ).where(F.col("_rows") > 1)
         return per_id.groupBy(F.lit(name).alias("table_name"), month_text(utc_date("_first")).alias("month")).agg(
             F.count("*").alias("repeated_ids"),
             F.sum(F.col("_rows") - 1).cast("bigint").alias("extra_rows"),
-            F.sum(F.when(F.col("_versions") > 1, 1).otherwise(0)).cast("bigint").alias("conflicting_ids"),
+            F.sum(F.when(F.col("_differ"), 1).otherwise(0)).cast("bigint").alias("conflicting_ids"),
         )
 
     return part(till_lines, "tdt_num_line", "till_lines").unionByName(

@@ -4,7 +4,7 @@ Plan shape, chosen for very large fact tables:
 
 1. Scan only the needed columns, with the channel, date and ``year`` filters
    pushed into the Parquet reader.
-2. Join the tiny country and currency dimensions map-side (broadcast), so
+2. Join the tiny country and currency dimensions (map-side, as Spark finds them small), so
    out-of-scope lines are dropped before any shuffle.
 3. Drop identical re-delivered lines (one shuffle, hashed on the line, so a
    hot SKU does not concentrate in one task).
@@ -102,8 +102,8 @@ def scoped_lines(
     ctry = scoped_countries(countries, scope).select("cnt_idr_country", "cnt_country_code")
     cur = currencies(countries)
     return (
-        base.join(F.broadcast(ctry), "cnt_idr_country", "inner")
-        .join(F.broadcast(cur), "cur_idr_currency", "inner")
+        base.join(ctry, "cnt_idr_country", "inner")
+        .join(cur, "cur_idr_currency", "inner")
         .dropDuplicates()
         .withColumn("week_start", week_monday("sale_date"))
     )

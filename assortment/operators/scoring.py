@@ -234,7 +234,7 @@ def with_percentile_scores(
     if probs:
         bounds = counts.groupBy(*groups).agg(F.percentile_approx("_v", probs, 4 * buckets).alias("_bounds"))
         # One row per group holding a bounded array of bucket bounds.
-        counts = counts.join(F.broadcast(bounds), groups).withColumn(
+        counts = counts.join(bounds, groups).withColumn(
             "_bucket", F.size(F.filter("_bounds", lambda b: b < F.col("_v")))
         ).drop("_bounds")
     else:

@@ -185,27 +185,31 @@ def z_order_key(*cols: str, bits: int = 20) -> F.Column:
     return key
 
 
-def cluster_table(df: DataFrame, keys: tuple[str, ...], partitions: int | None = None, bits: int = 20) -> DataFrame:
+def cluster_table(
+    df: DataFrame, keys: tuple[str, ...], partitions: int | None = None, bits: int = 20, bounds: dict[str, tuple] | None = None
+) -> DataFrame:
     """Co-locate rows by ``keys`` for data skipping: range-partition on the key
     (one key) or on the Z-order interleaving of the keys scaled to ``bits``
     bits each (several keys), then sort each partition. Rows are unchanged.
 
-    Scaling needs each key's minimum and maximum: one small aggregation.
+    Scaling needs each key's minimum and maximum: ``bounds``, or else one
+    aggregation over ``df``. Values outside the bounds count as the nearest one.
     """
     n = int(partitions or df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     if len(keys) == 1:
         return df.repartitionByRange(n, keys[0]).sortWithinPartitions(keys[0])
-    stats = df.agg(*[F.min(k).alias(f"lo_{i}") for i, k in enumerate(keys)],
-                   *[F.max(k).alias(f"hi_{i}") for i, k in enumerate(keys)]).first()
+    if bounds is None:
+        found = df.agg(*[F.struct(F.min(k), F.max(k)) for k in keys]).first()
+        bounds = dict(zip(keys, found, strict=True))
     scaled = {}
     for i, k in enumerate(keys):
-        lo, hi = stats[f"lo_{i}"], stats[f"hi_{i}"]
+        lo, hi = bounds[k]
         if lo is None:
             scaled[f"_z{i}"] = F.lit(0)
             continue
         span = float(hi - lo) + 1.0
         scaled[f"_z{i}"] = F.coalesce(
-            F.floor((F.col(k).cast("double") - F.lit(float(lo))) / F.lit(span) * F.lit(float(1 << bits))), F.lit(0)
+            F.floor((F.greatest(F.least(F.col(k), F.lit(hi)), F.lit(lo)).cast("double") - F.lit(float(lo))) / F.lit(span) * F.lit(float(1 << bits))), F.lit(0)
         ).cast("bigint")
     z = df.withColumns(scaled).withColumn("_z", z_order_key(*scaled, bits=bits))
     return z.repartitionByRange(n, "_z").sortWithinPartitions("_z").drop("_z", *scaled)

@@ -14,6 +14,7 @@ import datetime as dt
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from assortment.operators import (
     availability,
@@ -109,6 +110,13 @@ def currency_conversion_lines(spark: SparkSession, root: str, scope: Scope = SCO
     return currency.currency_conversion_lines(lk.till_lines, lk.countries, lk.fx_rates, scope.as_of)
 
 
+def _sold_lines(spark: SparkSession, root: str, scope: Scope, *keep: str) -> DataFrame:
+    """Distinct physical till sale lines in euros, with the columns in ``keep``."""
+    lk = _lake(spark, root)
+    lines = lk.till_lines.where(F.col("the_to_type") == sales.OFFLINE)
+    return currency.currency_conversion_lines(lines, lk.countries, lk.fx_rates, scope.as_of, keep)
+
+
 def fx_rate_conflicts(spark: SparkSession, root: str, scope: Scope = SCOPE) -> DataFrame:
     """Runs of days on which a currency has several month-close euro rates."""
     return currency.fx_rate_conflicts(_lake(spark, root).fx_rates, scope.start, scope.as_of)
@@ -457,14 +465,14 @@ def sold_without_listing(spark: SparkSession, root: str, scope: Scope = SCOPE) -
 def price_dispersion_by_model(spark: SparkSession, root: str, scope: Scope = SCOPE) -> DataFrame:
     """Spread of euro unit prices per model and country across till sale lines."""
     lk = _lake(spark, root)
-    conv = currency_conversion_lines(spark, root, scope)
-    return reports.price_dispersion_by_model(conv, lk.till_lines, lk.sku_master, lk.countries, scope)
+    sold = _sold_lines(spark, root, scope, "sku_idr_sku", "cnt_idr_country", "f_qty_item")
+    return reports.price_dispersion_by_model(sold, lk.sku_master, lk.countries, scope)
 
 
 def approx_unit_price_quantiles(spark: SparkSession, root: str, scope: Scope = SCOPE) -> DataFrame:
     """Approximate median and 90th percentile euro unit price per model."""
-    lk = _lake(spark, root)
-    return reports.approx_unit_price_quantiles(currency_conversion_lines(spark, root, scope), lk.till_lines, lk.sku_master)
+    sold = _sold_lines(spark, root, scope, "sku_idr_sku")
+    return reports.approx_unit_price_quantiles(sold, _lake(spark, root).sku_master)
 
 
 def range_reduction_progress(spark: SparkSession, root: str, scope: Scope = SCOPE) -> DataFrame:
@@ -486,8 +494,8 @@ def lifestage_active_models_weekly(spark: SparkSession, root: str, scope: Scope
 
 def store_weekly_turnover(spark: SparkSession, root: str, scope: Scope = SCOPE) -> DataFrame:
     """Euro turnover, units, lines and distinct models per store and week."""
-    lk = _lake(spark, root)
-    return reports.store_weekly_turnover(currency_conversion_lines(spark, root, scope), lk.till_lines, lk.sku_master, scope)
+    sold = _sold_lines(spark, root, scope, "but_idr_business_unit", "sku_idr_sku", "the_date_transaction", "f_qty_item")
+    return reports.store_weekly_turnover(sold, _lake(spark, root).sku_master, scope)
 
 
 def returns_rate_by_model(spark: SparkSession, root: str) -> DataFrame:

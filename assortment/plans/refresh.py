@@ -136,7 +136,8 @@ class Refresh:
     def digital(self, online: DataFrame, funnel: DataFrame) -> DataFrame:
         def build(mark):
             o = online if mark is None else online.where(F.col("week_id") > mark)
-            return marts.digital_performance(o, funnel)
+            f = funnel if mark is None else funnel.where(F.col("week_id") > mark)
+            return marts.digital_performance(o, f)
 
         return load_weekly(self.spark, self.table("digital_performance"), build, self.scope, self.full_refresh,
                            ("productSKU",))
@@ -144,7 +145,8 @@ class Refresh:
     def enrichment(self, offline: DataFrame, stores: DataFrame) -> DataFrame:
         def build(mark):
             o = offline if mark is None else offline.where(F.col("week_id") > mark)
-            return marts.enrich_offline_sales(o, self.hierarchy(), self.reviews(), stores, self.co2())
+            s = stores if mark is None else stores.where(F.col("week_id") > mark)
+            return marts.enrich_offline_sales(o, self.hierarchy(), self.reviews(), s, self.co2())
 
         return load_weekly(self.spark, self.table("offline_enrichment"), build, self.scope, self.full_refresh,
                            ("mdl_num_model_r3",))
@@ -152,7 +154,8 @@ class Refresh:
     def dashboard(self, enriched: DataFrame, lifestage: DataFrame, digital: DataFrame) -> DataFrame:
         def build(mark):
             e = enriched if mark is None else enriched.where(F.col("week_id") > mark)
-            return marts.dashboard_dataset(e, lifestage, digital, self.scope.run_ts)
+            d = digital if mark is None else digital.where(F.col("week_id") > mark)
+            return marts.dashboard_dataset(e, lifestage, d, self.scope.run_ts)
 
         return load_weekly(self.spark, self.table("dashboard"), build, self.scope, self.full_refresh,
                            ("mdl_num_model_r3", "cnt_country_code"))

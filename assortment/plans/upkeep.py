@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from assortment.functions import iso_week_id, utc_date, utc_year
-from assortment.plans.incremental import cluster_table
+from assortment.plans.incremental import cluster_table, rebuild_table
 from assortment.scope import Scope, iso_week_text
 from assortment.sources.storage import publish, read_published, table_exists
 
@@ -61,28 +61,36 @@ def read_till_lines_checked(spark: SparkSession, path: str) -> DataFrame:
 VALIDATION_RULES = ("country", "currency", "sku", "type", "price", "future", "year")
 
 
-def validate_till_lines(till_lines: DataFrame, countries: DataFrame, sku: DataFrame, scope: Scope) -> DataFrame:
-    """Each till line with ``is_valid`` and the first failing rule as ``reason``."""
+def unknown_skus(till_lines: DataFrame, sku: DataFrame) -> DataFrame:
+    """SKU ids on till lines that the SKU master lacks."""
+    used = till_lines.where(F.col("sku_idr_sku").isNotNull()).select("sku_idr_sku").distinct()
+    return used.join(sku.select("sku_idr_sku"), "sku_idr_sku", "left_anti")
+
+
+def validate_till_lines(till_lines: DataFrame, countries: DataFrame, unknown: DataFrame, scope: Scope) -> DataFrame:
+    """Each till line with ``is_valid`` and the first failing rule as ``reason``.
+    ``unknown`` comes from :func:`unknown_skus`: few rows to join, none on a
+    best-selling SKU."""
     ctry = countries.select(F.col("cnt_idr_country").alias("_ctry"), F.lit(True).alias("_ctry_ok")).distinct()
     cur = countries.select(F.col("cur_idr_currency").alias("_cur"), F.lit(True).alias("_cur_ok")).distinct()
-    skus = sku.select(F.col("sku_idr_sku").alias("_sku"), F.lit(True).alias("_sku_ok")).distinct()
+    skus = unknown.select(F.col("sku_idr_sku").alias("_sku"))
     joined = (
-        till_lines.join(F.broadcast(ctry), F.col("cnt_idr_country") == F.col("_ctry"), "left")
-        .join(F.broadcast(cur), F.col("cur_idr_currency") == F.col("_cur"), "left")
+        till_lines.join(ctry, F.col("cnt_idr_country") == F.col("_ctry"), "left")
+        .join(cur, F.col("cur_idr_currency") == F.col("_cur"), "left")
         .join(skus, F.col("sku_idr_sku") == F.col("_sku"), "left")
     )
     limit = dt.datetime.combine(scope.as_of, dt.time(23, 59, 59), tzinfo=dt.timezone.utc)
     reason = (
         F.when(F.col("_ctry_ok").isNull(), "country")
         .when(F.col("_cur_ok").isNull(), "currency")
-        .when(F.col("_sku_ok").isNull(), "sku")
+        .when(F.col("sku_idr_sku").isNull() | F.col("_sku").isNotNull(), "sku")
         .when(F.col("the_to_type").isNull(), "type")
         .when(F.col("f_pri_regular_sales_unit") < 0, "price")
         .when(F.col("the_date_transaction") > F.lit(limit), "future")
         .when(F.col("year") != utc_year("the_date_transaction"), "year")
     )
     return joined.withColumn("reason", reason).withColumn("is_valid", F.col("reason").isNull()).drop(
-        "_ctry", "_ctry_ok", "_cur", "_cur_ok", "_sku", "_sku_ok"
+        "_ctry", "_ctry_ok", "_cur", "_cur_ok", "_sku"
     )
 
 
@@ -90,12 +98,21 @@ def split_till_lines(
     spark: SparkSession, till_path: str, countries: DataFrame, sku: DataFrame, out: str, scope: Scope
 ) -> DataFrame:
     """Validated read: clean rows to ``out/till_lines_clean``, failing rows with
-    their reason to ``out/till_lines_quarantine``. Returns line id, validity and reason."""
-    checked = validate_till_lines(read_till_lines_checked(spark, till_path), countries, sku, scope)
+    their reason to ``out/till_lines_quarantine``. Returns line id, validity and
+    reason, read from the two tables.
+
+    Unknown SKU ids are stored first (``out/unknown_skus``), so that Spark knows
+    how few they are and checks the lines without shuffling them.
+    """
+    lines = read_till_lines_checked(spark, till_path)
+    unknown = rebuild_table(unknown_skus(lines, sku), f"{out}/unknown_skus")
+    checked = validate_till_lines(lines, countries, unknown, scope)
     cols = [f.name for f in TILL_LINES_SCHEMA.fields]
-    publish(checked.where("is_valid").select(*cols), f"{out}/till_lines_clean", "overwrite")
-    publish(checked.where(~F.col("is_valid")).select(*cols, "reason"), f"{out}/till_lines_quarantine", "overwrite")
-    return checked.select("tdt_num_line", "is_valid", "reason")
+    clean = rebuild_table(checked.where("is_valid").select(*cols), f"{out}/till_lines_clean")
+    bad = rebuild_table(checked.where(~F.col("is_valid")).select(*cols, "reason"), f"{out}/till_lines_quarantine")
+    return clean.select("tdt_num_line", F.lit(True).alias("is_valid"), F.lit(None).cast("string").alias("reason")).unionByName(
+        bad.select("tdt_num_line", F.lit(False).alias("is_valid"), "reason")
+    )
 
 
 MARK_SCHEMA = T.StructType([T.StructField("mark", T.TimestampType())])
@@ -175,14 +192,27 @@ def catch_up_late_lines(
     return summary
 
 
-def compact_till_lines(till_lines: DataFrame, sku: DataFrame, target: str, partitions: int | None = None) -> DataFrame:
+#: Till lines per file of the compacted table: a few hundred megabytes.
+LINES_PER_FILE = 4_000_000
+
+
+def compact_till_lines(till_lines: DataFrame, sku: DataFrame, target: str, lines_per_file: int = LINES_PER_FILE) -> DataFrame:
     """Rewrite till lines clustered on (model, sale week) with a Z-order key, so
-    per-file min/max of model and date are narrow. Rows and columns unchanged."""
+    per-file min/max of model and date are narrow. Rows and columns unchanged.
+
+    The number of files follows the number of lines. The bounds of the key come
+    from the SKU master and one column of the lines, before any join.
+    """
+    day = F.unix_date(utc_date("the_date_transaction"))
+    size = till_lines.agg(F.count("*").alias("lines"), F.min(day).alias("first"), F.max(day).alias("last")).first()
+    top = sku.agg(F.max("mdl_num_model_r3")).first()[0]
+    bounds = {"_model": (-1, top or 0), "_week": ((size["first"] or 0) // 7, (size["last"] or 0) // 7)}
+    partitions = max(1, -(-size["lines"] // lines_per_file))
     models = sku.select("sku_idr_sku", F.col("mdl_num_model_r3").alias("_model"))
     keyed = till_lines.join(models, "sku_idr_sku", "left").withColumn(
         "_week", F.unix_date(utc_date("the_date_transaction")).cast("bigint") / F.lit(7)
     ).withColumn("_week", F.floor("_week")).withColumn("_model", F.coalesce("_model", F.lit(-1)))
-    clustered = cluster_table(keyed, ("_model", "_week"), partitions).sortWithinPartitions("_model", "the_date_transaction")
+    clustered = cluster_table(keyed, ("_model", "_week"), partitions, bounds=bounds).sortWithinPartitions("_model", "the_date_transaction")
     cols = till_lines.columns
     publish(clustered.select(*cols), target, "overwrite")
     return read_published(till_lines.sparkSession, target, till_lines.schema).select(*cols)

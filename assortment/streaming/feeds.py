@@ -40,7 +40,11 @@ def stream_path(path: str) -> str:
     return path
 
 
-def read_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
+#: Files that a micro-batch takes up at most: enough for a backlog to be read in few batches.
+FILES_PER_BATCH = 1000
+
+
+def read_stream(spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Stream a lake table, a bounded number of files per micro-batch."""
     schema = spark.read.parquet(path).schema
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(stream_path(path))
@@ -127,10 +131,10 @@ def funnel_counts(rows: DataFrame) -> DataFrame:
     )
 
 
-def stream_web_funnel(spark: SparkSession, events_path: str, out: str) -> DataFrame:
+def stream_web_funnel(spark: SparkSession, events_path: str, out: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Keep daily product views, purchases and visits up to date from the event stream."""
     store, result = f"{out}/funnel_rows", f"{out}/funnel_daily"
-    stream = funnel_rows(read_stream(spark, events_path))
+    stream = funnel_rows(read_stream(spark, events_path, files_per_batch))
     writer = stream.writeStream.foreachBatch(
         lambda batch, _id: upsert_days(batch, store, result, "event_date", funnel_counts)
     )
@@ -145,14 +149,14 @@ def stream_web_funnel(spark: SparkSession, events_path: str, out: str) -> DataFr
 # -- session flattening ----------------------------------------------------------------
 
 
-def stream_flatten_sessions(spark: SparkSession, sessions_path: str, out: str, scope: Scope) -> DataFrame:
+def stream_flatten_sessions(spark: SparkSession, sessions_path: str, out: str, scope: Scope, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Append flattened session rows to a Parquet sink as sessions land.
 
     The file sink commits each micro-batch in its own log, so a restart
     resumes after the last committed batch and readers see each row once.
     """
     sink = f"{out}/ga_sessions_flat"
-    stream = web.flatten_sessions(read_stream(spark, sessions_path), scope)
+    stream = web.flatten_sessions(read_stream(spark, sessions_path, files_per_batch), scope)
     run_available(stream.writeStream.format("parquet").option("path", sink), f"{out}/_checkpoints/sessions")
     return spark.read.parquet(sink).select(*web.FEED_COLUMNS)
 
@@ -173,11 +177,11 @@ def till_daily_sales(rows: DataFrame) -> DataFrame:
     )
 
 
-def stream_till_daily_sales(spark: SparkSession, till_path: str, out: str) -> DataFrame:
+def stream_till_daily_sales(spark: SparkSession, till_path: str, out: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Keep daily turnover and units per store up to date as till lines land;
     a line landing weeks late recomputes its own (old) day."""
     store, result = f"{out}/till_rows", f"{out}/till_daily"
-    stream = till_daily_rows(read_stream(spark, till_path))
+    stream = till_daily_rows(read_stream(spark, till_path, files_per_batch))
     writer = stream.writeStream.foreachBatch(
         lambda batch, _id: upsert_days(batch, store, result, "sale_date", till_daily_sales)
     )
@@ -204,12 +208,12 @@ def landing_delays(sessions: DataFrame) -> DataFrame:
     )
 
 
-def stream_landing_delays(spark: SparkSession, sessions_path: str, out: str) -> DataFrame:
+def stream_landing_delays(spark: SparkSession, sessions_path: str, out: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Streaming aggregation of landing delays; the running state is kept in
     the checkpoint's state store and the full (small) table is rewritten per
     micro-batch."""
     result = f"{out}/session_landing_delay"
-    stream = landing_delays(read_stream(spark, sessions_path))
+    stream = landing_delays(read_stream(spark, sessions_path, files_per_batch))
     writer = stream.writeStream.outputMode("complete").foreachBatch(
         lambda batch, _id: publish(batch, result, "overwrite")
     )

@@ -70,7 +70,8 @@ def test_compaction_keeps_the_rows(spark, data_dir, tmp_path):
     root = f"{data_dir}/odd"
     lines = spark.read.parquet(f"{root}/till_lines.parquet")
     sku = spark.read.parquet(f"{root}/sku_master.parquet")
-    out = upkeep.compact_till_lines(lines, sku, str(tmp_path / "compact"), partitions=4)
+    out = upkeep.compact_till_lines(lines, sku, str(tmp_path / "compact"), lines_per_file=-(-lines.count() // 4))
+    assert len(out.inputFiles()) == 4
     assert out.schema == lines.schema
     assert out.exceptAll(lines).count() == 0 and lines.exceptAll(out).count() == 0
 
