@@ -7,7 +7,9 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from assortment.functions import iso_week_id
 from assortment.operators.dimensions import currencies
+from assortment.scope import Scope
 
 EURO = "EUR"
 
@@ -128,3 +130,48 @@ def fx_rate_conflicts(fx_rates: DataFrame, first_day: dt.date, last_day: dt.date
     return islands.groupBy("from_currency", "_island").agg(
         F.min("day").alias("first_day"), F.max("day").alias("last_day"), F.max("rates").cast("bigint").alias("rates")
     ).select("from_currency", "first_day", "last_day", "rates")
+
+
+def _with_rate(rows: DataFrame, fx_rates: DataFrame, day: Column, name: str) -> DataFrame:
+    """``rows`` with ``name``: rate and base of each row's currency on ``day``. Of
+    several rates the latest started counts, then the greatest."""
+    rates = fx_rates.where((F.col("rate_type") == "CLO") & (F.col("to_currency") == EURO) & (F.col("base") != 0))
+    rates = rates.select(
+        "from_currency", "start_date", "end_date", F.struct("start_date", (F.col("rate") / F.col("base")).alias("value"), "rate", "base").alias("_rate")
+    )
+    valid = (F.col("cur_code_currency") == F.col("from_currency")) & day.between(F.col("start_date"), F.col("end_date"))
+    return rows.join(rates, valid, "left").groupBy(*rows.columns).agg(F.max("_rate").alias(name))
+
+
+def restated_turnover(local: DataFrame, fx_rates: DataFrame, scope: Scope) -> DataFrame:
+    """How far a full refresh moves the stored euro turnover of closed weeks.
+
+    ``local`` has local-currency turnover per history table, week and currency.
+    The weekly run that closes a week stores it at its own date's rate; a full
+    refresh on ``as_of`` converts all weeks at that day's. Sales in a currency
+    without a rate are dropped, so they count 0 euros.
+    """
+    # Weekly runs fall on Sundays: the first whose lag leaves the whole week behind.
+    days = -(-(scope.lag_days + 7) // 7) * 7 - 1
+    closed = local.where(iso_week_id("week_start") < scope.cutoff_week)
+    rows = _with_rate(closed, fx_rates, F.date_add("week_start", days), "_stored")
+    rows = _with_rate(rows, fx_rates, F.lit(scope.as_of), "_refresh")
+    euro = F.col("cur_code_currency") == EURO
+
+    def rate(name: str) -> Column:
+        return F.when(euro, F.lit(1.0)).otherwise(F.col(f"{name}.value").cast("double"))
+
+    def amount(name: str) -> Column:
+        converted = to_euro(F.col("turnover_local"), F.col(f"{name}.rate"), F.col(f"{name}.base"))
+        return F.coalesce(F.round(F.when(euro, F.col("turnover_local")).otherwise(converted), 2), F.lit(0)).cast("decimal(38,2)")
+
+    return rows.select(
+        "history",
+        iso_week_id("week_start").alias("week_id"),
+        "cur_code_currency",
+        "turnover_local",
+        rate("_stored").alias("stored_rate"),
+        rate("_refresh").alias("refresh_rate"),
+        amount("_stored").alias("stored_eur"),
+        amount("_refresh").alias("refreshed_eur"),
+    ).withColumn("change_eur", (F.col("refreshed_eur") - F.col("stored_eur")).cast("decimal(38,2)"))

@@ -19,6 +19,7 @@ Plan shape, chosen for very large fact tables:
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -362,3 +363,26 @@ def online_sales_weekly(
         "margin_online_euro",
         "ca_digital",
     )
+
+
+def local_turnover_weekly(
+    till_lines: DataFrame, delivery_lines: DataFrame, sku: DataFrame, countries: DataFrame, store_units: DataFrame, scope: Scope
+) -> DataFrame:
+    """Local-currency turnover of the lines behind the ``offline`` and ``online``
+    weekly tables, per table, week and currency, also of currencies without a rate."""
+    deliveries = _with_known_unit(delivery_lines.where(F.col("rdt_reallocated_digital_type").isNotNull()), store_units)
+    in_store = F.col("rdt_reallocated_digital_type") == DIGITAL_IN_STORE
+    parts = (
+        ("offline", till_lines.where(F.col("the_to_type") == OFFLINE), TILL),
+        ("offline", deliveries.where(in_store), DELIVERY),
+        ("online", deliveries.where(~in_store), DELIVERY),
+    )
+    rows = [
+        _pre_aggregate(scoped_lines(lines, cols, countries, scope), cols)
+        .join(sku.select("sku_idr_sku"), "sku_idr_sku", "left_semi")
+        .select(F.lit(name).alias("history"), "week_start", "cur_code_currency", "_turnover")
+        for name, lines, cols in parts
+    ]
+    return reduce(DataFrame.unionByName, rows).groupBy("history", "week_start", "cur_code_currency").agg(
+        F.sum("_turnover").cast("decimal(38,2)").alias("turnover_local")
+    )

@@ -146,6 +146,13 @@ def online_sales_weekly_load(spark: SparkSession, root: str, scope: Scope = SCOP
     return _cols(_refresh(spark, root, "online_sales", scope, out).online_sales(), sales.ONLINE_SALES_COLUMNS)
 
 
+def weekly_rate_restatement(spark: SparkSession, root: str, scope: Scope = SCOPE) -> DataFrame:
+    """Stored euro turnover of closed weeks against a full refresh at the run date's rates."""
+    lk = _lake(spark, root)
+    local = sales.local_turnover_weekly(lk.till_lines, lk.delivery_lines, lk.sku_master, lk.countries, lk.store_units, scope)
+    return currency.restated_turnover(local, lk.fx_rates, scope)
+
+
 # -- availability ---------------------------------------------------------------
 
 
