@@ -5,9 +5,11 @@ Every run of several consecutive sentences is hashed, from each sentence of each
 with the smallest key keeps it, and the others lose all sentences that the run covers. A run that
 repeats inside a document is kept at its first place.
 
-A passage often sits in the middle of a foreign sentence, so long sentences are cut at words picked by
-their hash: the same passage is then cut alike wherever it stands. With a passage of 50 words or more,
-all but a few words at its ends are found.
+A passage often sits in the middle of a foreign sentence, or has no sentence marks at all. So sentences of
+over `CUT` words are cut at words picked by their hash: in any `CUT` words in a row at least one ends a
+sentence, and which one depends on nearby words alone, so the same passage is cut alike wherever it stands.
+Every passage of 50 words or more thus holds whole runs, and all of it goes but up to `CUT` words at its
+start and twice as many at its end.
 """
 
 from __future__ import annotations
@@ -24,13 +26,32 @@ from assortment.llm.shingles import mix64, power_table, text_buffers, word_hashe
 
 #: A run has at least so many sentences, and so many words.
 SENTENCES, WORDS = 3, 25
-#: One word in so many also ends a sentence.
-CUT = 12
+#: No sentence has more words.
+CUT = 6
 
 _ENDS = np.zeros(256, bool)
 _ENDS[list(b".!?")] = True
 
 
+def _least(values: np.ndarray, n: int) -> np.ndarray:
+    """The least of each `n` values in a row."""
+    out, have = values, 1
+    while have < n:
+        step = min(have, n - have)
+        out = np.minimum(out[:-step], out[step:])
+        have += step
+    return out
+
+
+def cuts(ends: np.ndarray, words: np.ndarray, most: int = CUT) -> np.ndarray:
+    """`ends`, and the words of least hash in those stretches of `most` words that have no end."""
+    if len(words) < most:
+        return ends
+    ranks = np.where(ends, np.uint64(0), words | np.uint64(1))
+    least = ~np.pad(_least(ranks, most), most - 1)
+    return ends | (ranks == ~_least(least, most))  # the largest of the least values around each word
+
+
 def sentence_ends(data: np.ndarray, starts: np.ndarray, words: np.ndarray) -> np.ndarray:
     """For each word of one text, whether a sentence ends with it."""
     if not len(starts):
@@ -40,8 +61,9 @@ def sentence_ends(data: np.ndarray, starts: np.ndarray, words: np.ndarray) -> np
     out = lines[nexts - 1] > lines[starts]  # a line break before the next word
     marks = _ENDS[data]
     last = np.maximum.accumulate(np.where(data > ord(" "), np.arange(len(data)), 0))[nexts - 1]
-    out |= marks[last] | (words % np.uint64(CUT) == 0)
+    out |= marks[last]
     out[-1] = True
+    out = cuts(out, words)
     return out
 
 
@@ -53,6 +75,8 @@ def runs(words: np.ndarray, ends: np.ndarray, sentences: int = SENTENCES, least:
     first, after = first[after < len(at)], after[after < len(at)]
     if not len(first):
         return at, np.zeros(0, np.uint64), first, after
+    if after[-1] < len(at) - 1:  # one more run, up to the end of the text
+        first, after = np.append(first, first[-1]), np.append(after, len(at) - 1)
     up, down = power_table(len(words) + 1)
     total = np.append(np.uint64(0), np.cumsum(words * up[: len(words)], dtype=np.uint64))
     return at, mix64((total[at[after]] - total[at[first]]) * down[at[first]]), first, after

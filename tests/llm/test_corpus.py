@@ -85,6 +85,26 @@ def test_passages_go_from_all_documents_but_the_first(spark):
     assert got[8].id == "x" and got[8].row == "y"
 
 
+def test_short_passages_go_with_and_without_sentence_marks(spark):
+    texts, shared = [], {}
+    for k in range(60):
+        passage = prose(1000 + k, 51)
+        for i in (2 * k, 2 * k + 1):
+            around = prose(2000 + i, 80), prose(3000 + i, 80)
+            text = f"{around[0]} {passage} {around[1]}"
+            texts.append((i, text.replace(".", "") if k % 2 else text))
+            shared[i] = passage.replace(".", "").split(), " ".join(around).replace(".", "").split()
+    copy = prose(9, 77).replace(".", "")
+    got = {r.doc_id: r.text for r in remove_repeated_passages(docs(spark, [*texts, (500, copy), (501, copy)])).collect()}
+    assert (got[500], got[501]) == (copy, "")
+    for i, text in texts:
+        if i % 2 == 0:
+            assert got[i] == text
+        else:
+            left, (passage, around) = got[i].replace(".", "").split(), shared[i]
+            assert len(left) - len(around) <= 18 and left[:80] == around[:80] and left[-80:] == around[80:]
+
+
 def test_token_counts_equal_the_library(spark):
     from sentencepiece import SentencePieceProcessor
 
