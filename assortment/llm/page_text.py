@@ -1,8 +1,9 @@
 """The main text of web pages, by block rules in two passes.
 
 A page is cut into blocks at its block-level tags. The first pass decides each block by itself: by its share
-of function words, its length and the share of its text in links, and by whether it stands in the page's
-article. Short blocks that this leaves open take the label of the nearest decided blocks in the second pass.
+of function words, its length and the share of its text in links. In an article, fewer function words are
+enough. Blocks that this leaves open, such as short ones, take the label of the nearest decided blocks in the
+second pass, and headings that of the text below them; blocks in an article and others are not compared.
 Elements that by their tag, role or class are menus, notices, adverts, forms, comments and the like are left
 out before.
 """
@@ -33,6 +34,9 @@ BLOCKS = frozenset(
     header hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul
     """.split()
 )
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: A block of so many characters is decided by its share of function words: outside of an article, and in one.
+LONG, COMMON, COMMON_INSIDE = 80, 0.15, 0.05
 #: Elements whose text is never read as such, and elements that are left out.
 RAW = "script|style|noscript|template|textarea|title|svg|iframe|object|xmp"
 LEFT_OUT = frozenset("nav aside form button select option dialog menu label fieldset map audio video canvas".split())
@@ -53,6 +57,7 @@ _TOKEN = re.compile(
 )
 _MARK = re.compile(r"\b(class|id|role|style|hidden|aria-hidden)\s*(?:=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?", re.I)
 _LETTERS = re.compile(r"[a-z]+")
+_WORDS = re.compile(r"[^\W\d_]+")
 _HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 
 
@@ -77,19 +82,20 @@ def _surrounds(tag: str, rest: str, inside: bool) -> bool:
     return bool(words & MARKS) or (not inside and tag != "article" and bool(words & OUTER_MARKS))
 
 
-def blocks(html: str) -> Iterator[tuple[str, int, bool]]:
-    """Each block's text, how many of its characters are in links, and whether it stands in an article."""
+def blocks(html: str) -> Iterator[tuple[str, int, bool, bool]]:
+    """Each block's text, how many of its characters are in links, and whether it stands in an article and is a heading."""
     text: list[str] = []
     linked = links = articles = depth = 0
     out_tag = ""
+    heading = False
     at = 0
-    found: list[tuple[str, int, bool]] = []
+    found: list[tuple[str, int, bool, bool]] = []
 
     def close() -> None:
         nonlocal linked
         block = " ".join("".join(text).split())
         if block:
-            found.append((block, linked, articles > 0))
+            found.append((block, linked, articles > 0, heading))
         text.clear()
         linked = 0
 
@@ -119,6 +125,7 @@ def blocks(html: str) -> Iterator[tuple[str, int, bool]]:
                 continue
         if tag in BLOCKS:
             close()
+            heading = tag in HEADINGS and not closing
         if closing:
             links = max(0, links - (tag == "a"))
             articles = max(0, articles - (tag in ("article", "main")))
@@ -133,40 +140,59 @@ def blocks(html: str) -> Iterator[tuple[str, int, bool]]:
     return iter(found)
 
 
-def main_text(html: str) -> str:
-    """The text of the page's main blocks, joined by spaces."""
-    found = list(blocks(html))
-    has_article = any(inside for _, _, inside in found)
-    labels: list[bool | None] = []
-    for text, linked, inside in found:
-        words = text.lower().split()
-        common = sum(w.strip(".,;:!?\"'()") in FUNCTION_WORDS for w in words) / len(words)
-        if linked > 0.5 * len(text) and not (inside and len(words) > 20):
-            labels.append(False)
-        elif has_article:
-            labels.append(inside or None)
-        elif len(text) >= 80:
-            labels.append(common >= 0.15)
-        else:
-            labels.append(None)
+def _first_pass(text: str, linked: int, inside: bool, heading: bool) -> bool | None:
+    """Whether a block is main text, as far as it tells by itself."""
+    if linked > 0.5 * len(text) and not (inside and len(text.split()) > 20):
+        return None if heading else False
+    if len(text) < LONG:
+        return None
+    words = _WORDS.findall(text.lower())
+    common = sum(w in FUNCTION_WORDS for w in words) / max(1, len(words))
+    if inside:
+        return True if common >= COMMON_INSIDE else None
+    return common >= COMMON
+
+
+def _second_pass(found: list[tuple[str, int, bool, bool]], labels: list[bool | None]) -> list[bool]:
+    """The labels of blocks that all stand in an article, or all outside; open ones get those of their neighbours."""
     decided = [i for i, label in enumerate(labels) if label is not None]
-    if has_article:  # what stands outside of the article is decided by it
-        return " ".join(text for (text, _, _), label in zip(found, labels, strict=True) if label)
-    if not any(labels[i] for i in decided):  # a page of short blocks only: all that are no links
-        return " ".join(text for (text, _, _), label in zip(found, labels, strict=True) if label is None)
-    kept, k = [], 0
-    for i, (text, _, _) in enumerate(found):
-        if labels[i] is None:
+    below: list[bool | None] = []  # the label of the next text that is no link
+    label = None
+    for (text, linked, _, _), own in zip(reversed(found), reversed(labels), strict=True):
+        below.append(label)
+        label = own if own is not None and linked <= 0.5 * len(text) else label
+    below.reverse()
+    out, k = [], 0
+    for i, (text, linked, _, heading) in enumerate(found):
+        own = labels[i]
+        if own is None and heading:
+            own = below[i] if below[i] is not None or linked <= 0.5 * len(text) else False
+        if own is None and decided:
             while k + 1 < len(decided) and decided[k + 1] < i:
                 k += 1
             near = decided[k : k + 2]
             least = min(abs(d - i) for d in near)
-            label = any(labels[d] for d in near if abs(d - i) == least)
-        else:
-            label = labels[i]
-        if label:
-            kept.append(text)
-    return " ".join(kept)
+            own = any(labels[d] for d in near if abs(d - i) == least)
+        out.append(bool(own))
+    return out
+
+
+def main_text(html: str) -> str:
+    """The text of the page's main blocks, joined by spaces."""
+    found = list(blocks(html))
+    labels = [_first_pass(*block) for block in found]
+    sides = [[i for i, block in enumerate(found) if block[2] == inside] for inside in (True, False)]
+    kept: list[int] = []
+    if any(labels):
+        for side in sides:
+            kept += [i for i, label in zip(side, _second_pass([found[i] for i in side], [labels[i] for i in side]), strict=True) if label]
+    else:  # a page of short blocks only: those of its article, or else all, without links
+        for side in sides:
+            unlinked = [i for i in side if labels[i] is None and found[i][1] <= 0.5 * len(found[i][0])]
+            if unlinked:
+                kept = [i for i in side if labels[i] is None] if found[side[0]][2] else unlinked  # with an article's linked headings
+                break
+    return " ".join(found[i][0] for i in sorted(kept))
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -205,6 +205,15 @@ def test_pages_keep_the_article_alone(spark):
     assert [(r.text, r.n_chars) for r in page_texts(pages).collect()] == [("", 0)] * 3
 
 
+def test_blocks_are_judged_by_their_text_and_not_by_the_article_tag_alone():
+    story = "The house by the sea was old, and it had been empty for as long as anyone could say."
+    teaser = "<article><h2><a href=b>Ten more houses</a></h2><p>Read on.</p></article>"
+    assert main_text(f"<div><h1>A house</h1><p>{story}</p><p>Yes.</p></div>{teaser}") == f"A house {story} Yes."
+    linked = "<h1><a href=c>A house</a></h1>"
+    assert main_text(f"<div>Today</div><article>{linked}<ul><li><a href=d>Sea</a></ul><p>{story}</p></article>") == f"A house {story}"
+    assert main_text(f"<article>{linked}<p>Sold.</p></article><p>Today</p>") == "A house Sold."
+
+
 def test_url_rules_and_trees(spark):
     urls = ["http://A.Example.com/en/1?x", "http://www.example.com/en/1", "http://b.com/x", "https://c.net/es/1", "http://c.net", "http://d.org/q?a=://e.com/", None, "com/"]
     table = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
