@@ -49,6 +49,14 @@ MARKS = frozenset(
     """.split()
 )
 OUTER_MARKS = frozenset("header footer masthead topbar bottombar copyright legal".split())
+#: What a name may have besides such a word: `comment-list` is one of them; `with-sidebar` and `share-price` are not.
+BESIDE = frozenset(
+    """
+    area article bar block body bottom box button buttons container content entry form global icon icons inner item items left links list main mobile outer
+    page panel post posts primary right row secondary section site slot text top unit wrap wrapper
+    """.split()
+)
+KNOWN = MARKS | OUTER_MARKS | BESIDE
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 _TOKEN = re.compile(
@@ -77,8 +85,11 @@ def _surrounds(tag: str, rest: str, inside: bool) -> bool:
             if _HIDDEN.search(value):
                 return True
         else:
-            # Of an article, only whole names count: `post has-comments` is still one.
-            words.update(value.split() if tag == "article" else _LETTERS.findall(value))
+            # Of an article, only single words count: `post post-comments` is still one.
+            for whole in value.split():
+                parts = {whole} if tag == "article" else set(_LETTERS.findall(whole))
+                if parts <= KNOWN:
+                    words |= parts
     return bool(words & MARKS) or (not inside and tag != "article" and bool(words & OUTER_MARKS))
 
 

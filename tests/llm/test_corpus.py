@@ -214,6 +214,13 @@ def test_blocks_are_judged_by_their_text_and_not_by_the_article_tag_alone():
     assert main_text(f"<article>{linked}<p>Sold.</p></article><p>Today</p>") == "A house Sold."
 
 
+def test_names_that_only_hold_a_mark_word_hide_nothing():
+    story = "The house by the sea was old, and it had been empty for as long as anyone could say."
+    around = "<div class='cookie-notice'>We use cookies.</div><div class='widget comment-list-2'><p>I was there.</p></div>"
+    assert main_text(f"{around}<div class='content with-sidebar'><p>{story}</p></div>") == story
+    assert main_text(f"<article><p>{story}</p><div class='share-price'>It costs 12 euros.</div></article>{around}") == f"{story} It costs 12 euros."
+
+
 def test_url_rules_and_trees(spark):
     urls = ["http://A.Example.com/en/1?x", "http://www.example.com/en/1", "http://b.com/x", "https://c.net/es/1", "http://c.net", "http://d.org/q?a=://e.com/", None, "com/"]
     table = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
