@@ -2,8 +2,8 @@
 
 The two halves of each vector are quantised separately, so K centroids for each half make K x K cells. A
 query visits cells by falling sum of its halves' inner products with the centroids: a heap holds the next
-pair of each row of the grid. It stops once the cells visited hold `share` of all rows, and their rows are
-ranked by the exact inner product.
+pair of each row of the grid. It stops once the cells visited hold `share` of all rows, and enough for a full
+result, and their rows are ranked by the exact inner product.
 
 `share` sets the recall. On vectors without clusters in 64 dimensions, 0.6 finds about 97 % of the 20 nearest.
 """
@@ -135,7 +135,7 @@ def nearest_vectors(
 
     def visit(batches):
         for batch in batches:
-            seen = [visited(q, books, filled, share * total + 1) for q in _matrix(batch.column(1))]
+            seen = [visited(q, books, filled, max(share * total, k) + 1) for q in _matrix(batch.column(1))]
             reach = [np.unique(np.concatenate([first[s & (filled > 0)] + i for i in range(int(spread.max()))])).tolist() for s in seen]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array([np.packbits(s).tobytes() for s in seen], pa.binary()), pa.array(reach, pa.list_(pa.int64()))], ["query", "vector", "seen", "parts"])
 
