@@ -5,7 +5,8 @@ size, and for each size the text is read in overlapping windows of about twice t
 item stands, one window holds all of it, and at least a fifth of the window's shingles are the item's. A window
 and an item that agree in one of `COORDINATES` MinHash coordinates are candidates (an item of which 80 % stands
 together in a text is missed about once in a million), and the item counts as found if the text has
-`percent` per cent of its distinct shingles.
+`percent` per cent of its distinct shingles. Items of up to `FEW` shingles would be lost in such a window; they are
+looked up by their shingles themselves, which misses none.
 
 The items go to the tasks in blocks of bounded size, and documents are only read, never shuffled.
 """
@@ -24,6 +25,8 @@ from assortment.llm.near_duplicates import circulant_coordinates
 from assortment.llm.shingles import distinct, shingle_hashes, text_words
 
 COORDINATES = 64
+#: Items of so many distinct shingles at most are looked up by these.
+FEW = 3
 #: Items whose texts have about so many bytes in all go to the tasks together.
 BLOCK_BYTES = 8 << 20
 #: Shingles of a text whose coordinates are computed at once.
@@ -31,15 +34,21 @@ STEP = 4096
 
 
 class Items:
-    """Test items, ready to be looked up: for each window size, the coordinates of the items of that size."""
+    """Test items, ready to be looked up: the shingles of the smallest, and for each window size the coordinates of the items of that size."""
 
     def __init__(self, ids: list[int], texts: list[str | None], words: int) -> None:
         sets = [distinct(shingle_hashes(w, words)) for w in text_words(pa.array(texts, pa.string()))]
         self.ids = [i for i, s in zip(ids, sets, strict=True) if len(s)]
         self.sets = [s for s in sets if len(s)]
         self.sizes: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
-        size = np.array([max(8, 1 << (len(s) - 1).bit_length()) for s in self.sets], np.int64)
-        for half in np.unique(size).tolist():
+        few = [i for i, s in enumerate(self.sets) if len(s) <= FEW]
+        keys = np.concatenate([np.zeros(0, np.uint64), *(self.sets[i] for i in few)])
+        order = np.argsort(keys, kind="stable")
+        low = np.zeros(1 << 16, bool)
+        low[keys & np.uint64(0xFFFF)] = True
+        self.few = keys[order], np.repeat(np.array(few, np.int64), [len(self.sets[i]) for i in few])[order], low
+        size = np.array([0 if len(s) <= FEW else max(8, 1 << (len(s) - 1).bit_length()) for s in self.sets], np.int64)
+        for half in np.unique(size[size > 0]).tolist():
             own = np.flatnonzero(size == half)
             values = np.stack([circulant_coordinates(self.sets[i], COORDINATES).min(axis=1) for i in own])
             keys = (np.arange(COORDINATES, dtype=np.uint64) << np.uint64(32)) | values
@@ -49,10 +58,15 @@ class Items:
             self.sizes[half] = keys.ravel()[order], np.repeat(own, COORDINATES)[order], low
 
     def candidates(self, shingles: np.ndarray) -> np.ndarray:
-        """Places of the items that agree in a coordinate with some window of a text's shingles, in text order."""
+        """Places of the items that share a shingle with a text, if they have few, or else agree in a coordinate with some window of it."""
         found = [np.zeros(0, np.int64)]
+        keys, items, low = self.few
+        if len(keys):
+            wanted = distinct(shingles[low[shingles & np.uint64(0xFFFF)]])
+            begin, end = np.searchsorted(keys, wanted), np.searchsorted(keys, wanted, "right")
+            found += [items[b:e] for b, e in zip(begin, end, strict=True) if b < e]
         if not self.sizes or not len(shingles):
-            return found[0]
+            return np.unique(np.concatenate(found))
         half = min(self.sizes)
         step = max(half, STEP // half * half)
         parts = [circulant_coordinates(shingles[i : i + step], COORDINATES) for i in range(0, len(shingles), step)]

@@ -72,6 +72,13 @@ def test_test_items_are_found_in_long_documents(spark):
     assert contained_items(docs(spark, texts), table.limit(0)).count() == 0
 
 
+def test_items_of_a_few_shingles_are_never_missed(spark):
+    items = [(i, prose(10_000 + i, 5 + i % 3)) for i in range(3000)]
+    table = spark.createDataFrame(items, "item_id long, text string")
+    texts = [(i, f"{prose(20_000 + i, 40)} {item} {prose(30_000 + i, 40)}") for i, item in items]
+    assert {(r.doc_id, r.item_id) for r in contained_items(docs(spark, texts), table).collect()} == {(i, i) for i, _ in items}
+
+
 def test_passages_go_from_all_documents_but_the_first(spark):
     passage = prose(7, 70)
     texts = [*ODD, *((i, f"{prose(10 + i, 90)} {passage} {prose(20 + i, 90)}") for i in range(4)), (8, prose(8, 200))]
