@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,12 +10,15 @@ from pyspark.sql import functions as F
 
 from assortment.llm import toxicity
 from assortment.llm.decontamination import contained_items
+from assortment.llm.exact_search import best_products
 from assortment.llm.near_duplicates import near_duplicate_groups
 from assortment.llm.page_text import page_texts
 from assortment.llm.piece_sampling import sampled_segmentations
+from assortment.llm.source_divergence import source_divergence
 from assortment.llm.substring_dedup import remove_repeated_passages
 from assortment.llm.token_counts import token_counts
 from assortment.llm.url_filter import judged_urls
+from assortment.llm.vector_codes import vector_codes
 from assortment.llm.vector_search import nearest_vectors
 from assortment.sources.lake import read_table
 
@@ -72,3 +76,23 @@ def main_page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page's URL is allowed or blocked, and by which rule."""
     return judged_urls(read_table(spark, folder, "pages"))
+
+
+def source_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How differently the sources of each language use words, and the words that stand out in each."""
+    return source_divergence(read_table(spark, folder, "documents"))
+
+
+def best_vector_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The five rows with the largest inner product for every fiftieth vector, exactly."""
+    return best_products(read_table(spark, folder, "embeddings"), "vec_id % 50 = 0")
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The code of every vector as hex digits with its error, the error of its label, and a digest of the codebooks."""
+    codes = vector_codes(read_table(spark, folder, "embeddings"), keep=("label",))
+    digest = hashlib.sha256(",".join(map(str, codes.books.ravel().tolist())).encode()).hexdigest()
+    labels = codes.rows.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    rows = codes.rows.join(labels, F.col("label").eqNullSafe(F.col("of")))
+    text = F.array_join(F.transform("code", lambda x: F.lpad(F.lower(F.hex(x)), 2, "0")), "")
+    return rows.select("vec_id", text.alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
