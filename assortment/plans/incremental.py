@@ -1,11 +1,15 @@
-"""Incremental materialisation: closed-week history, rebuilt current table,
-day-marked and time-marked appends, and table upkeep.
-
-Marks are read from the stored tables themselves (the last stored week, day
-or processing time), so a run that stops before a write commits leaves the
-old mark and the next run resumes from it. History writes use dynamic
-partition overwrite on ``week_id``: a retried write replaces the same weeks
-instead of adding duplicate rows.
+"""Incremental loads: closed-week history, rebuilt current table and
+day-marked and time-marked appends, with the upkeep that each load does.
+
+A load writes one batch, a folder ``load_batch=...`` of its table, clustered
+by product. A history batch is named after the weeks it holds, so a load finds
+where the last one ended without reading data, and a run that stops before a
+write commits leaves the old mark. Small batches are merged now and then: the
+merged batch has a higher version, and readers leave out those it covers.
+
+Every load stores statistics of all columns of what it wrote. They are
+gathered while the rows are written and can be merged, so the statistics of a
+table never need another scan.
 """
 
 from __future__ import annotations
@@ -13,14 +17,22 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
+from assortment.plans.statistics import merged_wide, observed_write, per_column
 from assortment.scope import Scope, week_monday
-from assortment.sources.storage import publish, read_published, table_exists
+from assortment.sources.storage import folder_names, publish, read_published, table_exists
+
+BATCH_COLUMN = "load_batch"
+#: Rows of a weekly table per file (about): what one task writes.
+ROWS_PER_FILE = 250_000
+#: So many batches of weekly runs are merged into one.
+MERGED_BATCHES = 8
 
 
 @dataclass(frozen=True)
@@ -38,34 +50,93 @@ class WeeklyTable:
     def current(self) -> str:
         return f"{self.root}/{self.name}_current"
 
+    @property
+    def statistics(self) -> str:
+        return f"{self.root}/{self.name}_statistics"
 
-def last_value(spark: SparkSession, path: str, column: str):
-    """Largest stored value of ``column`` (the table's mark), or None."""
-    if not table_exists(spark, path):
-        return None
-    return spark.read.parquet(path).agg(F.max(column)).first()[0]
 
+class Batch(NamedTuple):
+    """Closed weeks stored together: those after ``after`` up to ``upto``."""
 
-BATCH_COLUMN = "load_batch"
+    after: str
+    upto: str
+    version: int = 0
+
+    @property
+    def name(self) -> str:
+        return f"{self.after}_{self.upto}_{self.version}"
+
+    def covers(self, other: "Batch") -> bool:
+        return self.version > other.version and self.after <= other.after and other.upto <= self.upto
+
+
+#: Mark of a table that holds no week yet.
+NO_WEEK = "000000"
+
+
+def all_batches(spark: SparkSession, path: str) -> list[Batch]:
+    parts = [n.removeprefix(f"{BATCH_COLUMN}=").split("_") for n in folder_names(spark, path) if n.startswith(f"{BATCH_COLUMN}=")]
+    return sorted(Batch(after, upto, int(version)) for after, upto, version in parts)
+
+
+def stored_batches(spark: SparkSession, path: str) -> list[Batch]:
+    """The batches that make up a history table, oldest first."""
+    found = all_batches(spark, path)
+    return [b for b in found if not any(other.covers(b) for other in found)]
+
+
+def replaced_batches(spark: SparkSession, table: WeeklyTable) -> list[str]:
+    """Folders of a history that merged batches have replaced. No load removes
+    them, since a reader may still use them; they can be deleted at any quiet time."""
+    found = all_batches(spark, table.history)
+    return [f"{table.history}/{BATCH_COLUMN}={b.name}" for b in found if any(other.covers(b) for other in found)]
+
+
+def read_history(spark: SparkSession, table: WeeklyTable, schema: StructType, after_week: str = NO_WEEK) -> DataFrame:
+    """Closed weeks later than ``after_week``. Batches of older weeks are not opened.
+    Columns that a batch lacks are NULL."""
+    paths = [f"{table.history}/{BATCH_COLUMN}={b.name}" for b in stored_batches(spark, table.history) if b.upto > after_week]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(schema).parquet(*paths)
+    return rows if after_week == NO_WEEK else rows.where(F.col("week_id") > after_week)
 
 
-def _with_batch(schema: StructType) -> StructType:
-    return StructType(list(schema.fields) + [StructField(BATCH_COLUMN, StringType(), True)])
+def last_week(spark: SparkSession, table: WeeklyTable) -> str | None:
+    """Last week of the stored history, from the names of its batches."""
+    return max((b.upto for b in stored_batches(spark, table.history)), default=None)
 
 
 def read_weekly(spark: SparkSession, table: WeeklyTable, schema: StructType, after_week: str | None = None) -> DataFrame:
-    """History plus current, as one table (no deduplication). ``after_week``
-    keeps later weeks only (files are sorted by week, so Parquet statistics
-    skip the older row groups). A load that stopped between its two writes
-    leaves weeks in both tables; those of the history count."""
-    cols = [f.name for f in schema.fields]
-    history = read_published(spark, table.history, _with_batch(schema)).select(*cols)
-    current = read_published(spark, table.current, schema).select(*cols)
-    mark = last_value(spark, table.history, "week_id")
-    view = history.unionByName(current if mark is None else current.where(F.col("week_id") > mark))
-    if after_week is not None:
-        view = view.where(F.col("week_id") > after_week)
-    return view
+    """History plus current, as one table (no deduplication), or its weeks after
+    ``after_week``. A load that stopped between its two writes leaves weeks in
+    both tables; those of the history count."""
+    history = read_history(spark, table, schema, after_week or NO_WEEK)
+    since = max(last_week(spark, table) or NO_WEEK, after_week or NO_WEEK)
+    return history.unionByName(read_published(spark, table.current, schema).where(F.col("week_id") > since))
+
+
+def _store(rows: DataFrame, root: str, name: str, whole: bool, partition_by: tuple[str, ...] = (), sort_by: tuple[str, ...] = ()) -> DataFrame:
+    """Write one batch of a table, or replace the ``whole`` table by it; returns the batch's statistics."""
+    if not whole:
+        return observed_write(rows.sortWithinPartitions(*partition_by, *sort_by), f"{root}/{BATCH_COLUMN}={name}", partition_by)
+    ordered = rows.withColumn(BATCH_COLUMN, F.lit(name)).sortWithinPartitions(BATCH_COLUMN, *partition_by, *sort_by)
+    return observed_write(ordered, root, (BATCH_COLUMN, *partition_by)).drop(*[f"{BATCH_COLUMN}__{x}" for x in ("n", "min", "max", "d")])
+
+
+def _log(found: dict[str, DataFrame], root: str, whole: bool) -> None:
+    """Store the statistics of batches, by name."""
+    rows = None
+    for name, wide in found.items():
+        named = wide.withColumn(BATCH_COLUMN, F.lit(name))
+        rows = named if rows is None else rows.unionByName(named)
+    publish(rows.coalesce(1), root, "overwrite" if whole else "append_partitions", partition_by=(BATCH_COLUMN,))
+
+
+def _clustered(rows: DataFrame, keys: tuple[str, ...], count: int) -> DataFrame:
+    """Rows dealt out in files that each hold a range of ``keys``."""
+    files = max(1, -(-count // ROWS_PER_FILE))
+    return rows.repartitionByRange(files, *keys) if keys else rows.repartition(files)
 
 
 def load_weekly(
@@ -74,7 +145,7 @@ def load_weekly(
     build: Callable[[str | None], DataFrame],
     scope: Scope,
     full_refresh: bool = False,
-    sort_by: tuple[str, ...] = (),
+    cluster_by: tuple[str, ...] = (),
 ) -> DataFrame:
     """Append closed weeks to history and rebuild the current table.
 
@@ -85,38 +156,54 @@ def load_weekly(
     later weeks replace the current table. ``full_refresh`` ignores the mark
     and replaces both tables. Returns history plus current.
 
-    Each append lands in its own ``load_batch`` partition, named after the
-    mark it started from, and is written with dynamic partition overwrite: a
-    retried run (same mark) replaces its own batch instead of duplicating it,
-    and a load writes one folder rather than one per week.
+    Both are clustered by ``cluster_by``, so a filter on it skips files. If the
+    columns of ``build`` have changed since the last load, the stored weeks
+    follow: added columns are NULL there, removed ones no longer show, and
+    columns of another type are rewritten (:func:`sync_history_schema`).
     """
-    mark = None if full_refresh else last_value(spark, table.history, "week_id")
+    mark = None if full_refresh else last_week(spark, table)
     rows = build(mark)
     if mark is not None:
         rows = rows.where(F.col("week_id") > mark)
+        sync_history_schema(spark, table, rows.schema, cluster_by)
     schema = rows.schema
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        batch = "initial" if mark is None else f"after_{mark}"
-        closed = rows.where(F.col("week_id") < scope.cutoff_week).withColumn(BATCH_COLUMN, F.lit(batch))
-        publish(
-            closed,
-            table.history,
-            mode="overwrite" if full_refresh else "append_partitions",
-            partition_by=(BATCH_COLUMN,),
-            sort_by=("week_id", *sort_by),
-        )
-        # Appended weeks all follow the old mark, so the new mark is the
-        # largest of them (read from the cached rows, not the table).
-        appended = closed.agg(F.max("week_id")).first()[0]
-        new_mark = appended if appended is not None else mark
-        current = rows if new_mark is None else rows.where(F.col("week_id") > new_mark)
-        publish(current, table.current, mode="overwrite", sort_by=("week_id", *sort_by))
+        closed = F.col("week_id") < scope.cutoff_week
+        upto, old, new = rows.agg(F.max(F.when(closed, F.col("week_id"))), F.count_if(closed), F.count_if(~closed)).first()
+        order = (*cluster_by, "week_id")
+        found = {}
+        if upto is not None or full_refresh:
+            batch = Batch(mark or NO_WEEK, upto or NO_WEEK).name
+            found[batch] = _store(_clustered(rows.where(closed), cluster_by, old), table.history, batch, full_refresh, sort_by=order)
+        found["current"] = observed_write(_clustered(rows.where(~closed), cluster_by, new).sortWithinPartitions(*order), table.current)
+        _log(found, table.statistics, full_refresh)
     finally:
         rows.unpersist()
+    small = [b for b in stored_batches(spark, table.history) if b.after != NO_WEEK and not b.version]
+    if len(small) >= MERGED_BATCHES:
+        merge_batches(spark, table, small, schema, cluster_by)
     return read_weekly(spark, table, schema)
 
 
+def merge_batches(spark: SparkSession, table: WeeklyTable, batches: list[Batch], schema: StructType, cluster_by: tuple[str, ...] = ()) -> None:
+    """Store batches that follow each other as one, clustered anew; other batches stay as they are."""
+    folders = [f"{table.history}/{BATCH_COLUMN}={b.name}" for b in batches]
+    aligned = [sync_columns(spark.read.parquet(f), schema) for f in folders]
+    rows = aligned[0]
+    for more in aligned[1:]:
+        rows = rows.unionByName(more)
+    whole = Batch(batches[0].after, batches[-1].upto, 1 + max(b.version for b in all_batches(spark, table.history)))
+    found = _store(_clustered(rows, cluster_by, rows.count()), table.history, whole.name, False, sort_by=(*cluster_by, "week_id"))
+    _log({whole.name: found}, table.statistics, False)
+
+
+def weekly_statistics(spark: SparkSession, table: WeeklyTable) -> DataFrame:
+    """Statistics of every column of history plus current, merged from those that the loads stored."""
+    names = [b.name for b in stored_batches(spark, table.history)] + ["current"]
+    return per_column(merged_wide(spark, [f"{table.statistics}/{BATCH_COLUMN}={n}" for n in names]))
+
+
 def since_date(mark_week: str | None) -> dt.date | None:
     """First day after a stored week mark: the Monday of the next ISO week."""
     if mark_week is None:
@@ -130,6 +217,24 @@ def rebuild_table(df: DataFrame, path: str, sort_by: tuple[str, ...] = ()) -> Da
     return read_published(df.sparkSession, path, df.schema)
 
 
+def _append(rows: DataFrame, path: str, mark: str, scope: Scope, full_refresh: bool, sort_by: tuple[str, ...] = ()) -> DataFrame:
+    """Write one load of an appended table, stamped with the run time.
+
+    It is named after the mark that it started from, so a retried load takes its own
+    place. The stamp is a partition, so that later steps open new loads alone.
+    """
+    stamped = rows.withColumn("_processing_time", F.lit(scope.run_ts).cast("timestamp"))
+    found = _store(stamped, path, mark, full_refresh or mark == "none", ("_processing_time",), sort_by)
+    _log({mark: found}, f"{path}_statistics", full_refresh or mark == "none")
+    return read_published(rows.sparkSession, path, stamped.schema)
+
+
+def last_value(spark: SparkSession, path: str, column: str):
+    """Largest value of ``column`` in an appended table (its mark), from the statistics of its loads; or None."""
+    logged = f"{path}_statistics"
+    return spark.read.parquet(logged).agg(F.max(f"{column}__max")).first()[0] if table_exists(spark, logged) else None
+
+
 def append_new_days(
     spark: SparkSession,
     path: str,
@@ -141,9 +246,7 @@ def append_new_days(
     """Append the rows that landed after the target's last ``ddate`` (all rows on
     a first run or a full refresh), stamped with the run time."""
     mark = None if full_refresh else last_value(spark, path, mark_column)
-    rows = build(mark).withColumn("_processing_time", F.lit(scope.run_ts).cast("timestamp"))
-    publish(rows, path, mode="overwrite" if full_refresh else "append")
-    return read_published(spark, path, rows.schema)
+    return _append(build(mark), path, f"{mark:%Y%m%d}" if mark else "none", scope, full_refresh)
 
 
 def append_new_batches(
@@ -152,13 +255,12 @@ def append_new_batches(
     build: Callable[[dt.datetime | None], DataFrame],
     scope: Scope,
     full_refresh: bool = False,
+    sort_by: tuple[str, ...] = (),
 ) -> DataFrame:
     """Append rows built from source rows stamped after the target's last
     ``_processing_time``, restamped with this run's time."""
     mark = None if full_refresh else last_value(spark, path, "_processing_time")
-    rows = build(mark).withColumn("_processing_time", F.lit(scope.run_ts).cast("timestamp"))
-    publish(rows, path, mode="overwrite" if full_refresh else "append")
-    return read_published(spark, path, rows.schema)
+    return _append(build(mark), path, f"{mark:%Y%m%dT%H%M%S%f}" if mark else "none", scope, full_refresh, sort_by)
 
 
 def sync_columns(existing: DataFrame, incoming_schema: StructType) -> DataFrame:
@@ -215,15 +317,18 @@ def cluster_table(
     return z.repartitionByRange(n, "_z").sortWithinPartitions("_z").drop("_z", *scaled)
 
 
-def sync_history_schema(spark: SparkSession, table: WeeklyTable, stored: StructType, incoming: StructType, target: str) -> DataFrame:
-    """Rewrite a weekly history under a changed output schema.
+def sync_history_schema(spark: SparkSession, table: WeeklyTable, incoming: StructType, cluster_by: tuple[str, ...] = ()) -> bool:
+    """Bring a stored history to a changed schema, in place; says whether it was rewritten.
 
-    Parquet cannot drop or retype columns in place, so the aligned rows go to
-    ``target``, the history folder of the table that later loads use. They
-    keep their load batches. Added columns are NULL for the old rows; removed
-    columns go.
+    Parquet files without an added column read as NULL there, and a removed column is not read. Only a column of
+    another type needs new files: the history is then stored anew as one batch, which takes the place of all others.
     """
-    history = read_published(spark, table.history, _with_batch(stored))
-    aligned = _with_batch(incoming)
-    publish(sync_columns(history, aligned), target, "overwrite", partition_by=(BATCH_COLUMN,), sort_by=("week_id",))
-    return read_published(spark, target, aligned).select(*incoming.fieldNames())
+    batches = stored_batches(spark, table.history)
+    if not batches:
+        return False
+    types = {f.name: f.dataType for f in incoming.fields}
+    stored = spark.read.parquet(f"{table.history}/{BATCH_COLUMN}={batches[-1].name}").schema
+    if all(types.get(f.name, f.dataType) == f.dataType for f in stored.fields):
+        return False
+    merge_batches(spark, table, batches, incoming, cluster_by)
+    return True

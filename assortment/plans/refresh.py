@@ -123,7 +123,7 @@ class Refresh:
                 feeds = feeds.where(F.col("_processing_time") > F.lit(mark))
             return web.consolidate_visits(feeds.drop("_processing_time"), self.scope)
 
-        return append_new_batches(self.spark, f"{self.out}/visits", build, self.scope, self.full_refresh)
+        return append_new_batches(self.spark, f"{self.out}/visits", build, self.scope, self.full_refresh, ("week_id",))
 
     def funnel(self, visits: DataFrame) -> DataFrame:
         def build(mark):

@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 
 from assortment.functions import iso_week_id, utc_date, utc_year
 from assortment.plans.incremental import cluster_table, rebuild_table
+from assortment.plans.statistics import column_profile
 from assortment.scope import Scope, iso_week_text
 from assortment.sources.storage import publish, read_published, table_exists
 
@@ -218,52 +219,6 @@ def compact_till_lines(till_lines: DataFrame, sku: DataFrame, target: str, lines
     return read_published(till_lines.sparkSession, target, till_lines.schema).select(*cols)
 
 
-def _as_text(col: str, dtype: T.DataType) -> F.Column:
-    c = F.col(col)
-    # Decimals cast to plain notation with all their scale digits ("12.30").
-    if isinstance(dtype, T.TimestampType):
-        return F.date_format(F.to_utc_timestamp(c, F.current_timezone()), "yyyy-MM-dd HH:mm:ss")
-    return c.cast("string")
-
-
-def _sketched(col: str, dtype: T.DataType) -> F.Column:
-    """The column in a type that a distinct-count sketch takes; an empty text counts as a value."""
-    if isinstance(dtype, T.TimestampType):
-        return F.unix_micros(col)
-    if isinstance(dtype, (T.IntegerType, T.LongType)):
-        return F.col(col)
-    return F.concat(F.lit("="), F.col(col).cast("string"))
-
-
-def column_profile(df: DataFrame) -> DataFrame:
-    """Row count, NULL count, min, max (as text) and approximate distinct count
-    of every column, in one aggregation pass over the table. Distinct counts
-    are exact up to 16,384 values and within about 1% beyond."""
-    aggs = [F.count("*").alias("_rows")]
-    for f in df.schema.fields:
-        c = F.col(f.name)
-        aggs += [
-            F.count(c).alias(f"{f.name}__n"),
-            F.min(c).alias(f"{f.name}__min"),
-            F.max(c).alias(f"{f.name}__max"),
-            F.theta_sketch_estimate(F.theta_sketch_agg(_sketched(f.name, f.dataType), 14)).alias(f"{f.name}__d"),
-        ]
-    stats = df.agg(*aggs)
-    per_column = [
-        F.struct(
-            F.lit(f.name).alias("column_name"),
-            F.col("_rows").alias("row_count"),
-            (F.col("_rows") - F.col(f"{f.name}__n")).alias("null_count"),
-            _as_text(f"{f.name}__min", f.dataType).alias("min_value"),
-            _as_text(f"{f.name}__max", f.dataType).alias("max_value"),
-            F.col(f"{f.name}__d").cast("bigint").alias("distinct_approx"),
-        )
-        for f in df.schema.fields
-    ]
-    # One aggregated row, turned into one row per column.
-    return stats.select(F.inline(F.array(*per_column)))
-
-
 def store_column_profile(df: DataFrame, target: str) -> DataFrame:
     """Compute the statistics and store them beside the table."""
     stats = column_profile(df)

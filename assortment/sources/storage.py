@@ -73,13 +73,16 @@ def publish(
     writer.parquet(target)
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names in a folder, but for hidden ones; none if the folder is missing."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return False
-    return any(not s.getPath().getName().startswith(("_", ".")) for s in fs.listStatus(hpath))
+    names = [s.getPath().getName() for s in fs.listStatus(hpath)] if fs.exists(hpath) else []
+    return [n for n in names if not n.startswith(("_", "."))]
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    return bool(folder_names(spark, path))
 
 
 def read_published(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -90,5 +93,3 @@ def read_published(spark: SparkSession, path: str, schema: StructType) -> DataFr
     if not table_exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).option("basePath", path).parquet(path)
-
-

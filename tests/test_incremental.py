@@ -4,10 +4,12 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from assortment.plans import jobs
-from assortment.plans.incremental import BATCH_COLUMN, WeeklyTable, load_weekly, read_weekly, sync_history_schema
+from assortment.plans import incremental, jobs
+from assortment.plans.incremental import BATCH_COLUMN, Batch, WeeklyTable, load_weekly, read_weekly, replaced_batches, stored_batches, weekly_statistics
 from assortment.plans.jobs import SCOPE as PUBLISHED
 from assortment.plans.refresh import Refresh
+from assortment.plans.statistics import column_profile
+from assortment.scope import iso_week_text
 from assortment.sources.lake import Lake
 from assortment.sources.storage import publish
 
@@ -121,21 +123,52 @@ def test_stepped_dashboard_equals_a_rebuild_where_run_date_inputs_do_not_enter(s
 
 def test_a_load_after_a_schema_change_keeps_the_old_weeks(spark, tmp_path):
     old = spark.createDataFrame([("202401", 1, 0), ("202402", 2, 0)], "week_id string, v int, gone int")
-    new = spark.createDataFrame(
-        [("202402", 9, "x"), ("202410", 3, "x"), ("202425", 4, "x")], "week_id string, v int, added string"
-    )
-    table, synced = WeeklyTable(str(tmp_path), "t"), WeeklyTable(str(tmp_path), "synced")
-    load_weekly(spark, table, lambda mark: old, PUBLISHED)
-    sync_history_schema(spark, table, old.schema, new.schema, synced.history)
-    view = load_weekly(spark, synced, lambda mark: new, PUBLISHED)
-    assert _rows(view) == [("202401", 1, None), ("202402", 2, None), ("202410", 3, "x"), ("202425", 4, "x")]
+    new = [("202402", 9, "x"), ("202410", 3, "x"), ("202425", 4, "x")]
+    expected = [("202401", 1, None), ("202402", 2, None), ("202410", 3, "x"), ("202425", 4, "x")]
+    for kind, files_kept in (("int", True), ("string", False)):
+        table = WeeklyTable(str(tmp_path), kind)
+        load_weekly(spark, table, lambda mark: old, PUBLISHED)
+        changed = spark.createDataFrame(new, "week_id string, v int, added string").withColumn("v", F.col("v").cast(kind))
+        view = load_weekly(spark, table, lambda mark: changed, PUBLISHED)
+        assert view.schema["v"].dataType.simpleString() == kind
+        assert _rows(view.withColumn("v", F.col("v").cast("int"))) == expected
+        assert (replaced_batches(spark, table) == []) == files_kept
+
+
+def test_a_load_writes_new_files_alone_until_small_batches_are_merged(spark, tmp_path):
+    """Ten weekly runs over made-up rows of 300 models: settled files stay, and a model is in few of them."""
+    table = WeeklyTable(str(tmp_path), "t")
+    weeks = [f"2024{w:02d}" for w in range(1, 22)]
+    rows = spark.range(300).select(F.col("id").alias("m"), F.explode(F.array(*map(F.lit, weeks))).alias("week_id"), F.lit("x").alias("s"))
+    before = {}
+    for run in range(10):
+        scope = PUBLISHED.with_as_of(dt.date(2024, 4, 14) + dt.timedelta(days=7 * run))
+        view = load_weekly(spark, table, lambda mark: rows.where(F.col("week_id") <= F.lit(iso_week_text(scope.as_of))), scope, cluster_by=("m",))
+        files = {str(f): f.stat().st_mtime_ns for f in (tmp_path / "t_history").rglob("*.parquet")}
+        assert before.items() <= files.items()
+        before = files
+    assert len(stored_batches(spark, table.history)) == 3 and len(replaced_batches(spark, table)) == 8
+    assert _rows(view) == _rows(rows)
+    stats = {r["column_name"]: r for r in weekly_statistics(spark, table).collect()}
+    full = {r["column_name"]: r for r in column_profile(view).collect()}
+    assert stats == full
+
+
+def test_a_filter_on_the_model_skips_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(incremental, "ROWS_PER_FILE", 100)
+    table = WeeklyTable(str(tmp_path), "t")
+    rows = spark.range(1000).select((F.col("id") * 7919 % 1000).alias("m"), F.lit("202401").alias("week_id"))
+    load_weekly(spark, table, lambda mark: rows, PUBLISHED, cluster_by=("m",))
+    spans = spark.read.parquet(table.history).groupBy(F.input_file_name()).agg(F.min("m"), F.max("m")).collect()
+    assert len(spans) == 10
+    assert sum(low <= 500 <= high for _, low, high in spans) == 1
 
 
 def test_a_load_stopped_between_its_writes_shows_each_week_once(spark, tmp_path):
     rows = spark.createDataFrame([("202401", 1), ("202402", 2), ("202405", 3), ("202425", 4)], "week_id string, v int")
     table = WeeklyTable(str(tmp_path), "t")
     load_weekly(spark, table, lambda mark: rows, PUBLISHED.with_as_of(dt.date(2024, 2, 20)))
-    closed = rows.where("week_id = '202405'").withColumn(BATCH_COLUMN, F.lit("after_202402"))
+    closed = rows.where("week_id = '202405'").withColumn(BATCH_COLUMN, F.lit(Batch("202402", "202405").name))
     publish(closed, table.history, "append_partitions", partition_by=(BATCH_COLUMN,))
     assert _rows(read_weekly(spark, table, rows.schema)) == _rows(rows)
 
