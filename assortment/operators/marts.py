@@ -118,10 +118,13 @@ def enrich_offline_sales(
         "impact_co2",
         "co2_eval",
         "is_eco",
-        *ENRICHED_COLUMNS[18:],
+        *TREE_COLUMNS,
     )
 
 
+#: The product tree of a model.
+TREE_COLUMNS = ENRICHED_COLUMNS[18:]
+
 DASHBOARD_COLUMNS = (
     "mdl_num_model_r3",
     "dsm_code",

@@ -260,19 +260,23 @@ def price_dispersion_by_model(sold: DataFrame, sku: DataFrame, countries: DataFr
     )
 
 
-def approx_unit_price_quantiles(sold: DataFrame, sku: DataFrame, accuracy: int = 10000) -> DataFrame:
+def approx_unit_price_quantiles(sold: DataFrame, sku: DataFrame, k: int = 2000) -> DataFrame:
     """Approximate median and 90th percentile euro unit price per model over
-    ``sold``, converted till lines with their SKU (``percentile_approx``:
-    mergeable sketches, no sort of a hot model's lines in one task)."""
-    rows = (
-        sold.select("sku_idr_sku", F.col("unit_price_eur").cast("double").alias("p"))
-        .join(sku.select("sku_idr_sku", "mdl_num_model_r3"), "sku_idr_sku", "inner")
-    )
-    agg = rows.groupBy("mdl_num_model_r3").agg(
-        F.count("p").alias("lines"),
-        F.percentile_approx("p", [0.5, 0.9], accuracy).alias("_q"),
+    ``sold``, converted till lines with their SKU.
+
+    Each SKU's prices become one quantile sketch where the lines are read, and
+    a model merges those of its SKUs; no line is joined. Ranks are within
+    0.2% of the lines for ``k`` = 2000, and exact for up to ``k`` lines.
+    """
+    price = F.col("unit_price_eur").cast("double")
+    per_sku = sold.groupBy("sku_idr_sku").agg(F.count(price).alias("_n"), F.kll_sketch_agg_double(price, k).alias("_prices"))
+    agg = (
+        per_sku.join(sku.select("sku_idr_sku", "mdl_num_model_r3"), "sku_idr_sku", "inner")
+        .groupBy("mdl_num_model_r3")
+        .agg(F.sum("_n").alias("lines"), F.kll_merge_agg_double("_prices", k).alias("_prices"))
     )
-    return agg.select("mdl_num_model_r3", "lines", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"))
+    quantiles = [F.when(F.col("lines") > 0, F.kll_sketch_get_quantile_double("_prices", F.lit(q))).alias(n) for n, q in (("p50", 0.5), ("p90", 0.9))]
+    return agg.select("mdl_num_model_r3", "lines", *quantiles)
 
 
 def review_monthly_trend(reviews: DataFrame) -> DataFrame:

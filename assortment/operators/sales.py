@@ -70,13 +70,15 @@ def scoped_lines(
     since: dt.date | None = None,
     extra: tuple[str, ...] = (),
     date_col: str | None = None,
+    earliest: str | None = None,
 ) -> DataFrame:
     """Distinct fact lines sold in scope between ``since`` (or the scope start)
     and ``as_of``, with country code, currency code and ISO week start.
 
     Lines are dated by ``scope.line_date`` unless ``date_col`` says otherwise;
     history and current tables must use the same one, or a line whose order
-    and sale straddle a week boundary is counted twice or not at all.
+    and sale straddle a week boundary is counted twice or not at all. Lines
+    that differ in the column ``earliest`` alone are one, with its least value.
     """
     date_col = date_col or scope.line_date
     first, last = _date_bounds(scope, since)
@@ -102,12 +104,12 @@ def scoped_lines(
     )
     ctry = scoped_countries(countries, scope).select("cnt_idr_country", "cnt_country_code")
     cur = currencies(countries)
-    return (
-        base.join(ctry, "cnt_idr_country", "inner")
-        .join(cur, "cur_idr_currency", "inner")
-        .dropDuplicates()
-        .withColumn("week_start", week_monday("sale_date"))
-    )
+    known = base.join(ctry, "cnt_idr_country", "inner").join(cur, "cur_idr_currency", "inner")
+    if earliest is None:
+        distinct = known.dropDuplicates()
+    else:
+        distinct = known.groupBy(*[c for c in known.columns if c != earliest]).agg(F.min(earliest).alias(earliest))
+    return distinct.withColumn("week_start", week_monday("sale_date"))
 
 
 def _sku_models(sku: DataFrame) -> DataFrame:

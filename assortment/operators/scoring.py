@@ -263,9 +263,9 @@ def with_percentile_scores(
     return df.join(scored, keep, "left")
 
 
-def global_score(scores: DataFrame) -> DataFrame:
+def global_score(scores: DataFrame, keys: tuple[str, ...] = ("mdl_num_model_r3",)) -> DataFrame:
     """Economic (mean of exit-rate and turnover scores), client, sustainability
-    and digital parts, and their weighted mean over the parts present."""
+    and digital parts, and their weighted mean over the parts present, per ``keys``."""
     economic = F.when(
         F.col("score_exit_rate").isNull() & F.col("score_turnover").isNull(), F.lit(None).cast("double")
     ).otherwise(
@@ -273,7 +273,7 @@ def global_score(scores: DataFrame) -> DataFrame:
         / (F.col("score_exit_rate").isNotNull().cast("int") + F.col("score_turnover").isNotNull().cast("int"))
     )
     parts = scores.select(
-        "mdl_num_model_r3",
+        *keys,
         economic.alias("economic"),
         F.col("score_rating").alias("client"),
         F.col("score_sustainability").alias("sustainability"),
@@ -292,6 +292,19 @@ def country_exit_rate_scores(offline: DataFrame, stores: DataFrame, lifestage: D
     )
 
 
+def department_scores(kpis: DataFrame, hierarchy: DataFrame) -> DataFrame:
+    """Scores, global score and rank of every model among the models of its department. ``kpis`` is a stored
+    :func:`kpi_table`; a model in several departments is scored in each."""
+    keys = ("departement_purch_id", "mdl_num_model_r3")
+    places = hierarchy.where(F.col(keys[0]).isNotNull()).select(*keys).distinct()
+    scored = with_percentile_scores(kpis.join(places, "mdl_num_model_r3"), KPI_SCORES, by=keys[:1])
+    total = global_score(scored, keys).select(*keys, "global_score")
+    # Window over one department: a row for each of its models.
+    ahead = F.rank().over(Window.partitionBy(keys[0]).orderBy(F.round("global_score", 9).desc_nulls_last()))
+    ranked = total.withColumn("department_rank", F.when(F.col("global_score").isNotNull(), ahead.cast("bigint")))
+    return scored.select(*keys, *KPI_SCORES.values()).join(ranked, [*keys])
+
+
 SEGMENTS = ("keep", "improve", "rethink", "remove")
 
 
@@ -343,69 +356,71 @@ def score_dashboard_kpis(kpis: DataFrame, buckets: int = 256) -> DataFrame:
 
 
 def dashboard_kpis(dashboard: DataFrame) -> DataFrame:
-    """The five KPIs per model from (selected) dashboard rows.
+    """The five KPIs per model from (selected) dashboard rows."""
+    return kpis_from_sums(weekly_kpi_sums(dashboard))
+
+
+def weekly_kpi_sums(dashboard: DataFrame) -> DataFrame:
+    """What the KPIs of any selection need, per model, country and week.
 
     The dashboard may repeat a sales row for one key (several hierarchy rows
-    or CO2 ties); measures are deduplicated per (model, country, week) before
-    summing so repeats do not inflate the KPIs. Reviews are a snapshot copied
-    to every week, so the latest rated week per model and country is used.
+    or CO2 ties); measures are deduplicated per key before summing so repeats
+    do not inflate the KPIs. Traffic is repeated for each currency of a key's
+    online sales, and counts once.
     """
     keys = ["mdl_num_model_r3", "cnt_country_code", "week_id"]
     d = dashboard.withColumn("mdl_num_model_r3", F.col("mdl_num_model_r3").cast("bigint"))
-    offline = (
-        d.select(*keys, "euro_unit_price", "ca_offline_euro", "margin_offline_euro", "qty_item_offline")
-        .distinct()
-        .groupBy(*keys)
-        .agg(
-            F.sum("ca_offline_euro").alias("ca"),
-            F.sum("margin_offline_euro").alias("m_off"),
-            F.sum("qty_item_offline").alias("q_off"),
-        )
-    )
-    digital = (
-        d.select(*keys, "product_qty_digital", "product_margin_digital", "has_product_view", "has_product_purchase")
-        .distinct()
-        .groupBy(*keys)
-        .agg(
-            F.sum("product_qty_digital").alias("q_on"),
-            F.sum("product_margin_digital").alias("m_on"),
-            F.sum("has_product_view").alias("views"),
-            F.sum("has_product_purchase").alias("purchases"),
-        )
-    )
-    context = d.groupBy(*keys).agg(
+    offline = F.struct("euro_unit_price", F.col("ca_offline_euro").alias("eur"), F.col("margin_offline_euro").alias("margin"), F.col("qty_item_offline").alias("qty"))
+    online = F.struct(F.col("product_qty_digital").alias("qty"), F.col("product_margin_digital").alias("margin"), "product_revenue_digital")
+    sums = d.groupBy(*keys).agg(
+        F.collect_set(offline).alias("_off"),  # some rows at most, one for each currency
+        F.collect_set(online).alias("_on"),
+        F.max("has_product_view").alias("views"),
+        F.max("has_product_purchase").alias("purchases"),
         F.max("count_stores").alias("stores"),
         F.max("flag_lifestage1").alias("flag"),
         F.max("impact_co2").alias("impact"),
+        F.max(F.when(F.col("av_rate").isNotNull(), F.struct("nb_view", "av_rate"))).alias("reviews"),
     )
-    per_key = offline.join(digital, keys, "left").join(context, keys, "left")
+
+    def total(column: str, name: str, kind: str) -> Column:
+        return F.aggregate(F.col(column)[name], F.lit(0).cast(kind), lambda a, x: (a + F.coalesce(x, F.lit(0))).cast(kind))
+
+    units = total("_off", "qty", "bigint")
     counted = (F.col("flag") == 1) & F.col("stores").isNotNull()
-    units = F.coalesce("q_off", F.lit(0)) + F.coalesce("q_on", F.lit(0))
-    per_model = per_key.groupBy("mdl_num_model_r3").agg(
-        F.sum(F.when(counted, F.col("q_off"))).alias("_units"),
-        F.sum(F.when(counted, F.col("ca"))).alias("_turnover"),
-        F.sum(F.when(counted, F.col("stores"))).alias("_store_weeks"),
-        F.sum(F.when(F.col("impact").isNotNull(), F.coalesce("m_off", F.lit(0)) + F.coalesce("m_on", F.lit(0)))).alias("_margin"),
-        F.sum(F.col("impact") * units.cast("decimal(20,0)")).alias("_co2"),
-        F.sum("views").alias("_views"),
-        F.sum("purchases").alias("_purchases"),
+    money = "decimal(38,6)"
+    margin = (total("_off", "margin", money) + total("_on", "margin", money)).cast(money)
+    return sums.select(
+        *keys,
+        F.when(counted, units).alias("units"),
+        F.when(counted, total("_off", "eur", money)).alias("turnover"),
+        F.when(counted, F.col("stores")).alias("store_weeks"),
+        F.when(F.col("impact").isNotNull(), margin).alias("margin"),
+        (F.col("impact") * (units + total("_on", "qty", "bigint")).cast("decimal(20,0)")).alias("co2"),
+        "views",
+        "purchases",
+        "reviews",
     )
-    latest_reviews = (
-        d.where(F.col("av_rate").isNotNull())
-        .groupBy("mdl_num_model_r3", "cnt_country_code")
-        .agg(F.max_by(F.struct("nb_view", "av_rate"), "week_id").alias("_r"))
-        .groupBy("mdl_num_model_r3")
-        .agg(
-            F.sum(F.col("_r.nb_view")).alias("_reviews"),
-            F.sum(F.col("_r.av_rate") * F.col("_r.nb_view")).alias("_weighted"),
-        )
+
+
+def kpis_from_sums(sums: DataFrame) -> DataFrame:
+    """The five KPIs per model from :func:`weekly_kpi_sums`. Reviews are a snapshot
+    copied to every week, so a country's latest rated week counts."""
+    measures = ("units", "turnover", "store_weeks", "margin", "co2", "views", "purchases")
+    rated = F.when(F.col("reviews").isNotNull(), F.col("week_id"))
+    per_country = sums.groupBy("mdl_num_model_r3", "cnt_country_code").agg(
+        *[F.sum(c).alias(c) for c in measures], F.max_by("reviews", rated).alias("_r")
     )
-    kpis = per_model.join(latest_reviews, "mdl_num_model_r3", "full_outer").select(
+    per_model = per_country.groupBy("mdl_num_model_r3").agg(
+        *[F.sum(c).alias(c) for c in measures],
+        F.sum("_r.nb_view").alias("_reviews"),
+        F.sum(F.col("_r.av_rate") * F.col("_r.nb_view")).alias("_weighted"),
+    )
+    return per_model.select(
         "mdl_num_model_r3",
-        ratio("_units", "_store_weeks").alias("exit_rate"),
-        ratio("_turnover", "_store_weeks").alias("turnover_per_store"),
+        ratio("units", "store_weeks").alias("exit_rate"),
+        ratio("turnover", "store_weeks").alias("turnover_per_store"),
         ratio("_weighted", "_reviews").alias("rating"),
-        ratio("_margin", "_co2").alias("margin_per_kg_co2"),
-        ratio("_purchases", "_views").alias("conversion"),
+        ratio("margin", "co2").alias("margin_per_kg_co2"),
+        ratio("purchases", "views").alias("conversion"),
     )
-    return kpis

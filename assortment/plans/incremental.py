@@ -17,6 +17,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark import StorageLevel
@@ -24,13 +25,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from assortment.plans.statistics import merged_wide, observed_write, per_column
+from assortment.plans.statistics import gathered, local_rows, merged_wide, observed_write, per_column
 from assortment.scope import Scope, week_monday
 from assortment.sources.storage import folder_names, publish, read_published, table_exists
 
 BATCH_COLUMN = "load_batch"
 #: Rows of a weekly table per file (about): what one task writes.
-ROWS_PER_FILE = 250_000
+ROWS_PER_FILE = 100_000
 #: So many batches of weekly runs are merged into one.
 MERGED_BATCHES = 8
 
@@ -116,21 +117,9 @@ def read_weekly(spark: SparkSession, table: WeeklyTable, schema: StructType, aft
     return history.unionByName(read_published(spark, table.current, schema).where(F.col("week_id") > since))
 
 
-def _store(rows: DataFrame, root: str, name: str, whole: bool, partition_by: tuple[str, ...] = (), sort_by: tuple[str, ...] = ()) -> DataFrame:
-    """Write one batch of a table, or replace the ``whole`` table by it; returns the batch's statistics."""
-    if not whole:
-        return observed_write(rows.sortWithinPartitions(*partition_by, *sort_by), f"{root}/{BATCH_COLUMN}={name}", partition_by)
-    ordered = rows.withColumn(BATCH_COLUMN, F.lit(name)).sortWithinPartitions(BATCH_COLUMN, *partition_by, *sort_by)
-    return observed_write(ordered, root, (BATCH_COLUMN, *partition_by)).drop(*[f"{BATCH_COLUMN}__{x}" for x in ("n", "min", "max", "d")])
-
-
-def _log(found: dict[str, DataFrame], root: str, whole: bool) -> None:
-    """Store the statistics of batches, by name."""
-    rows = None
-    for name, wide in found.items():
-        named = wide.withColumn(BATCH_COLUMN, F.lit(name))
-        rows = named if rows is None else rows.unionByName(named)
-    publish(rows.coalesce(1), root, "overwrite" if whole else "append_partitions", partition_by=(BATCH_COLUMN,))
+def _log(wide: DataFrame, root: str, whole: bool) -> None:
+    """Store the statistics of batches, each in the place of its batch."""
+    publish(wide.coalesce(1), root, "overwrite" if whole else "append_partitions", partition_by=(BATCH_COLUMN,))
 
 
 def _clustered(rows: DataFrame, keys: tuple[str, ...], count: int) -> DataFrame:
@@ -166,18 +155,21 @@ def load_weekly(
     if mark is not None:
         rows = rows.where(F.col("week_id") > mark)
         sync_history_schema(spark, table, rows.schema, cluster_by)
-    schema = rows.schema
+    schema, order = rows.schema, (*cluster_by, "week_id")
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         closed = F.col("week_id") < scope.cutoff_week
-        upto, old, new = rows.agg(F.max(F.when(closed, F.col("week_id"))), F.count_if(closed), F.count_if(~closed)).first()
-        order = (*cluster_by, "week_id")
-        found = {}
+        wide = rows.groupBy(closed.alias("_closed")).agg(*gathered(schema))  # two rows at most; it also fills the cache
+        found = {r["_closed"]: r for r in wide.collect()}
+        old, new = (found.get(k) for k in (True, False))
+        upto = old["week_id__max"] if old else None
+        batch = Batch(mark or NO_WEEK, upto or NO_WEEK).name
         if upto is not None or full_refresh:
-            batch = Batch(mark or NO_WEEK, upto or NO_WEEK).name
-            found[batch] = _store(_clustered(rows.where(closed), cluster_by, old), table.history, batch, full_refresh, sort_by=order)
-        found["current"] = observed_write(_clustered(rows.where(~closed), cluster_by, new).sortWithinPartitions(*order), table.current)
-        _log(found, table.statistics, full_refresh)
+            history = _clustered(rows.where(closed), cluster_by, old["_rows"] if old else 0).withColumn(BATCH_COLUMN, F.lit(batch))
+            publish(history, table.history, "overwrite" if full_refresh else "append_partitions", (BATCH_COLUMN,), order)
+        publish(_clustered(rows.where(~closed), cluster_by, new["_rows"] if new else 0), table.current, "overwrite", sort_by=order)
+        logged = local_rows(spark, [r.asDict() for r in found.values()], wide.schema).withColumn(BATCH_COLUMN, F.when(F.col("_closed"), batch).otherwise("current"))
+        _log(logged.drop("_closed"), table.statistics, full_refresh)
     finally:
         rows.unpersist()
     small = [b for b in stored_batches(spark, table.history) if b.after != NO_WEEK and not b.version]
@@ -186,22 +178,29 @@ def load_weekly(
     return read_weekly(spark, table, schema)
 
 
-def merge_batches(spark: SparkSession, table: WeeklyTable, batches: list[Batch], schema: StructType, cluster_by: tuple[str, ...] = ()) -> None:
-    """Store batches that follow each other as one, clustered anew; other batches stay as they are."""
-    folders = [f"{table.history}/{BATCH_COLUMN}={b.name}" for b in batches]
-    aligned = [sync_columns(spark.read.parquet(f), schema) for f in folders]
-    rows = aligned[0]
-    for more in aligned[1:]:
-        rows = rows.unionByName(more)
+def merge_batches(
+    spark: SparkSession, table: WeeklyTable, batches: list[Batch], schema: StructType, cluster_by: tuple[str, ...] = (), retyped: bool = False
+) -> None:
+    """Store batches that follow each other as one, clustered anew; other batches stay as they are.
+    Their statistics are merged, unless a column was ``retyped``."""
+    parts = [sync_columns(spark.read.parquet(f"{table.history}/{BATCH_COLUMN}={b.name}"), schema) for b in batches]
+    rows = reduce(DataFrame.unionByName, parts)
+    wide = rows.agg(*gathered(schema)) if retyped else merged_wide(spark, _logs(table, [b.name for b in batches]))
+    found = wide.collect()
     whole = Batch(batches[0].after, batches[-1].upto, 1 + max(b.version for b in all_batches(spark, table.history)))
-    found = _store(_clustered(rows, cluster_by, rows.count()), table.history, whole.name, False, sort_by=(*cluster_by, "week_id"))
-    _log({whole.name: found}, table.statistics, False)
+    stored = _clustered(rows, cluster_by, found[0]["_rows"]).withColumn(BATCH_COLUMN, F.lit(whole.name))
+    _log(local_rows(spark, [found[0].asDict()], wide.schema).withColumn(BATCH_COLUMN, F.lit(whole.name)), table.statistics, False)
+    publish(stored, table.history, "append_partitions", (BATCH_COLUMN,), (*cluster_by, "week_id"))
+
+
+def _logs(table: WeeklyTable, names: list[str]) -> list[str]:
+    return [f"{table.statistics}/{BATCH_COLUMN}={n}" for n in names]
 
 
 def weekly_statistics(spark: SparkSession, table: WeeklyTable) -> DataFrame:
     """Statistics of every column of history plus current, merged from those that the loads stored."""
     names = [b.name for b in stored_batches(spark, table.history)] + ["current"]
-    return per_column(merged_wide(spark, [f"{table.statistics}/{BATCH_COLUMN}={n}" for n in names]))
+    return per_column(merged_wide(spark, [p for p in _logs(table, names) if table_exists(spark, p)]))
 
 
 def since_date(mark_week: str | None) -> dt.date | None:
@@ -224,8 +223,13 @@ def _append(rows: DataFrame, path: str, mark: str, scope: Scope, full_refresh: b
     place. The stamp is a partition, so that later steps open new loads alone.
     """
     stamped = rows.withColumn("_processing_time", F.lit(scope.run_ts).cast("timestamp"))
-    found = _store(stamped, path, mark, full_refresh or mark == "none", ("_processing_time",), sort_by)
-    _log({mark: found}, f"{path}_statistics", full_refresh or mark == "none")
+    whole, parts = full_refresh or mark == "none", ("_processing_time",)
+    if whole:  # takes the place of all other loads
+        batch = stamped.withColumn(BATCH_COLUMN, F.lit(mark)).sortWithinPartitions(BATCH_COLUMN, *parts, *sort_by)
+        found = observed_write(batch, path, (BATCH_COLUMN, *parts)).drop(*[f"{BATCH_COLUMN}__{x}" for x in ("n", "min", "max", "d")])
+    else:
+        found = observed_write(stamped.sortWithinPartitions(*parts, *sort_by), f"{path}/{BATCH_COLUMN}={mark}", parts)
+    _log(found.withColumn(BATCH_COLUMN, F.lit(mark)), f"{path}_statistics", whole)
     return read_published(rows.sparkSession, path, stamped.schema)
 
 
@@ -330,5 +334,5 @@ def sync_history_schema(spark: SparkSession, table: WeeklyTable, incoming: Struc
     stored = spark.read.parquet(f"{table.history}/{BATCH_COLUMN}={batches[-1].name}").schema
     if all(types.get(f.name, f.dataType) == f.dataType for f in stored.fields):
         return False
-    merge_batches(spark, table, batches, incoming, cluster_by)
+    merge_batches(spark, table, batches, incoming, cluster_by, retyped=True)
     return True

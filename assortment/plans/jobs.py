@@ -23,6 +23,7 @@ from assortment.operators import (
     identity,
     marts,
     quality,
+    range_reports,
     reports,
     sales,
     scoring,
@@ -236,6 +237,15 @@ def dashboard_full_refresh(spark: SparkSession, root: str, scope: Scope = SCOPE,
     return _cols(_refresh(spark, root, "full", scope, out, full=True).run(), marts.DASHBOARD_COLUMNS)
 
 
+def incremental_vs_full_dashboard(spark: SparkSession, root: str, scope: Scope = SCOPE, runs: int = 6) -> DataFrame:
+    """Per week, how the dashboard that ``runs`` successive weekly runs leave differs from a full refresh."""
+    out = new_run_folder(spark, "compared")
+    days = [scope.as_of - dt.timedelta(days=7 * n) for n in reversed(range(runs))]
+    for day in days:
+        weekly = Refresh(spark, _lake(spark, root), f"{out}/weekly", scope.with_as_of(day)).run()
+    return range_reports.dashboard_differences(weekly, Refresh(spark, _lake(spark, root), f"{out}/full", scope, full_refresh=True).run())
+
+
 def dashboard_quality_tests(spark: SparkSession, root: str, scope: Scope = SCOPE) -> DataFrame:
     """Build the dashboard, then report every row failing one of its data tests."""
     return quality.dashboard_test_failures(dashboard_weekly_refresh(spark, root, scope))
@@ -326,25 +336,47 @@ def country_exit_rate_scores(spark: SparkSession, root: str, scope: Scope = SCOP
     return scoring.country_exit_rate_scores(k.offline, k.stores, k.lifestage)
 
 
-def product_scoring_run(
+def department_product_scores(spark: SparkSession, root: str, scope: Scope = SCOPE) -> DataFrame:
+    """Every model scored 0-10 and ranked among the models of its department."""
+    return scoring.department_scores(model_kpis(spark, root, scope), product_hierarchy(spark, root))
+
+
+def store_selection_sums(dashboard: DataFrame, tables: str) -> None:
+    """Store in ``tables`` what the scores of any selection need: sums per model,
+    country and week, and the product tree. Do it once after each weekly run."""
+    rebuild_table(scoring.weekly_kpi_sums(dashboard), f"{tables}/selection_sums", ("mdl_num_model_r3", "week_id"))
+    tree = dashboard.select(F.col("mdl_num_model_r3").cast("bigint"), *marts.TREE_COLUMNS).distinct()
+    rebuild_table(tree, f"{tables}/selection_tree", ("mdl_num_model_r3",))
+
+
+def score_selection(
     spark: SparkSession,
-    root: str,
-    scope: Scope = SCOPE,
+    tables: str,
     countries: list[str] | None = None,
     first_week: str | None = None,
     last_week: str | None = None,
     models: list[int] | None = None,
     hierarchy: dict[str, list[str]] | None = None,
 ) -> DataFrame:
-    """Score the user's selection from the dashboard table: build the table,
-    keep the selected rows, compute KPIs on them and score them 0-10.
-    ``hierarchy`` maps product-tree columns to the labels to keep."""
-    dash = dashboard_weekly_refresh(spark, root, scope)
-    chosen = scoring.select_products(dash, countries, first_week, last_week, models, hierarchy)
-    kpis = rebuild_table(scoring.dashboard_kpis(chosen), f"{new_run_folder(spark, 'selection')}/kpis")
+    """Score the models of a selection 0-10 among each other, from the sums that
+    :func:`store_selection_sums` has stored. ``hierarchy`` maps product-tree
+    columns to the labels to keep."""
+    sums = scoring.select_products(spark.read.parquet(f"{tables}/selection_sums"), countries, first_week, last_week, models)
+    if hierarchy:
+        tree = scoring.select_products(spark.read.parquet(f"{tables}/selection_tree"), hierarchy=hierarchy)
+        sums = sums.join(tree, "mdl_num_model_r3", "left_semi")
+    kpis = rebuild_table(scoring.kpis_from_sums(sums), f"{new_run_folder(spark, 'selection')}/kpis")
     return scoring.score_dashboard_kpis(kpis)
 
 
+def product_scoring_run(spark: SparkSession, root: str, scope: Scope = SCOPE, out: str | None = None, **selection) -> DataFrame:
+    """Bring the dashboard table up to date, then score the user's selection from
+    it (:func:`score_selection` has the ways to select; by default all models)."""
+    out = out or new_run_folder(spark, "scoring")
+    store_selection_sums(dashboard_weekly_refresh(spark, root, scope, out), out)
+    return score_selection(spark, out, **selection)
+
+
 def product_segment_clustering(spark: SparkSession, root: str, scope: Scope = SCOPE) -> DataFrame:
     """Models grouped into keep, improve, rethink and remove segments by their scores."""
     return scoring.product_segments(product_global_score(spark, root, scope))
@@ -489,6 +521,27 @@ def range_reduction_progress(spark: SparkSession, root: str, scope: Scope = SCOP
     return reports.range_reduction_progress(coverage, lk.sku_master, scope)
 
 
+def range_tail_models(spark: SparkSession, root: str, scope: Scope = SCOPE) -> DataFrame:
+    """Per country, the least-selling models that together make only 3% of a year's turnover."""
+    k = _Kpis(spark, root, scope)
+    turnover = range_reports.yearly_model_turnover(k.offline, k.online(), scope)
+    return range_reports.range_tail_models(rebuild_table(turnover, f"{new_run_folder(spark, 'range_tail')}/turnover"))
+
+
+def store_listing_opportunities(spark: SparkSession, root: str, scope: Scope = SCOPE) -> DataFrame:
+    """For each open store, the ten best active models of its country that it does not list."""
+    k = _Kpis(spark, root, scope)
+    folder = new_run_folder(spark, "opportunities")
+    scores = rebuild_table(scoring.country_exit_rate_scores(k.offline, k.stores, k.lifestage), f"{folder}/country_scores")
+    return range_reports.store_listing_opportunities(scores, k.lifestage, k.lake.store_listings, k.lake.store_units, k.lake.sku_master, scope)
+
+
+def late_sales_missed_by_history(spark: SparkSession, root: str, scope: Scope = SCOPE) -> DataFrame:
+    """Till sales per closed week and country that landed after the week was frozen."""
+    lk = _lake(spark, root)
+    return range_reports.late_sales_missed_by_history(lk.till_lines, lk.sku_master, lk.countries, lk.fx_rates, scope)
+
+
 def review_monthly_trend(spark: SparkSession, root: str) -> DataFrame:
     """Monthly published reviews, mean note and low-note share per country."""
     return reports.review_monthly_trend(_lake(spark, root).reviews)

@@ -150,7 +150,7 @@ def test_a_load_writes_new_files_alone_until_small_batches_are_merged(spark, tmp
     assert len(stored_batches(spark, table.history)) == 3 and len(replaced_batches(spark, table)) == 8
     assert _rows(view) == _rows(rows)
     stats = {r["column_name"]: r for r in weekly_statistics(spark, table).collect()}
-    full = {r["column_name"]: r for r in column_profile(view).collect()}
+    full = {r["column_name"]: r for r in column_profile(view).collect()}  # one scan of the whole table
     assert stats == full
 
 
