@@ -14,8 +14,10 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: The trees are fitted on about so many labelled URLs, chosen by the URL's hash.
+#: The trees are fitted on about so many different URLs that a rule decides, chosen by the URL's hash.
 TRAINING_URLS = 20_000
+#: The usual share of blocked URLs counts as so many more examples of a host suffix, so that rare ones say little.
+RARE = 5.0
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -88,18 +90,26 @@ def judged_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES, key: str = "p
     """
     rule, allow = matched(rules)
     placed = with_host_and_path(pages.select(F.col(key).alias("id"), F.col(url).alias("url")), "url").withColumns({"rule": rule, "allow": allow})
-    counts = {r["allow"]: r["count"] for r in placed.where("allow is not null").groupBy("allow").count().collect()}
+    # A URL that many rows repeat is one example.
+    examples = placed.where("allow is not null").select("url", "host", "path", "allow").distinct()
+    counts = {r["allow"]: r["count"] for r in examples.groupBy("allow").count().collect()}
     if len(counts) < 2:
         learnt = placed.withColumn("blocked", F.lit(float(counts.get(False, 0) > 0)))
     else:
-        suffix = F.substring_index("host", ".", -1)
-        known = placed.where("allow is not null").groupBy(suffix.alias("suffix")).agg(((F.count_if(~F.col("allow")) + 1) / (F.count("*") + 2)).alias("f_suffix"))
-        described = _features(placed, "url").join(known, "suffix", "left").fillna(0.5, ["f_suffix"])
-        names = [c for c in described.columns if c.startswith("f_")]
-        described = VectorAssembler(inputCols=names, outputCol="features").transform(described)
+        usual = counts[False] / sum(counts.values())
+        known = examples.groupBy(F.substring_index("host", ".", -1).alias("suffix")).agg(F.count_if(~F.col("allow")).alias("bad"), F.count("*").alias("all"))
+
+        def described(urls: DataFrame, own: Column | None = None) -> DataFrame:
+            """Features of URLs; the statistic of a suffix leaves out an example's `own` verdict."""
+            bad, count = (F.col("bad") - own, F.col("all") - 1) if own is not None else (F.col("bad"), F.col("all"))
+            out = _features(urls, "url").join(known, "suffix", "left")
+            out = out.withColumn("f_suffix", F.coalesce((bad + RARE * usual) / (count + RARE), F.lit(usual)))
+            return VectorAssembler(inputCols=[c for c in out.columns if c.startswith("f_")], outputCol="features").transform(out)
+
         share = int(min(1.0, TRAINING_URLS / sum(counts.values())) * 1_000_000)
-        sample = described.where("allow is not null").where(F.pmod(F.xxhash64("url"), F.lit(1_000_000)) <= share)
-        model = GBTClassifier(labelCol="label", predictionCol="blocked", maxIter=8, maxDepth=4, maxBins=32, seed=7).fit(sample.select("features", (~F.col("allow")).cast("double").alias("label")))
-        learnt = model.transform(described)
+        label = (~F.col("allow")).cast("double")
+        sample = described(examples.where(F.pmod(F.xxhash64("url"), F.lit(1_000_000)) <= share), label).select("features", label.alias("label"))
+        model = GBTClassifier(labelCol="label", predictionCol="blocked", maxIter=8, maxDepth=4, maxBins=32, seed=7).fit(sample)
+        learnt = model.transform(described(placed))
     verdict = F.coalesce(F.col("allow"), F.col("blocked") < 0.5)
     return learnt.select(F.col("id").alias(key), "host", "path", "rule", F.when(verdict, "allow").otherwise("block").alias("verdict"))
