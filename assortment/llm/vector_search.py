@@ -18,11 +18,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from assortment.llm.scratch import stored
+from assortment.llm.vectors import matrix
 
 #: Centroids are fitted on about so many rows, chosen by the id's hash.
 SAMPLE = 16_000
 #: Rows, and queries, that are compared in one task at most (about).
 PART = 8192
+#: Queries of a part that are compared at once.
+ASKED = 1024
 
 
 def centroids(vectors: np.ndarray, k: int, rounds: int = 12) -> np.ndarray:
@@ -62,9 +65,15 @@ def visited(query: np.ndarray, books: tuple[np.ndarray, np.ndarray], filled: np.
     return seen
 
 
-def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
-    lists = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
-    return lists.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(lists), -1)
+def visited_products(asked: np.ndarray, seen: np.ndarray, rows: np.ndarray, cell: np.ndarray) -> np.ndarray:
+    """Inner products of queries and `rows`, which are sorted by `cell`; minus infinity for cells that a query
+    doesn't visit. Only queries that visit a cell are multiplied with its rows."""
+    out = np.full((len(asked), len(rows)), -np.inf)
+    starts = np.flatnonzero(np.diff(cell, prepend=-1))
+    for start, end in zip(starts, [*starts[1:], len(cell)], strict=True):
+        here = np.flatnonzero(seen[:, cell[start]])
+        out[here, start:end] = asked[here] @ rows[start:end].T
+    return out
 
 
 def _nearest(k: int):
@@ -73,22 +82,25 @@ def _nearest(k: int):
     def run(queries: pa.Table, rows: pa.Table) -> pa.Table:
         out = {"query": [], "id": [], "score": []}
         if queries.num_rows and rows.num_rows:
-            order = np.argsort(rows["id"].to_numpy(), kind="stable")
-            ids, own, cell = rows["id"].to_numpy()[order], _matrix(rows["vector"])[order], rows["cell"].to_numpy()[order]
-            asked = _matrix(queries["vector"])
-            for query, vector, seen, near in zip(queries["query"].to_pylist(), asked, queries["seen"].to_pylist(), asked @ own.T, strict=True):
-                open_ = np.unpackbits(np.frombuffer(seen, np.uint8))[cell].astype(bool) & (ids != query)
-                near = np.where(open_, near, -np.inf)
-                count = min(k, int(open_.sum()))
-                if not count:
-                    continue
-                limit = np.partition(near, -count)[-count]
-                maybe = np.flatnonzero(near >= limit - 1e-9 * max(1.0, abs(limit)))
-                exact = (own[maybe] * vector).sum(axis=1)  # the same sum for equal vectors, wherever they stand
-                best = np.argsort(-exact, kind="stable")[:k]
-                out["query"] += [query] * len(best)
-                out["id"] += ids[maybe[best]].tolist()
-                out["score"] += exact[best].tolist()
+            order = np.lexsort((rows["id"].to_numpy(), rows["cell"].to_numpy()))
+            ids, own, cell = rows["id"].to_numpy()[order], matrix(rows["vector"])[order], rows["cell"].to_numpy()[order]
+            names, asked = queries["query"].to_numpy(), matrix(queries["vector"])
+            seen = np.unpackbits(np.frombuffer(b"".join(queries["seen"].to_pylist()), np.uint8).reshape(len(asked), -1), axis=1)
+            for start in range(0, len(asked), ASKED):
+                part = slice(start, start + ASKED)
+                products = visited_products(asked[part], seen[part], own, cell)
+                products[names[part][:, None] == ids] = -np.inf
+                for query, vector, near in zip(names[part].tolist(), asked[part], products, strict=True):
+                    count = min(k, int(np.isfinite(near).sum()))
+                    if not count:
+                        continue
+                    limit = np.partition(near, -count)[-count]
+                    maybe = np.flatnonzero(near >= limit - 1e-9 * max(1.0, abs(limit)))
+                    exact = (own[maybe] * vector).sum(axis=1)  # the same sum for equal vectors, wherever they stand
+                    best = np.lexsort((ids[maybe], -exact))[:k]
+                    out["query"] += [query] * len(best)
+                    out["id"] += ids[maybe[best]].tolist()
+                    out["score"] += exact[best].tolist()
         return pa.table({"query": pa.array(out["query"], pa.int64()), "id": pa.array(out["id"], pa.int64()), "score": pa.array(out["score"], pa.float64())})
 
     return run
@@ -114,12 +126,12 @@ def nearest_vectors(
     sample = good.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) <= int(min(1.0, SAMPLE / total) * 1_000_000)).orderBy(F.xxhash64("id"), "id").limit(2 * SAMPLE).select("vector").toArrow()
     if not sample.num_rows:
         sample = good.orderBy("id").limit(1).select("vector").toArrow()
-    fitted = _matrix(sample["vector"])
+    fitted = matrix(sample["vector"])
     books = centroids(fitted[:, : width // 2], centres), centroids(fitted[:, width // 2 :], centres)
 
     def assign(batches):
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(cells(_matrix(batch.column(1)), books).astype(np.int32))], [*batch.schema.names, "cell"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(cells(matrix(batch.column(1)), books).astype(np.int32))], [*batch.schema.names, "cell"])
 
     indexed = stored(good.mapInArrow(assign, "id long, vector array<double>, asks boolean, cell int"), "vectors")
     filled = np.zeros(len(books[0]) * len(books[1]), np.int64)
@@ -135,7 +147,7 @@ def nearest_vectors(
 
     def visit(batches):
         for batch in batches:
-            seen = [visited(q, books, filled, max(share * total, k) + 1) for q in _matrix(batch.column(1))]
+            seen = [visited(q, books, filled, max(share * total, k) + 1) for q in matrix(batch.column(1))]
             reach = [np.unique(np.concatenate([first[s & (filled > 0)] + i for i in range(int(spread.max()))])).tolist() for s in seen]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array([np.packbits(s).tobytes() for s in seen], pa.binary()), pa.array(reach, pa.list_(pa.int64()))], ["query", "vector", "seen", "parts"])
 
