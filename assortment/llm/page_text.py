@@ -2,7 +2,8 @@
 
 A page is cut into blocks at its block-level tags. The first pass decides each block by itself: by its share
 of function words, its length and the share of its text in links. In an article, fewer function words are
-enough. Blocks that this leaves open, such as short ones, take the label of the nearest decided blocks in the
+enough; on a page where no long text has them, its language is none of those known, and length and links
+decide. Blocks that this leaves open, such as short ones, take the label of the nearest decided blocks in the
 second pass, and headings that of the text below them; blocks in an article and others are not compared.
 Elements that by their tag, role or class are menus, notices, adverts, forms, comments and the like are left
 out before.
@@ -52,11 +53,13 @@ OUTER_MARKS = frozenset("header footer masthead topbar bottombar copyright legal
 #: What a name may have besides such a word: `comment-list` is one of them; `with-sidebar` and `share-price` are not.
 BESIDE = frozenset(
     """
-    area article bar block body bottom box button buttons container content entry form global icon icons inner item items left links list main mobile outer
-    page panel post posts primary right row secondary section site slot text top unit wrap wrapper
+    area article articles bar block body bottom box button buttons container content dialog entry form global icon icons inner item items latest left links list main mobile
+    more news outer page panel policy post posts primary reader readers recent right row secondary section site slot stories text thread top unit user users wrap wrapper
     """.split()
 )
 KNOWN = MARKS | OUTER_MARKS | BESIDE
+#: A name that ends in `comments` marks them, whatever stands before; with one of these it only says how a page looks.
+SWITCHES = frozenset("with without has no hide show allow".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
 _TOKEN = re.compile(
@@ -90,6 +93,8 @@ def _surrounds(tag: str, rest: str, inside: bool) -> bool:
                 parts = {whole} if tag == "article" else set(_LETTERS.findall(whole))
                 if parts <= KNOWN:
                     words |= parts
+                elif tag != "article" and whole.endswith("comments") and not parts & SWITCHES:
+                    return True
     return bool(words & MARKS) or (not inside and tag != "article" and bool(words & OUTER_MARKS))
 
 
@@ -151,17 +156,24 @@ def blocks(html: str) -> Iterator[tuple[str, int, bool, bool]]:
     return iter(found)
 
 
-def _first_pass(text: str, linked: int, inside: bool, heading: bool) -> bool | None:
-    """Whether a block is main text, as far as it tells by itself."""
+def _common(text: str) -> float:
+    """Share of function words."""
+    words = _WORDS.findall(text.lower())
+    return sum(w in FUNCTION_WORDS for w in words) / max(1, len(words))
+
+
+def _first_pass(text: str, linked: int, inside: bool, heading: bool, foreign: bool) -> bool | None:
+    """Whether a block is main text, as far as it tells by itself. In a `foreign` language its function words are not
+    known, and long texts outside of links are main text."""
     if linked > 0.5 * len(text) and not (inside and len(text.split()) > 20):
         return None if heading else False
     if len(text) < LONG:
         return None
-    words = _WORDS.findall(text.lower())
-    common = sum(w in FUNCTION_WORDS for w in words) / max(1, len(words))
+    if foreign:
+        return True
     if inside:
-        return True if common >= COMMON_INSIDE else None
-    return common >= COMMON
+        return True if _common(text) >= COMMON_INSIDE else None
+    return _common(text) >= COMMON
 
 
 def _second_pass(found: list[tuple[str, int, bool, bool]], labels: list[bool | None]) -> list[bool]:
@@ -191,7 +203,9 @@ def _second_pass(found: list[tuple[str, int, bool, bool]], labels: list[bool | N
 def main_text(html: str) -> str:
     """The text of the page's main blocks, joined by spaces."""
     found = list(blocks(html))
-    labels = [_first_pass(*block) for block in found]
+    long = [text for text, linked, _, _ in found if len(text) >= LONG and linked <= 0.5 * len(text)]
+    foreign = all(_common(text) < COMMON for text in long)
+    labels = [_first_pass(*block, foreign) for block in found]
     sides = [[i for i, block in enumerate(found) if block[2] == inside] for inside in (True, False)]
     kept: list[int] = []
     if any(labels):
