@@ -15,8 +15,8 @@ from assortment.llm.page_text import main_text, page_texts
 from assortment.llm.piece_sampling import decoded_texts, sampled_segmentations
 from assortment.llm.substring_dedup import remove_repeated_passages
 from assortment.llm.token_counts import safe_pieces, token_counts
-from assortment.llm.url_filter import judged_urls
-from assortment.llm.vector_search import nearest_vectors
+from assortment.llm.url_filter import Rule, judged_urls
+from assortment.llm.vector_search import nearest_vectors, visited_products
 
 MODEL = f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model"
 DOCS = "doc_id long, text string, id string, row string"
@@ -177,6 +177,28 @@ def test_nearest_vectors_against_brute_force(spark):
     assert nearest_vectors(table.limit(0), "vec_id % 20 = 0").count() == 0
 
 
+def test_only_visited_cells_are_multiplied():
+    r = np.random.default_rng(3)
+    asked, rows, cell = r.normal(size=(30, 8)), r.normal(size=(200, 8)), np.sort(r.integers(0, 12, 200))
+    seen = r.random((30, 12)) < 0.4
+    got = visited_products(asked, seen, rows, cell)
+    assert (np.isfinite(got) == seen[:, cell]).all()
+    assert np.allclose(got[seen[:, cell]], (asked @ rows.T)[seen[:, cell]])
+
+
+def test_vectors_are_ranked_by_exact_scores_and_then_ids(spark):
+    """With all cells visited the result is that of all products, on made-up vectors with many equal ones."""
+    vectors = np.random.default_rng(4).integers(-2, 3, (300, 6)).astype(float)
+    vectors[(vectors == 0).all(axis=1)] = 1.0
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = [tuple(r) for r in nearest_vectors(table, "vec_id % 20 = 0", share=1.0).orderBy("query_id", "rank").collect()]
+    expected = []
+    for q in range(0, 300, 20):
+        scores = sorted((-float(vectors[i] @ vectors[q]), i) for i in range(300) if i != q)
+        expected += [(q, n, i, -s) for n, (s, i) in enumerate(scores[:20], 1)]
+    assert got == expected
+
+
 def test_few_vectors_give_full_results(spark):
     rng = np.random.default_rng(6)
     for n in (10, 25):
@@ -244,3 +266,35 @@ def test_url_rules_and_trees(spark):
     assert [got[i].verdict for i in range(4)] == ["block", "allow", "allow", "block"]
     assert (got[0].host, got[0].path, got[4].path, got[5].host, got[6].host, got[7].path) == ("a.example.com", "/en/1", "", "d.org", "", "")
     assert {r.verdict for r in judged_urls(table.where("page_id > 3")).collect()} == {"allow"}
+
+
+def test_repeated_urls_are_one_example_each(spark):
+    """Made-up pages: two URLs on many rows, as many as would fill the sample."""
+    rows = spark.range(60_000).selectExpr("id as page_id", "if(id % 2 = 0, 'http://a.com/x', 'http://b.net/es/y') as url")
+    assert {(r["host"], r["verdict"]) for r in judged_urls(rows).select("host", "verdict").distinct().collect()} == {("a.com", "allow"), ("b.net", "block")}
+
+
+def test_trees_judge_urls_like_those_that_a_rule_blocks(spark):
+    """Made-up URLs: blocked ones are long and full of digits, whatever their host; no rule decides the last ones."""
+    rules = (Rule("good.org/", True), Rule("bad.org/", False))
+    urls = [f"http://{'good' if i % 2 else 'bad'}.org/{'news/day' if i % 2 else '8473920174839201' * 3}/{i}" for i in range(400)]
+    urls += ["http://else.org/news/day/7", "http://else.org/847392017483920184739201748392018473920174839201/7"]
+    got = {r["page_id"]: r["verdict"] for r in judged_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), rules).collect()}
+    assert (got[400], got[401]) == ("allow", "block")
+
+
+def test_main_text_in_any_language_and_without_comments():
+    """Made-up pages without an article element."""
+    stories = [
+        "Il vecchio mulino sul fiume riapre domani dopo anni di lavori, e gli abitanti del paese preparano una festa con musica e pane caldo.",
+        "Старая мельница на реке завтра откроется после долгих лет ремонта, и жители деревни готовят праздник с музыкой и горячим хлебом.",
+        "河边的老磨坊经过多年的修缮明天将重新开放，村民们准备了音乐和热面包来庆祝这一天，许多游客也会从附近的城市赶来参加活动，孩子们还可以在院子里学习怎样磨面粉，老人们会讲述过去的故事，晚上还有灯光表演和歌唱比赛。",
+    ]
+    menu = "<div><a href=a>Uno</a> <a href=b>Due</a></div>"
+    for story in stories:
+        assert main_text(f"{menu}<div><h1>X</h1><p>{story}</p><p>{story}</p></div>") == f"X {story} {story}"
+    english = "The old mill by the river is open again, and the people of the village have a feast with music and bread for all of us."
+    for name in ("reader-comments", "user-comments", "latest-comments", "article-42-comments", "related-articles", "cookie-policy", "gdpr-consent-dialog"):
+        assert main_text(f"<div><p>{english}</p></div><div class='{name}'><p>{english} No.</p></div>") == english, name
+    for name in ("content with-comments", "with-sidebar", "share-price", "mill-policy"):
+        assert main_text(f"<div class='{name}'><p>{english}</p></div>") == english, name
