@@ -162,8 +162,11 @@ def restated_turnover(local: DataFrame, fx_rates: DataFrame, scope: Scope) -> Da
         return F.when(euro, F.lit(1.0)).otherwise(F.col(f"{name}.value").cast("double"))
 
     def amount(name: str) -> Column:
-        converted = to_euro(F.col("turnover_local"), F.col(f"{name}.rate"), F.col(f"{name}.base"))
-        return F.coalesce(F.round(F.when(euro, F.col("turnover_local")).otherwise(converted), 2), F.lit(0)).cast("decimal(38,2)")
+        # Whole cents, rounded half up once: 100 x amount x rate / base + 1/2, cut off.
+        twice = f"cast(abs(cast(turnover_local as decimal(15,2))) * {name}.rate * 200 as decimal(37,8))"
+        cents = F.expr(f"if(turnover_local < 0, -1, 1) * (({twice} + {name}.base) div (2 * {name}.base))")
+        converted = (cents.cast("decimal(20,0)") / 100).cast("decimal(38,2)")
+        return F.coalesce(F.when(euro, F.col("turnover_local")).otherwise(converted), F.lit(0)).cast("decimal(38,2)")
 
     return rows.select(
         "history",

@@ -6,12 +6,14 @@ compaction, statistics) write under a fresh run folder inside the shared
 storage root (``spark.checkpoint.dir``) and return what they wrote, read back.
 Loads and streams take ``out``, a folder of their own that they continue: a
 later call with the same folder loads only what is new since the last one.
+``scope`` is for a run today unless given.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import replace
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,12 +34,10 @@ from assortment.operators import (
 from assortment.plans import upkeep
 from assortment.plans.incremental import rebuild_table
 from assortment.plans.refresh import Refresh
-from assortment.scope import Scope, iso_week_text
+from assortment.scope import Scope, current_scope, iso_week_text
 from assortment.sources.lake import Lake
 from assortment.sources.storage import new_run_folder
 
-#: The dates that the published jobs cover: a calendar up to the run date.
-SCOPE = Scope(calendar_last=dt.date(2024, 6, 30)).with_as_of(dt.date(2024, 6, 30))
 LATE_LINES_MARK = dt.datetime(2024, 5, 31, tzinfo=dt.timezone.utc)
 
 
@@ -45,11 +45,17 @@ def _lake(spark: SparkSession, root: str) -> Lake:
     return Lake(spark, root)
 
 
-def _refresh(
-    spark: SparkSession, root: str, label: str, scope: Scope = SCOPE, out: str | None = None, full: bool = False
-) -> Refresh:
-    if out is not None and scope is SCOPE:  # runs that follow each other need stamps that grow
-        scope = replace(scope, run_ts=dt.datetime.now(dt.timezone.utc))
+def dated(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Let a job without a scope run for today (:func:`current_scope`)."""
+
+    @wraps(job)
+    def run(spark: SparkSession, root: str, scope: Scope | None = None, *args, **options) -> DataFrame:
+        return job(spark, root, scope or current_scope(), *args, **options)
+
+    return run
+
+
+def _refresh(spark: SparkSession, root: str, label: str, scope: Scope, out: str | None = None, full: bool = False) -> Refresh:
     return Refresh(spark, _lake(spark, root), out or new_run_folder(spark, label), scope, full)
 
 
@@ -81,18 +87,21 @@ def co2_weekly_impact(spark: SparkSession, root: str) -> DataFrame:
     return dimensions.co2_weekly_impact(_lake(spark, root).product_impact)
 
 
-def review_summary(spark: SparkSession, root: str, scope: Scope = SCOPE) -> DataFrame:
+@dated
+def review_summary(spark: SparkSession, root: str, scope: Scope) -> DataFrame:
     """Review count and mean note per model code and country over the year to the run date."""
     return dimensions.review_summary(_lake(spark, root).reviews, scope)
 
 
-def lifestage_intervals(spark: SparkSession, root: str, scope: Scope = SCOPE) -> DataFrame:
+@dated
+def lifestage_intervals(spark: SparkSession, root: str, scope: Scope) -> DataFrame:
     """Life stage 1 intervals per model and sales organisation, with ISO week bounds."""
     lk = _lake(spark, root)
     return dimensions.lifestage_intervals(lk.material_status, lk.countries, scope)
 
 
-def lifestage_interval_merge(spark: SparkSession, root: str, scope: Scope = SCOPE) -> DataFrame:
+@dated
+def lifestage_interval_merge(spark: SparkSession, root: str, scope: Scope) -> DataFrame:
     """Maximal continuous life stage 1 periods per model and sales organisation."""
     return identity.lifestage_interval_merge(lifestage_intervals(spark, root, scope))
 
@@ -105,7 +114,8 @@ def sku_identity_resolution(spark: SparkSession, root: str) -> DataFrame:
 # -- sales --------------------------------------------------------------------
 
 
-def currency_conversion_lines(spark: SparkSession, root: str, scope: Scope = SCOPE) -> DataFrame:
+@dated
+def currency_conversion_lines(spark: SparkSession, root: str, scope: Scope) -> DataFrame:
     """Each distinct till line's price, turnover and margin in euros."""
     lk = _lake(spark, root)
     return currency.currency_conversion_lines(lk.till_lines, lk.countries, lk.fx_rates, scope.as_of)
@@ -118,18 +128,21 @@ def _sold_lines(spark: SparkSession, root: str, scope: Scope, *keep: str) -> Dat
     return currency.currency_conversion_lines(lines, lk.countries, lk.fx_rates, scope.as_of, keep)
 
 
-def fx_rate_conflicts(spark: SparkSession, root: str, scope: Scope = SCOPE) -> DataFrame:
+@dated
+def fx_rate_conflicts(spark: SparkSession, root: str, scope: Scope) -> DataFrame:
     """Runs of days on which a currency has several month-close euro rates."""
     return currency.fx_rate_conflicts(_lake(spark, root).fx_rates, scope.start, scope.as_of)
 
 
-def till_sales_weekly(spark: SparkSession, root: str, scope: Scope = SCOPE) -> DataFrame:
+@dated
+def till_sales_weekly(spark: SparkSession, root: str, scope: Scope) -> DataFrame:
     """Weekly till sales per country, currency and model, in euros."""
     lk = _lake(spark, root)
     return sales.till_sales_weekly(lk.till_lines, lk.sku_master, lk.countries, lk.fx_rates, scope)
 
 
-def instore_digital_sales_weekly(spark: SparkSession, root: str, scope: Scope = SCOPE) -> DataFrame:
+@dated
+def instore_digital_sales_weekly(spark: SparkSession, root: str, scope: Scope) -> DataFrame:
     """Weekly in-store digital delivery sales per country, currency and model, in euros."""
     lk = _lake(spark, root)
     return sales.instore_digital_sales_weekly(
@@ -137,17 +150,20 @@ def instore_digital_sales_weekly(spark: SparkSession, root: str, scope: Scope =
     )
 
 
-def offline_sales_weekly_load(spark: SparkSession, root: str, scope: Scope = SCOPE, out: str | None = None) -> DataFrame:
+@dated
+def offline_sales_weekly_load(spark: SparkSession, root: str, scope: Scope, out: str | None = None) -> DataFrame:
     """Physical weekly sales, loaded as history plus current tables."""
     return _cols(_refresh(spark, root, "offline_sales", scope, out).offline_sales(), sales.OFFLINE_SALES_COLUMNS)
 
 
-def online_sales_weekly_load(spark: SparkSession, root: str, scope: Scope = SCOPE, out: str | None = None) -> DataFrame:
+@dated
+def online_sales_weekly_load(spark: SparkSession, root: str, scope: Scope, out: str | None = None) -> DataFrame:
     """Online weekly sales, loaded as history plus current tables."""
     return _cols(_refresh(spark, root, "online_sales", scope, out).online_sales(), sales.ONLINE_SALES_COLUMNS)
 
 
-def weekly_rate_restatement(spark: SparkSession, root: str, scope: Scope = SCOPE) -> DataFrame:
+@dated
+def weekly_rate_restatement(spark: SparkSession, root: str, scope: Scope) -> DataFrame:
     """Stored euro turnover of closed weeks against a full refresh at the run date's rates."""
     lk = _lake(spark, root)
     local = sales.local_turnover_weekly(lk.till_lines, lk.delivery_lines, lk.sku_master, lk.countries, lk.store_units, scope)
@@ -162,13 +178,15 @@ def availability_periods(spark: SparkSession, root: str) -> DataFrame:
     return availability.availability_periods(_lake(spark, root).store_listings)
 
 
-def store_coverage_weekly_load(spark: SparkSession, root: str, scope: Scope = SCOPE, out: str | None = None) -> DataFrame:
+@dated
+def store_coverage_weekly_load(spark: SparkSession, root: str, scope: Scope, out: str | None = None) -> DataFrame:
     """Weekly store coverage, loaded as history plus current tables."""
     out = _refresh(spark, root, "store_coverage", scope, out).store_coverage()
     return _cols(out, ("week_id", "mdl_num_model_r3", "cnt_country_code", "count_stores"))
 
 
-def approx_store_coverage(spark: SparkSession, root: str, scope: Scope = SCOPE) -> DataFrame:
+@dated
+def approx_store_coverage(spark: SparkSession, root: str, scope: Scope) -> DataFrame:
     """Store coverage per model, country and week with a distinct-count sketch."""
     lk = _lake(spark, root)
     return availability.approx_store_coverage(lk.store_listings, lk.store_units, lk.sku_master, scope)
@@ -177,28 +195,33 @@ def approx_store_coverage(spark: SparkSession, root: str, scope: Scope = SCOPE)
 # -- web --------------------------------------------------------------------------
 
 
-def ga_sessions_ingest(spark: SparkSession, root: str, scope: Scope = SCOPE, out: str | None = None) -> DataFrame:
+@dated
+def ga_sessions_ingest(spark: SparkSession, root: str, scope: Scope, out: str | None = None) -> DataFrame:
     """First load of the day-marked session table."""
     return _cols(_refresh(spark, root, "ga_sessions", scope, out).ga_sessions(), web.FEED_COLUMNS)
 
 
-def web_events_ingest(spark: SparkSession, root: str, scope: Scope = SCOPE, out: str | None = None) -> DataFrame:
+@dated
+def web_events_ingest(spark: SparkSession, root: str, scope: Scope, out: str | None = None) -> DataFrame:
     """First load of the day-marked event table."""
     return _cols(_refresh(spark, root, "web_events", scope, out).web_events(), web.FEED_COLUMNS)
 
 
-def visit_consolidation_ingest(spark: SparkSession, root: str, scope: Scope = SCOPE, out: str | None = None) -> DataFrame:
+@dated
+def visit_consolidation_ingest(spark: SparkSession, root: str, scope: Scope, out: str | None = None) -> DataFrame:
     """Both web feeds merged per product, visit, transaction, country and day, with flags."""
     run = _refresh(spark, root, "visits", scope, out)
     return _cols(run.visits(run.ga_sessions(), run.web_events()), web.VISIT_COLUMNS)
 
 
-def web_funnel_weekly_load(spark: SparkSession, root: str, scope: Scope = SCOPE, out: str | None = None) -> DataFrame:
+@dated
+def web_funnel_weekly_load(spark: SparkSession, root: str, scope: Scope, out: str | None = None) -> DataFrame:
     """Weekly views and purchases per model and country, loaded as history plus current."""
     return _cols(_refresh(spark, root, "web_funnel", scope, out).web_funnel(), web.FUNNEL_COLUMNS)
 
 
-def approx_weekly_unique_visitors(spark: SparkSession, root: str, scope: Scope = SCOPE) -> DataFrame:
+@dated
+def approx_weekly_unique_visitors(spark: SparkSession, root: str, scope: Scope) -> DataFrame:
     """Approximate distinct product-page visitors per model and week over both feeds."""
     lk = _lake(spark, root)
     return web.approx_weekly_unique_visitors(lk.web_sessions, lk.web_events, scope)
@@ -212,32 +235,38 @@ def web_events_late_rows(spark: SparkSession, root: str) -> DataFrame:
 # -- marts and refreshes ------------------------------------------------------------
 
 
-def digital_performance_load(spark: SparkSession, root: str, scope: Scope = SCOPE, out: str | None = None) -> DataFrame:
+@dated
+def digital_performance_load(spark: SparkSession, root: str, scope: Scope, out: str | None = None) -> DataFrame:
     """Weekly online sales with the web funnel of the same key, loaded as history plus current."""
     return _cols(_refresh(spark, root, "digital", scope, out).digital_performance(), marts.DIGITAL_COLUMNS)
 
 
-def lifestage_weeks_load(spark: SparkSession, root: str, scope: Scope = SCOPE, out: str | None = None) -> DataFrame:
+@dated
+def lifestage_weeks_load(spark: SparkSession, root: str, scope: Scope, out: str | None = None) -> DataFrame:
     """Life stage 1 span of weeks per model, rebuilt as a table."""
     return _refresh(spark, root, "lifestage_weeks", scope, out).lifestage_weeks()
 
 
-def offline_enrichment_load(spark: SparkSession, root: str, scope: Scope = SCOPE, out: str | None = None) -> DataFrame:
+@dated
+def offline_enrichment_load(spark: SparkSession, root: str, scope: Scope, out: str | None = None) -> DataFrame:
     """Weekly physical sales with hierarchy, reviews, store count and CO2, loaded as history plus current."""
     return _cols(_refresh(spark, root, "enrichment", scope, out).offline_enrichment(), marts.ENRICHED_COLUMNS)
 
 
-def dashboard_weekly_refresh(spark: SparkSession, root: str, scope: Scope = SCOPE, out: str | None = None) -> DataFrame:
+@dated
+def dashboard_weekly_refresh(spark: SparkSession, root: str, scope: Scope, out: str | None = None) -> DataFrame:
     """The scheduled run: every load in order, up to the dashboard table."""
     return _cols(_refresh(spark, root, "weekly", scope, out).run(), marts.DASHBOARD_COLUMNS)
 
 
-def dashboard_full_refresh(spark: SparkSession, root: str, scope: Scope = SCOPE, out: str | None = None) -> DataFrame:
+@dated
+def dashboard_full_refresh(spark: SparkSession, root: str, scope: Scope, out: str | None = None) -> DataFrame:
     """Rebuild of every table from the sources, ignoring stored marks."""
     return _cols(_refresh(spark, root, "full", scope, out, full=True).run(), marts.DASHBOARD_COLUMNS)
 
 
-def incremental_vs_full_dashboard(spark: SparkSession, root: str, scope: Scope = SCOPE, runs: int = 6) -> DataFrame:
+@dated
+def incremental_vs_full_dashboard(spark: SparkSession, root: str, scope: Scope, runs: int = 6) -> DataFrame:
     """Per week, how the dashboard that ``runs`` successive weekly runs leave differs from a full refresh."""
     out = new_run_folder(spark, "compared")
     days = [scope.as_of - dt.timedelta(days=7 * n) for n in reversed(range(runs))]
@@ -246,7 +275,8 @@ def incremental_vs_full_dashboard(spark: SparkSession, root: str, scope: Scope =
     return range_reports.dashboard_differences(weekly, Refresh(spark, _lake(spark, root), f"{out}/full", scope, full_refresh=True).run())
 
 
-def dashboard_quality_tests(spark: SparkSession, root: str, scope: Scope = SCOPE) -> DataFrame:
+@dated
+def dashboard_quality_tests(spark: SparkSession, root: str, scope: Scope) -> DataFrame:
     """Build the dashboard, then report every row failing one of its data tests."""
     return quality.dashboard_test_failures(dashboard_weekly_refresh(spark, root, scope))
 
@@ -282,37 +312,43 @@ class _Kpis:
         return dimensions.review_summary(self.lake.reviews, self.scope)
 
 
-def kpi_exit_rate(spark: SparkSession, root: str, scope: Scope = SCOPE) -> DataFrame:
+@dated
+def kpi_exit_rate(spark: SparkSession, root: str, scope: Scope) -> DataFrame:
     """Per model, physical units sold per store-week in its life stage 1 span."""
     k = _Kpis(spark, root, scope)
     return scoring.kpi_exit_rate(k.offline, k.stores, k.lifestage)
 
 
-def kpi_turnover_per_store(spark: SparkSession, root: str, scope: Scope = SCOPE) -> DataFrame:
+@dated
+def kpi_turnover_per_store(spark: SparkSession, root: str, scope: Scope) -> DataFrame:
     """Per model, euro physical turnover per store-week in its life stage 1 span."""
     k = _Kpis(spark, root, scope)
     return scoring.kpi_turnover_per_store(k.offline, k.stores, k.lifestage)
 
 
-def kpi_rating(spark: SparkSession, root: str, scope: Scope = SCOPE) -> DataFrame:
+@dated
+def kpi_rating(spark: SparkSession, root: str, scope: Scope) -> DataFrame:
     """Per model, the rating averaged across countries weighted by review counts."""
     return scoring.kpi_rating(review_summary(spark, root, scope))
 
 
-def kpi_sustainability(spark: SparkSession, root: str, scope: Scope = SCOPE) -> DataFrame:
+@dated
+def kpi_sustainability(spark: SparkSession, root: str, scope: Scope) -> DataFrame:
     """Per model, digital plus physical euro margin per kilogram of CO2 of the units sold."""
     k = _Kpis(spark, root, scope)
     return scoring.kpi_sustainability(k.offline, k.online(), k.co2())
 
 
-def kpi_conversion(spark: SparkSession, root: str, scope: Scope = SCOPE) -> DataFrame:
+@dated
+def kpi_conversion(spark: SparkSession, root: str, scope: Scope) -> DataFrame:
     """Per model, web purchases over product page views."""
     lk = _lake(spark, root)
     visits = web.consolidate_visits(web.both_feeds(lk.web_sessions, lk.web_events, scope), scope)
     return scoring.kpi_conversion(web.weekly_funnel(visits))
 
 
-def model_kpis(spark: SparkSession, root: str, scope: Scope = SCOPE) -> DataFrame:
+@dated
+def model_kpis(spark: SparkSession, root: str, scope: Scope) -> DataFrame:
     """The five KPIs per model, written once to a table (ranking reads it per KPI)."""
     k = _Kpis(spark, root, scope)
     sales_kpis = scoring.sales_kpis(k.offline, k.stores, k.lifestage, k.online(), k.co2())
@@ -320,23 +356,27 @@ def model_kpis(spark: SparkSession, root: str, scope: Scope = SCOPE) -> DataFram
     return rebuild_table(table, f"{new_run_folder(spark, 'kpis')}/model_kpis", ("mdl_num_model_r3",))
 
 
-def kpi_percentile_scores(spark: SparkSession, root: str, scope: Scope = SCOPE) -> DataFrame:
+@dated
+def kpi_percentile_scores(spark: SparkSession, root: str, scope: Scope) -> DataFrame:
     """Per model, each KPI as a 0-10 percentile score."""
     return scoring.scores_from_kpis(model_kpis(spark, root, scope))
 
 
-def product_global_score(spark: SparkSession, root: str, scope: Scope = SCOPE) -> DataFrame:
+@dated
+def product_global_score(spark: SparkSession, root: str, scope: Scope) -> DataFrame:
     """Per model, the economic, client, sustainability and digital parts and the weighted global score."""
     return scoring.global_score(kpi_percentile_scores(spark, root, scope))
 
 
-def country_exit_rate_scores(spark: SparkSession, root: str, scope: Scope = SCOPE) -> DataFrame:
+@dated
+def country_exit_rate_scores(spark: SparkSession, root: str, scope: Scope) -> DataFrame:
     """Exit rate per model and country, scored among the models of the country."""
     k = _Kpis(spark, root, scope)
     return scoring.country_exit_rate_scores(k.offline, k.stores, k.lifestage)
 
 
-def department_product_scores(spark: SparkSession, root: str, scope: Scope = SCOPE) -> DataFrame:
+@dated
+def department_product_scores(spark: SparkSession, root: str, scope: Scope) -> DataFrame:
     """Every model scored 0-10 and ranked among the models of its department."""
     return scoring.department_scores(model_kpis(spark, root, scope), product_hierarchy(spark, root))
 
@@ -369,7 +409,8 @@ def score_selection(
     return scoring.score_dashboard_kpis(kpis)
 
 
-def product_scoring_run(spark: SparkSession, root: str, scope: Scope = SCOPE, out: str | None = None, **selection) -> DataFrame:
+@dated
+def product_scoring_run(spark: SparkSession, root: str, scope: Scope, out: str | None = None, **selection) -> DataFrame:
     """Bring the dashboard table up to date, then score the user's selection from
     it (:func:`score_selection` has the ways to select; by default all models)."""
     out = out or new_run_folder(spark, "scoring")
@@ -377,7 +418,8 @@ def product_scoring_run(spark: SparkSession, root: str, scope: Scope = SCOPE, ou
     return score_selection(spark, out, **selection)
 
 
-def product_segment_clustering(spark: SparkSession, root: str, scope: Scope = SCOPE) -> DataFrame:
+@dated
+def product_segment_clustering(spark: SparkSession, root: str, scope: Scope) -> DataFrame:
     """Models grouped into keep, improve, rethink and remove segments by their scores."""
     return scoring.product_segments(product_global_score(spark, root, scope))
 
@@ -433,7 +475,8 @@ def repeated_lines_report(spark: SparkSession, root: str) -> DataFrame:
 # -- upkeep ---------------------------------------------------------------------------------
 
 
-def till_lines_validated_read(spark: SparkSession, root: str, scope: Scope = SCOPE) -> DataFrame:
+@dated
+def till_lines_validated_read(spark: SparkSession, root: str, scope: Scope) -> DataFrame:
     """Till lines checked against their schema and rules; clean and quarantined rows are written."""
     lk = _lake(spark, root)
     out = new_run_folder(spark, "validated")
@@ -468,67 +511,78 @@ def _offline(spark: SparkSession, root: str, scope: Scope) -> DataFrame:
     )
 
 
-def category_sales_rollup(spark: SparkSession, root: str, scope: Scope = SCOPE) -> DataFrame:
+@dated
+def category_sales_rollup(spark: SparkSession, root: str, scope: Scope) -> DataFrame:
     """Monthly euro physical turnover and units per universe, department and country."""
     return reports.category_sales_rollup(_offline(spark, root, scope), _lake(spark, root).sku_master)
 
 
-def top_models_by_country(spark: SparkSession, root: str, scope: Scope = SCOPE) -> DataFrame:
+@dated
+def top_models_by_country(spark: SparkSession, root: str, scope: Scope) -> DataFrame:
     """The ten models with the highest euro physical turnover per country over 52 weeks."""
     return reports.top_models_by_country(_offline(spark, root, scope), scope)
 
 
-def eco_turnover_share(spark: SparkSession, root: str, scope: Scope = SCOPE) -> DataFrame:
+@dated
+def eco_turnover_share(spark: SparkSession, root: str, scope: Scope) -> DataFrame:
     """Share of euro physical turnover made by eco-designed models per country and year."""
     return reports.eco_turnover_share(_offline(spark, root, scope), co2_weekly_impact(spark, root))
 
 
-def channel_mix_weekly(spark: SparkSession, root: str, scope: Scope = SCOPE) -> DataFrame:
+@dated
+def channel_mix_weekly(spark: SparkSession, root: str, scope: Scope) -> DataFrame:
     """Units per sales channel, country and week, with each channel's share."""
     lk = _lake(spark, root)
     return reports.channel_mix_weekly(lk.till_lines, lk.delivery_lines, lk.countries, scope)
 
 
-def listed_not_sold(spark: SparkSession, root: str, scope: Scope = SCOPE) -> DataFrame:
+@dated
+def listed_not_sold(spark: SparkSession, root: str, scope: Scope) -> DataFrame:
     """Store, model and week listed without a till sale of the model."""
     lk = _lake(spark, root)
     return reports.listed_not_sold(lk.store_listings, lk.store_units, lk.sku_master, lk.till_lines, scope)
 
 
-def sold_without_listing(spark: SparkSession, root: str, scope: Scope = SCOPE) -> DataFrame:
+@dated
+def sold_without_listing(spark: SparkSession, root: str, scope: Scope) -> DataFrame:
     """Till sales on days the store listed no SKU of the model, per store and model."""
     lk = _lake(spark, root)
     return reports.sold_without_listing(lk.till_lines, lk.store_units, lk.sku_master, lk.store_listings, scope)
 
 
-def price_dispersion_by_model(spark: SparkSession, root: str, scope: Scope = SCOPE) -> DataFrame:
+@dated
+def price_dispersion_by_model(spark: SparkSession, root: str, scope: Scope) -> DataFrame:
     """Spread of euro unit prices per model and country across till sale lines."""
     lk = _lake(spark, root)
     sold = _sold_lines(spark, root, scope, "sku_idr_sku", "cnt_idr_country", "f_qty_item")
     return reports.price_dispersion_by_model(sold, lk.sku_master, lk.countries, scope)
 
 
-def approx_unit_price_quantiles(spark: SparkSession, root: str, scope: Scope = SCOPE) -> DataFrame:
+@dated
+def approx_unit_price_quantiles(spark: SparkSession, root: str, scope: Scope) -> DataFrame:
     """Approximate median and 90th percentile euro unit price per model."""
     sold = _sold_lines(spark, root, scope, "sku_idr_sku")
     return reports.approx_unit_price_quantiles(sold, _lake(spark, root).sku_master)
 
 
-def range_reduction_progress(spark: SparkSession, root: str, scope: Scope = SCOPE) -> DataFrame:
+@dated
+def range_reduction_progress(spark: SparkSession, root: str, scope: Scope) -> DataFrame:
     """Models and super-models that stores list per country and year, compared with the first year."""
     lk = _lake(spark, root)
     coverage = availability.store_coverage_weekly(lk.store_listings, lk.store_units, lk.sku_master, scope)
     return reports.range_reduction_progress(coverage, lk.sku_master, scope)
 
 
-def range_tail_models(spark: SparkSession, root: str, scope: Scope = SCOPE) -> DataFrame:
+@dated
+def range_tail_models(spark: SparkSession, root: str, scope: Scope) -> DataFrame:
     """Per country, the least-selling models that together make only 3% of a year's turnover."""
     k = _Kpis(spark, root, scope)
     turnover = range_reports.yearly_model_turnover(k.offline, k.online(), scope)
     return range_reports.range_tail_models(rebuild_table(turnover, f"{new_run_folder(spark, 'range_tail')}/turnover"))
 
 
-def store_listing_opportunities(spark: SparkSession, root: str, scope: Scope = SCOPE) -> DataFrame:
+@dated
+def store_listing_opportunities(spark: SparkSession, root: str, scope: Scope) -> DataFrame:
     """For each open store, the ten best active models of its country that it does not list."""
     k = _Kpis(spark, root, scope)
     folder = new_run_folder(spark, "opportunities")
@@ -536,7 +590,8 @@ def store_listing_opportunities(spark: SparkSession, root: str, scope: Scope = S
     return range_reports.store_listing_opportunities(scores, k.lifestage, k.lake.store_listings, k.lake.store_units, k.lake.sku_master, scope)
 
 
-def late_sales_missed_by_history(spark: SparkSession, root: str, scope: Scope = SCOPE) -> DataFrame:
+@dated
+def late_sales_missed_by_history(spark: SparkSession, root: str, scope: Scope) -> DataFrame:
     """Till sales per closed week and country that landed after the week was frozen."""
     lk = _lake(spark, root)
     return range_reports.late_sales_missed_by_history(lk.till_lines, lk.sku_master, lk.countries, lk.fx_rates, scope)
@@ -547,12 +602,14 @@ def review_monthly_trend(spark: SparkSession, root: str) -> DataFrame:
     return reports.review_monthly_trend(_lake(spark, root).reviews)
 
 
-def lifestage_active_models_weekly(spark: SparkSession, root: str, scope: Scope = SCOPE) -> DataFrame:
+@dated
+def lifestage_active_models_weekly(spark: SparkSession, root: str, scope: Scope) -> DataFrame:
     """Models in life stage 1 per sales organisation and week."""
     return reports.lifestage_active_models_weekly(lifestage_intervals(spark, root, scope), last_week=iso_week_text(scope.as_of))
 
 
-def store_weekly_turnover(spark: SparkSession, root: str, scope: Scope = SCOPE) -> DataFrame:
+@dated
+def store_weekly_turnover(spark: SparkSession, root: str, scope: Scope) -> DataFrame:
     """Euro turnover, units, lines and distinct models per store and week."""
     sold = _sold_lines(spark, root, scope, "but_idr_business_unit", "sku_idr_sku", "the_date_transaction", "f_qty_item")
     return reports.store_weekly_turnover(sold, _lake(spark, root).sku_master, scope)
@@ -564,7 +621,8 @@ def returns_rate_by_model(spark: SparkSession, root: str) -> DataFrame:
     return reports.returns_rate_by_model(lk.till_lines, lk.sku_master)
 
 
-def conversion_by_country_week(spark: SparkSession, root: str, scope: Scope = SCOPE) -> DataFrame:
+@dated
+def conversion_by_country_week(spark: SparkSession, root: str, scope: Scope) -> DataFrame:
     """Weekly web conversion per country across all models."""
     lk = _lake(spark, root)
     visits = web.consolidate_visits(web.both_feeds(lk.web_sessions, lk.web_events, scope), scope)
@@ -582,7 +640,8 @@ def web_events_stream_funnel(spark: SparkSession, root: str, out: str | None = N
     return feeds.stream_web_funnel(spark, f"{root}/web_events.parquet", out or new_run_folder(spark, "stream_funnel"))
 
 
-def ga_sessions_stream_flatten(spark: SparkSession, root: str, scope: Scope = SCOPE, out: str | None = None) -> DataFrame:
+@dated
+def ga_sessions_stream_flatten(spark: SparkSession, root: str, scope: Scope, out: str | None = None) -> DataFrame:
     """Sessions flattened to product view and purchase rows as they land."""
     from assortment.streaming import feeds
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 from dataclasses import dataclass, field, replace
 
 
@@ -58,6 +59,19 @@ class Scope:
         return replace(self, as_of=as_of, run_ts=ts)
 
 
+#: Environment variable with a date (YYYY-MM-DD) that jobs are run for instead of today, to look back or repeat a run.
+RUN_DATE = "ASSORTMENT_RUN_DATE"
+
+
+def current_scope() -> Scope:
+    """The scope of a run today, or on the day that ``ASSORTMENT_RUN_DATE`` names, with a calendar up to it."""
+    named = os.environ.get(RUN_DATE)
+    if not named:
+        return Scope()
+    day = dt.date.fromisoformat(named)
+    return Scope(as_of=day, calendar_last=day)
+
+
 def iso_week_text(day: dt.date) -> str:
     """ISO week of a Python date as zero-padded ``YYYYWW``."""
     year, week, _ = day.isocalendar()

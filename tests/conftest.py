@@ -1,8 +1,13 @@
 import os
 
 import pytest
+from dates import RUN_DAY
 from pyspark.sql import SparkSession
 
+from assortment.scope import RUN_DATE
+
+os.environ[RUN_DATE] = RUN_DAY.isoformat()
+
 
 @pytest.fixture(scope="session")
 def data_dir() -> str:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from assortment.functions import digits_to_bigint, iso_week_id
 from assortment.operators import web
 from assortment.plans import jobs
-from assortment.plans.jobs import SCOPE as PUBLISHED
+from dates import PUBLISHED
 
 
 def _within(approx: int, exact: int, rel: float = 0.05, exact_below: int = 20) -> bool:

@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from assortment.functions import digits_to_bigint, iso_week_id, utc_date, week_monday
 from assortment.operators import availability, currency, dimensions, identity, quality, sales, scoring, web
-from assortment.plans.jobs import SCOPE as PUBLISHED
+from dates import PUBLISHED
 from assortment.scope import Scope
 
 UTC = dt.timezone.utc

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from assortment.plans import incremental, jobs
 from assortment.plans.incremental import BATCH_COLUMN, Batch, WeeklyTable, load_weekly, read_weekly, replaced_batches, stored_batches, weekly_statistics
-from assortment.plans.jobs import SCOPE as PUBLISHED
+from dates import PUBLISHED
 from assortment.plans.refresh import Refresh
 from assortment.plans.statistics import column_profile
 from assortment.scope import iso_week_text

@@ -9,7 +9,7 @@ def _plan(df) -> str:
 
 def test_store_coverage_has_no_nested_loop_join(spark, data_dir):
     from assortment.operators import availability
-    from assortment.plans.jobs import SCOPE as PUBLISHED
+    from dates import PUBLISHED
     from assortment.sources.lake import Lake
 
     lake = Lake(spark, f"{data_dir}/sf0.001")

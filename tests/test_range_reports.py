@@ -1,7 +1,7 @@
 """Reports on the size of the range, against counts done by hand."""
 
 from assortment.operators.reports import range_reduction_progress
-from assortment.plans.jobs import SCOPE as PUBLISHED
+from dates import PUBLISHED
 
 
 def test_range_is_compared_over_the_same_weeks_of_each_year(spark):

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from assortment.operators import range_reports, scoring
 from assortment.operators.ranking import running_totals
 from assortment.plans import jobs
-from assortment.plans.jobs import SCOPE as PUBLISHED
+from assortment.scope import RUN_DATE, iso_week_text
+from dates import PUBLISHED
 
 UTC = dt.timezone.utc
 
@@ -119,3 +120,17 @@ def test_scores_follow_the_selection_and_read_stored_sums_alone(spark, tmp_path)
     assert turnover(countries=["DE"]) == {1: (4.0, 0.0), 2: (6.0, 5.0), 3: (6.0, 5.0)}
     assert turnover(countries=["FR"], models=[1, 3], last_week="202401") == {1: (0.5, 0.0), 3: (1.5, 10.0)}
     assert set(turnover(hierarchy={"sector_purch_label": ["y"]})) == {3}
+
+
+def test_jobs_cover_sales_of_today_by_default(spark, data_dir, tmp_path, monkeypatch):
+    """A made-up sale of this moment, beside the given tables."""
+    monkeypatch.delenv(RUN_DATE)
+    root = f"{data_dir}/sf0.001"
+    for name in ("countries", "sku_master"):
+        spark.read.parquet(f"{root}/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
+    now = dt.datetime.now(UTC)
+    spark.read.parquet(f"{root}/fx_rates.parquet").limit(0).write.parquet(f"{tmp_path}/fx_rates.parquet")
+    line = spark.read.parquet(f"{root}/till_lines.parquet").where("the_to_type = 'offline' and cur_idr_currency is not null").join(
+        spark.read.parquet(f"{root}/countries.parquet").where("cnt_country_code = 'FR'"), ["cnt_idr_country", "cur_idr_currency"], "left_semi").limit(1)
+    line.withColumns({"the_date_transaction": F.lit(now), "year": F.lit(now.year)}).write.parquet(f"{tmp_path}/till_lines.parquet")
+    assert [r["week_id"] for r in jobs.till_sales_weekly(spark, str(tmp_path)).collect()] == [iso_week_text(now.date())]

@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from assortment.operators import web
-from assortment.plans.jobs import SCOPE as PUBLISHED
+from dates import PUBLISHED
 from assortment.streaming import feeds
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from assortment.plans import upkeep
 from assortment.plans.incremental import sync_columns
-from assortment.plans.jobs import SCOPE as PUBLISHED
+from dates import PUBLISHED
 from assortment.sources.lake import Lake
 
 UTC = dt.timezone.utc
