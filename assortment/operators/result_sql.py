@@ -881,7 +881,67 @@ JOIN life l ON l.mdl_num_model_r3 = e.mdl_num_model_r3
 LEFT JOIN dig d ON d.productSKU = e.mdl_num_model_r3 AND d.week_id = e.week_id AND d.country = e.cnt_country_code
 """
 
+RANGE_TAIL_MODELS = f"""
+WITH offline AS ({OFFLINE_SALES_WEEKLY_LOAD}), online AS ({ONLINE_SALES_WEEKLY_LOAD}),
+models AS (
+    SELECT cnt_country_code, mdl_num_model_r3, coalesce(sum(eur), 0) AS turnover_eur
+    FROM (
+        SELECT cnt_country_code, mdl_num_model_r3, week_id, ca_offline AS eur FROM offline
+        UNION ALL SELECT cnt_country_code, mdl_num_model_r3, week_id, ca_digital FROM online
+    ) WHERE week_id BETWEEN '202327' AND '202426' GROUP BY ALL
+),
+ordered AS (
+    SELECT *, row_number() OVER w AS position, sum(turnover_eur) OVER (w ROWS UNBOUNDED PRECEDING) AS running_eur,
+           count(*) OVER (PARTITION BY cnt_country_code) AS country_models, sum(turnover_eur) OVER (PARTITION BY cnt_country_code) AS country_turnover_eur
+    FROM models WINDOW w AS (PARTITION BY cnt_country_code ORDER BY turnover_eur, mdl_num_model_r3)
+)
+SELECT cnt_country_code, mdl_num_model_r3, position, turnover_eur, running_eur, country_models, country_turnover_eur
+FROM ordered WHERE country_turnover_eur > 0 AND running_eur * 100 <= country_turnover_eur * 3
+"""
+
+LATE_SALES_MISSED_BY_HISTORY = f"""
+WITH converted AS ({CURRENCY_CONVERSION_LINES}),
+sold AS (
+    SELECT t.tdt_num_line, c.cnt_country_code, {_utc_date("t.the_date_transaction")} AS day, min(t.tdt_upd_date) AS landed
+    FROM till_lines t JOIN countries c USING (cnt_idr_country) JOIN sku_master USING (sku_idr_sku)
+    WHERE t.the_to_type = 'offline' AND c.cnt_country_code IN {SCOPE_CODES} AND {_utc_date("t.the_date_transaction")} BETWEEN {START} AND {AS_OF}
+    GROUP BY ALL
+),
+lines AS (
+    SELECT {_week("day")} AS week_id, cnt_country_code, turnover_eur,
+           coalesce(landed AT TIME ZONE 'UTC' > date_trunc('week', day) + INTERVAL 41 DAY + INTERVAL 6 HOUR, false) AS missed
+    FROM sold JOIN converted USING (tdt_num_line)
+)
+SELECT week_id, cnt_country_code, count(*) AS lines, count(*) FILTER (missed) AS missed_lines, sum(turnover_eur) AS turnover_eur,
+       coalesce(sum(turnover_eur) FILTER (missed), 0) AS missed_turnover_eur, count(*) FILTER (missed) / count(*) AS missed_share
+FROM lines WHERE week_id < {CUTOFF_WEEK} GROUP BY ALL
+"""
+
+STORE_LISTING_OPPORTUNITIES = f"""
+WITH scores AS ({COUNTRY_EXIT_RATE_SCORES}), spans AS ({LIFESTAGE_WEEKS_LOAD}),
+periods AS (
+    SELECT site_id, ltrim(article_id, '0') AS article, unnest(availability_period) AS p FROM store_listings
+),
+listed AS (
+    SELECT DISTINCT site_id, s.mdl_num_model_r3
+    FROM periods JOIN sku_master s ON CAST(s.sku_num_sku_r3 AS VARCHAR) = article
+    WHERE {_utc_date("p.availability_starts")} <= {_utc_date("p.availability_ends")}
+      AND {_utc_date("p.availability_starts")} <= DATE '2024-06-30' AND {_utc_date("p.availability_ends")} >= DATE '2024-06-24'
+),
+ranked AS (
+    SELECT u.but_idr_business_unit, s.mdl_num_model_r3, s.exit_rate, s.score,
+           row_number() OVER (PARTITION BY u.but_idr_business_unit ORDER BY s.exit_rate DESC, s.mdl_num_model_r3) AS rank
+    FROM store_units u JOIN scores s USING (cnt_country_code) JOIN spans l USING (mdl_num_model_r3)
+    WHERE u.but_num_typ_but = 7 AND u.but_closed = 0 AND s.exit_rate IS NOT NULL AND '202426' BETWEEN l.week_start AND l.week_end
+      AND NOT EXISTS (SELECT 1 FROM listed x WHERE x.site_id = u.but_num_business_unit AND x.mdl_num_model_r3 = s.mdl_num_model_r3)
+)
+SELECT but_idr_business_unit, CAST(rank AS INTEGER) AS rank, mdl_num_model_r3, exit_rate, score FROM ranked WHERE rank <= 10
+"""
+
 RETURNED_BY_NAME = {
+    "range_tail_models": RANGE_TAIL_MODELS,
+    "late_sales_missed_by_history": LATE_SALES_MISSED_BY_HISTORY,
+    "store_listing_opportunities": STORE_LISTING_OPPORTUNITIES,
     "euro_rates": EURO_RATES,
     "sku_label_fallback": SKU_LABEL_FALLBACK,
     "product_hierarchy": PRODUCT_HIERARCHY,
