@@ -27,7 +27,6 @@ from assortment.plans.incremental import (
     append_new_batches,
     append_new_days,
     load_weekly,
-    read_weekly,
     rebuild_table,
     since_date,
 )
@@ -146,7 +145,8 @@ class Refresh:
         def build(mark):
             o = offline if mark is None else offline.where(F.col("week_id") > mark)
             s = stores if mark is None else stores.where(F.col("week_id") > mark)
-            return marts.enrich_offline_sales(o, self.hierarchy(), self.reviews(), s, self.co2())
+            rows = marts.enrich_offline_sales(o, self.hierarchy(), self.reviews(), s, self.co2())
+            return rows.withColumn("_processing_time", F.lit(self.scope.run_ts).cast("timestamp"))
 
         return load_weekly(self.spark, self.table("offline_enrichment"), build, self.scope, self.full_refresh,
                            ("mdl_num_model_r3",))
@@ -189,8 +189,4 @@ def run_full_refresh(spark: SparkSession, lake_root: str, out: str, scope: Scope
     return Refresh(spark, Lake(spark, lake_root), out, scope or Scope(), full_refresh=True).run()
 
 
-def read_dashboard(spark: SparkSession, out: str, schema) -> DataFrame:
-    return read_weekly(spark, WeeklyTable(out, "dashboard"), schema)
-
-
-__all__ = ["Refresh", "read_dashboard", "run_full_refresh", "run_weekly_refresh"]
+__all__ = ["Refresh", "run_full_refresh", "run_weekly_refresh"]
