@@ -63,16 +63,21 @@ def fingerprint(paths: set[str] | frozenset[str]) -> str:
     return sha256("\n".join(sorted(paths)).encode()).hexdigest()
 
 
-_KNOWN = frozenset().union(*(x.paths for x in LAYOUTS))
 _BY_FINGERPRINT = {fingerprint(x.paths): x for x in LAYOUTS}
 
 
+def known_layout(paths: set[str]) -> Layout | None:
+    """The layout with most fields among those that `paths` hold in full; of equal ones the first."""
+    fits = [x for mark, x in _BY_FINGERPRINT.items() if fingerprint(x.paths & paths) == mark]
+    return max(fits, key=lambda x: len(x.paths), default=None)
+
+
 def canonical_turns(records: DataFrame, key: str) -> DataFrame:
     """`key`, `turn`, `role` and `text`, a row for each turn of `records`, whichever known layout they have.
 
-    Fields that no layout knows are ignored. Raises ValueError for an unknown layout.
+    Further fields are ignored, such as a `prompt` beside `messages`. Raises ValueError for an unknown layout.
     """
-    layout = _BY_FINGERPRINT.get(fingerprint(field_paths(records.schema) & _KNOWN - {key}))
+    layout = known_layout(field_paths(records.schema) - {key})
     if layout is None:
         raise ValueError(f"no known chat layout: {records.schema.simpleString()}")
     if layout.turns is None:

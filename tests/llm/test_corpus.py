@@ -298,3 +298,13 @@ def test_main_text_in_any_language_and_without_comments():
         assert main_text(f"<div><p>{english}</p></div><div class='{name}'><p>{english} No.</p></div>") == english, name
     for name in ("content with-comments", "with-sidebar", "share-price", "mill-policy"):
         assert main_text(f"<div class='{name}'><p>{english}</p></div>") == english, name
+
+
+def test_fields_of_other_layouts_beside_messages_change_nothing(spark):
+    """Made-up chats in a common layout that repeats the first turn as `prompt`."""
+    said = "messages array<struct<role string, content string, name string>>"
+    rows = [(1, [("user", "Hello", None), ("assistant", "Hi", "x")]), (2, None), (3, [])]
+    plain = spark.createDataFrame(rows, f"conv_id long, {said}")
+    wider = spark.createDataFrame([(i, m, "Hello", "text") for i, m in rows], f"conv_id long, {said}, prompt string, input string")
+    expected = [(1, 0, "user", "Hello"), (1, 1, "assistant", "Hi")]
+    assert [sorted(tuple(r) for r in canonical_turns(t, "conv_id").collect()) for t in (plain, wider)] == [expected, expected]
