@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from dataclasses import replace
 from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,6 +57,8 @@ def dated(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
 
 
 def _refresh(spark: SparkSession, root: str, label: str, scope: Scope, out: str | None = None, full: bool = False) -> Refresh:
+    if out is not None and scope == current_scope():  # runs of a named day that follow each other need stamps that grow
+        scope = replace(scope, run_ts=dt.datetime.now(dt.timezone.utc))
     return Refresh(spark, _lake(spark, root), out or new_run_folder(spark, label), scope, full)
 
 

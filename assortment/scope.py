@@ -69,7 +69,7 @@ def current_scope() -> Scope:
     if not named:
         return Scope()
     day = dt.date.fromisoformat(named)
-    return Scope(as_of=day, calendar_last=day)
+    return Scope(calendar_last=day).with_as_of(day)
 
 
 def iso_week_text(day: dt.date) -> str:
