@@ -30,18 +30,17 @@ def model_category(sku: DataFrame) -> DataFrame:
     )
 
 
+def with_category(rows: DataFrame, sku: DataFrame) -> DataFrame:
+    """``rows`` with the universe and department of their model. A model outside the
+    supply tree gets ``UNKNOWN``; labels that the tree lacks stay NULL."""
+    known = model_category(sku).withColumn("_in_tree", F.lit(True))
+    labels = {c: F.when(F.col("_in_tree"), F.col(c)).otherwise(F.lit(UNKNOWN)) for c in ("unv_label", "dpt_label")}
+    return rows.join(known, "mdl_num_model_r3", "left").withColumns(labels).drop("_in_tree")
+
+
 def category_sales_rollup(offline: DataFrame, sku: DataFrame) -> DataFrame:
     """Monthly euro physical turnover and units per universe, department and country."""
-    cat = model_category(sku)
-    rows = offline.join(cat, "mdl_num_model_r3", "left").select(
-        month_text("day_week_start").alias("month"),
-        "cnt_country_code",
-        F.coalesce(F.col("unv_label"), F.lit(UNKNOWN)).alias("unv_label"),
-        F.coalesce(F.col("dpt_label"), F.lit(UNKNOWN)).alias("dpt_label"),
-        "ca_offline",
-        "qty_item_offline",
-        "mdl_num_model_r3",
-    )
+    rows = with_category(offline, sku).withColumn("month", month_text("day_week_start"))
     return rows.groupBy("month", "cnt_country_code", "unv_label", "dpt_label").agg(
         F.sum("ca_offline").cast("decimal(38,6)").alias("turnover_eur"),
         F.sum("qty_item_offline").cast("bigint").alias("units"),

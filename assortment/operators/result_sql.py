@@ -664,7 +664,8 @@ cat AS (
     FROM sku_master WHERE org_fa = 1 GROUP BY 1
 )
 SELECT strftime(o.day_week_start, '%Y-%m') AS month, o.cnt_country_code,
-       coalesce(cat.pair.u, 'UNKNOWN') AS unv_label, coalesce(cat.pair.d, 'UNKNOWN') AS dpt_label,
+       CASE WHEN cat.pair IS NULL THEN 'UNKNOWN' ELSE cat.pair.u END AS unv_label,
+       CASE WHEN cat.pair IS NULL THEN 'UNKNOWN' ELSE cat.pair.d END AS dpt_label,
        CAST(sum(o.ca_offline) AS DECIMAL(38,6)) AS turnover_eur, CAST(sum(o.qty_item_offline) AS BIGINT) AS units,
        count(DISTINCT o.mdl_num_model_r3) AS models
 FROM offline o LEFT JOIN cat USING (mdl_num_model_r3)
@@ -938,7 +939,161 @@ ranked AS (
 SELECT but_idr_business_unit, CAST(rank AS INTEGER) AS rank, mdl_num_model_r3, exit_rate, score FROM ranked WHERE rank <= 10
 """
 
+MODEL_DEPARTMENT_CTE = """
+trees AS (
+    SELECT mdl_num_model_r3, min({'un': unv_label IS NULL, 'u': unv_label, 'dn': dpt_label IS NULL, 'd': dpt_label}) AS pair
+    FROM sku_master WHERE org_fa = 1 GROUP BY 1
+)
+"""
+
+BOUGHT_INSTEAD = f"""
+WITH {VISITS_CTE},
+met AS (SELECT visitUniqueId, productSKU, max(has_product_view) AS v, max(has_product_purchase) AS p FROM visits GROUP BY 1, 2),
+passed AS (SELECT visitUniqueId, productSKU, count(*) OVER (PARTITION BY productSKU) AS n FROM met WHERE v = 1 AND p = 0)
+SELECT a.productSKU AS mdl_num_model_r3, b.productSKU AS instead_model, count(*) AS visits, a.n AS passed_over_visits, count(*) / a.n AS share
+FROM passed a JOIN met b ON a.visitUniqueId = b.visitUniqueId AND b.p = 1
+GROUP BY a.productSKU, b.productSKU, a.n
+"""
+
+LOW_NOTE_REVIEW_TERMS = f"""
+WITH {MODEL_DEPARTMENT_CTE},
+r AS (
+    SELECT v.id, v.note <= 2 AS low, CASE WHEN t.pair IS NULL THEN 'UNKNOWN' ELSE t.pair.d END AS dpt_label,
+           list_distinct(regexp_extract_all(lower(coalesce(title, '')), '[\\p{{L}}\\p{{M}}]+')
+                         || regexp_extract_all(lower(coalesce(body, '')), '[\\p{{L}}\\p{{M}}]+')) AS words
+    FROM (SELECT *, TRY_CAST(trim(product_code) AS BIGINT) AS model FROM reviews
+          WHERE note IS NOT NULL AND unpublished_at IS NULL AND regexp_full_match(trim(product_code), '[+-]?[0-9]+')) v
+    LEFT JOIN trees t ON t.mdl_num_model_r3 = v.model WHERE v.model IS NOT NULL
+),
+totals AS (SELECT dpt_label, count(*) AS n, count_if(low) AS n_low FROM r GROUP BY 1),
+w AS (SELECT dpt_label, word, count(*) AS reviews, CAST(count_if(low) AS BIGINT) AS low_reviews
+      FROM (SELECT dpt_label, low, unnest(words) AS word FROM r) GROUP BY 1, 2)
+SELECT w.*, (w.low_reviews / nullif(t.n_low, 0)) / (w.reviews / t.n) AS lift
+FROM w JOIN totals t ON t.dpt_label IS NOT DISTINCT FROM w.dpt_label
+"""
+
+STORE_DEPARTMENT_PERFORMANCE = f"""
+WITH {LISTING_DAYS_CTE}, {MODEL_DEPARTMENT_CTE}, eur AS ({CURRENCY_CONVERSION_LINES}),
+lines AS (SELECT DISTINCT tdt_num_line, but_idr_business_unit, sku_idr_sku, {_utc_date('the_date_transaction')} AS day
+          FROM till_lines WHERE the_to_type = 'offline'),
+sales AS (
+    SELECT l.but_idr_business_unit, s.mdl_num_model_r3, CAST(date_trunc('week', l.day) AS DATE) AS monday, sum(e.turnover_eur) AS eur
+    FROM lines l JOIN eur e USING (tdt_num_line) JOIN sku_master s USING (sku_idr_sku) GROUP BY 1, 2, 3
+),
+weeks AS (
+    SELECT l.*, coalesce(s.eur, 0) AS eur, avg(CAST(coalesce(s.eur, 0) AS DOUBLE)) OVER (PARTITION BY l.cnt_country_code, l.mdl_num_model_r3, l.monday) AS expected
+    FROM listing_weeks l LEFT JOIN sales s USING (but_idr_business_unit, mdl_num_model_r3, monday)
+    WHERE {_week('l.monday')} BETWEEN '202327' AND '202426'
+)
+SELECT w.but_idr_business_unit, CASE WHEN t.pair IS NULL THEN 'UNKNOWN' ELSE t.pair.d END AS dpt_label,
+       count(DISTINCT w.mdl_num_model_r3) AS listed_models, CAST(sum(w.eur) AS DECIMAL(38,6)) AS turnover_eur, sum(w.expected) AS expected_eur,
+       CAST(sum(w.eur) AS DOUBLE) / CASE WHEN round(sum(w.expected), 6) <> 0 THEN sum(w.expected) END AS performance
+FROM weeks w LEFT JOIN trees t USING (mdl_num_model_r3) GROUP BY 1, 2
+"""
+
+MODEL_RENEWAL_COMPARISON = f"""
+WITH life AS ({LIFESTAGE_WEEKS_LOAD}), offline AS ({OFFLINE_SALES_WEEKLY_LOAD}), online AS ({ONLINE_SALES_WEEKLY_LOAD}),
+m AS (
+    SELECT DISTINCT s.dsm_code, s.mdl_num_model_r3, l.day_week_start AS launch FROM sku_master s JOIN life l USING (mdl_num_model_r3)
+    WHERE s.dsm_code IS NOT NULL AND l.day_week_start BETWEEN DATE '2022-01-03' AND DATE '2024-01-01'
+),
+pairs AS (
+    SELECT a.*, b.mdl_num_model_r3 AS previous_model, b.launch AS previous_launch FROM m a JOIN m b ON b.dsm_code = a.dsm_code AND b.launch < a.launch
+    QUALIFY row_number() OVER (PARTITION BY a.dsm_code, a.mdl_num_model_r3 ORDER BY b.launch DESC, b.mdl_num_model_r3 DESC) = 1
+),
+sold AS (
+    SELECT mdl_num_model_r3 AS model, strptime(week_id || '1', '%G%V%u')::DATE AS monday, qty_item_offline AS q, ca_offline AS t, margin_estimate_offline AS g FROM offline
+    UNION ALL SELECT mdl_num_model_r3, strptime(week_id || '1', '%G%V%u')::DATE, qty_item_digital, ca_digital, margin_online_euro FROM online
+),
+own AS (SELECT m.mdl_num_model_r3 AS model, coalesce(sum(q), 0) AS q, coalesce(sum(t), 0) AS t, coalesce(sum(g), 0) AS g
+        FROM (SELECT DISTINCT mdl_num_model_r3, launch FROM m) m LEFT JOIN sold s ON s.model = m.mdl_num_model_r3 AND s.monday >= launch AND s.monday < launch + 182 GROUP BY 1)
+SELECT p.dsm_code, p.mdl_num_model_r3, p.previous_model, p.launch, p.previous_launch, CAST(a.q AS BIGINT) AS units, a.t AS turnover_eur, a.g AS margin_eur,
+       CAST(b.q AS BIGINT) AS previous_units, b.t AS previous_turnover_eur, b.g AS previous_margin_eur,
+       coalesce((SELECT sum(t) FROM sold s WHERE s.model = p.previous_model AND s.monday >= p.launch AND s.monday < p.launch + 182), 0) AS overlap_turnover_eur
+FROM pairs p JOIN own a ON a.model = p.mdl_num_model_r3 JOIN own b ON b.model = p.previous_model
+"""
+
+DASHBOARD_SALES_RECONCILIATION = f"""
+WITH {RATES_ON_AS_OF}, life AS ({LIFESTAGE_WEEKS_LOAD}), offline AS ({OFFLINE_SALES_WEEKLY_LOAD}),
+rows AS (
+    SELECT 'till_lines' AS source, tdt_num_line AS line, the_date_transaction AS ts, cnt_idr_country, cur_idr_currency, sku_idr_sku, f_to_tax_in,
+           the_to_type IS NOT DISTINCT FROM 'offline' AS channel, true AS unit, false AS online FROM till_lines
+    UNION ALL
+    SELECT 'delivery_lines', dlv_num_line, the_date_transaction, cnt_idr_country, cur_idr_currency, sku_idr_sku, f_to_tax_in,
+           rdt_reallocated_digital_type IS NOT NULL, but_idr_business_unit_economical IS NOT NULL
+               AND but_idr_business_unit_economical IN (SELECT but_idr_business_unit FROM store_units),
+           rdt_reallocated_digital_type IS DISTINCT FROM 'DigitalInStore' FROM delivery_lines
+),
+numbered AS (SELECT *, {_utc_date('ts')} AS day, row_number() OVER (PARTITION BY source, line) AS copy FROM rows),
+judged AS (
+    SELECT r.source, strftime(r.day, '%Y-%m') AS month, r.cur_idr_currency, r.f_to_tax_in,
+        CASE WHEN copy > 1 THEN 'repeat' WHEN NOT channel THEN 'channel' WHEN day NOT BETWEEN {START} AND {AS_OF} THEN 'date'
+             WHEN ctry.cnt_idr_country IS NULL THEN 'country' WHEN cur.cur_idr_currency IS NULL THEN 'currency' WHEN s.sku_idr_sku IS NULL THEN 'sku'
+             WHEN NOT unit THEN 'unit' WHEN cur.cur_code_currency <> 'EUR' AND rates.rate_currency IS NULL THEN 'rate'
+             WHEN life.mdl_num_model_r3 IS NULL THEN 'lifestage' WHEN online AND o.week_id IS NULL THEN 'online only' ELSE 'shown' END AS outcome
+    FROM numbered r LEFT JOIN ctry USING (cnt_idr_country) LEFT JOIN cur ON cur.cur_idr_currency = r.cur_idr_currency
+    LEFT JOIN rates ON rates.rate_currency = cur.cur_code_currency LEFT JOIN sku_master s ON s.sku_idr_sku = r.sku_idr_sku
+    LEFT JOIN life ON life.mdl_num_model_r3 = s.mdl_num_model_r3
+    LEFT JOIN (SELECT DISTINCT mdl_num_model_r3, cnt_country_code, week_id FROM offline) o
+      ON o.mdl_num_model_r3 = s.mdl_num_model_r3 AND o.cnt_country_code = ctry.cnt_country_code AND o.week_id = {_week('r.day')}
+)
+SELECT source, month, cur_idr_currency, outcome, count(*) AS lines, sum(f_to_tax_in) AS turnover_local FROM judged GROUP BY 1, 2, 3, 4
+"""
+
+
+def _half(week: str) -> str:
+    return f"(substr({week}, 1, 4) || CASE WHEN substr({week}, 5, 2) <= '26' THEN '-H1' ELSE '-H2' END)"
+
+
+#: Half-years with the days that their reviews may have.
+REVIEW_YEARS = {
+    "2022-H1": "DATE '2021-07-03' AND DATE '2022-07-03'", "2022-H2": "DATE '2022-01-01' AND DATE '2023-01-01'",
+    "2023-H1": "DATE '2022-07-02' AND DATE '2023-07-02'", "2023-H2": "DATE '2022-12-31' AND DATE '2023-12-31'",
+    "2024-H1": "DATE '2023-06-30' AND DATE '2024-06-30'",
+}
+HALF_YEAR_RATINGS = " UNION ALL ".join(
+    f"SELECT '{half}' AS half_year, r3_code, rating FROM ({KPI_RATING.replace(REVIEW_YEARS['2024-H1'], days)})" for half, days in REVIEW_YEARS.items()
+)
+
+
+def _half_score(column: str, name: str) -> str:
+    return f"CASE WHEN {column} IS NOT NULL THEN 10.0 * percent_rank() OVER (PARTITION BY half_year, {column} IS NULL ORDER BY round({column}, 6)) END AS {name}"
+
+
+HALF_YEAR_PRODUCT_SCORES = f"""
+WITH {COUNTED_KEYS_CTE}, online AS ({ONLINE_SALES_WEEKLY_LOAD}), {CO2_LARGEST_CTE}, {VISITS_CTE},
+e AS (SELECT {_half('week_id')} AS half_year, mdl_num_model_r3, CAST(sum(q) AS DOUBLE) / nullif(sum(count_stores), 0) AS exit_rate,
+             CAST(sum(t) AS DOUBLE) / nullif(sum(count_stores), 0) AS turnover_per_store FROM counted GROUP BY 1, 2),
+off AS (SELECT mdl_num_model_r3, cnt_country_code, week_id, sum(margin_estimate_offline) AS m, sum(qty_item_offline) AS q FROM offline GROUP BY 1, 2, 3),
+onl AS (SELECT mdl_num_model_r3, cnt_country_code, week_id, sum(margin_online_euro) AS m_on, sum(qty_item_digital) AS q_on FROM online GROUP BY 1, 2, 3),
+s AS (SELECT {_half('week_id')} AS half_year, mdl_num_model_r3, CAST(sum(coalesce(m, 0) + coalesce(m_on, 0)) AS DOUBLE)
+             / nullif(CAST(sum(impact * (coalesce(q, 0) + coalesce(q_on, 0))) AS DOUBLE), 0) AS sustainability
+      FROM off LEFT JOIN onl USING (mdl_num_model_r3, cnt_country_code, week_id) JOIN impact USING (mdl_num_model_r3, week_id) GROUP BY 1, 2),
+c AS (SELECT {_half('week_id')} AS half_year, productSKU AS mdl_num_model_r3, CAST(sum(has_product_purchase) AS DOUBLE) / nullif(sum(has_product_view), 0) AS conversion
+      FROM funnel GROUP BY 1, 2),
+r AS (SELECT half_year, r3_code AS mdl_num_model_r3, rating FROM ({HALF_YEAR_RATINGS})),
+k AS (SELECT * FROM e FULL JOIN s USING (half_year, mdl_num_model_r3) FULL JOIN c USING (half_year, mdl_num_model_r3) FULL JOIN r USING (half_year, mdl_num_model_r3)
+      WHERE half_year BETWEEN '2022-H1' AND '2024-H1' AND coalesce(exit_rate, turnover_per_store, rating, sustainability, conversion) IS NOT NULL),
+p AS (SELECT half_year, mdl_num_model_r3, {_half_score('exit_rate', 'score_exit_rate')}, {_half_score('turnover_per_store', 'score_turnover')}, {_half_score('rating', 'score_rating')},
+             {_half_score('sustainability', 'score_sustainability')}, {_half_score('conversion', 'score_conversion')} FROM k),
+g AS (
+    SELECT *, CASE WHEN score_exit_rate IS NULL THEN score_turnover WHEN score_turnover IS NULL THEN score_exit_rate ELSE (score_exit_rate + score_turnover) / 2 END AS economic,
+           (coalesce(0.3 * economic, 0) + coalesce(0.3 * score_rating, 0) + coalesce(0.3 * score_sustainability, 0) + coalesce(0.1 * score_conversion, 0))
+           / ((economic IS NOT NULL)::INT * 0.3 + (score_rating IS NOT NULL)::INT * 0.3 + (score_sustainability IS NOT NULL)::INT * 0.3 + (score_conversion IS NOT NULL)::INT * 0.1) AS global_score
+    FROM p
+)
+SELECT a.* EXCLUDE (economic), b.global_score AS previous_global_score
+FROM g a LEFT JOIN g b ON b.mdl_num_model_r3 = a.mdl_num_model_r3
+    AND b.half_year = CASE WHEN a.half_year LIKE '%H2' THEN replace(a.half_year, 'H2', 'H1') ELSE (substr(a.half_year, 1, 4)::INT - 1) || '-H2' END
+"""
+
 RETURNED_BY_NAME = {
+    "bought_instead": BOUGHT_INSTEAD,
+    "low_note_review_terms": LOW_NOTE_REVIEW_TERMS,
+    "store_department_performance": STORE_DEPARTMENT_PERFORMANCE,
+    "model_renewal_comparison": MODEL_RENEWAL_COMPARISON,
+    "dashboard_sales_reconciliation": DASHBOARD_SALES_RECONCILIATION,
+    "half_year_product_scores": HALF_YEAR_PRODUCT_SCORES,
     "range_tail_models": RANGE_TAIL_MODELS,
     "late_sales_missed_by_history": LATE_SALES_MISSED_BY_HISTORY,
     "store_listing_opportunities": STORE_LISTING_OPPORTUNITIES,

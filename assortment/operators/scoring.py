@@ -8,12 +8,14 @@ sustainability, 10% digital.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from assortment.functions import ratio
+from assortment.scope import Scope
 
 WEIGHTS = {"economic": 0.3, "client": 0.3, "sustainability": 0.3, "digital": 0.1}
 KPI_SCORES = {
@@ -118,9 +120,9 @@ def kpi_sustainability(offline: DataFrame, online: DataFrame, co2: DataFrame) ->
     return agg.withColumn("sustainability", ratio("margin_eur", "co2_kg"))
 
 
-def kpi_conversion(funnel: DataFrame) -> DataFrame:
-    """Web purchases over product page views per model, all weeks and countries."""
-    agg = funnel.groupBy("productSKU").agg(
+def kpi_conversion(funnel: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Web purchases over product page views per model (and ``by``), all weeks and countries."""
+    agg = funnel.groupBy("productSKU", *by).agg(
         F.sum("has_product_view").cast("bigint").alias("views"),
         F.sum("has_product_purchase").cast("bigint").alias("purchases"),
     )
@@ -140,16 +142,14 @@ def percentile_score(value: Column | str, by: tuple[str, ...] = (), scale: int =
     return F.when(v.isNotNull(), F.lit(10.0) * F.percent_rank().over(w))
 
 
-def sales_kpis(
+def weekly_sales_measures(
     offline: DataFrame, stores: DataFrame, lifestage: DataFrame, online: DataFrame, co2: DataFrame
 ) -> DataFrame:
-    """Exit rate, turnover per store-week and margin per kilogram of CO2 per
-    model having either, from one pass over the weekly sales.
+    """What the sales KPIs sum, per model, country and week with physical sales.
 
-    The three KPIs share one (model, country, week) table, so the weekly
-    sales are read and shuffled once rather than once per KPI. Values equal
-    :func:`kpi_exit_rate`, :func:`kpi_turnover_per_store` and
-    :func:`kpi_sustainability`; a model lacking what a KPI needs gets NULL.
+    Units, turnover and stores are NULL outside the model's life stage 1 span or
+    without a store count; margin and CO2 are NULL without an impact. Stored, this
+    table gives the KPIs of any weeks without reading sales again.
     """
     keys = ["mdl_num_model_r3", "cnt_country_code", "week_id"]
     off = offline.groupBy(*keys).agg(
@@ -173,28 +173,50 @@ def sales_kpis(
     has_impact = F.col("impact").isNotNull()
     margin = F.coalesce(F.col("m_off"), F.lit(0)) + F.coalesce(F.col("m_on"), F.lit(0))
     units = (F.coalesce(F.col("q"), F.lit(0)) + F.coalesce(F.col("q_on"), F.lit(0))).cast("decimal(20,0)")
-    agg = rows.groupBy("mdl_num_model_r3").agg(
-        F.sum(F.when(counted, F.col("q"))).alias("_units"),
-        F.sum(F.when(counted, F.col("t"))).alias("_turnover"),
-        F.sum(F.when(counted, F.col("count_stores"))).alias("_store_weeks"),
-        F.sum(F.when(has_impact, margin)).cast("decimal(38,6)").alias("_margin"),
-        F.sum(F.when(has_impact, F.col("impact") * units)).cast("decimal(38,4)").alias("_co2"),
-        F.max(counted | has_impact).alias("_has_kpi"),
+    return rows.select(
+        *keys,
+        F.when(counted, F.col("q")).alias("units"),
+        F.when(counted, F.col("t")).alias("turnover"),
+        F.when(counted, F.col("count_stores")).alias("store_weeks"),
+        F.when(has_impact, margin).alias("margin"),
+        F.when(has_impact, F.col("impact") * units).alias("co2"),
+        (counted | has_impact).alias("has_kpi"),
+    )
+
+
+def sales_kpis(measures: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Exit rate, turnover per store-week and margin per kilogram of CO2 per
+    model (and ``by``) having either, from :func:`weekly_sales_measures`.
+
+    The three KPIs share one (model, country, week) table, so the weekly
+    sales are read and shuffled once rather than once per KPI. Values equal
+    :func:`kpi_exit_rate`, :func:`kpi_turnover_per_store` and
+    :func:`kpi_sustainability`; a model lacking what a KPI needs gets NULL.
+    """
+    agg = measures.groupBy("mdl_num_model_r3", *by).agg(
+        F.sum("units").alias("_units"),
+        F.sum("turnover").alias("_turnover"),
+        F.sum("store_weeks").alias("_store_weeks"),
+        F.sum("margin").cast("decimal(38,6)").alias("_margin"),
+        F.sum("co2").cast("decimal(38,4)").alias("_co2"),
+        F.max("has_kpi").alias("_has_kpi"),
     )
     return agg.where(F.col("_has_kpi")).select(
         "mdl_num_model_r3",
+        *by,
         ratio("_units", "_store_weeks").alias("exit_rate"),
         ratio("_turnover", "_store_weeks").alias("turnover_per_store"),
         ratio("_margin", "_co2").alias("sustainability"),
     )
 
 
-def kpi_table(sales: DataFrame, rating: DataFrame, conversion: DataFrame) -> DataFrame:
-    """One row per model having any KPI: the sales KPIs (:func:`sales_kpis`),
+def kpi_table(sales: DataFrame, rating: DataFrame, conversion: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """One row per model (and ``by``) having any KPI: the sales KPIs (:func:`sales_kpis`),
     rating and conversion."""
+    keys = ["mdl_num_model_r3", *by]
     return sales.join(
-        rating.select(F.col("r3_code").alias("mdl_num_model_r3"), "rating"), "mdl_num_model_r3", "full_outer"
-    ).join(conversion.select(F.col("productSKU").alias("mdl_num_model_r3"), "conversion"), "mdl_num_model_r3", "full_outer")
+        rating.select(F.col("r3_code").alias("mdl_num_model_r3"), *by, "rating"), keys, "full_outer"
+    ).join(conversion.select(F.col("productSKU").alias("mdl_num_model_r3"), *by, "conversion"), keys, "full_outer")
 
 
 def scores_from_kpis(kpis: DataFrame, buckets: int = 256) -> DataFrame:
@@ -305,6 +327,50 @@ def department_scores(kpis: DataFrame, hierarchy: DataFrame) -> DataFrame:
     return scored.select(*keys, *KPI_SCORES.values()).join(ranked, [*keys])
 
 
+def half_year(week: str) -> Column:
+    """``YYYY-H1`` for ISO weeks 01 to 26 of a ``YYYYWW`` column, ``YYYY-H2`` for the year's others."""
+    return F.concat(F.substring(week, 1, 4), F.when(F.substring(week, 5, 2) <= "26", F.lit("-H1")).otherwise(F.lit("-H2")))
+
+
+def half_years(scope: Scope) -> dict[str, dt.date]:
+    """The half-years from the scope's first year to its run date, each with its last
+    Sunday, or the run date within the half-year that it falls in."""
+    found = {}
+    for year in range(scope.start.year, scope.as_of.isocalendar().year + 1):
+        middle = dt.date.fromisocalendar(year, 27, 1)
+        for name, first, after in (
+            (f"{year}-H1", dt.date.fromisocalendar(year, 1, 1), middle),
+            (f"{year}-H2", middle, dt.date.fromisocalendar(year + 1, 1, 1)),
+        ):
+            if first <= scope.as_of:
+                found[name] = min(after - dt.timedelta(days=1), scope.as_of)
+    return found
+
+
+def half_year_kpis(measures: DataFrame, traffic: DataFrame, ratings: DataFrame, names: list[str]) -> DataFrame:
+    """The five KPIs per model and half-year of ``names``, of models that have one, from
+    stored weekly sums (:func:`weekly_sales_measures`, the weekly funnel) and ``ratings``
+    with their ``half_year``."""
+    by = ("half_year",)
+    weekly = [t.withColumn("half_year", half_year("week_id")).where(F.col("half_year").isin(names)) for t in (measures, traffic)]
+    kpis = kpi_table(sales_kpis(weekly[0], by), ratings, kpi_conversion(weekly[1], by), by)
+    return kpis.where(F.coalesce(*KPI_SCORES).isNotNull())
+
+
+def half_year_scores(kpis: DataFrame) -> DataFrame:
+    """Scores of every model among those of the same half-year, beside its global score in
+    the half-year just before. ``kpis`` is a stored :func:`half_year_kpis`."""
+    scored = with_percentile_scores(kpis, KPI_SCORES, by=("half_year",))
+    kept = ("half_year", "mdl_num_model_r3", *KPI_SCORES.values())
+    total = global_score(scored, kept).select(*kept, "global_score")
+    number = F.substring("half_year", 1, 4).cast("int") * 2 + F.substring("half_year", 7, 1).cast("int")
+    # Window over one model: a row for each half-year.
+    before = F.lag(F.struct("_number", "global_score")).over(Window.partitionBy("mdl_num_model_r3").orderBy("_number"))
+    rows = total.withColumn("_number", number).withColumn("_before", before)
+    previous = F.when(F.col("_before._number") == F.col("_number") - 1, F.col("_before.global_score"))
+    return rows.select(*kept, "global_score", previous.alias("previous_global_score"))
+
+
 SEGMENTS = ("keep", "improve", "rethink", "remove")
 
 

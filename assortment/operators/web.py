@@ -175,6 +175,29 @@ def weekly_funnel(visits: DataFrame, per_visit: bool = False) -> DataFrame:
     )
 
 
+def visit_models(feeds: DataFrame) -> DataFrame:
+    """What a visit did with each model that it met: ``viewed`` and ``bought``, over all of its rows in the feeds."""
+    rows = feeds.select("visitUniqueId", digits_to_bigint(F.col("productSKU")).alias("productSKU"), "action_label")
+    return rows.where(F.col("productSKU").isNotNull() & F.col("visitUniqueId").isNotNull()).groupBy("visitUniqueId", "productSKU").agg(
+        F.max(F.col("action_label") == VIEW).alias("viewed"), F.max(F.col("action_label") == PURCHASE).alias("bought")
+    )
+
+
+def bought_instead(visits: DataFrame) -> DataFrame:
+    """For each model that visits looked at but did not buy, the models that they bought.
+
+    ``visits`` is a stored :func:`visit_models`, since it is read for both sides. Only
+    what one visit bought meets what the same visit passed over.
+    """
+    passed = visits.where(F.col("viewed") & ~F.col("bought")).select("visitUniqueId", F.col("productSKU").alias("mdl_num_model_r3"))
+    bought = visits.where("bought").select("visitUniqueId", F.col("productSKU").alias("instead_model"))
+    pairs = passed.join(bought, "visitUniqueId").groupBy("mdl_num_model_r3", "instead_model").agg(F.count("*").alias("visits"))
+    totals = passed.groupBy("mdl_num_model_r3").agg(F.count("*").alias("passed_over_visits"))
+    return pairs.join(totals, "mdl_num_model_r3").select(
+        "mdl_num_model_r3", "instead_model", "visits", "passed_over_visits", (F.col("visits") / F.col("passed_over_visits")).alias("share")
+    )
+
+
 def both_feeds(sessions: DataFrame, events: DataFrame, scope: Scope) -> DataFrame:
     return flatten_sessions(sessions, scope).unionByName(normalize_events(events, scope))
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 from dataclasses import replace
-from functools import wraps
+from functools import reduce, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +27,9 @@ from assortment.operators import (
     marts,
     quality,
     range_reports,
+    reconciliation,
     reports,
+    review_terms,
     sales,
     scoring,
     web,
@@ -311,6 +313,9 @@ class _Kpis:
     def co2(self) -> DataFrame:
         return dimensions.co2_weekly_impact(self.lake.product_impact)
 
+    def measures(self) -> DataFrame:
+        return scoring.weekly_sales_measures(self.offline, self.stores, self.lifestage, self.online(), self.co2())
+
     def reviews(self) -> DataFrame:
         return dimensions.review_summary(self.lake.reviews, self.scope)
 
@@ -354,7 +359,7 @@ def kpi_conversion(spark: SparkSession, root: str, scope: Scope) -> DataFrame:
 def model_kpis(spark: SparkSession, root: str, scope: Scope) -> DataFrame:
     """The five KPIs per model, written once to a table (ranking reads it per KPI)."""
     k = _Kpis(spark, root, scope)
-    sales_kpis = scoring.sales_kpis(k.offline, k.stores, k.lifestage, k.online(), k.co2())
+    sales_kpis = scoring.sales_kpis(k.measures())
     table = scoring.kpi_table(sales_kpis, scoring.kpi_rating(k.reviews()), scoring.kpi_conversion(k.funnel()))
     return rebuild_table(table, f"{new_run_folder(spark, 'kpis')}/model_kpis", ("mdl_num_model_r3",))
 
@@ -384,6 +389,20 @@ def department_product_scores(spark: SparkSession, root: str, scope: Scope) -> D
     return scoring.department_scores(model_kpis(spark, root, scope), product_hierarchy(spark, root))
 
 
+@dated
+def half_year_product_scores(spark: SparkSession, root: str, scope: Scope) -> DataFrame:
+    """Every model scored anew for each half-year, beside its previous global score."""
+    k = _Kpis(spark, root, scope)
+    folder, halves = new_run_folder(spark, "half_years"), scoring.half_years(scope)
+    measures = rebuild_table(k.measures(), f"{folder}/weekly_sales", ("mdl_num_model_r3", "week_id"))
+    traffic = rebuild_table(k.funnel(), f"{folder}/weekly_traffic", ("productSKU", "week_id"))
+    ratings = reduce(DataFrame.unionByName, [
+        scoring.kpi_rating(dimensions.review_summary(k.lake.reviews, scope.with_as_of(day))).withColumn("half_year", F.lit(name)) for name, day in halves.items()
+    ])
+    kpis = rebuild_table(scoring.half_year_kpis(measures, traffic, ratings, list(halves)), f"{folder}/kpis")
+    return scoring.half_year_scores(kpis)
+
+
 def store_selection_sums(dashboard: DataFrame, tables: str) -> None:
     """Store in ``tables`` what the scores of any selection need: sums per model,
     country and week, and the product tree. Do it once after each weekly run."""
@@ -600,6 +619,47 @@ def late_sales_missed_by_history(spark: SparkSession, root: str, scope: Scope) -
     return range_reports.late_sales_missed_by_history(lk.till_lines, lk.sku_master, lk.countries, lk.fx_rates, scope)
 
 
+@dated
+def store_department_performance(spark: SparkSession, root: str, scope: Scope, weeks: int = 52) -> DataFrame:
+    """Each store's turnover per department against its country's stores with the same models, over the last weeks."""
+    lk = _lake(spark, root)
+    first = scope.as_of - dt.timedelta(days=scope.as_of.weekday() + 7 * (weeks - 1))
+    listed = availability.listing_weeks(lk.store_listings, lk.store_units, lk.sku_master, scope, first)
+    sold = _sold_lines(spark, root, scope, "but_idr_business_unit", "sku_idr_sku", "the_date_transaction")
+    return range_reports.store_department_performance(listed, sold.where(sales.day_range_filter("the_date_transaction", first, scope.as_of)), lk.sku_master)
+
+
+@dated
+def model_renewal_comparison(spark: SparkSession, root: str, scope: Scope) -> DataFrame:
+    """Each new model against the one it follows in its super-model, over the first 26 weeks of each."""
+    k = _Kpis(spark, root, scope)
+    return range_reports.model_renewal_comparison(range_reports.model_renewals(k.lake.sku_master, k.lifestage, scope), k.offline, k.online())
+
+
+@dated
+def bought_instead(spark: SparkSession, root: str, scope: Scope) -> DataFrame:
+    """For each model that web visits look at but do not buy, the models that they buy."""
+    lk = _lake(spark, root)
+    visits = web.visit_models(web.both_feeds(lk.web_sessions, lk.web_events, scope))
+    return web.bought_instead(rebuild_table(visits, f"{new_run_folder(spark, 'bought_instead')}/visits"))
+
+
+@dated
+def dashboard_sales_reconciliation(spark: SparkSession, root: str, scope: Scope) -> DataFrame:
+    """Every sales line counted once: shown in the dashboard, or by the first reason why not."""
+    lk = _lake(spark, root)
+    lifestage = dimensions.lifestage_weeks(lifestage_intervals(spark, root, scope), scope)
+    return reconciliation.dashboard_sales_reconciliation(
+        lk.till_lines, lk.delivery_lines, lk.sku_master, lk.countries, lk.fx_rates, lk.store_units, lifestage, scope
+    )
+
+
+def low_note_review_terms(spark: SparkSession, root: str) -> DataFrame:
+    """Per department and word, how much more often reviews with low notes have the word."""
+    lk = _lake(spark, root)
+    return review_terms.low_note_review_terms(lk.reviews, lk.sku_master)
+
+
 def review_monthly_trend(spark: SparkSession, root: str) -> DataFrame:
     """Monthly published reviews, mean note and low-note share per country."""
     return reports.review_monthly_trend(_lake(spark, root).reviews)
