@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assortment.llm.near_duplicates import circulant_coordinates
+from assortment.llm.scratch import stored
 from assortment.llm.shingles import distinct, shingle_hashes, text_words
 
 COORDINATES = 64
@@ -123,5 +124,7 @@ def contained_items(
     for block in range(blocks):
         own = tests.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == block).collect()
         run = _search(Items([r.id for r in own], [r.text for r in own], words), words, percent)
-        found.append(rows.mapInArrow(run, "id long, item long, containment double"))
+        part = rows.mapInArrow(run, "id long, item long, containment double")
+        # One of several blocks is searched at once, so that the driver holds one block at a time.
+        found.append(stored(part, "found-items") if blocks > 1 else part)
     return reduce(DataFrame.union, found).select(F.col("id").alias(key), F.col("item").alias(item), "containment")

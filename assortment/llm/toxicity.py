@@ -25,13 +25,15 @@ _PAIR, _SKIP = np.uint64(0xD6E8FEB86659FD93), np.uint64(0xA0761D6478BD642F)
 
 @dataclass(frozen=True)
 class Training:
-    """How the model is fitted. At most about `rows` labelled texts are used, in shards of `shard_rows`.
+    """How the model is fitted. At most about `rows` labelled texts are used, in shards of about `shard_rows`,
+    or fewer where these have more than `shard_bytes` in all.
 
     `l1` is for a single row and grows with the root of a shard's rows, as chance evidence does.
     """
 
     rows: int = 32_000
     shard_rows: int = 4_000
+    shard_bytes: int = 32 << 20
     epochs: int = 3
     rate: float = 2.0
     smooth: float = 1.0
@@ -114,7 +116,8 @@ def fit(documents: DataFrame, labels: DataFrame, label: str, key: str = "doc_id"
     known = marks.count()
     chosen = marks.where(F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(1_000_000)) < int(min(1.0, 0.95 * how.rows / max(1, known)) * 1_000_000))
     rows = documents.select(key, F.col(text).alias("text")).join(F.broadcast(chosen), key).select("text", "label", F.xxhash64(key, "text").alias("order"))
-    parts = max(1, round(min(known, how.rows) / how.shard_rows))
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = max(1, round(min(known, how.rows) / how.shard_rows), -(-size // how.shard_bytes))
     shards = rows.groupBy(F.pmod("order", F.lit(parts)).alias("shard")).applyInArrow(_fit(how), "constant boolean, feature long, weight double")
     parts = shards.groupBy("constant", "feature").agg(F.sum("weight").alias("weight"), F.count("*").alias("shards")).toPandas()
     constant, parts = parts[parts["constant"]], parts[~parts["constant"]]

@@ -2,6 +2,8 @@
 
 Each stage takes (spark, docs, folder), works on all documents that the one before kept, and returns a DataFrame;
 all but the last return the columns of `docs`. `run` applies them to the documents of a folder of corpus tables.
+Null and empty texts have nothing that a filter looks for, so they stay, and nulls in other columns change nothing.
+An empty table stays empty.
 """
 
 from __future__ import annotations
