@@ -1,6 +1,7 @@
 """Weekly loads: history and current split, reruns, resumption and full refresh."""
 
 import datetime as dt
+import threading
 
 from pyspark.sql import functions as F
 
@@ -183,3 +184,16 @@ def test_a_job_continues_in_its_folder(spark, data_dir, tmp_path):
     second = jobs.visit_consolidation_ingest(spark, f"{data_dir}/sf0.001", out=out).count()
     again = jobs.visit_consolidation_ingest(spark, f"{data_dir}/sf0.001", out=out).count()
     assert first < second == again == jobs.visit_consolidation_ingest(spark, f"{data_dir}/sf0.001").count()
+
+
+def test_loads_that_do_not_need_each_other_run_together(spark, tmp_path, monkeypatch):
+    """Each of the first loads of a run waits until all of them have begun."""
+    first = ("offline_sales", "store_coverage", "lifestage_weeks", "online_sales", "ga_sessions", "web_events")
+    begun = threading.Barrier(len(first), timeout=20)
+    for name in first:
+        monkeypatch.setattr(Refresh, name, lambda self, name=name: (begun.wait(), name)[1])
+    for name in ("visits", "funnel", "digital", "enrichment", "dashboard"):
+        monkeypatch.setattr(Refresh, name, lambda self, *read, name=name: (name, *read))
+    digital = ("digital", "online_sales", ("funnel", ("visits", "ga_sessions", "web_events")))
+    done = Refresh(spark, Lake(spark, str(tmp_path)), str(tmp_path), PUBLISHED).run()
+    assert done == ("dashboard", ("enrichment", "offline_sales", "store_coverage"), "lifestage_weeks", digital)
