@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from assortment.operators.model_ranges import RANGE, ModelRanges
+
 DIGITAL_COLUMNS = (
     "productSKU",
     "week_id",
@@ -82,22 +84,23 @@ ENRICHED_COLUMNS = (
 
 
 def enrich_offline_sales(
-    offline: DataFrame, hierarchy: DataFrame, reviews: DataFrame, stores: DataFrame, co2: DataFrame
+    offline: DataFrame, hierarchy: DataFrame, reviews: DataFrame, stores: DataFrame, co2: DataFrame, ranges: ModelRanges = ModelRanges()
 ) -> DataFrame:
     """Weekly physical sales with product tree, review snapshot, store count and CO2.
 
     Left joins: a key without a match keeps NULLs. A model with several
     hierarchy rows, or a week with several CO2 rows, repeats the sales row.
     """
-    h = hierarchy.drop("dsm_code")
-    r = reviews.select(F.col("r3_code").alias("mdl_num_model_r3"), F.col("country").alias("cnt_country_code"), "nb_view", "av_rate")
-    s = stores.select("week_id", "mdl_num_model_r3", "cnt_country_code", "count_stores")
-    c = co2.select("week_id", "mdl_num_model_r3", "impact_co2", "co2_eval", "is_eco")
+    h = ranges.place(hierarchy.drop("dsm_code"))
+    r = ranges.place(reviews.select(F.col("r3_code").alias("mdl_num_model_r3"), F.col("country").alias("cnt_country_code"), "nb_view", "av_rate"))
+    s = ranges.place(stores.select("week_id", "mdl_num_model_r3", "cnt_country_code", "count_stores"))
+    c = ranges.place(co2.select("week_id", "mdl_num_model_r3", "impact_co2", "co2_eval", "is_eco"))
+    # Sorted by model, country and week at first; the wide product tree comes last.
     joined = (
-        offline.join(h, "mdl_num_model_r3", "left")
-        .join(r, ["mdl_num_model_r3", "cnt_country_code"], "left")
-        .join(s, ["week_id", "mdl_num_model_r3", "cnt_country_code"], "left")
-        .join(c, ["week_id", "mdl_num_model_r3"], "left")
+        ranges.place(offline).join(s, [RANGE, "mdl_num_model_r3", "cnt_country_code", "week_id"], "left")
+        .join(r, [RANGE, "mdl_num_model_r3", "cnt_country_code"], "left")
+        .join(c, [RANGE, "mdl_num_model_r3", "week_id"], "left")
+        .join(h, [RANGE, "mdl_num_model_r3"], "left")
     )
     return joined.select(
         "mdl_num_model_r3",
@@ -165,7 +168,7 @@ DASHBOARD_COLUMNS = (
 )
 
 
-def dashboard_dataset(enriched: DataFrame, lifestage: DataFrame, digital: DataFrame, run_ts) -> DataFrame:
+def dashboard_dataset(enriched: DataFrame, lifestage: DataFrame, digital: DataFrame, run_ts, ranges: ModelRanges = ModelRanges()) -> DataFrame:
     """The 36-column dashboard table per model, country and week.
 
     Models without a life stage 1 span are left out (inner join); digital
@@ -184,8 +187,8 @@ def dashboard_dataset(enriched: DataFrame, lifestage: DataFrame, digital: DataFr
         "has_product_purchase",
         "unique_product_visits_trans",
     )
-    joined = enriched.join(life, "mdl_num_model_r3", "inner").join(
-        d, ["mdl_num_model_r3", "week_id", "cnt_country_code"], "left"
+    joined = ranges.place(enriched).join(ranges.place(life), [RANGE, "mdl_num_model_r3"], "inner").join(
+        ranges.place(d), [RANGE, "mdl_num_model_r3", "week_id", "cnt_country_code"], "left"
     )
     flag = F.when(F.col("week_id").between(F.col("_ls_start"), F.col("_ls_end")), 1).otherwise(0)
     return joined.select(
