@@ -17,11 +17,13 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assortment.operators import availability, dimensions, marts, sales, web
+from assortment.operators.model_ranges import ModelRanges, model_ranges
 from assortment.plans.incremental import (
     WeeklyTable,
     append_new_batches,
@@ -48,6 +50,14 @@ class Refresh:
     def table(self, name: str) -> WeeklyTable:
         return WeeklyTable(self.out, name)
 
+    @cached_property
+    def _all_weeks(self) -> ModelRanges:
+        return model_ranges(self.lake.sku_master, self.lake.sales_lines())
+
+    def ranges(self, mark: str | None) -> ModelRanges:
+        """Ranges of models that a load of all weeks works in. The few weeks after a ``mark`` need none."""
+        return self._all_weeks if mark is None else ModelRanges()
+
     # -- dimensions -------------------------------------------------------
     def hierarchy(self) -> DataFrame:
         return dimensions.product_hierarchy(self.lake.sku_master)
@@ -72,11 +82,11 @@ class Refresh:
         def build(mark):
             return sales.offline_sales_weekly(
                 lk.till_lines, lk.delivery_lines, lk.sku_master, lk.countries, lk.fx_rates, lk.store_units,
-                self.scope, since_date(mark),
+                self.scope, since_date(mark), self.ranges(mark),
             )
 
         return load_weekly(self.spark, self.table("offline_sales"), build, self.scope, self.full_refresh,
-                           ("mdl_num_model_r3",))
+                           ("mdl_num_model_r3",), self.ranges)
 
     def online_sales(self) -> DataFrame:
         lk = self.lake
@@ -95,11 +105,11 @@ class Refresh:
 
         def build(mark):
             return availability.store_coverage_weekly(
-                lk.store_listings, lk.store_units, lk.sku_master, self.scope, since_date(mark)
+                lk.store_listings, lk.store_units, lk.sku_master, self.scope, since_date(mark), self.ranges(mark)
             )
 
         return load_weekly(self.spark, self.table("store_coverage"), build, self.scope, self.full_refresh,
-                           ("mdl_num_model_r3",))
+                           ("mdl_num_model_r3",), self.ranges)
 
     # -- web ----------------------------------------------------------------
     def ga_sessions(self) -> DataFrame:
@@ -146,20 +156,20 @@ class Refresh:
         def build(mark):
             o = offline if mark is None else offline.where(F.col("week_id") > mark)
             s = stores if mark is None else stores.where(F.col("week_id") > mark)
-            rows = marts.enrich_offline_sales(o, self.hierarchy(), self.reviews(), s, self.co2())
+            rows = marts.enrich_offline_sales(o, self.hierarchy(), self.reviews(), s, self.co2(), self.ranges(mark))
             return rows.withColumn("_processing_time", F.lit(self.scope.run_ts).cast("timestamp"))
 
         return load_weekly(self.spark, self.table("offline_enrichment"), build, self.scope, self.full_refresh,
-                           ("mdl_num_model_r3",))
+                           ("mdl_num_model_r3",), self.ranges)
 
     def dashboard(self, enriched: DataFrame, lifestage: DataFrame, digital: DataFrame) -> DataFrame:
         def build(mark):
             e = enriched if mark is None else enriched.where(F.col("week_id") > mark)
             d = digital if mark is None else digital.where(F.col("week_id") > mark)
-            return marts.dashboard_dataset(e, lifestage, d, self.scope.run_ts)
+            return marts.dashboard_dataset(e, lifestage, d, self.scope.run_ts, self.ranges(mark))
 
         return load_weekly(self.spark, self.table("dashboard"), build, self.scope, self.full_refresh,
-                           ("mdl_num_model_r3", "cnt_country_code"))
+                           ("mdl_num_model_r3", "cnt_country_code"), self.ranges)
 
     # -- the whole run ----------------------------------------------------------
     def web_funnel(self) -> DataFrame:

@@ -6,7 +6,7 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def side_by_side(*loads: Callable[[], DataFrame]) -> list[DataFrame]:
@@ -14,5 +14,5 @@ def side_by_side(*loads: Callable[[], DataFrame]) -> list[DataFrame]:
     than in tasks, so together they take little longer than the longest one. All of them end
     before an error of one is raised."""
     with ThreadPoolExecutor(len(loads)) as pool:
-        running = [pool.submit(inheritable_thread_target(load)) for load in loads]
+        running = [pool.submit(inheritable_thread_target(SparkSession.active())(load)) for load in loads]
     return [r.result() for r in running]
