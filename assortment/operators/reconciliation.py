@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from assortment.functions import month_text, utc_date, week_monday
 from assortment.operators.currency import EURO, rates_on
 from assortment.operators.dimensions import currencies, scoped_countries
+from assortment.operators.model_ranges import FEWEST_RANGES, RANGE, ModelRanges
 from assortment.operators.sales import DIGITAL_IN_STORE, OFFLINE
 from assortment.scope import Scope
 
@@ -37,32 +38,37 @@ def dashboard_sales_reconciliation(
     store_units: DataFrame,
     lifestage: DataFrame,
     scope: Scope,
+    ranges: ModelRanges = ModelRanges(),
+    parts: int = FEWEST_RANGES,
 ) -> DataFrame:
     """Lines and local turnover per sales table, month, currency and outcome: ``shown`` in the
     dashboard, or the first reason why not. Each table's lines add up to its rows.
 
     Lines collapse to one row per week, SKU, country and currency before anything is looked
-    up, so that a SKU on very many lines is a small input of the joins.
+    up, so that a SKU on very many lines is a small input of the joins. They do so in ``parts``
+    and later in ``ranges`` of models, whose numbers grow with the lines, so that tasks don't.
     """
-    rows = _lines(till_lines, delivery_lines, store_units)
-    once = rows.groupBy(*rows.columns).agg((F.count("*") - 1).alias("_extra"))
     day = utc_date("the_date_transaction")
+    rows = _lines(till_lines, delivery_lines, store_units).withColumn("_week", week_monday(day)).repartition(parts, "sku_idr_sku", "_week", "cnt_idr_country")
+    once = rows.groupBy(*rows.columns).agg((F.count("*") - 1).alias("_extra"))
     keys = ("source", "cnt_idr_country", "cur_idr_currency", "sku_idr_sku", "_channel", "_online", "_unit")
     grouped = once.groupBy(
-        *keys, month_text(day).alias("month"), week_monday(day).alias("_week"), day.between(F.lit(scope.start), F.lit(scope.as_of)).alias("_dated")
+        *keys, month_text(day).alias("month"), "_week", day.between(F.lit(scope.start), F.lit(scope.as_of)).alias("_dated")
     ).agg(
         F.count("*").alias("lines"),
         F.sum("f_to_tax_in").alias("turnover"),
         F.sum("_extra").alias("extra"),
         F.sum(F.col("f_to_tax_in") * F.col("_extra").cast("decimal(10,0)")).alias("extra_turnover"),
     )
-    looked_up = (
-        grouped.join(scoped_countries(countries, scope).select("cnt_idr_country", "cnt_country_code"), "cnt_idr_country", "left")
+    with_models = (
+        grouped.repartition(parts, "sku_idr_sku")
+        .join(sku.select("sku_idr_sku", "mdl_num_model_r3", F.lit(True).alias("_sku")), "sku_idr_sku", "left")
+        .join(scoped_countries(countries, scope).select("cnt_idr_country", "cnt_country_code"), "cnt_idr_country", "left")
         .join(currencies(countries), "cur_idr_currency", "left")
         .join(rates_on(fx_rates, scope.as_of).select("_rate_currency"), F.col("cur_code_currency") == F.col("_rate_currency"), "left")
-        .join(sku.select("sku_idr_sku", "mdl_num_model_r3", F.lit(True).alias("_sku")), "sku_idr_sku", "left")
-        .join(lifestage.select("mdl_num_model_r3", F.lit(True).alias("_active")), "mdl_num_model_r3", "left")
     )
+    active = ranges.place(lifestage.select("mdl_num_model_r3", F.lit(True).alias("_active")))
+    looked_up = ranges.place(with_models).join(active, [RANGE, "mdl_num_model_r3"], "left")
     outcome = (
         F.when(~F.col("_channel"), "channel")
         .when(~F.col("_dated"), "date")
@@ -75,7 +81,7 @@ def dashboard_sales_reconciliation(
         .otherwise("shown")
     )
     sums = ("lines", "turnover", "extra", "extra_turnover")
-    place = ("mdl_num_model_r3", "cnt_country_code", "_week")
+    place = (RANGE, "mdl_num_model_r3", "cnt_country_code", "_week")
     weekly = looked_up.withColumn("outcome", outcome).groupBy(*place, "source", "month", "cur_idr_currency", "_online", "outcome").agg(*[F.sum(c).alias(c) for c in sums])
     # The dashboard starts from physical sales: online ones show beside them. Window over one
     # model, country and week: some rows for each currency and outcome.

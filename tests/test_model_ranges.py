@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from assortment.operators import availability, marts, sales
 from assortment.operators.model_ranges import RANGE, ModelRanges, line_parts, model_ranges
+from assortment.operators.reconciliation import dashboard_sales_reconciliation
+from assortment.sources.lake import Lake
 
 RANGES = ModelRanges((10, 20, 30, 40, 50, 60, 70))
 
@@ -94,3 +96,14 @@ def test_sales_lines_move_once_before_skus_are_looked_up(spark, data_dir):
     plan = summed._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning(sku_idr_sku") == 1
     assert "tdt_num_line" not in "".join(x for x in plan.splitlines() if "ENSURE_REQUIREMENTS" in x)
+
+
+def test_the_reconciliation_cuts_its_work_by_the_number_of_lines(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    lake = Lake(spark, root)
+    life = spark.range(10_000_000, 10_000_100).select(F.col("id").alias("mdl_num_model_r3"))
+    inputs = (lake.till_lines, lake.delivery_lines, lake.sku_master, lake.countries, lake.fx_rates, lake.store_units, life, PUBLISHED)
+    cut = dashboard_sales_reconciliation(*inputs, model_ranges(lake.sku_master, lake.sales_lines(), 50), 9)
+    plan = cut._jdf.queryExecution().executedPlan().toString()
+    assert plan.count(", 9), REPARTITION_BY_NUM") == 2 and "shufflepartitionidpassthrough" in plan
+    assert _rows(cut) == _rows(dashboard_sales_reconciliation(*inputs))
